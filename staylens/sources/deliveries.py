@@ -1,0 +1,112 @@
+"""Delivered CSV files, each read by its own header.
+
+Spark's CSV reader applies one header to all files. Deliveries order their columns differently and
+leave some out, so here they are taken as lines (``file_name``, ``line_no``, ``line_text``) and each
+line is joined to its file's header. No file has to fit into one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from staylens.functions.cells import quoted
+from staylens.functions.csv_text import BYTE_ORDER_MARK, split_fields
+from staylens.functions.literals import constant
+from staylens.operators.lookups import look_up
+from staylens.operators.ordering import ROWS_PER_RANGE, with_running_totals
+from staylens.sources.folders import Folder
+from staylens.sources.tables import read_table, table_path
+from staylens.sources.workspace import materialize
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files in a folder, numbered from 1 within each file.
+
+    A large file is read in blocks by many tasks. Each task counts its own lines, and only the
+    blocks' sizes are brought together to shift those counts.
+    """
+    lines = materialize(
+        spark.read.text(folder).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS id",
+            "value AS line_text",
+        )
+    )
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
+        .select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
+    )
+    numbered = look_up(lines, materialize(shifts), ["file_name", "block"])
+    return numbered.selectExpr("file_name", "id + shift AS line_no", "line_text")
+
+
+def _lacking(columns: Sequence[str]) -> Column:
+    return F.array_except(constant(list(columns), "array<string>"), "names")
+
+
+class Delivery:
+    """A set of CSV files. Blank lines don't count; a file's first other line is its header.
+
+    ``headers`` has one row per file, with the column names in the array ``names``.
+    """
+
+    def __init__(self, lines: DataFrame):
+        self._lines = lines.where("trim(line_text) != ''")
+        header = F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", "")
+        self.headers = materialize(
+            self._lines.groupBy("file_name")
+            .agg(
+                F.min("line_no").alias("header_line_no"),
+                F.min_by("line_text", "line_no").alias("header"),
+            )
+            .select("file_name", "header_line_no", split_fields(header).alias("names"))
+        )
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Delivery:
+        """The files in a data folder's table ``scoring_lines``, or else the folder's own files."""
+        if Folder(spark, table_path(folder, "scoring_lines")).exists():
+            return cls(read_table(spark, folder, "scoring_lines"))
+        return cls(read_lines(spark, folder))
+
+    def lacking(self, columns: Sequence[str]) -> DataFrame:
+        """The files whose header lacks any of the columns, with those in the array ``lacking``."""
+        files = self.headers.select("file_name", _lacking(columns).alias("lacking"))
+        return files.where("size(lacking) > 0")
+
+    def data_lines(self, columns: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
+        """The lines below the headers, with their ``fields`` and a text column per name given.
+
+        A column is null where its field is empty, the line too short, or the header lacks it.
+        ``n_names`` is the header's length. Files that lack a ``required`` column are left out.
+        """
+        headers = self.headers.where(F.size(_lacking(required)) == 0)
+        layouts = headers.withColumn("wanted", constant(list(columns), "array<string>")).selectExpr(
+            "file_name",
+            "header_line_no",
+            "size(names) AS n_names",
+            "transform(wanted, name -> CAST(array_position(names, name) AS INT) - 1) AS positions",
+        )
+        picked = [
+            f"nullif(get(fields, positions[{i}]), '') AS {quoted(name)}"
+            for i, name in enumerate(columns)
+        ]
+        return (
+            look_up(self._lines, layouts, ["file_name"])
+            .where("line_no > header_line_no")
+            .withColumn("fields", split_fields(F.col("line_text")))
+            .selectExpr(*self._lines.columns, "fields", "n_names", *picked)
+        )
+
+
+def with_row_no(data_lines: DataFrame) -> DataFrame:
+    """Add ``row_no``: a line's position among its file's lines in the table, from 0."""
+    stretch = F.expr(f"line_no DIV {ROWS_PER_RANGE}")
+    counted = with_running_totals(data_lines, ["file_name"], "line_no", stretch, {"row_no": F.lit(1)})
+    return counted.withColumn("row_no", F.col("row_no") - 1)
