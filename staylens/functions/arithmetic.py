@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
 
-# Sums of this type have 23 whole digits: room for ten trillion 32-bit numbers.
-EXACT_TYPE = "DECIMAL(28, 15)"
-MEAN_PLACES = 2
-
 
 def safe_ratio(dividend: str, divisor: str) -> Column:
     """The quotient of two columns; 0 where the divisor is 0, even if the dividend is null."""
@@ -18,25 +14,16 @@ def safe_ratio(dividend: str, divisor: str) -> Column:
     return F.expr(f"CASE WHEN {bottom} = 0 THEN 0D ELSE {top} / {bottom} END")
 
 
-def _rounded_quotient(total: str, count: str) -> str:
-    return f"CAST(round(try_divide({total}, {count}), {MEAN_PLACES}) AS DOUBLE)"
-
-
-def mean_of_total(total: str, count: str) -> Column:
-    """The mean behind a decimal total, rounded to two places, halves away from zero."""
-    return F.expr(_rounded_quotient(quoted(total), quoted(count)))
-
-
 def rounded_mean(name: str) -> Column:
     """Aggregate: the mean of a double column, rounded to two places, halves away from zero.
 
-    A floating-point sum changes with the partitioning and can tip a mean such as 1.005 either
-    way, so the values are added as decimals. Only values too large for that use the plain average.
+    A floating-point sum changes with the partitioning and can tip a mean such as 1.005 either way.
+    Whole millionths are therefore added as integers. Only the rest of a value, which for amounts
+    and counts is nothing, is averaged in floating point.
     """
     value = quoted(name)
-    exact = f"try_cast({value} AS {EXACT_TYPE})"
-    mean = _rounded_quotient(f"try_sum({exact})", f"count({value})")
-    return F.expr(
-        f"coalesce(CASE WHEN count({exact}) = count({value}) THEN {mean} END, "
-        f"round(avg({value}), {MEAN_PLACES}))"
-    )
+    millionths = f"try_cast(rint({value} * 1E6) AS BIGINT)"
+    exact = f"try_divide(sum(CAST({millionths} AS DECIMAL(20, 0))), count({value}))"
+    rest = f"avg({value} - coalesce({millionths}, 0) / 1E6)"
+    mean = f"coalesce({exact}, 0) + try_cast({rest} * 1E6 AS DECIMAL(30, 3))"
+    return F.expr(f"coalesce(CAST(round({mean}, -4) AS DOUBLE) / 1E6, {rest})")

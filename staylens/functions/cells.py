@@ -26,22 +26,27 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _padded(pattern: str) -> str:
-    return rf"r'^[\x00-\x20]*{pattern}[\x00-\x20]*\z'"
+def _up_to(limit: int) -> str:
+    """A pattern for the whole numbers from 0 to the limit: shorter ones, or smaller at some digit."""
+    digits = str(limit)
+    smaller = (
+        f"{digits[:i]}[0-{int(digit) - 1}][0-9]{{{len(digits) - i - 1}}}"
+        for i, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}+|{'|'.join(smaller)}|{digits})"
 
 
-# Nine digits always fit 32 bits, so only longer numbers need their range checked.
-_SHORT_NUMBER = _padded("[+-]?(?:[0-9]{1,9}(?:[.][0-9]*)?|[.][0-9]+)")
-_LONG_NUMBER = _padded("([+-]?[0-9]{10,})(?:[.][0-9]*)?")
-_LONE_POINT = _padded("[+-]?[.]")
+def _padded(pattern: str) -> str:
+    return rf"r'^[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z'"
 
 
-def _is_number(cell: str) -> str:
-    whole_part = f"try_cast(regexp_extract({cell}, {_LONG_NUMBER}, 1) AS INT)"
-    return (
-        f"({cell} RLIKE {_SHORT_NUMBER} "
-        f"OR {cell} RLIKE {_LONG_NUMBER} AND {whole_part} IS NOT NULL)"
-    )
+# The range is part of the pattern. A second test per cell would triple the generated code, and
+# the JVM compiles long methods late or never.
+_WHOLE_PART = f"[+-]?{_up_to(2**31 - 1)}|-0*{2**31}"
+_DECIMAL = f"(?:{_WHOLE_PART})(?:[.][0-9]*+)?|[+-]?[.][0-9]++"
+_NUMBER = _padded(_DECIMAL)
+_NUMBER_OR_POINT = _padded(f"{_DECIMAL}|[+-]?[.]")
 
 
 def is_placeholder(name: str) -> Column:
@@ -57,21 +62,18 @@ def present(name: str) -> Column:
 def number(name: str) -> Column:
     """The cell's value as a double, or null if it is no number."""
     cell = quoted(name)
-    return F.expr(f"CASE WHEN {_is_number(cell)} THEN try_cast({cell} AS DOUBLE) END")
+    return F.expr(f"CASE WHEN {cell} RLIKE {_NUMBER} THEN try_cast({cell} AS DOUBLE) END")
 
 
 def looks_numeric(name: str) -> Column:
     """Whether the cell may stand in a numeric column: a number, or a point without digits."""
-    cell = quoted(name)
-    return F.expr(f"{_is_number(cell)} OR {cell} RLIKE {_LONE_POINT}")
+    return F.expr(f"{quoted(name)} RLIKE {_NUMBER_OR_POINT}")
 
 
 def is_unreadable(name: str) -> Column:
     """Whether the cell is present but no number. Never null."""
     cell = quoted(name)
-    return F.expr(
-        f"{cell} IS NOT NULL AND {cell} NOT IN ({_PLACEHOLDER_LIST}) AND NOT {_is_number(cell)}"
-    )
+    return F.expr(f"({cell} RLIKE {_NUMBER} OR {cell} IN ({_PLACEHOLDER_LIST})) IS FALSE")
 
 
 def label(name: str) -> Column:

@@ -10,21 +10,17 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # From narrowest to widest: a column takes the widest type among its fields.
 FIELD_TYPES = ("empty", "bigint", "double", "string")
 
-_FIELD_AND_COMMA = r'((?:"[^"]*+")++|[^,]*+),'
+_QUOTED_FIELD = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
+_PLAIN_FIELD = r'(?<!")[^,]*+'
+_FIELD_AND_COMMA = f'"?({_QUOTED_FIELD}|{_PLAIN_FIELD})"?,'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _FLOAT = r"^(?:[+-]?(?:[0-9]++[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
 
 
-def _unquoted(field: Column) -> Column:
-    wrapped = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(wrapped, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def split_fields(line: Column) -> Column:
     """A line's fields as an array of any length. Quotes around a field protect its commas."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def type_width(field: Column) -> Column:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.cells import quoted
 from staylens.functions.literals import constant
 from staylens.schema import InputError
 
@@ -25,21 +24,21 @@ def reason_columns(n_reasons: int) -> list[str]:
     return [f"top_{i}_feat{part}" for i in range(1, n_reasons + 1) for part in ("", "_shap")]
 
 
-def reason_order(contributions: str, n_features: int, n_reasons: int) -> Column:
-    """The positions of the largest absolute values in an array column; ties go by position.
+def with_reason_order(
+    df: DataFrame, values: str, n_features: int, n_reasons: int, name: str
+) -> DataFrame:
+    """Add the positions of the largest absolute values of an array column; ties go by position.
 
-    Size and position are packed into one integer, which makes this a sort of primitive values
-    and several times cheaper than a sort of structs.
+    Size and position are packed into one number. That makes this a sort of primitive values in
+    generated code, several times cheaper than sorting structs with a lambda.
     """
     keys = ", ".join(
-        f"{position} - {n_features} * "
-        f"CAST(rint(abs({quoted(contributions)}[{position}]) * 1E{REASON_PLACES}) AS BIGINT)"
-        for position in range(n_features)
-    )
-    return F.expr(
-        f"transform(slice(sort_array(array({keys})), 1, {n_reasons}), "
-        f"packed -> CAST(pmod(packed, {n_features}) AS INT))"
+        f"coalesce({i} - {n_features} * rint(abs(get({values}, {i})) * 1E{REASON_PLACES}), {i})"
+        for i in range(n_features)
     )
+    positions = ", ".join(f"int(pmod(get({name}, {i}), {n_features}))" for i in range(n_reasons))
+    packed = df.withColumn(name, F.expr(f"sort_array(array({keys}))"))
+    return packed.withColumn(name, F.expr(f"array({positions})"))
 
 
 def feature_names(features: Sequence[str]) -> Column:

@@ -23,7 +23,7 @@ from staylens.functions.cells import (
     quoted,
 )
 from staylens.functions.literals import small_table
-from staylens.schema import FeatureSpec, InputError
+from staylens.schema import FeatureSpec, InputError, require_columns
 from staylens.session import side_by_side
 
 Fills = Mapping[str, float | str]
@@ -57,6 +57,7 @@ def null_nans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def input_values(df: DataFrame, spec: FeatureSpec) -> dict[str, Column]:
     """Each input as a model reads it: text or double, and null if missing or unreadable."""
+    require_columns(df, spec.inputs)
     values = {name: field_number(df.schema[name]) for name in spec.numeric_inputs}
     for name in spec.categories:
         text = is_text(df.schema[name])

@@ -18,7 +18,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.reasons import check_reasons, feature_names, reason_columns, reason_order
+from staylens.functions.reasons import (
+    check_reasons,
+    feature_names,
+    reason_columns,
+    with_reason_order,
+)
 from staylens.operators import tree_math
 from staylens.operators.preparation import FEATURE_VALUES
 from staylens.operators.tree_math import LeafSums, MidpointSums, ShapleySums, Trees
@@ -138,14 +143,18 @@ class Forest:
         check_reasons(n_reasons, self.features)
         if not n_reasons:
             return self._with_sums(df, LeafSums).withColumns(self._verdict()).drop("_sums")
-        helpers = {
-            "_order": reason_order("contributions", len(self.features), n_reasons),
-            "_names": feature_names(self.features),
-        }
-        picks = (f"{of}[_order[{i}]]" for i in range(n_reasons) for of in ("_names", "contributions"))
-        reasons = dict(zip(reason_columns(n_reasons), map(F.expr, picks)))
-        explained = self.explain(df).withColumns(helpers).withColumns(reasons)
-        return explained.drop(*helpers, "contributions")
+        width = len(self.features)
+        ordered = with_reason_order(self.explain(df), "contributions", width, n_reasons, "_order")
+        picks = (
+            F.expr(f"get({array}, get(_order, {i}))")
+            for i in range(n_reasons)
+            for array in ("_names", "contributions")
+        )
+        return (
+            ordered.withColumn("_names", feature_names(self.features))
+            .withColumns(dict(zip(reason_columns(n_reasons), picks)))
+            .drop("_order", "_names", "contributions")
+        )
 
     def explain(self, df: DataFrame, exact: bool = True) -> DataFrame:
         """Score, and add ``contributions``: each feature's Shapley value, or a cheaper estimate.

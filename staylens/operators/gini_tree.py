@@ -1,7 +1,9 @@
-"""One decision tree that tries every possible threshold, where the forest tries a few per feature.
+"""One decision tree with the best of all possible thresholds, where the forest tries only a few.
 
-The tree grows a level at a time. Rows are first reduced to label counts per node, feature and
-value. Running totals over these counts then give the impurity of every split at once.
+The tree grows a level at a time, in two passes that shuffle little more than counts. The first
+counts labels per node, feature and bin of values. That gives the impurity of a split at the end of
+each bin, and a floor under the impurity of any split inside it. The second pass looks at single
+values, in just those bins whose floor is low enough to hold the best split.
 """
 
 from __future__ import annotations
@@ -9,18 +11,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
 from staylens.functions.literals import constant, small_table
-from staylens.operators.ordering import KeyRanges, with_running_totals
+from staylens.operators.lookups import bytes_at_most, look_up
 from staylens.operators.preparation import FEATURE_VALUES
+from staylens.operators.quantiles import binned_cells, even_edges, with_bins
 from staylens.sources.workspace import materialize
 
 TREE_SCHEMA = "node_no int, feature string, threshold double, n0 bigint, n1 bigint"
 IMPURITY_PLACES = 12
 
+_BIN = ["node_no", "position", "bin"]
+
 
 class _Split(NamedTuple):
     position: int
@@ -33,32 +38,46 @@ def _route(splits: Mapping[int, _Split], node_no: int = 0) -> str:
         return str(node_no)
     position, highest_left = splits[node_no]
     left, right = _route(splits, 2 * node_no + 1), _route(splits, 2 * node_no + 2)
-    return f"if({FEATURE_VALUES}[{position}] <= double('{highest_left!r}'), {left}, {right})"
+    return f"if(x{position} <= double('{highest_left!r}'), {left}, {right})"
 
 
-def _impurity(*groups: tuple[str, str]) -> str:
-    """SQL for the row-weighted Gini impurity of a node's groups, in units of the last place."""
-    weighted = " + ".join(f"try_divide(2D * ({a}) * ({b}), {a} + {b})" for a, b in groups)
+def _impurity(left0: str, left1: str) -> str:
+    """SQL for the Gini impurity after a split with these counts on its left, in last places."""
+    sides = [(f"({left0})", f"({left1})"), (f"(size[0] - ({left0}))", f"(size[1] - ({left1}))")]
+    weighted = " + ".join(f"2D * {a} * {b} / greatest({a} + {b}, 1)" for a, b in sides)
     return f"rint(({weighted}) / (size[0] + size[1]) * 1E{IMPURITY_PLACES})"
 
 
-def _best_splits(cells: DataFrame, ranges: KeyRanges, sizes: Mapping[int, tuple]) -> list[Row]:
-    """For each node of ``sizes`` that a split improves, the best one and its left side's counts."""
-    counts = materialize(
-        cells.where(F.col("node_no").isin(list(sizes)))
-        .groupBy("node_no", "position", "value")
-        .agg(F.expr("count_if(label = 0) AS n0"), F.expr("count_if(label = 1) AS n1"))
-        .withColumn("range_no", ranges.index())
-    )
-    candidates = with_running_totals(
-        counts, ["node_no", "position"], "value", F.col("range_no"), {"left0": "n0", "left1": "n1"}
+def _left_counts(cells: DataFrame, group: Sequence[str], order: str, sizes: Mapping) -> DataFrame:
+    """Per group and step of the order, its label counts, and those up to and including it."""
+    so_far = Window.partitionBy(*group).orderBy(order)
+    counts = cells.groupBy(*group, order).agg(
+        F.expr("count_if(label = 0) AS n0"), F.expr("count_if(label = 1) AS n1")
     )
     size = constant(sizes, "map<string, array<bigint>>")[F.col("node_no").cast("string")]
-    impurity = _impurity(("left0", "left1"), ("size[0] - left0", "size[1] - left1"))
+    return counts.withColumns(
+        {"left0": F.sum("n0").over(so_far), "left1": F.sum("n1").over(so_far), "size": size}
+    )
+
+
+def _best_splits(cells: DataFrame, sizes: Mapping[int, tuple], n_bins: int) -> list[Row]:
+    """For each node of ``sizes`` that a split improves, the best one and its left side's counts."""
+    cells = cells.where(F.col("node_no").isin(list(sizes)))
+    # Impurity is concave in the left counts, so within a bin it is lowest at a corner of their range.
+    corners = [_impurity(a, b) for a in ("left0 - n0", "left0") for b in ("left1 - n1", "left1")]
+    promising = (
+        _left_counts(cells, ["node_no", "position"], "bin", sizes)
+        .selectExpr("*", f"min({_impurity('left0', 'left1')}) OVER (PARTITION BY node_no) AS best")
+        .where(f"least({', '.join(corners)}) <= best + 1")
+        .selectExpr(*_BIN, "left0 - n0 AS below0", "left1 - n1 AS below1")
+    )
+    size_bound = bytes_at_most(promising, len(sizes) * n_bins)
+    inside = look_up(cells, promising, _BIN, size_bound).where("below0 IS NOT NULL")
     return (
-        candidates.withColumn("size", size)
-        .withColumn("impurity", F.expr(impurity))
-        .where(f"impurity < {_impurity(('size[0]', 'size[1]'))}")
+        _left_counts(inside, promising.columns, "value", sizes)
+        .withColumns({"left0": F.expr("below0 + left0"), "left1": F.expr("below1 + left1")})
+        .withColumn("impurity", F.expr(_impurity("left0", "left1")))
+        .where(f"impurity < {_impurity('0', '0')}")
         .groupBy("node_no")
         .agg(F.min(F.struct("impurity", "position", "value", "left0", "left1")).alias("best"))
         .select("node_no", "best.*")
@@ -66,26 +85,21 @@ def _best_splits(cells: DataFrame, ranges: KeyRanges, sizes: Mapping[int, tuple]
     )
 
 
-def _descendants(splits: Mapping[int, _Split], node_no: int) -> list[int]:
+def _leaves_under(splits: Mapping[int, _Split], node_no: int) -> list[int]:
     if node_no not in splits:
         return [node_no]
-    return _descendants(splits, 2 * node_no + 1) + _descendants(splits, 2 * node_no + 2)
+    return _leaves_under(splits, 2 * node_no + 1) + _leaves_under(splits, 2 * node_no + 2)
 
 
 def _thresholds(rows: DataFrame, splits: Mapping[int, _Split]) -> dict[int, float]:
     """For each split, the point midway between the values on its left and on its right."""
     if not splits:
         return {}
-    lowest_right = [
-        F.min(
-            F.when(
-                F.col("node_no").isin(_descendants(splits, 2 * node_no + 2)),
-                F.get(FEATURE_VALUES, split.position),
-            )
-        )
-        for node_no, split in splits.items()
-    ]
-    found = rows.withColumn("node_no", F.expr(_route(splits))).agg(*lowest_right).first()
+    lowest_right = []
+    for node_no, split in splits.items():
+        right = ", ".join(map(str, _leaves_under(splits, 2 * node_no + 2)))
+        lowest_right.append(f"min(x{split.position}) FILTER (WHERE node_no IN ({right}))")
+    found = rows.withColumn("node_no", F.expr(_route(splits))).selectExpr(*lowest_right).first()
     return {no: (split.highest_left + low) / 2 for (no, split), low in zip(splits.items(), found)}
 
 
@@ -97,20 +111,23 @@ def grow_exact_tree(
     Ties between splits go by feature order, then to the lower threshold. A node that no split
     improves stays a leaf, with a null feature and threshold.
     """
-    rows = materialize(df.selectExpr(FEATURE_VALUES, f"{quoted(label)} AS label"))
+    columns = [f"x{i}" for i in range(len(features))]
+    values = [f"{FEATURE_VALUES}[{i}] AS {name}" for i, name in enumerate(columns)]
+    rows = materialize(df.selectExpr(f"{quoted(label)} AS label", *values))
     sizes = {0: tuple(rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())}
-    splits: dict[int, _Split] = {}
+    edges = even_edges(rows, columns, sum(sizes[0]))
+    n_bins = sum(len(column) + 2 for column in edges.values())
+    binned = with_bins(rows, edges)
 
-    def cells() -> DataFrame:
-        routed = rows.withColumn("node_no", F.expr(_route(splits)))
-        return routed.select("*", F.posexplode(FEATURE_VALUES).alias("position", "value"))
-
-    ranges = KeyRanges(cells(), ["position", "value"], sum(sizes[0]) * len(features))
+    splits: dict[int, _Split] = {}
     level = dict(sizes)
     for _ in range(max_depth):
         mixed = {node_no: size for node_no, size in level.items() if all(size)}
+        if not mixed:
+            break
+        routed = binned.withColumn("node_no", F.expr(_route(splits)))
         level = {}
-        for best in _best_splits(cells(), ranges, mixed) if mixed else []:
+        for best in _best_splits(binned_cells(routed, columns, ["node_no", "label"]), mixed, n_bins):
             splits[best.node_no] = _Split(best.position, best.value)
             n0, n1 = sizes[best.node_no]
             level[2 * best.node_no + 1] = (best.left0, best.left1)

@@ -21,6 +21,11 @@ def size_in_bytes(*columns: str) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def bytes_at_most(table: DataFrame, max_rows: int) -> int:
+    """The same estimate, without a job, for a table of numbers whose length has a known bound."""
+    return max_rows * (8 * len(table.columns) + _ROW_OVERHEAD_BYTES)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int | None = None
 ) -> DataFrame:

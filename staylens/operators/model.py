@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.reasons import check_reasons, reason_columns
+from staylens.operators.cleaning import read_inputs
 from staylens.operators.forest import Forest
 from staylens.operators.preparation import FEATURE_VALUES, Preparation, read_spec
 from staylens.schema import LIVE, InputError
@@ -110,9 +111,19 @@ def load_models(
 
 
 def with_scores_of_each(df: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add ``scores``: each model's name, prediction and probability, from one pass over the rows."""
-    slots = [f"_score_{i}" for i in range(len(models))]
+    """Put ``scores`` in place of the inputs: each model's name, prediction and probability.
+
+    This is one pass over the rows. If the models read the same inputs, cells are parsed only once.
+    """
+    specs = {model.preparation.spec for model in models.values()}
+    if len(specs) == 1:
+        df = read_inputs(df, *specs)
+    slots = [f"_slot_{i}" for i in range(len(models))]
+    for slot, model in zip(slots, models.values()):
+        df = model.preparation.with_feature_values(df).withColumnRenamed(FEATURE_VALUES, slot)
+    df = df.drop(*(name for spec in specs for name in spec.inputs))
     for slot, (name, model) in zip(slots, models.items()):
+        scored = model.forest.score(df.withColumnRenamed(slot, FEATURE_VALUES))
         score = F.struct(F.lit(name).alias("model_name"), "prediction", "probability")
-        df = model.score(df).withColumn(slot, score).drop("prediction", "probability")
+        df = scored.withColumn(slot, score).drop("prediction", "probability", FEATURE_VALUES)
     return df.withColumn("scores", F.array(*slots)).drop(*slots)

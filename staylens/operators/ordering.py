@@ -59,10 +59,10 @@ class KeyRanges:
     sampled from the table; the sample's size depends on the number of ranges only.
     """
 
-    def __init__(self, df: DataFrame, key: Sequence[str], n_rows: int | None = None):
+    def __init__(self, df: DataFrame, key: Sequence[str]):
         self.key = list(key)
         keys = df.select(*key)
-        n_rows = keys.count() if n_rows is None else n_rows
+        n_rows = keys.count()
         n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_ranges = min(max(4 * n_tasks, n_rows // ROWS_PER_RANGE), MAX_RANGES)
         share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(n_rows, 1))
@@ -72,15 +72,13 @@ class KeyRanges:
         self._ends = constant(ends, f"array<{keys.schema.simpleString()}>")
         self._steps = [2**power for power in reversed(range(len(ends).bit_length()))]
 
-    def index(self) -> Column:
-        """The number of a row's range, found by binary search."""
-        key = F.struct(*self.key)
-
-        def advance(passed: Column, step: Column) -> Column:
-            beyond = F.get(self._ends, passed + step - 1) < key
-            return F.when(beyond, passed + step).otherwise(passed)
-
-        return F.aggregate(constant(self._steps, "array<int>"), F.lit(0), advance)
+    def with_index(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's range, by a binary search with one projection per step."""
+        df = df.withColumns({name: F.lit(0), "_key": F.struct(*self.key), "_ends": self._ends})
+        for step in self._steps:
+            beyond = f"get(_ends, {name} + {step - 1}) < _key"
+            df = df.withColumn(name, F.expr(f"{name} + if({beyond}, {step}, 0)"))
+        return df.drop("_key", "_ends")
 
     def is_end_of(self, index: Column) -> Column:
         return F.get(self._ends, index).eqNullSafe(F.struct(*self.key))
@@ -131,7 +129,7 @@ def with_previous(
     visits = F.when(ranges.is_end_of(home), F.array(home, home + 1)).otherwise(F.array(home))
     in_order = Window.partitionBy(_RANGE).orderBy(*ranges.key)
     return (
-        df.withColumn("_home", ranges.index())
+        ranges.with_index(df, "_home")
         .withColumn(_RANGE, F.explode(visits))
         .withColumn(name, F.lag(F.struct(*columns)).over(in_order))
         .where(home == F.col(_RANGE))

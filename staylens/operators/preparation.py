@@ -77,7 +77,6 @@ class Preparation:
 
     def fill(self, df: DataFrame) -> DataFrame:
         """Replace the inputs by their values; missing and unreadable cells take the fill."""
-        require_columns(df, self.spec.inputs)
         values = input_values(df, self.spec)
         return df.withColumns(
             {name: F.coalesce(value, F.lit(self.fills[name])) for name, value in values.items()}

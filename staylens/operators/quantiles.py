@@ -1,38 +1,88 @@
-"""Exact quantiles of columns too long to sort in one task."""
+"""Bins and exact quantiles of numeric columns, without sorting the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.cells import quoted
-from staylens.functions.literals import constant
-from staylens.operators.ordering import KeyRanges, with_running_totals
-from staylens.sources.workspace import materialize
+from staylens.operators.lookups import bytes_at_most, look_up
 
+# For each column, the highest value of every bin but the last, ascending.
+Edges = Mapping[str, Sequence[float]]
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
-    """For each double column with m values, its ``ceil(k * m / n_parts)``-th smallest, 0 < k < n_parts.
+ROWS_PER_BIN = 50_000_000
+MIN_BINS = 64
 
-    Nulls are skipped, and a column without values gives an empty list.
+_SAMPLES_PER_BIN = 30
+
+
+def even_edges(df: DataFrame, columns: Sequence[str], n_rows: int) -> Edges:
+    """Edges that cut each double column into bins of about equal size, from a sample.
+
+    The sample's size depends on the number of bins only.
+    """
+    n_bins = max(MIN_BINS, n_rows // ROWS_PER_BIN)
+    share = min(1.0, n_bins * _SAMPLES_PER_BIN / max(n_rows, 1))
+    sample = df.select(*columns).sample(share, seed=0).toArrow()
+    return {
+        name: np.unique(np.sort(sample[name].drop_null())[::_SAMPLES_PER_BIN]).tolist()
+        for name in columns
+    }
+
+
+def with_bins(df: DataFrame, edges: Edges) -> DataFrame:
+    """Add the array ``bins``: per column, how many distinct edges lie below its value, or null."""
+    # A bucket holds its lower limit and not its upper one, and there must be at least two.
+    limits = [
+        sorted({-math.inf, -np.finfo(float).max, *np.nextafter(values, math.inf), math.inf})
+        for values in edges.values()
+    ]
+    outputs = [f"_bin_{i}" for i in range(len(edges))]
+    bucketizer = Bucketizer(splitsArray=limits, inputCols=list(edges), outputCols=outputs)
+    bins = F.expr(f"array({', '.join(f'int({name})' for name in outputs)})")
+    return bucketizer.transform(df).withColumn("bins", bins).drop(*outputs)
+
+
+def binned_cells(binned: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of :func:`with_bins`: its column's ``position``, ``value`` and ``bin``."""
+    cells = ", ".join(f"{i}, {name}, bins[{i}]" for i, name in enumerate(columns))
+    return binned.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS (position, value, bin)")
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], n_parts: int) -> Edges:
+    """The values that cut each double column into equal parts. Nulls are skipped.
+
+    Of ``m`` values, the k-th cut is the ``ceil(k * m / n_parts)``-th smallest. Counts per bin tell
+    in which bin that lies, and only the values of such bins are then put in order.
     """
-    values = df.select(F.posexplode(F.array(*map(quoted, columns))).alias("position", "value"))
-    counts = materialize(values.where("value IS NOT NULL").groupBy("position", "value").count())
-    sizes = counts.groupBy("position").agg(F.sum("count"), F.count("*")).collect()
-    ranks = [[] for _ in columns]
-    for position, n_values, _ in sizes:
-        ranks[position] = [(k * n_values + n_parts - 1) // n_parts for k in range(1, n_parts)]
-
-    ranges = KeyRanges(counts, ["position", "value"], sum(n_distinct for *_, n_distinct in sizes))
-    found = (
-        with_running_totals(counts, ["position"], "value", ranges.index(), {"last_rank": "count"})
-        .withColumn("rank", F.explode(F.get(constant(ranks, "array<array<bigint>>"), "position")))
-        .where("rank <= last_rank AND rank > last_rank - count")
-        .collect()
+    binned = with_bins(df.select(*columns), even_edges(df, columns, df.count()))
+    cells = binned_cells(binned, columns).where("value IS NOT NULL")
+
+    def holding_a_cut(counts: DataFrame, group: list[str], order: str, start: str) -> DataFrame:
+        """The rows of ``counts`` whose run of ranks includes a cut, and how many."""
+        last_rank = F.sum("count").over(Window.partitionBy(*group).orderBy(order)) + F.expr(start)
+        cuts_by = f"least({{}} * {n_parts} DIV n_values, {n_parts - 1})".format
+        n_cuts = F.expr(f"{cuts_by('last_rank')} - {cuts_by('(last_rank - count)')}")
+        return counts.withColumn("last_rank", last_rank).withColumn("n_cuts", n_cuts).where("n_cuts > 0")
+
+    sizes = cells.groupBy("position", "bin").count()
+    sizes = sizes.withColumn("n_values", F.sum("count").over(Window.partitionBy("position")))
+    wanted = holding_a_cut(sizes, ["position"], "bin", "0").selectExpr(
+        "position", "bin", "n_values", "last_rank - count AS n_below"
+    )
+    values = (
+        look_up(cells, wanted, ["position", "bin"], bytes_at_most(wanted, len(columns) * n_parts))
+        .where("n_values IS NOT NULL")
+        .groupBy(*wanted.columns, "value")
+        .count()
     )
+    found = holding_a_cut(values, ["position", "bin"], "value", "n_below").collect()
     return {
-        name: sorted(row.value for row in found if row.position == position)
-        for position, name in enumerate(columns)
+        name: sorted(row.value for row in found if row.position == i for _ in range(row.n_cuts))
+        for i, name in enumerate(columns)
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +14,7 @@ from staylens.operators.cleaning import cells, read_inputs
 from staylens.operators.lookups import look_up
 from staylens.operators.model import load_models
 from staylens.operators.preparation import saved_codes
-from staylens.operators.quantiles import exact_quantiles
+from staylens.operators.quantiles import Edges, exact_quantiles, with_bins
 from staylens.operators.records import labelled, once_each, stack_tables
 from staylens.plans.features import learn_dictionary
 from staylens.schema import CATEGORIES, CHURN_SPEC, INPUTS, LABEL, LIVE, NUMERIC_INPUTS
@@ -68,33 +68,25 @@ def _leading_values(inputs: DataFrame) -> dict[str, list[str]]:
     return {name: [row.cell for row in leading if row.feature == name] for name in CATEGORIES}
 
 
-def _learn_bins(inputs: DataFrame) -> list[Column]:
-    """For each input its bin, from 0 to ``DRIFT_BINS``, or null where the cell has no value."""
-    edges, leading = side_by_side(
-        inputs.sparkSession,
-        [
-            partial(exact_quantiles, inputs, NUMERIC_INPUTS, DRIFT_BINS),
-            partial(_leading_values, inputs),
-        ],
-    )
-    bins = []
-    for name in NUMERIC_INPUTS:
-        passed = "".join(f" + int({name} > double('{edge!r}'))" for edge in edges[name])
-        bins.append(F.expr(f"if({name} IS NULL, NULL, 0{passed}) AS {name}"))
-    for name in CATEGORIES:
-        position = F.array_position(constant(leading[name], "array<string>"), F.col(name))
-        bins.append(position.cast("int").alias(name))
-    return bins
+def _binned(inputs: DataFrame, edges: Edges, leading: Mapping[str, list[str]]) -> DataFrame:
+    """Replace each input by the number of its bin. A cell without a value stays null."""
+    places = {
+        name: F.array_position(constant(values, "array<string>"), F.col(name)).cast("int")
+        for name, values in leading.items()
+    }
+    numbers = {name: F.expr(f"bins[{i}]") for i, name in enumerate(edges)}
+    return with_bins(inputs, edges).withColumns(places | numbers)
 
 
 def _bin_shares(binned: DataFrame, by: Sequence[str]) -> DataFrame:
-    counts = ", ".join(f"count_if(cell <=> {no})" for no in [*range(DRIFT_BINS + 1), "NULL"])
-    shares = f"transform(counts, n -> greatest(try_divide(n, n_records), {LEAST_SHARE}D))"
-    return (
-        cells(binned, INPUTS, by)
-        .groupBy(*by, "feature")
-        .agg(F.count("*").alias("n_records"), F.expr(f"array({counts}) AS counts"))
-        .withColumn("shares", F.expr(shares))
+    """Per group and input, the number of rows and an array with each bin's share of them."""
+    shares = ", ".join(
+        f"greatest(sum(if(cell <=> {bin_no}, count, 0)) / sum(count), {LEAST_SHARE}D)"
+        for bin_no in [*range(DRIFT_BINS + 1), "NULL"]
+    )
+    counts = cells(binned, INPUTS, by).groupBy(*by, "feature", "cell").count()
+    return counts.groupBy(*by, "feature").agg(
+        F.sum("count").alias("n_records"), F.expr(f"array({shares}) AS shares")
     )
 
 
@@ -106,9 +98,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     training = read_inputs(read_table(spark, data_dir, "churn_source"), CHURN_SPEC)
     feed = read_inputs(read_table(spark, data_dir, "scoring_feed"), CHURN_SPEC)
-    bins = _learn_bins(training)
-    expected = _bin_shares(training.select(*bins), []).selectExpr("feature", "shares AS expected")
-    observed = _bin_shares(once_each(feed, "batch_date", *bins), ["batch_date"])
+    deciles = partial(exact_quantiles, training, NUMERIC_INPUTS, DRIFT_BINS)
+    bins = side_by_side(spark, [deciles, partial(_leading_values, training)])
+    expected = _bin_shares(_binned(training, *bins), []).selectExpr("feature", "shares AS expected")
+    observed = _bin_shares(once_each(_binned(feed, *bins), "batch_date", *INPUTS), ["batch_date"])
     terms = F.zip_with("shares", "expected", lambda now, then: (now - then) * F.log(now / then))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return observed.join(expected, "feature").select(

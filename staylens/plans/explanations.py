@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import present
-from staylens.functions.reasons import check_reasons, feature_names, reason_order
+from staylens.functions.reasons import check_reasons, feature_names, with_reason_order
 from staylens.operators.model import N_REASONS, Model
 from staylens.operators.preparation import FEATURE_VALUES
 from staylens.operators.records import labelled, once_each
@@ -30,6 +30,11 @@ def _per_feature(template: str, features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(template.format(i=i) for i in range(len(features)))})")
 
 
+def _mean_sizes(features: Sequence[str]) -> Column:
+    """Aggregate: each feature's mean absolute contribution."""
+    return _per_feature("coalesce(avg(abs(get(contributions, {i}))), 0)", features)
+
+
 def _row_per_feature(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Repeat each row for every feature, with its name in ``feature`` and its position in ``i``."""
     return df.select("*", F.posexplode(feature_names(features)).alias("i", "feature"))
@@ -49,8 +54,8 @@ def contribution_rows(rows: DataFrame, model: Model, key: str) -> DataFrame:
 def reason_rows(explained: DataFrame, features: Sequence[str], key: str, k: int) -> DataFrame:
     """One row per explained row and each of its first ``k`` reasons, with ``reason_rank`` from 1."""
     check_reasons(k, features)
-    order = F.posexplode(reason_order("contributions", len(features), k)).alias("place", "i")
-    return explained.select(key, "contributions", order).select(
+    ordered = with_reason_order(explained, "contributions", len(features), k, "reasons")
+    return ordered.select(key, "contributions", F.posexplode_outer("reasons").alias("place", "i")).select(
         key,
         F.expr("place + 1 AS reason_rank"),
         F.get(feature_names(features), "i").alias("feature"),
@@ -106,16 +111,14 @@ def global_feature_importance(
     model = Model.load(spark, data_dir, model_name)
     features = model.features
     records = once_each(read_table(spark, data_dir, "scoring_feed"), *model.inputs)
-    totals = (
-        model.explain(records)
-        .withColumn("reasons", reason_order("contributions", len(features), N_REASONS))
-        .agg(
-            _per_feature("zeroifnull(avg(abs(contributions[{i}])))", features).alias("means"),
-            _per_feature("count_if(array_contains(reasons, {i}))", features).alias("counts"),
-        )
-        .withColumn("ranking", reason_order("means", len(features), len(features)))
+    width = len(features)
+    ordered = with_reason_order(model.explain(records), "contributions", width, N_REASONS, "reasons")
+    totals = ordered.agg(
+        _mean_sizes(features).alias("means"),
+        _per_feature("count_if(array_contains(reasons, {i}))", features).alias("counts"),
     )
-    return _row_per_feature(totals, features).selectExpr(
+    ranked = with_reason_order(totals, "means", width, width, "ranking")
+    return _row_per_feature(ranked, features).selectExpr(
         "feature",
         "means[i] AS mean_abs_contribution",
         "counts[i] AS n_top_five",
@@ -130,8 +133,7 @@ def sampled_feature_importance(
     model = Model.load(spark, data_dir, model_name)
     sample = sample_exactly(read_table(spark, data_dir, "scoring_feed"), "record_id", sample_size)
     totals = model.explain(once_each(sample, *model.inputs)).agg(
-        F.count("*").alias("n_sampled"),
-        _per_feature("zeroifnull(avg(abs(contributions[{i}])))", model.features).alias("means"),
+        F.count("*").alias("n_sampled"), _mean_sizes(model.features).alias("means")
     )
     return _row_per_feature(totals, model.features).selectExpr(
         "feature", "n_sampled", "means[i] AS mean_abs_contribution"

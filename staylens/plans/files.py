@@ -68,7 +68,7 @@ def type_lines(delivery: Delivery) -> DataFrame:
         **{name: number(name) for name in NUMERIC_INPUTS},
         LABEL: label(LABEL),
     }
-    n_present = F.size(F.array_compact(F.array(*map(present, checked))))
+    n_present = sum(F.isnotnull(present(name)).cast("int") for name in checked)
     n_read = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in checked)
     return (
         delivery.data_lines(DECLARED_COLUMNS)

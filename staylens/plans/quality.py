@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,18 +86,30 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _faults() -> Column:
-    """A record's faults as an array, each with the column, the problem and the cell."""
+def _checks() -> list[tuple[str, str, Column]]:
+    """Each checked column, the problem that it can have, and whether a record has it."""
+    return [
+        ("customer_id", "no_id", F.isnull("customer_id")),
+        *((name, "unreadable", is_unreadable(name)) for name in NUMERIC_INPUTS),
+        (LABEL, "bad_label", present(LABEL).isNotNull() & label(LABEL).isNull()),
+    ]
 
-    def fault(name: str, problem: str, found: Column) -> Column:
-        details = f"'{name}' AS column_name, '{problem}' AS problem, string({name}) AS raw_value"
-        return F.when(found, F.expr(f"struct({details})"))
 
-    return F.array_compact(
-        F.array(
-            fault("customer_id", "no_id", F.isnull("customer_id")),
-            *(fault(name, "unreadable", is_unreadable(name)) for name in NUMERIC_INPUTS),
-            fault(LABEL, "bad_label", present(LABEL).isNotNull() & label(LABEL).isNull()),
+def list_faults(records: DataFrame) -> DataFrame:
+    """One row per record and faulty column, with the problem and the cell as delivered."""
+    findings = [
+        F.when(found, F.expr(f"array('{name}', '{problem}', string({name}))"))
+        for name, problem, found in _checks()
+    ]
+    return (
+        records.withColumn("fault", F.explode(F.array(*findings)))
+        .where("fault IS NOT NULL")
+        .selectExpr(
+            "record_id",
+            "fault[0] AS column_name",
+            "batch_date",
+            "fault[1] AS problem",
+            "fault[2] AS raw_value",
         )
     )
 
@@ -108,11 +122,10 @@ def quarantine_bad_records(
     A record is faulty without a customer, with an unreadable number, or with a label other than 0
     or 1. The tables are the subfolders ``quarantined=false`` and ``quarantined=true``.
     """
-    records = read_table(spark, data_dir, "scoring_feed").distinct().withColumn("faults", _faults())
-    records = records.withColumn("quarantined", F.size("faults") > 0)
+    faulty = reduce(or_, (found for *_, found in _checks()))
+    records = read_table(spark, data_dir, "scoring_feed").distinct().withColumn("quarantined", faulty)
     stored = write_table(records, output_dir or new_folder(spark, "checked-records"), "quarantined")
-    faults = stored.where("quarantined").select("record_id", "batch_date", F.inline("faults"))
-    return faults.select("record_id", "column_name", "batch_date", "problem", "raw_value")
+    return list_faults(stored.where("quarantined"))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

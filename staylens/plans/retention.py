@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import number
-from staylens.functions.reasons import feature_names, reason_order
+from staylens.functions.reasons import feature_names, with_reason_order
+from staylens.operators.forest import Forest
 from staylens.operators.metrics import risk_step
 from staylens.operators.model import Model
 from staylens.operators.ordering import KeyRanges, with_previous
+from staylens.operators.preparation import FEATURE_VALUES
 from staylens.operators.records import latest_per_customer, once_each
 from staylens.schema import LIVE
 from staylens.sources.tables import read_table
@@ -61,11 +63,22 @@ def segment_risk_summary(spark: SparkSession, data_dir: str, model_name: str = L
     )
 
 
+def _with_largest_change(pairs: DataFrame, forest: Forest) -> DataFrame:
+    """Explain each row and its ``previous`` one, and find the contribution that changed most."""
+    own = F.struct("prediction", "probability", "contributions")
+    swapped = {"own": own, FEATURE_VALUES: F.col(f"previous.{FEATURE_VALUES}")}
+    both = forest.explain(forest.explain(pairs).withColumns(swapped))
+    width = len(forest.features)
+    changes = ", ".join(f"own.contributions[{i}] - contributions[{i}]" for i in range(width))
+    helpers = {"changes": F.expr(f"array({changes})"), "names": feature_names(forest.features)}
+    return with_reason_order(both.withColumns(helpers), "changes", width, 1, "largest")
+
+
 def prediction_flips(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
     """The records whose prediction differs from that of the customer's snapshot before.
 
-    Each comes with the feature whose contribution changed most. Histories are cut into ranges of
-    even size, so a customer with very many records is spread over many tasks.
+    Each comes with the feature whose contribution changed most; no other record is explained.
+    Histories are cut into ranges of even size, so a very long one is spread over many tasks.
     """
     model = Model.load(spark, data_dir, model_name)
     dated = (
@@ -74,24 +87,21 @@ def prediction_flips(spark: SparkSession, data_dir: str, model_name: str = LIVE)
         .withColumn("moment", F.unix_micros("as_of"))
     )
     history = KeyRanges(dated, ["customer_id", "moment", "record_id"])
-    explained = model.explain(once_each(dated, "customer_id", "moment", *model.inputs))
-    carried = ["customer_id", "record_id", "prediction", "probability", "contributions"]
-    changes = F.zip_with("contributions", "previous.contributions", lambda new, old: new - old)
-    flips = (
-        with_previous(explained.select("moment", *carried), history, carried)
-        .where("previous.customer_id = customer_id AND previous.prediction != prediction")
-        .withColumn("changes", changes)
-        .withColumn("largest", reason_order("changes", len(model.features), 1)[0])
+    records = once_each(dated, "customer_id", "moment", *model.inputs)
+    scored = model.forest.score(model.preparation.with_feature_values(records))
+    carried = ["customer_id", "record_id", "prediction", "probability", FEATURE_VALUES]
+    flips = with_previous(scored.select("moment", *carried), history, carried).where(
+        "previous.customer_id = customer_id AND previous.prediction != prediction"
     )
-    return flips.select(
+    return _with_largest_change(flips, model.forest).selectExpr(
         "record_id",
         "customer_id",
-        F.col("previous.record_id").alias("previous_record_id"),
-        "prediction",
-        "probability",
-        F.col("previous.probability").alias("previous_probability"),
-        F.get(feature_names(model.features), "largest").alias("driver_feature"),
-        F.get("changes", "largest").alias("driver_change"),
+        "previous.record_id AS previous_record_id",
+        "own.prediction",
+        "own.probability",
+        "previous.probability AS previous_probability",
+        "names[largest[0]] AS driver_feature",
+        "changes[largest[0]] AS driver_change",
     )
 
 

@@ -94,7 +94,7 @@ class Delivery:
             "transform(wanted, name -> CAST(array_position(names, name) AS INT) - 1) AS positions",
         )
         picked = [
-            f"nullif(get(fields, positions[{i}]), '') AS {quoted(name)}"
+            f"""nullif(replace(get(fields, get(positions, {i})), '""', '"'), '') {quoted(name)}"""
             for i, name in enumerate(columns)
         ]
         return (

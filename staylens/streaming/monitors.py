@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.arithmetic import EXACT_TYPE, mean_of_total
+from staylens.functions.arithmetic import rounded_mean
 from staylens.functions.cells import number, present
 from staylens.operators.cleaning import cells
 from staylens.operators.grids import with_all_rows
@@ -91,7 +91,7 @@ def start_fill_values(feed: DataFrame, job_dir: str, every: str | None = None) -
     usable = (
         cells(_first_sight(feed, *INPUTS), INPUTS)
         .withColumn("text", F.when(is_category, present("cell")))
-        .withColumn("value", F.when(~is_category, number("cell").cast(EXACT_TYPE)))
+        .withColumn("value", F.when(~is_category, number("cell")))
         .where("text IS NOT NULL OR value IS NOT NULL")
     )
     # Every cell counts for its input as a whole (null), and a category's also for its value.
@@ -99,14 +99,8 @@ def start_fill_values(feed: DataFrame, job_dir: str, every: str | None = None) -
     counters = (
         usable.withColumn("fill_text", counted_under)
         .groupBy("feature", "fill_text")
-        .agg(F.count("*").alias("n_cells"), F.sum("value").alias("total"))
-        .select(
-            "feature",
-            F.col("n_cells").alias("n_used"),
-            mean_of_total("total", "n_cells").alias("fill_number"),
-            "fill_text",
-            F.expr("if(fill_text IS NULL AND total IS NULL, 0, n_cells) AS fill_count"),
-        )
+        .agg(F.count("*").alias("n_used"), rounded_mean("value").alias("fill_number"))
+        .withColumn("fill_count", F.expr("if(fill_text IS NULL AND fill_number IS NULL, 0, n_used)"))
     )
 
     def publish(changed: DataFrame, _: int) -> None:
@@ -138,25 +132,24 @@ def _merge_risk(scored: DataFrame, stored: DataFrame) -> DataFrame:
     Each task passes on only a customer's last few records and highest probability, so a customer
     with very many records is no burden. Merging a record again changes nothing.
     """
-    known = stored.join(scored, "customer_id", "left_semi")
-    peaks = (
-        scored.select("customer_id", "probability")
-        .union(known.select("customer_id", "peak_probability"))
-        .groupBy("customer_id")
-        .agg(F.max("probability").alias("peak_probability"))
-    )
     newest_first = Window.partitionBy("customer_id").orderBy(recency().desc())
-    record = F.struct("as_of", "record_id", "probability")
-    recent = (
-        scored.unionByName(known.select("customer_id", F.inline("recent")))
-        .distinct()
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= RECENT_RECORDS)
+    arrivals = (
+        scored.distinct()
+        .withColumn("place", F.row_number().over(newest_first))
+        .where(F.col("place") <= RECENT_RECORDS)
         .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(record), asc=False).alias("recent"))
+        .agg(F.collect_list(F.struct("as_of", "record_id", "probability")).alias("arrived"))
     )
-    return recent.join(peaks, "customer_id").selectExpr(
-        "*",
+    peaks = scored.groupBy("customer_id").agg(F.max("probability").alias("arrived_peak"))
+    known = F.sort_array(F.array_union("arrived", F.coalesce("recent", "arrived")), asc=False)
+    merged = {
+        "recent": F.slice(known, 1, RECENT_RECORDS),
+        "peak_probability": F.greatest("peak_probability", "arrived_peak"),
+    }
+    both = arrivals.join(peaks, "customer_id").join(stored, "customer_id", "left")
+    return both.withColumns(merged).selectExpr(
+        "customer_id",
+        *merged,
         "recent[0].record_id AS latest_record_id",
         "recent[0].probability AS latest_probability",
         "aggregate(recent.probability, 0D, (a, b) -> a + b) / size(recent) AS recent_probability",
