@@ -17,13 +17,15 @@ def safe_ratio(dividend: str, divisor: str) -> Column:
 def rounded_mean(name: str) -> Column:
     """Aggregate: the mean of a double column, rounded to two places, halves away from zero.
 
-    A floating-point sum changes with the partitioning and can tip a mean such as 1.005 either way.
-    Whole millionths are therefore added as integers. Only the rest of a value, which for amounts
-    and counts is nothing, is averaged in floating point.
+    A floating-point sum changes with the partitioning and can tip a mean such as 1.005 either way,
+    so the sum is a decimal. Nearly all values are whole millionths, which convert many times
+    faster than the others. Only a column with values beyond 10^13 gets the plain average.
     """
     value = quoted(name)
-    millionths = f"try_cast(rint({value} * 1E6) AS BIGINT)"
-    exact = f"try_divide(sum(CAST({millionths} AS DECIMAL(20, 0))), count({value}))"
-    rest = f"avg({value} - coalesce({millionths}, 0) / 1E6)"
-    mean = f"coalesce({exact}, 0) + try_cast({rest} * 1E6 AS DECIMAL(30, 3))"
-    return F.expr(f"coalesce(CAST(round({mean}, -4) AS DOUBLE) / 1E6, {rest})")
+    is_short = f"rint({value} * 1E6) / 1E6 = {value} AND abs({value}) < 4E9"
+    short = f"if({is_short}, CAST(CAST(rint({value} * 1E6) AS BIGINT) AS DECIMAL(18, 0)), NULL)"
+    long = f"if({is_short}, NULL, try_cast({value} AS DECIMAL(28, 15)))"
+    short_total = f"CAST(sum({short}) * 0.000001 AS DECIMAL(38, 15))"
+    total = f"coalesce({short_total}, 0) + coalesce(sum({long}), 0)"
+    exact = f"CAST(round(try_divide({total}, count({value})), 2) AS DOUBLE)"
+    return F.expr(f"if(max(abs({value})) < 1E13, {exact}, round(avg({value}), 2))")

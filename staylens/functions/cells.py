@@ -9,6 +9,8 @@ The functions take column names and work alike with ANSI mode on or off.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
@@ -38,7 +40,11 @@ def _up_to(limit: int) -> str:
 
 
 def _padded(pattern: str) -> str:
-    return rf"r'^[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z'"
+    return rf"[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+"
+
+
+def _matches(name: str, pattern: str) -> str:
+    return rf"{quoted(name)} RLIKE r'^(?:{pattern})\z'"
 
 
 # The range is part of the pattern. A second test per cell would triple the generated code, and
@@ -47,6 +53,7 @@ _WHOLE_PART = f"[+-]?{_up_to(2**31 - 1)}|-0*{2**31}"
 _DECIMAL = f"(?:{_WHOLE_PART})(?:[.][0-9]*+)?|[+-]?[.][0-9]++"
 _NUMBER = _padded(_DECIMAL)
 _NUMBER_OR_POINT = _padded(f"{_DECIMAL}|[+-]?[.]")
+_NUMBER_OR_PLACEHOLDER = "|".join([_NUMBER, *map(re.escape, PLACEHOLDERS)])
 
 
 def is_placeholder(name: str) -> Column:
@@ -61,19 +68,17 @@ def present(name: str) -> Column:
 
 def number(name: str) -> Column:
     """The cell's value as a double, or null if it is no number."""
-    cell = quoted(name)
-    return F.expr(f"CASE WHEN {cell} RLIKE {_NUMBER} THEN try_cast({cell} AS DOUBLE) END")
+    return F.expr(f"if({_matches(name, _NUMBER)}, try_cast({quoted(name)} AS DOUBLE), NULL)")
 
 
 def looks_numeric(name: str) -> Column:
     """Whether the cell may stand in a numeric column: a number, or a point without digits."""
-    return F.expr(f"{quoted(name)} RLIKE {_NUMBER_OR_POINT}")
+    return F.expr(_matches(name, _NUMBER_OR_POINT))
 
 
 def is_unreadable(name: str) -> Column:
     """Whether the cell is present but no number. Never null."""
-    cell = quoted(name)
-    return F.expr(f"({cell} RLIKE {_NUMBER} OR {cell} IN ({_PLACEHOLDER_LIST})) IS FALSE")
+    return F.expr(f"({_matches(name, _NUMBER_OR_PLACEHOLDER)}) IS FALSE")
 
 
 def label(name: str) -> Column:
@@ -81,6 +86,11 @@ def label(name: str) -> Column:
     return F.expr(f"CASE {quoted(name)} WHEN '0' THEN 0 WHEN '1' THEN 1 END")
 
 
+def is_bad_label(name: str) -> Column:
+    """Whether the cell is present but no label. Never null."""
+    return F.expr(f"({quoted(name)} IN ('0', '1', {_PLACEHOLDER_LIST})) IS FALSE")
+
+
 def is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
 

@@ -10,7 +10,7 @@ so a forest too large to send at once is applied slice by slice.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from staylens.functions.reasons import (
 )
 from staylens.operators import tree_math
 from staylens.operators.preparation import FEATURE_VALUES
-from staylens.operators.tree_math import LeafSums, MidpointSums, ShapleySums, Trees
+from staylens.operators.tree_math import EstimatedSums, LeafSums, ShapleySums, Trees
 from staylens.schema import InputError
 from staylens.sources.workspace import materialize
 
@@ -39,14 +39,14 @@ MAX_SLICE_NODES = 500_000
 _VISITS_SCHEMA = "tree_no int, node_no int, n0 bigint, n1 bigint"
 
 
-def _sums_udf(summer: Callable, nodes: pa.Table, features: Sequence[str]) -> Column:
-    """Per row, the array of sums that a class of :mod:`tree_math` gives for these nodes."""
+def _share_of_mean(summer: Callable, nodes: pa.Table, features: Sequence[str], n_trees: int) -> Column:
+    """Per row, the sums that a class of :mod:`tree_math` gives for the nodes, over ``n_trees``."""
 
     @F.arrow_udf("array<double>")
     def sum_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sums_of = summer(Trees(nodes, features))
         for batch in batches:
-            yield tree_math.to_lists(sums_of(tree_math.to_matrix(batch, len(features))))
+            yield tree_math.to_lists(sums_of(tree_math.to_matrix(batch, len(features))) / n_trees)
 
     # The result is repeatable. The mark keeps Spark from copying the call into later filters.
     return sum_over_trees.asNondeterministic()(FEATURE_VALUES)
@@ -121,7 +121,7 @@ class Forest:
 
     def _with_sums(self, df: DataFrame, summer: Callable) -> DataFrame:
         for slice_no, nodes in enumerate(self._slices()):
-            sums = _sums_udf(summer, nodes, self.features)
+            sums = _share_of_mean(summer, nodes, self.features, self.n_trees)
             if slice_no:
                 df = df if df.isStreaming else materialize(df)
                 df = df.withColumn("_more", sums)
@@ -131,8 +131,7 @@ class Forest:
 
     def _verdict(self) -> dict[str, Column]:
         # An exact tie is a 0. Adding up the trees can leave it a few last bits off one half.
-        mean = f"_sums[0] / {self.n_trees}"
-        probability = f"if(abs({mean} - 0.5D) < 1E-14, 0.5D, {mean})"
+        probability = "if(abs(_sums[0] - 0.5D) < 1E-14, 0.5D, least(_sums[0], 1D))"
         return {
             "prediction": F.expr(f"CAST({probability} > 0.5D AS INT)"),
             "probability": F.expr(probability),
@@ -156,17 +155,25 @@ class Forest:
             .drop("_order", "_names", "contributions")
         )
 
-    def explain(self, df: DataFrame, exact: bool = True) -> DataFrame:
-        """Score, and add ``contributions``: each feature's Shapley value, or a cheaper estimate.
+    def explain(self, df: DataFrame, effort: int | None = None) -> DataFrame:
+        """Score, and add ``contributions``: each feature's Shapley value for the probability.
 
-        Either way, the base value plus a row's contributions is its probability.
+        With an ``effort`` they are estimated, at the cost of that many visits to each node. Either
+        way, the base value plus a row's contributions is its probability.
         """
-        means = ", ".join(f"_sums[{i + 1}] / {self.n_trees}" for i in range(len(self.features)))
-        return (
-            self._with_sums(df, ShapleySums if exact else MidpointSums)
-            .withColumns({**self._verdict(), "contributions": F.expr(f"array({means})")})
-            .drop("_sums")
-        )
+        summer = ShapleySums if effort is None else partial(EstimatedSums, n_points=effort)
+        results = {**self._verdict(), "contributions": F.slice("_sums", 2, len(self.features))}
+        return self._with_sums(df, summer).withColumns(results).drop("_sums")
+
+    def least_effort(self, sample: DataFrame, tolerance: float) -> int | None:
+        """The lowest effort whose summed error on these rows is within that share of the truth."""
+        exact = self.explain(sample).withColumnRenamed("contributions", "exact")
+        for effort in range(1, (len(self.features) + 1) // 2):
+            pairs = self.explain(exact, effort).select(F.inline(F.arrays_zip("exact", "contributions")))
+            error, size = pairs.selectExpr("sum(abs(contributions - exact))", "sum(abs(exact))").first()
+            if not size or error <= tolerance * size:
+                return effort
+        return None
 
     def count_visits(self, df: DataFrame, label: str) -> DataFrame:
         """Per node, the rows with label 0 (``n0``) and label 1 (``n1``) that reach it."""

@@ -8,10 +8,10 @@ values, in just those bins whose floor is low enough to hold the best split.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
@@ -27,54 +27,82 @@ IMPURITY_PLACES = 12
 _BIN = ["node_no", "position", "bin"]
 
 
-class _Split(NamedTuple):
-    position: int
-    highest_left: float
+class _Growth:
+    """The tree so far. Node k has the children 2k + 1 and 2k + 2.
 
+    It enters the jobs as constant arrays, so that every level runs the same generated code.
+    """
 
-def _route(splits: Mapping[int, _Split], node_no: int = 0) -> str:
-    """SQL for the node at which a row ends. Node k has the children 2k + 1 and 2k + 2."""
-    if node_no not in splits:
-        return str(node_no)
-    position, highest_left = splits[node_no]
-    left, right = _route(splits, 2 * node_no + 1), _route(splits, 2 * node_no + 2)
-    return f"if(x{position} <= double('{highest_left!r}'), {left}, {right})"
+    def __init__(self, root_size: Sequence[int], max_depth: int):
+        self.sizes = {0: tuple(root_size)}
+        self.splits: dict[int, Row] = {}
+        self._max_depth = max_depth
+
+    def open_nodes(self, depth: int) -> list[int]:
+        """The nodes at this depth that hold both classes."""
+        return [no for no, size in self.sizes.items() if no >= 2**depth - 1 and all(size)]
+
+    def add(self, split: Row) -> None:
+        n0, n1 = self.sizes[split.node_no]
+        left0, left1 = int(split.left0), int(split.left1)
+        self.splits[split.node_no] = split
+        self.sizes[2 * split.node_no + 1] = (left0, left1)
+        self.sizes[2 * split.node_no + 2] = (n0 - left0, n1 - left1)
+
+    def by_node(self, values: Mapping[int, object], data_type: str) -> Column:
+        """The value for the row's ``node_no``, or null."""
+        listed = [values.get(no) for no in range(max(self.sizes) + 1)]
+        return F.get(constant(listed, f"array<{data_type}>"), "node_no")
+
+    def descend(self, rows: DataFrame) -> DataFrame:
+        """Add the ``node_no`` at which each row ends."""
+        rules = {no: split.asDict() for no, split in self.splits.items()}
+        rule = self.by_node(rules, "struct<position: int, value: double>")
+        child = F.expr(f"2 * node_no + 1 + int(get({FEATURE_VALUES}, rule.position) > rule.value)")
+        step = F.coalesce(child, "node_no")
+        rows = rows.withColumn("node_no", F.lit(0))
+        for _ in range(self._max_depth):
+            rows = rows.withColumn("rule", rule).withColumn("node_no", step)
+        return rows.drop("rule")
 
 
 def _impurity(left0: str, left1: str) -> str:
     """SQL for the Gini impurity after a split with these counts on its left, in last places."""
-    sides = [(f"({left0})", f"({left1})"), (f"(size[0] - ({left0}))", f"(size[1] - ({left1}))")]
-    weighted = " + ".join(f"2D * {a} * {b} / greatest({a} + {b}, 1)" for a, b in sides)
-    return f"rint(({weighted}) / (size[0] + size[1]) * 1E{IMPURITY_PLACES})"
+    sides = [(left0, left1), (f"(all0 - {left0})", f"(all1 - {left1})")]
+    weighted = " + ".join(f"2 * {a} * {b} / greatest({a} + {b}, 1)" for a, b in sides)
+    return f"rint(({weighted}) / (all0 + all1) * 1E{IMPURITY_PLACES})"
 
 
-def _left_counts(cells: DataFrame, group: Sequence[str], order: str, sizes: Mapping) -> DataFrame:
-    """Per group and step of the order, its label counts, and those up to and including it."""
-    so_far = Window.partitionBy(*group).orderBy(order)
+def _left_counts(cells: DataFrame, group: Sequence[str], order: str, size: Column) -> DataFrame:
+    """Label counts per group and step of the order: in it, up to it, and in its whole node."""
     counts = cells.groupBy(*group, order).agg(
-        F.expr("count_if(label = 0) AS n0"), F.expr("count_if(label = 1) AS n1")
-    )
-    size = constant(sizes, "map<string, array<bigint>>")[F.col("node_no").cast("string")]
-    return counts.withColumns(
-        {"left0": F.sum("n0").over(so_far), "left1": F.sum("n1").over(so_far), "size": size}
+        F.expr("sum(1D - label) AS n0"), F.expr("sum(double(label)) AS n1")
     )
+    so_far = Window.partitionBy(*group).orderBy(order)
+    lefts = {"left0": F.sum("n0").over(so_far), "left1": F.sum("n1").over(so_far)}
+    return counts.withColumns({**lefts, "all0": size[0], "all1": size[1]}).where("all0 > 0")
 
 
-def _best_splits(cells: DataFrame, sizes: Mapping[int, tuple], n_bins: int) -> list[Row]:
-    """For each node of ``sizes`` that a split improves, the best one and its left side's counts."""
-    cells = cells.where(F.col("node_no").isin(list(sizes)))
+def _best_splits(rows: DataFrame, tree: _Growth, nodes: Sequence[int], n_bins: int) -> list[Row]:
+    """For each of the nodes that a split improves, the best one and its left side's counts."""
+    size = tree.by_node({no: tree.sizes[no] for no in nodes}, "array<double>")
+    cells = binned_cells(tree.descend(rows), FEATURE_VALUES, ["node_no", "label"])
     # Impurity is concave in the left counts, so within a bin it is lowest at a corner of their range.
-    corners = [_impurity(a, b) for a in ("left0 - n0", "left0") for b in ("left1 - n1", "left1")]
+    corners = [_impurity(a, b) for a in ("below0", "left0") for b in ("below1", "left1")]
     promising = (
-        _left_counts(cells, ["node_no", "position"], "bin", sizes)
-        .selectExpr("*", f"min({_impurity('left0', 'left1')}) OVER (PARTITION BY node_no) AS best")
+        _left_counts(cells, ["node_no", "position"], "bin", size)
+        .selectExpr(
+            "*",
+            "left0 - n0 AS below0",
+            "left1 - n1 AS below1",
+            f"min({_impurity('left0', 'left1')}) OVER (PARTITION BY node_no) AS best",
+        )
         .where(f"least({', '.join(corners)}) <= best + 1")
-        .selectExpr(*_BIN, "left0 - n0 AS below0", "left1 - n1 AS below1")
+        .select(*_BIN, "below0", "below1")
     )
-    size_bound = bytes_at_most(promising, len(sizes) * n_bins)
-    inside = look_up(cells, promising, _BIN, size_bound).where("below0 IS NOT NULL")
+    inside = look_up(cells, promising, _BIN, bytes_at_most(promising, len(nodes) * n_bins))
     return (
-        _left_counts(inside, promising.columns, "value", sizes)
+        _left_counts(inside.where("below0 IS NOT NULL"), promising.columns, "value", size)
         .withColumns({"left0": F.expr("below0 + left0"), "left1": F.expr("below1 + left1")})
         .withColumn("impurity", F.expr(_impurity("left0", "left1")))
         .where(f"impurity < {_impurity('0', '0')}")
@@ -85,56 +113,45 @@ def _best_splits(cells: DataFrame, sizes: Mapping[int, tuple], n_bins: int) -> l
     )
 
 
-def _leaves_under(splits: Mapping[int, _Split], node_no: int) -> list[int]:
-    if node_no not in splits:
-        return [node_no]
-    return _leaves_under(splits, 2 * node_no + 1) + _leaves_under(splits, 2 * node_no + 2)
+def _right_ancestors(node_no: int) -> Iterator[int]:
+    """The nodes at which the way to this one goes right."""
+    while node_no:
+        node_no, is_right = divmod(node_no - 1, 2)
+        if is_right:
+            yield node_no
 
 
-def _thresholds(rows: DataFrame, splits: Mapping[int, _Split]) -> dict[int, float]:
+def _thresholds(rows: DataFrame, tree: _Growth) -> dict[int, float]:
     """For each split, the point midway between the values on its left and on its right."""
-    if not splits:
-        return {}
-    lowest_right = []
-    for node_no, split in splits.items():
-        right = ", ".join(map(str, _leaves_under(splits, 2 * node_no + 2)))
-        lowest_right.append(f"min(x{split.position}) FILTER (WHERE node_no IN ({right}))")
-    found = rows.withColumn("node_no", F.expr(_route(splits))).selectExpr(*lowest_right).first()
-    return {no: (split.highest_left + low) / 2 for (no, split), low in zip(splits.items(), found)}
+    cells = binned_cells(tree.descend(rows), FEATURE_VALUES, ["node_no"])
+    lowest_in_leaves = cells.groupBy("node_no", "position").min("value").collect()
+    lowest_right = dict.fromkeys(tree.splits, math.inf)
+    for leaf, position, lowest in lowest_in_leaves:
+        for node_no in _right_ancestors(leaf):
+            if tree.splits[node_no].position == position:
+                lowest_right[node_no] = min(lowest_right[node_no], lowest)
+    return {no: (split.value + lowest_right[no]) / 2 for no, split in tree.splits.items()}
 
 
 def grow_exact_tree(
     df: DataFrame, features: Sequence[str], label: str, max_depth: int
 ) -> DataFrame:
-    """Grow a tree on rows with ``feature_values`` and a 0/1 label, and return its nodes.
+    """Grow a small tree on rows with ``feature_values`` and a 0/1 label, and return its nodes.
 
     Ties between splits go by feature order, then to the lower threshold. A node that no split
     improves stays a leaf, with a null feature and threshold.
     """
-    columns = [f"x{i}" for i in range(len(features))]
-    values = [f"{FEATURE_VALUES}[{i}] AS {name}" for i, name in enumerate(columns)]
-    rows = materialize(df.selectExpr(f"{quoted(label)} AS label", *values))
-    sizes = {0: tuple(rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())}
-    edges = even_edges(rows, columns, sum(sizes[0]))
-    n_bins = sum(len(column) + 2 for column in edges.values())
-    binned = with_bins(rows, edges)
-
-    splits: dict[int, _Split] = {}
-    level = dict(sizes)
-    for _ in range(max_depth):
-        mixed = {node_no: size for node_no, size in level.items() if all(size)}
-        if not mixed:
-            break
-        routed = binned.withColumn("node_no", F.expr(_route(splits)))
-        level = {}
-        for best in _best_splits(binned_cells(routed, columns, ["node_no", "label"]), mixed, n_bins):
-            splits[best.node_no] = _Split(best.position, best.value)
-            n0, n1 = sizes[best.node_no]
-            level[2 * best.node_no + 1] = (best.left0, best.left1)
-            level[2 * best.node_no + 2] = (n0 - best.left0, n1 - best.left1)
-        sizes |= level
-
-    names = {node_no: features[split.position] for node_no, split in splits.items()}
-    thresholds = _thresholds(rows, splits)
-    nodes = [(no, names.get(no), thresholds.get(no), *sizes[no]) for no in sorted(sizes)]
+    rows = materialize(df.selectExpr(f"{quoted(label)} AS label", FEATURE_VALUES))
+    tree = _Growth(rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first(), max_depth)
+    edges = even_edges(rows, FEATURE_VALUES, len(features), sum(tree.sizes[0]))
+    n_bins = sum(len(of_feature) + 1 for of_feature in edges)
+    rows = materialize(with_bins(rows, FEATURE_VALUES, edges))
+    for depth in range(max_depth):
+        if nodes := tree.open_nodes(depth):
+            for split in _best_splits(rows, tree, nodes, n_bins):
+                tree.add(split)
+
+    names = {no: features[split.position] for no, split in tree.splits.items()}
+    thresholds = _thresholds(rows, tree)
+    nodes = [(no, names.get(no), thresholds.get(no), *tree.sizes[no]) for no in sorted(tree.sizes)]
     return small_table(df.sparkSession, nodes, TREE_SCHEMA)

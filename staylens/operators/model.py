@@ -57,9 +57,9 @@ class Model:
         """Add ``prediction`` and ``probability``."""
         return self.forest.score(self.preparation.with_feature_values(df)).drop(FEATURE_VALUES)
 
-    def explain(self, df: DataFrame, exact: bool = True) -> DataFrame:
+    def explain(self, df: DataFrame) -> DataFrame:
         """Score, and add the arrays ``feature_values`` and ``contributions`` in feature order."""
-        return self.forest.explain(self.preparation.with_feature_values(df), exact)
+        return self.forest.explain(self.preparation.with_feature_values(df))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Score, and add as many reasons as this model gives."""

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.cells import quoted
 from staylens.operators.lookups import bytes_at_most, look_up
 
-# For each column, the highest value of every bin but the last, ascending.
-Edges = Mapping[str, Sequence[float]]
+# For each position of an array of values, the highest value of every bin but the last.
+Edges = Sequence[Sequence[float]]
 
 ROWS_PER_BIN = 50_000_000
 MIN_BINS = 64
@@ -21,68 +23,66 @@ MIN_BINS = 64
 _SAMPLES_PER_BIN = 30
 
 
-def even_edges(df: DataFrame, columns: Sequence[str], n_rows: int) -> Edges:
-    """Edges that cut each double column into bins of about equal size, from a sample.
+def even_edges(df: DataFrame, values: str, width: int, n_rows: int) -> Edges:
+    """Edges that cut each position of an array column into bins of about equal size.
 
-    The sample's size depends on the number of bins only.
+    They come from a sample whose size depends on the number of bins only.
     """
     n_bins = max(MIN_BINS, n_rows // ROWS_PER_BIN)
     share = min(1.0, n_bins * _SAMPLES_PER_BIN / max(n_rows, 1))
-    sample = df.select(*columns).sample(share, seed=0).toArrow()
-    return {
-        name: np.unique(np.sort(sample[name].drop_null())[::_SAMPLES_PER_BIN]).tolist()
-        for name in columns
-    }
+    sample = df.sample(share, seed=0).selectExpr(*(f"{values}[{i}]" for i in range(width)))
+    ascending = (np.sort(column.drop_null()) for column in sample.toArrow().columns)
+    return [np.unique(column[::_SAMPLES_PER_BIN]).tolist() for column in ascending]
 
 
-def with_bins(df: DataFrame, edges: Edges) -> DataFrame:
-    """Add the array ``bins``: per column, how many distinct edges lie below its value, or null."""
+def with_bins(df: DataFrame, values: str, edges: Edges) -> DataFrame:
+    """Add the array ``bins``, whose numbers rise with every edge below the value. Null stays null."""
     # A bucket holds its lower limit and not its upper one, and there must be at least two.
     limits = [
-        sorted({-math.inf, -np.finfo(float).max, *np.nextafter(values, math.inf), math.inf})
-        for values in edges.values()
+        sorted({-math.inf, -sys.float_info.max, *np.nextafter(ends, math.inf), math.inf})
+        for ends in edges
     ]
+    inputs = {f"_value_{i}": F.expr(f"{values}[{i}]") for i in range(len(edges))}
     outputs = [f"_bin_{i}" for i in range(len(edges))]
-    bucketizer = Bucketizer(splitsArray=limits, inputCols=list(edges), outputCols=outputs)
-    bins = F.expr(f"array({', '.join(f'int({name})' for name in outputs)})")
-    return bucketizer.transform(df).withColumn("bins", bins).drop(*outputs)
+    bucketizer = Bucketizer(splitsArray=limits, inputCols=list(inputs), outputCols=outputs)
+    bucketed = bucketizer.transform(df.withColumns(inputs))
+    return bucketed.withColumn("bins", F.array(outputs).cast("array<int>")).drop(*inputs, *outputs)
 
 
-def binned_cells(binned: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of :func:`with_bins`: its column's ``position``, ``value`` and ``bin``."""
-    cells = ", ".join(f"{i}, {name}, bins[{i}]" for i, name in enumerate(columns))
-    return binned.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS (position, value, bin)")
+def binned_cells(binned: DataFrame, values: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per value of :func:`with_bins`, with its ``position``, ``value`` and ``bin``."""
+    cells = binned.select(*keep, "bins", F.posexplode_outer(values).alias("position", "value"))
+    return cells.withColumn("bin", F.get("bins", "position")).drop("bins")
+
+
+def _holding_cuts(counts: DataFrame, group: Sequence[str], order: str, n_parts: int) -> DataFrame:
+    """The counted rows whose run of ranks includes any of the cuts, and in ``n_cuts`` how many."""
+    last_rank = F.col("n_below") + F.sum("count").over(Window.partitionBy(*group).orderBy(order))
+    cuts_up_to = f"least(({{}}) * {n_parts} DIV n_values, {n_parts - 1})".format
+    n_cuts = F.expr(f"{cuts_up_to('last_rank')} - {cuts_up_to('last_rank - count')}")
+    return counts.withColumn("last_rank", last_rank).withColumn("n_cuts", n_cuts).where("n_cuts > 0")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], n_parts: int) -> Edges:
-    """The values that cut each double column into equal parts. Nulls are skipped.
+    """For each double column, the values that cut it into equal parts. Nulls are skipped.
 
     Of ``m`` values, the k-th cut is the ``ceil(k * m / n_parts)``-th smallest. Counts per bin tell
     in which bin that lies, and only the values of such bins are then put in order.
     """
-    binned = with_bins(df.select(*columns), even_edges(df, columns, df.count()))
-    cells = binned_cells(binned, columns).where("value IS NOT NULL")
-
-    def holding_a_cut(counts: DataFrame, group: list[str], order: str, start: str) -> DataFrame:
-        """The rows of ``counts`` whose run of ranks includes a cut, and how many."""
-        last_rank = F.sum("count").over(Window.partitionBy(*group).orderBy(order)) + F.expr(start)
-        cuts_by = f"least({{}} * {n_parts} DIV n_values, {n_parts - 1})".format
-        n_cuts = F.expr(f"{cuts_by('last_rank')} - {cuts_by('(last_rank - count)')}")
-        return counts.withColumn("last_rank", last_rank).withColumn("n_cuts", n_cuts).where("n_cuts > 0")
+    rows = df.select(F.array(*map(quoted, columns)).alias("numbers"))
+    edges = even_edges(rows, "numbers", len(columns), df.count())
+    cells = binned_cells(with_bins(rows, "numbers", edges), "numbers").where("value IS NOT NULL")
 
+    n_values = F.sum("count").over(Window.partitionBy("position"))
     sizes = cells.groupBy("position", "bin").count()
-    sizes = sizes.withColumn("n_values", F.sum("count").over(Window.partitionBy("position")))
-    wanted = holding_a_cut(sizes, ["position"], "bin", "0").selectExpr(
+    sizes = sizes.withColumns({"n_values": n_values, "n_below": F.lit(0)})
+    wanted = _holding_cuts(sizes, ["position"], "bin", n_parts).selectExpr(
         "position", "bin", "n_values", "last_rank - count AS n_below"
     )
-    values = (
-        look_up(cells, wanted, ["position", "bin"], bytes_at_most(wanted, len(columns) * n_parts))
-        .where("n_values IS NOT NULL")
-        .groupBy(*wanted.columns, "value")
-        .count()
-    )
-    found = holding_a_cut(values, ["position", "bin"], "value", "n_below").collect()
-    return {
-        name: sorted(row.value for row in found if row.position == i for _ in range(row.n_cuts))
-        for i, name in enumerate(columns)
-    }
+    inside = look_up(cells, wanted, ["position", "bin"], bytes_at_most(wanted, len(columns) * n_parts))
+    values = inside.where("n_values IS NOT NULL").groupBy(*wanted.columns, "value").count()
+    found = _holding_cuts(values, ["position", "bin"], "value", n_parts).collect()
+    return [
+        sorted(row.value for row in found if row.position == i for _ in range(row.n_cuts))
+        for i in range(len(columns))
+    ]

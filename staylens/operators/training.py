@@ -116,6 +116,7 @@ class TrainingSet:
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(len(features))),
             bootstrap=True,
+            cacheNodeIds=True,
             weightCol="weight",
             seed=settings.seed,
         ).fit(examples)

@@ -39,6 +39,12 @@ def _take(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return values.take(at, mode="wrap")
 
 
+def _gauss_legendre(n_points: int) -> np.ndarray:
+    """Points and weights that integrate polynomials of degree below ``2 * n_points`` over [0, 1]."""
+    points, weights = np.polynomial.legendre.leggauss(n_points)
+    return np.array([points + 1, weights]) / 2
+
+
 class Trees:
     """Whole trees of a node table as flat arrays. Both children of a leaf are the leaf itself."""
 
@@ -153,8 +159,7 @@ class ShapleySums:
         """The module's formula for ``v = 1``. Gauss-Legendre points integrate it exactly."""
         n_points = len(shares) // 2 + 1
         if n_points not in self._quadratures:
-            points, weights = np.reshape(np.polynomial.legendre.leggauss(n_points), (2, -1, 1, 1))
-            self._quadratures[n_points] = (points + 1) / 2, weights / 2
+            self._quadratures[n_points] = _gauss_legendre(n_points)[:, :, None, None]
         points, weights = self._quadratures[n_points]
         followed = 1 - (strayed >> np.arange(len(shares))[:, None] & 1)
         gaps = followed - shares[:, None]
@@ -204,41 +209,49 @@ class ShapleySums:
         return sums
 
 
-class MidpointSums:
-    """Like :class:`ShapleySums`, but takes the integrand at ``t = 1/2`` for the integral.
+class EstimatedSums:
+    """Like :class:`ShapleySums`, with fewer points than the integral needs to be exact.
 
-    That is the slope of a tree's expected value when each feature is known with chance one half.
-    It needs no tables, and one visit to each split gives it, however deep the tree. What the
+    The integrand is the slope of a tree's expected value when each feature is known with chance
+    ``t``. One visit to each split gives it, without tables, however deep the tree. What the
     estimates then lack of the row's exact total is shared out in proportion to their size.
     """
 
-    def __init__(self, trees: Trees):
+    def __init__(self, trees: Trees, n_points: int):
         self._trees = trees
+        self._rule = _gauss_legendre(n_points).T.tolist()
+        self._features_under = [set() for _ in trees.feature]
+        for node in np.concatenate(trees.levels)[::-1]:
+            left, right = (self._features_under[child] for child in trees.children[node])
+            self._features_under[node] = left | right | {trees.feature[node]}
 
-    def _slopes(self, x: np.ndarray) -> np.ndarray:
+    def _slopes(self, x: np.ndarray, t: float) -> np.ndarray:
         trees = self._trees
         both, line_of = trees.comparable(x)
         slopes = np.zeros(x.shape, np.float32)
 
-        def expected_value(node: int, reach: np.ndarray, known_by_feature: dict) -> np.ndarray:
-            feature, (left, right) = trees.feature[node], trees.children[node]
-            known = known_by_feature.get(feature, 0.5)
+        def expected_value(node: int, reach: np.ndarray, known: dict) -> np.ndarray:
+            """``known`` has the chance that a feature is known, for rows that came this way."""
+            feature, children = trees.feature[node], trees.children[node]
+            chance = known.get(feature, t)
             if_known = (both[line_of[node]] > trees.threshold[node]).astype(np.float32)
-            if_unknown = float(np.clip(trees.cover[right] / trees.cover[node], 1e-6, 1 - 1e-6))
-            pull = known * (if_known - if_unknown)
-            goes_right = if_unknown + pull
-
-            low, high = float(trees.value[left]), float(trees.value[right])
-            if not trees.is_leaf[left]:
-                goes_left = 1 - goes_right
-                updated = {**known_by_feature, feature: known * (1 - if_known) / goes_left}
-                low = expected_value(left, reach * goes_left, updated)
-            if not trees.is_leaf[right]:
-                updated = {**known_by_feature, feature: known * if_known / goes_right}
-                high = expected_value(right, reach * goes_right, updated)
-            gain = high - low
-            slopes[feature] += 4 * (1 - known) * pull * reach * gain
-            return low + goes_right * gain
+            if_unknown = min(max(float(trees.cover[children[1]] / trees.cover[node]), 1e-5), 1 - 1e-5)
+            pull = if_known - if_unknown
+            goes_right = if_unknown + chance * pull
+
+            values = trees.value[children].tolist()
+            for side, child in enumerate(children):
+                if not trees.is_leaf[child]:
+                    taken, known_below = goes_right if side else 1 - goes_right, known
+                    if feature in self._features_under[child]:
+                        follows = if_known if side else 1 - if_known
+                        known_below = {**known, feature: chance * follows / taken}
+                    values[side] = expected_value(child, reach * taken, known_below)
+            if feature in known:
+                pull *= chance * (1 - chance) / (t * (1 - t))
+            gain = values[1] - values[0]
+            slopes[feature] += pull * reach * gain
+            return values[0] + goes_right * gain
 
         for root in trees.levels[0]:
             expected_value(root, 1.0, {})
@@ -246,10 +259,11 @@ class MidpointSums:
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         trees = self._trees
-        total, slopes = LeafSums(trees)(x), self._slopes(x)
+        total = LeafSums(trees)(x)
+        estimates = sum(weight * self._slopes(x, t) for t, weight in self._rule)
         used = np.isin(np.arange(len(x)), trees.feature[~trees.is_leaf])
         if used.any():
-            lacking = total - trees.value[trees.roots].sum() - slopes.sum(0)
-            sizes = np.abs(slopes) + 1e-30 * used[:, None]
-            slopes += lacking * sizes / sizes.sum(0)
-        return np.concatenate([total, slopes])
+            lacking = total - trees.value[trees.roots].sum() - estimates.sum(0)
+            sizes = np.abs(estimates) + 1e-30 * used[:, None]
+            estimates += lacking * sizes / sizes.sum(0)
+        return np.concatenate([total, estimates])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import present
@@ -74,8 +74,9 @@ def _binned(inputs: DataFrame, edges: Edges, leading: Mapping[str, list[str]]) -
         name: F.array_position(constant(values, "array<string>"), F.col(name)).cast("int")
         for name, values in leading.items()
     }
-    numbers = {name: F.expr(f"bins[{i}]") for i, name in enumerate(edges)}
-    return with_bins(inputs, edges).withColumns(places | numbers)
+    numbers = {name: F.expr(f"bins[{i}]") for i, name in enumerate(NUMERIC_INPUTS)}
+    listed = inputs.withColumn("numbers", F.array(*NUMERIC_INPUTS))
+    return with_bins(listed, "numbers", edges).withColumns(places | numbers)
 
 
 def _bin_shares(binned: DataFrame, by: Sequence[str]) -> DataFrame:

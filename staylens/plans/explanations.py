@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import present
+from staylens.functions.draws import random_uniform
 from staylens.functions.reasons import check_reasons, feature_names, with_reason_order
 from staylens.operators.model import N_REASONS, Model
 from staylens.operators.preparation import FEATURE_VALUES
@@ -19,10 +20,10 @@ from staylens.operators.records import labelled, once_each
 from staylens.operators.splitting import sample_exactly, with_shuffled
 from staylens.schema import CANDIDATE, LABEL, LIVE
 from staylens.sources.tables import read_table
-from staylens.sources.workspace import materialize
 
 # Features with few enough distinct values to list the contributions of each.
 STEPPED_FEATURES = ("credit_score", "age", "tenure", "num_of_products", "is_active_member")
+TRIAL_RECORDS = 500
 
 
 def _per_feature(template: str, features: Sequence[str]) -> Column:
@@ -79,12 +80,24 @@ def shap_values(spark: SparkSession, data_dir: str, model_name: str = CANDIDATE)
     return rows.withColumn("base_value", F.lit(model.forest.base_value))
 
 
-def approx_shap_values(spark: SparkSession, data_dir: str, model_name: str = CANDIDATE) -> DataFrame:
-    """Each record's exact probability with estimated contributions, which deep trees make cheaper."""
+def approx_shap_values(
+    spark: SparkSession, data_dir: str, model_name: str = CANDIDATE, tolerance: float = 0.08
+) -> DataFrame:
+    """Each record's exact probability, with contributions that are estimated to save on deep trees.
+
+    A few hundred records are first explained exactly, to find the least effort that keeps the
+    summed error within ``tolerance`` of the summed contributions.
+    """
     model = Model.load(spark, data_dir, model_name)
-    records = once_each(read_table(spark, data_dir, "scoring_feed"), *model.inputs)
+    feed = read_table(spark, data_dir, "scoring_feed")
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        return model.preparation.with_feature_values(once_each(rows, *model.inputs))
+
+    on_trial = random_uniform("record_id", "trial") * feed.count() < TRIAL_RECORDS
+    effort = model.forest.least_effort(prepared(feed.where(on_trial)), tolerance)
     base_value = F.lit(model.forest.base_value).alias("base_value")
-    explained = model.explain(records, exact=False)
+    explained = model.forest.explain(prepared(feed), effort)
     return explained.select("record_id", "probability", base_value, "contributions")
 
 

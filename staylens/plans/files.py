@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.cells import label, number, present
+from staylens.functions.cells import is_bad_label, is_unreadable, label, present
 from staylens.functions.csv_text import FIELD_TYPES, type_width
 from staylens.functions.literals import constant
-from staylens.schema import CATEGORIES, INPUTS, LABEL, NUMERIC_INPUTS, SATISFACTION
+from staylens.operators.cleaning import input_values
+from staylens.schema import CHURN_SPEC, INPUTS, LABEL, NUMERIC_INPUTS, SATISFACTION
 from staylens.sources.deliveries import Delivery
 from staylens.sources.tables import read_table, write_table
 from staylens.sources.text_files import read_json_lines, read_typed_csv, write_csv, write_json_lines
@@ -62,20 +63,24 @@ def type_lines(delivery: Delivery) -> DataFrame:
     A present cell that breaks its type becomes null and counts in ``n_bad_cells``. A line is
     ``quarantined`` if it has such a cell, or more or fewer fields than its header.
     """
-    customer_id = F.col("customer_id")
-    checked = {
-        "customer_id": F.when(customer_id.rlike(r"^[0-9]{1,18}\z"), customer_id.try_cast("bigint")),
-        **{name: number(name) for name in NUMERIC_INPUTS},
+    raw_id = F.col("customer_id")
+    is_id = raw_id.rlike(r"^[0-9]{1,18}\z")
+    bad_cells = F.array(
+        present("customer_id").isNotNull() & ~is_id,
+        *map(is_unreadable, NUMERIC_INPUTS),
+        is_bad_label(LABEL),
+    )
+    lines = delivery.data_lines(DECLARED_COLUMNS)
+    typed = {
+        "customer_id": F.when(is_id, raw_id.try_cast("bigint")),
+        **input_values(lines, CHURN_SPEC),
         LABEL: label(LABEL),
+        "n_bad_cells": F.size(F.array_remove(bad_cells, False)),
     }
-    n_present = sum(F.isnotnull(present(name)).cast("int") for name in checked)
-    n_read = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in checked)
     return (
-        delivery.data_lines(DECLARED_COLUMNS)
-        .withColumns({"n_present": n_present, **checked, **{c: present(c) for c in CATEGORIES}})
-        .withColumn("n_bad_cells", F.expr(f"n_present - ({n_read})"))
+        lines.withColumns(typed)
         .withColumn("quarantined", F.expr("n_bad_cells > 0 OR size(fields) != n_names"))
-        .select("file_name", "line_no", *DECLARED_COLUMNS, "n_bad_cells", "line_text", "quarantined")
+        .select("file_name", "line_no", *typed, "line_text", "quarantined")
     )
 
 

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.cells import is_placeholder, is_unreadable, label, number, present
+from staylens.functions.cells import is_bad_label, is_placeholder, is_unreadable, number, present
 from staylens.functions.literals import constant
 from staylens.operators.cleaning import cells
 from staylens.operators.grids import with_all_rows
@@ -91,7 +91,7 @@ def _checks() -> list[tuple[str, str, Column]]:
     return [
         ("customer_id", "no_id", F.isnull("customer_id")),
         *((name, "unreadable", is_unreadable(name)) for name in NUMERIC_INPUTS),
-        (LABEL, "bad_label", present(LABEL).isNotNull() & label(LABEL).isNull()),
+        (LABEL, "bad_label", is_bad_label(LABEL)),
     ]
 
 

@@ -15,6 +15,7 @@ from staylens.operators.preparation import FEATURE_VALUES
 from staylens.operators.records import latest_per_customer, once_each
 from staylens.schema import LIVE
 from staylens.sources.tables import read_table
+from staylens.sources.workspace import materialize
 
 
 def retention_call_list(
@@ -51,9 +52,9 @@ def segment_risk_summary(spark: SparkSession, data_dir: str, model_name: str = L
     """Expected leavers and balance at risk by geography and gender. Null stands for all of them."""
     model = Model.load(spark, data_dir, model_name)
     latest = latest_per_customer(read_table(spark, data_dir, "scoring_feed"), *model.inputs)
-    return (
+    pairs = materialize(
         model.preparation.fill(model.score(latest))
-        .cube("geography", "gender")
+        .groupBy("geography", "gender")
         .agg(
             F.count("*").alias("n_customers"),
             F.sum("prediction").alias("n_flagged"),
@@ -61,15 +62,21 @@ def segment_risk_summary(spark: SparkSession, data_dir: str, model_name: str = L
             F.expr("sum(probability * balance) AS balance_at_risk"),
         )
     )
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in pairs.columns[2:]]
+    margins = pairs.groupingSets([["geography"], ["gender"]], "geography", "gender").agg(*totals)
+    return pairs.union(margins).unionByName(pairs.agg(*totals), allowMissingColumns=True)
 
 
 def _with_largest_change(pairs: DataFrame, forest: Forest) -> DataFrame:
     """Explain each row and its ``previous`` one, and find the contribution that changed most."""
-    own = F.struct("prediction", "probability", "contributions")
-    swapped = {"own": own, FEATURE_VALUES: F.col(f"previous.{FEATURE_VALUES}")}
+    swapped = {
+        "own": F.struct("prediction", "probability"),
+        "own_parts": F.col("contributions"),
+        FEATURE_VALUES: F.col(f"previous.{FEATURE_VALUES}"),
+    }
     both = forest.explain(forest.explain(pairs).withColumns(swapped))
     width = len(forest.features)
-    changes = ", ".join(f"own.contributions[{i}] - contributions[{i}]" for i in range(width))
+    changes = ", ".join(f"get(own_parts, {i}) - get(contributions, {i})" for i in range(width))
     helpers = {"changes": F.expr(f"array({changes})"), "names": feature_names(forest.features)}
     return with_reason_order(both.withColumns(helpers), "changes", width, 1, "largest")
 

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs several JVM calls each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method. Over this limit Spark splits the code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -91,12 +91,9 @@ class Delivery:
             "file_name",
             "header_line_no",
             "size(names) AS n_names",
-            "transform(wanted, name -> CAST(array_position(names, name) AS INT) - 1) AS positions",
+            *(f"int(array_position(names, wanted[{i}])) - 1 AS _at_{i}" for i in range(len(columns))),
         )
-        picked = [
-            f"""nullif(replace(get(fields, get(positions, {i})), '""', '"'), '') {quoted(name)}"""
-            for i, name in enumerate(columns)
-        ]
+        picked = [f"nullif(get(fields, _at_{i}), '') AS {quoted(c)}" for i, c in enumerate(columns)]
         return (
             look_up(self._lines, layouts, ["file_name"])
             .where("line_no > header_line_no")

@@ -9,6 +9,9 @@ after the original it comes.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +19,17 @@ from staylens.schema import TABLES
 
 MAX_BATCH_BYTES = 64 * 2**30
 
+# The ids seen so far outgrow any heap. Unless the session says otherwise, state is kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 def read_feed(
     spark: SparkSession, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -25,11 +39,40 @@ def read_feed(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing_dir)
 
 
+def first_sight(feed: DataFrame, *columns: str) -> DataFrame:
+    """``record_id`` and these columns of the records that the stream has not seen before."""
+    return feed.select("record_id", *columns).dropDuplicates(["record_id"])
+
+
 def results_path(job_dir: str) -> str:
     return f"{job_dir}/table"
 
 
-def start(writer: DataStreamWriter, job_dir: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None
+) -> StreamingQuery:
     """Start a job that looks for files ``every`` interval, or stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger)
+    # A query copies the session's settings when it starts, so they need to hold only until then.
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+def start_batches(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    job_dir: str,
+    every: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Like :func:`start`, for a job that hands each micro-batch and its number to a function."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    return start(rows.sparkSession, writer, job_dir, every)

@@ -19,16 +19,11 @@ from staylens.operators.model import Model
 from staylens.operators.records import labelled, recency
 from staylens.schema import CATEGORIES, INPUTS, LABEL
 from staylens.sources.versioned import KeyedTable
-from staylens.streaming.feed import results_path, start
+from staylens.streaming.feed import first_sight, results_path, start_batches
 
 RECENT_RECORDS = 3
 
 
-def _first_sight(feed: DataFrame, *columns: str) -> DataFrame:
-    """These columns of the records that the stream has not seen before."""
-    return feed.select("record_id", *columns).dropDuplicates(["record_id"])
-
-
 def daily_risk(spark: SparkSession, job_dir: str) -> KeyedTable:
     schema = (
         "as_of_day date, geography string, n_records bigint, n_flagged bigint, "
@@ -45,7 +40,7 @@ def start_daily_risk(
     utc_day = F.expr("date_from_unix_date(CAST(floor(unix_seconds(as_of) / 86400) AS INT))")
     scored = model.score(feed.where("as_of IS NOT NULL"))
     days = (
-        _first_sight(scored, "as_of", "geography", "prediction", "probability")
+        first_sight(scored, "as_of", "geography", "prediction", "probability")
         .groupBy(utc_day.alias("as_of_day"), present("geography").alias("geography"))
         .agg(
             F.count("*").alias("n_records"),
@@ -53,8 +48,7 @@ def start_daily_risk(
             F.avg("probability").alias("mean_probability"),
         )
     )
-    writer = days.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return start(writer, job_dir, every)
+    return start_batches(days, lambda rows, _: table.upsert(rows), job_dir, every, "update")
 
 
 def running_confusion(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -67,10 +61,9 @@ def start_confusion_matrix(
 ) -> StreamingQuery:
     """Publish the model's confusion matrix and accuracy over all labelled records so far."""
     table = running_confusion(feed.sparkSession, job_dir)
-    scored = _first_sight(model.score(labelled(feed)), LABEL, "prediction")
+    scored = first_sight(model.score(labelled(feed)), LABEL, "prediction")
     matrix = confusion_matrix(scored).withColumnRenamed("n_rows", "n_records")
-    writer = matrix.writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda rows, _: table.replace(rows)), job_dir, every)
+    return start_batches(matrix, lambda rows, _: table.replace(rows), job_dir, every, "complete")
 
 
 def running_fills(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -89,7 +82,7 @@ def start_fill_values(feed: DataFrame, job_dir: str, every: str | None = None) -
     table = running_fills(feed.sparkSession, job_dir)
     is_category = F.col("feature").isin(*CATEGORIES)
     usable = (
-        cells(_first_sight(feed, *INPUTS), INPUTS)
+        cells(first_sight(feed, *INPUTS), INPUTS)
         .withColumn("text", F.when(is_category, present("cell")))
         .withColumn("value", F.when(~is_category, number("cell")))
         .where("text IS NOT NULL OR value IS NOT NULL")
@@ -113,7 +106,7 @@ def start_fill_values(feed: DataFrame, job_dir: str, every: str | None = None) -
         )
         table.replace(with_all_rows(fills, ["n_used", "fill_count"], feature=INPUTS))
 
-    return start(counters.writeStream.outputMode("update").foreachBatch(publish), job_dir, every)
+    return start_batches(counters, publish, job_dir, every, "update")
 
 
 def customer_risk(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -171,4 +164,4 @@ def start_customer_risk(
 
     scored = model.score(feed.where("customer_id IS NOT NULL"))
     records = scored.select("customer_id", "as_of", "record_id", "probability")
-    return start(records.writeStream.foreachBatch(merge), job_dir, every)
+    return start_batches(records, merge, job_dir, every)

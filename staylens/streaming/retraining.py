@@ -16,7 +16,7 @@ from staylens.operators.training import ForestSettings, TrainingSet
 from staylens.schema import TABLES
 from staylens.sources.versioned import KeyedTable
 from staylens.sources.workspace import materialize
-from staylens.streaming.feed import results_path, start
+from staylens.streaming.feed import results_path, start_batches
 
 
 def latest_labels(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -49,4 +49,4 @@ def start_retraining(
         replace(model, name=f"retrained-{batch_no + 1}").save(model_location)
 
     labels = feed.where(is_labelled(feed)).where("customer_id IS NOT NULL")
-    return start(labels.writeStream.foreachBatch(retrain), job_dir, every)
+    return start_batches(labels, retrain, job_dir, every)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.operators.model import Model
 from staylens.schema import InputError
 from staylens.sources.versioned import AppendedTable, Versions
-from staylens.streaming.feed import results_path, start
+from staylens.streaming.feed import first_sight, results_path, start, start_batches
 
 PUBLISHED_SCORES_SCHEMA = (
     "record_id bigint, batch_date date, model_name string, prediction int, probability double"
@@ -25,10 +25,10 @@ def start_scoring(
 
     The state is the ids seen so far.
     """
-    records = feed.select("record_id", "customer_id", *model.inputs).dropDuplicates(["record_id"])
+    records = first_sight(feed, "customer_id", *model.inputs)
     results = model.transform(records).select("record_id", "customer_id", *model.output_columns)
     writer = results.writeStream.format("parquet").option("path", results_path(job_dir))
-    return start(writer, job_dir, every)
+    return start(feed.sparkSession, writer, job_dir, every)
 
 
 def read_scores(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -59,4 +59,4 @@ def start_scoring_as_published(
         model = load_version(published.newest())
         table.append_once(model.score(rows).withColumn("model_name", F.lit(model.name)), batch_no)
 
-    return start(feed.writeStream.foreachBatch(score), job_dir, every)
+    return start_batches(feed, score, job_dir, every)
