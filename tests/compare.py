@@ -54,3 +54,15 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(df, sql: str, data_dir: str) -> None:
     assert_same_tables(df.toArrow(), run_sql(sql, data_dir))
+
+
+def rows_of(df) -> list[tuple]:
+    return [tuple(row) for row in df.collect()]
+
+
+def column_of(df, column) -> list:
+    return [value for (value,) in df.select(column).collect()]
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -1,10 +1,13 @@
 """Fixtures for all tests: one Spark session, and the folders with the sample tables."""
 
 import os
+from functools import partial
 
 import pytest
 
+from staylens.functions.literals import small_table
 from staylens.session import build_session
+from tests.samples import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +37,42 @@ def small_dir():
 def medium_dir():
     """A data folder with enough customers to judge a trained model by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A data folder built by the tests, thick with nulls, copies, ties and dominant keys."""
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A data folder with models and no customers."""
+    tables = {name: rows if "model" in name else [] for name, rows in odd_tables().items()}
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture
+def table(spark):
+    """Builds a DataFrame from rows and a schema."""
+    return partial(small_table, spark)
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_tasks(setting):
+    """Keeps Spark from merging small partitions, so that small tables are handled as large ones."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
