@@ -34,8 +34,8 @@ from staylens.session import build_session
 from staylens.sources.deliveries import Delivery
 from staylens.sources.tables import read_table, write_table
 from staylens.streaming import monitors, retraining
-from staylens.streaming import scoring as stream_scoring
 from staylens.streaming.feed import read_feed
+from staylens.streaming.scoring import start_scoring, start_scoring_as_published
 
 JOB_MODULES = (
     files,
@@ -54,7 +54,7 @@ JOB_MODULES = (
 )
 
 STREAMS_WITH_MODEL = {
-    "scores": stream_scoring.start_scoring,
+    "scores": start_scoring,
     "daily-risk": monitors.start_daily_risk,
     "customer-risk": monitors.start_customer_risk,
     "confusion": monitors.start_confusion_matrix,
@@ -85,6 +85,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on a CSV file, test it on held-out rows, and save it."""
     if args.ratios and not args.inputs:
         raise InputError("--ratios needs --inputs")
+    own_spec = FeatureSpec(tuple(args.inputs or ()), ratios=tuple(args.ratios))
     run = training.train_from_csv(
         spark,
         args.input,
@@ -92,7 +93,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         multi_line=not args.single_line,
         key=args.key,
         label=args.label,
-        spec=FeatureSpec(tuple(args.inputs), None, tuple(args.ratios)) if args.inputs else CHURN_SPEC,
+        spec=own_spec if args.inputs else CHURN_SPEC,
         settings=ForestSettings(args.trees, args.max_depth, balanced=args.balanced),
         unique_key=not args.keys_repeat,
     )
@@ -157,7 +158,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif not args.model:
         raise InputError(f"{args.job} needs --model")
     elif args.job == "published-scores":
-        query = stream_scoring.start_scoring_as_published(feed, args.model, args.job_dir, args.every)
+        query = start_scoring_as_published(feed, args.model, args.job_dir, args.every)
     elif args.job == "retrain":
         if not args.data_dir:
             raise InputError("retrain needs --data-dir")
@@ -184,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--key", default="customer_id")
     train.add_argument("--keys-repeat", action="store_true", help="the key may repeat or be empty")
     train.add_argument("--label", default=LABEL)
-    train.add_argument("--inputs", nargs="+", help="columns to learn from (default: the churn inputs)")
+    train.add_argument("--inputs", nargs="+", help="columns to learn from, if not the churn inputs")
     train.add_argument("--ratios", nargs="+", type=_ratio, default=[], metavar="NAME=A/B")
     train.add_argument("--trees", type=int, default=ForestSettings.n_trees)
     train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
@@ -204,7 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the result here as Parquet and don't print it")
 
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=[*STREAMS_WITH_MODEL, "published-scores", "retrain", "fills"])
+    streams = [*STREAMS_WITH_MODEL, "published-scores", "retrain", "fills"]
+    stream.add_argument("job", choices=streams)
     stream.add_argument("landing_dir")
     stream.add_argument("job_dir")
     stream.add_argument("--model")
@@ -213,12 +215,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     for reads_csv in (train, score):
         reads_csv.add_argument(
-            "--single-line", action="store_true", help="no field has a line break: split large files"
+            "--single-line", action="store_true", help="no field spans lines, so files can be split"
         )
     for explains in (score, score_files):
         explains.add_argument("--reasons", type=int, default=N_REASONS)
     for loads_model in (score, score_files, preview, publish, run, stream):
-        loads_model.add_argument("--model-name", help="which model, where several are saved together")
+        loads_model.add_argument("--model-name", help="which one, if the folder has several models")
     return parser
 
 

@@ -29,7 +29,7 @@ def quoted(name: str) -> str:
 
 
 def _up_to(limit: int) -> str:
-    """A pattern for the whole numbers from 0 to the limit: shorter ones, or smaller at some digit."""
+    """A pattern for whole numbers up to the limit: shorter than it, or smaller at some digit."""
     digits = str(limit)
     smaller = (
         f"{digits[:i]}[0-{int(digit) - 1}][0-9]{{{len(digits) - i - 1}}}"

@@ -76,7 +76,7 @@ def valid_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def profile_text(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per text column: its missing, present and numeric-looking cells, and whether it is numeric."""
+    """Per text column: its missing, present and numeric-looking cells, and ``is_numeric``."""
     return (
         cells(df, columns, by)
         .groupBy(*by, "feature")

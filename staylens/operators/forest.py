@@ -37,9 +37,12 @@ cloudpickle.register_pickle_by_value(tree_math)
 MAX_SLICE_NODES = 500_000
 
 _VISITS_SCHEMA = "tree_no int, node_no int, n0 bigint, n1 bigint"
+_KEPT_SCHEMA = "tree_no int, node_no int, splits boolean"
 
 
-def _share_of_mean(summer: Callable, nodes: pa.Table, features: Sequence[str], n_trees: int) -> Column:
+def _share_of_mean(
+    summer: Callable, nodes: pa.Table, features: Sequence[str], n_trees: int
+) -> Column:
     """Per row, the sums that a class of :mod:`tree_math` gives for the nodes, over ``n_trees``."""
 
     @F.arrow_udf("array<double>")
@@ -169,8 +172,9 @@ class Forest:
         """The lowest effort whose summed error on these rows is within that share of the truth."""
         exact = self.explain(sample).withColumnRenamed("contributions", "exact")
         for effort in range(1, (len(self.features) + 1) // 2):
-            pairs = self.explain(exact, effort).select(F.inline(F.arrays_zip("exact", "contributions")))
-            error, size = pairs.selectExpr("sum(abs(contributions - exact))", "sum(abs(exact))").first()
+            both = self.explain(exact, effort).withColumnRenamed("contributions", "estimate")
+            pairs = both.select(F.inline(F.arrays_zip("exact", "estimate")))
+            error, size = pairs.selectExpr("sum(abs(estimate - exact))", "sum(abs(exact))").first()
             if not size or error <= tolerance * size:
                 return effort
         return None
@@ -203,7 +207,7 @@ class Forest:
             )
 
         nodes = self.nodes.where(F.col("tree_no") < n_trees)
-        kept = nodes.groupBy("tree_no").applyInArrow(cut, "tree_no int, node_no int, splits boolean")
+        kept = nodes.groupBy("tree_no").applyInArrow(cut, _KEPT_SCHEMA)
         return Forest(with_leaf_marks(nodes.join(kept, ["tree_no", "node_no"]), "splits"), features)
 
 

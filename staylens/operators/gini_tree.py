@@ -87,7 +87,7 @@ def _best_splits(rows: DataFrame, tree: _Growth, nodes: Sequence[int], n_bins: i
     """For each of the nodes that a split improves, the best one and its left side's counts."""
     size = tree.by_node({no: tree.sizes[no] for no in nodes}, "array<double>")
     cells = binned_cells(tree.descend(rows), FEATURE_VALUES, ["node_no", "label"])
-    # Impurity is concave in the left counts, so within a bin it is lowest at a corner of their range.
+    # Impurity is concave in the left counts, so in a bin it is lowest at a corner of their range.
     corners = [_impurity(a, b) for a in ("below0", "left0") for b in ("below1", "left1")]
     promising = (
         _left_counts(cells, ["node_no", "position"], "bin", size)

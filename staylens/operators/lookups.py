@@ -13,6 +13,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 48
 _SALT = "_salt"
+# A stream cannot look ahead at its keys, so it needs every entry under every salt.
+_STREAM_SALTS = 16
 
 
 def size_in_bytes(*columns: str) -> Column:
@@ -40,11 +42,12 @@ def look_up(
         table_bytes = table.agg(size_in_bytes(*table.columns)).first()[0]
     if table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, "left")
-    if rows.isStreaming:
-        # The size limit of a micro-batch already bounds the rows of any key.
-        return rows.join(table, on, "left")
 
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(n_salts)))
-    needed = salted.select(*on, _SALT).distinct().join(table, on)
-    return salted.join(needed, [*on, _SALT], "left").drop(_SALT)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = _STREAM_SALTS if rows.isStreaming else 4 * n_tasks
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(n_salts)))
+    if rows.isStreaming:
+        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    else:
+        copies = salted.select(*on, _SALT).distinct().join(table, on)
+    return salted.join(copies, [*on, _SALT], "left").drop(_SALT)

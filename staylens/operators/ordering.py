@@ -91,7 +91,7 @@ def with_running_totals(
     range_index: Column,
     totals: Mapping[str, Column | str],
 ) -> DataFrame:
-    """Add, for each entry of ``totals``, its sum over the group's rows up to and including this one.
+    """Add, for each of ``totals``, its sum over the group's rows up to and including this one.
 
     ``range_index`` must never fall along the order, and should leave a bounded number of a group's
     rows in each range. The group columns hold no nulls.

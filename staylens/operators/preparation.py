@@ -90,7 +90,7 @@ class Preparation:
         )
 
     def with_feature_values(self, df: DataFrame) -> DataFrame:
-        """Add the features as one array, in feature order, and leave the other columns as they are."""
+        """Add the features as one array, in feature order. The other columns stay as they are."""
         require_columns(df, self.spec.inputs)
         names = [quoted(name) for name in df.columns if name != FEATURE_VALUES]
         set_aside = [f"{name} AS _kept_{i}" for i, name in enumerate(names)]

@@ -36,7 +36,7 @@ def even_edges(df: DataFrame, values: str, width: int, n_rows: int) -> Edges:
 
 
 def with_bins(df: DataFrame, values: str, edges: Edges) -> DataFrame:
-    """Add the array ``bins``, whose numbers rise with every edge below the value. Null stays null."""
+    """Add the array ``bins``, which rise with every edge below the value. Null stays null."""
     # A bucket holds its lower limit and not its upper one, and there must be at least two.
     limits = [
         sorted({-math.inf, -sys.float_info.max, *np.nextafter(ends, math.inf), math.inf})
@@ -60,7 +60,8 @@ def _holding_cuts(counts: DataFrame, group: Sequence[str], order: str, n_parts:
     last_rank = F.col("n_below") + F.sum("count").over(Window.partitionBy(*group).orderBy(order))
     cuts_up_to = f"least(({{}}) * {n_parts} DIV n_values, {n_parts - 1})".format
     n_cuts = F.expr(f"{cuts_up_to('last_rank')} - {cuts_up_to('last_rank - count')}")
-    return counts.withColumn("last_rank", last_rank).withColumn("n_cuts", n_cuts).where("n_cuts > 0")
+    ranked = counts.withColumn("last_rank", last_rank)
+    return ranked.withColumn("n_cuts", n_cuts).where("n_cuts > 0")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], n_parts: int) -> Edges:
@@ -79,7 +80,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], n_parts: int) -> Edge
     wanted = _holding_cuts(sizes, ["position"], "bin", n_parts).selectExpr(
         "position", "bin", "n_values", "last_rank - count AS n_below"
     )
-    inside = look_up(cells, wanted, ["position", "bin"], bytes_at_most(wanted, len(columns) * n_parts))
+    size_bound = bytes_at_most(wanted, len(columns) * n_parts)
+    inside = look_up(cells, wanted, ["position", "bin"], size_bound)
     values = inside.where("n_values IS NOT NULL").groupBy(*wanted.columns, "value").count()
     found = _holding_cuts(values, ["position", "bin"], "value", n_parts).collect()
     return [

@@ -84,8 +84,15 @@ def with_new_labels(customers: DataFrame, feed: DataFrame) -> DataFrame:
 def first_records(feed: DataFrame, n_records: int) -> DataFrame:
     """The first records in arrival order, each once.
 
-    They are found from the two key columns alone; the other columns are fetched for them only.
+    They are found from the two key columns alone, without a shuffle. Only if copies crowd the
+    start of the order does that take more than one look.
     """
-    keys = feed.select(*ARRIVAL_ORDER).distinct().orderBy(*ARRIVAL_ORDER).limit(n_records)
-    wanted = [row.record_id for row in keys.collect()]
-    return feed.where(F.col("record_id").isin(wanted)).distinct()
+    keys = feed.select(*ARRIVAL_ORDER)
+    wanted = []
+    while len(wanted) < n_records:
+        later = keys.where(~F.col("record_id").isin(wanted))
+        found = later.orderBy(*ARRIVAL_ORDER).take(4 * n_records)
+        if not found:
+            break
+        wanted += dict.fromkeys(row.record_id for row in found)
+    return feed.where(F.col("record_id").isin(wanted[:n_records])).distinct()

@@ -196,7 +196,7 @@ class SafeRatio(Transformer, _Stage, HasOutputCol):
 
 
 class ColumnSelector(Transformer, _ColumnStage):
-    """Keeps the listed columns, in that order. With ``orderCol`` the rows are sorted by it first."""
+    """Keeps the listed columns, in that order. With ``orderCol`` it sorts the rows first."""
 
     orderCol = _param("orderCol", "the column that gives the rows' order", _TEXT)
 
@@ -266,7 +266,7 @@ class ForestClassifierModel(_TableStage, _HasNumReasons):
 
 
 def preparation_stages(spec: FeatureSpec) -> list[Estimator | Transformer]:
-    """The usual chain from raw inputs to features. The values decide which inputs are categories."""
+    """The usual chain from raw inputs to features. The values decide what is a category."""
     return [
         PlaceholderNuller(spec.inputs),
         TypeCoercer(spec.inputs),

@@ -24,6 +24,9 @@ TABLE_BITS = 10
 # Tables beyond this size in a task are not kept; their entries are computed for each batch.
 TABLE_BYTES = 128 * 2**20
 
+# In single precision, a share nearer than this to 0 or 1 would lead to a division by zero.
+_LEAST_SHARE = 1e-5
+
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T
@@ -40,7 +43,7 @@ def _take(values: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _gauss_legendre(n_points: int) -> np.ndarray:
-    """Points and weights that integrate polynomials of degree below ``2 * n_points`` over [0, 1]."""
+    """Points and weights on [0, 1] that are exact for degrees below ``2 * n_points``."""
     points, weights = np.polynomial.legendre.leggauss(n_points)
     return np.array([points + 1, weights]) / 2
 
@@ -235,7 +238,8 @@ class EstimatedSums:
             feature, children = trees.feature[node], trees.children[node]
             chance = known.get(feature, t)
             if_known = (both[line_of[node]] > trees.threshold[node]).astype(np.float32)
-            if_unknown = min(max(float(trees.cover[children[1]] / trees.cover[node]), 1e-5), 1 - 1e-5)
+            share = float(trees.cover[children[1]] / trees.cover[node])
+            if_unknown = min(max(share, _LEAST_SHARE), 1 - _LEAST_SHARE)
             pull = if_known - if_unknown
             goes_right = if_unknown + chance * pull
 

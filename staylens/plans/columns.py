@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import means, modes, null_nans, null_placeholders, valid_rows
 from staylens.operators.preparation import Preparation
@@ -20,7 +21,7 @@ from staylens.schema import (
     TYPED_SPEC,
 )
 from staylens.sources.tables import read_table
-from staylens.sources.workspace import new_folder
+from staylens.sources.workspace import materialize, new_folder
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def select_features(spark: SparkSession, data_dir: str, model_name: str = LIVE)
     """The bare matrix that a saved model sees: its features in order, the rows in arrival order."""
     feed = read_table(spark, data_dir, "scoring_feed")
     prepared = Preparation.read_tables(spark, data_dir, model_name).transform(feed)
-    return prepared.orderBy(*ARRIVAL_ORDER).select(*FEATURES)
+    keyed = materialize(prepared.select(F.struct(*ARRIVAL_ORDER).alias("arrival"), *FEATURES))
+    return ColumnSelector(FEATURES, orderCol="arrival").transform(keyed)
 
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the preparation as ``pyspark.ml`` stages, save them, and prepare the feed with the copy."""
+    """Fit the preparation as ``pyspark.ml`` stages, save it, and prepare the feed with the copy."""
     fitted = Pipeline(stages=preparation_stages(CHURN_SPEC)).fit(
         read_table(spark, data_dir, "churn_source")
     )

@@ -111,13 +111,13 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recount_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every node of every saved tree, its churn rate in training and among the feed's labels."""
+    """For each node of each saved tree, its churn rate in training and among the feed's labels."""
     records = once_each(labelled(read_table(spark, data_dir, "scoring_feed")), LABEL, *INPUTS)
-    recounts = {}
+    keys, recounts = ["tree_no", "node_no"], {}
     for name, model in load_models(spark, data_dir).items():
         visits = model.forest.count_visits(model.preparation.with_feature_values(records), LABEL)
-        trained = model.forest.nodes.selectExpr("tree_no", "node_no", "n1 / (n0 + n1) AS train_rate")
-        recounts[name] = visits.join(trained, ["tree_no", "node_no"])
+        trained = model.forest.nodes.selectExpr(*keys, "n1 / (n0 + n1) AS train_rate")
+        recounts[name] = visits.join(trained, keys)
     return stack_tables(recounts, "model_name").selectExpr(
         "model_name",
         "tree_no",

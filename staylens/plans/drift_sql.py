@@ -40,7 +40,8 @@ _BIN = """CASE WHEN text IS NOT NULL THEN coalesce(list_position(commonest[:10],
 FEATURE_DRIFT = f"""
     WITH training AS (FROM {_values("churn_source")}),
     limits AS (
-        FROM (SELECT feature, list_transform(range(1, 10), lambda k: xs[(k * len(xs) + 9) // 10]) AS edges
+        FROM (SELECT feature,
+                     list_transform(range(1, 10), lambda k: xs[(k * len(xs) + 9) // 10]) AS edges
               FROM (SELECT feature, list(x ORDER BY x) AS xs
                     FROM training WHERE x IS NOT NULL GROUP BY 1))
         FULL JOIN (SELECT feature, list(text ORDER BY n DESC, text) AS commonest

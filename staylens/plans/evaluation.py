@@ -109,7 +109,7 @@ def roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lift_deciles(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
-    """The labelled customers in tenths by falling risk, and the share of leavers reached by each."""
+    """The labelled customers in tenths by falling risk, and the share of leavers each reaches."""
     customers = labelled(read_table(spark, data_dir, "churn_source"))
     scored = Model.load(spark, data_dir, model_name).score(customers)
     risks = materialize(scored.select("customer_id", LABEL, risk_step().alias("step")))
@@ -120,7 +120,8 @@ def lift_deciles(spark: SparkSession, data_dir: str, model_name: str = LIVE) ->
 
     ten_rows = Window.orderBy("decile")
     all_ten = ten_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {"reached": F.sum("n_leavers").over(ten_rows), "total": F.sum("n_leavers").over(all_ten)}
+    leavers = F.sum("n_leavers")
+    totals = {"reached": leavers.over(ten_rows), "total": leavers.over(all_ten)}
     return deciles.withColumns(totals).selectExpr(
         *deciles.columns,
         "n_leavers / n_customers AS churn_rate",

@@ -71,7 +71,7 @@ def compare_feature_sets(
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the ratios and the personal attributes are worth: the quality of forests without them."""
+    """What the ratios and the personal attributes are worth: how forests do without them."""
     variants = {
         variant: [name for name in FEATURES if name not in left_out]
         for variant, left_out in ABLATIONS.items()
@@ -106,7 +106,8 @@ def cross_validate_forest(
 
     folds = [partial(out_of_fold, split) for split in deal_folds(customers, "customer_id", n_folds)]
     scored = stack_tables(dict(enumerate(side_by_side(spark, folds))), "fold_no")
-    scored = materialize(scored.select("customer_id", LABEL, "fold_no", "probability", "prediction"))
+    columns = ["customer_id", LABEL, "fold_no", "probability", "prediction"]
+    scored = materialize(scored.select(columns))
     matrices = confusion_matrix(scored, by=["fold_no"])
     report_confusion(matrices, output_dir or new_folder(spark, "folds"))
     return scored
@@ -170,7 +171,7 @@ def eliminate_features(
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How monthly retraining would have done: each month is tested on a model of the earlier ones."""
+    """How monthly retraining would have done: each month tests a model of the months before."""
     feed = labelled(read_table(spark, data_dir, "scoring_feed"))
     records = once_each(feed, *INPUTS, LABEL, F.trunc("batch_date", "month").alias("month"))
     records = write_table(records, new_folder(spark, "labelled-records"), "month")

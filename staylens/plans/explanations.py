@@ -53,10 +53,11 @@ def contribution_rows(rows: DataFrame, model: Model, key: str) -> DataFrame:
 
 
 def reason_rows(explained: DataFrame, features: Sequence[str], key: str, k: int) -> DataFrame:
-    """One row per explained row and each of its first ``k`` reasons, with ``reason_rank`` from 1."""
+    """One row per explained row and each of its first ``k`` reasons, ranked from 1."""
     check_reasons(k, features)
     ordered = with_reason_order(explained, "contributions", len(features), k, "reasons")
-    return ordered.select(key, "contributions", F.posexplode_outer("reasons").alias("place", "i")).select(
+    reasons = F.posexplode_outer("reasons").alias("place", "i")
+    return ordered.select(key, "contributions", reasons).select(
         key,
         F.expr("place + 1 AS reason_rank"),
         F.get(feature_names(features), "i").alias("feature"),
@@ -74,7 +75,7 @@ def top_k_reasons(
 
 
 def shap_values(spark: SparkSession, data_dir: str, model_name: str = CANDIDATE) -> DataFrame:
-    """Every feature's contribution for every customer. With the base value they sum to the score."""
+    """Each feature's contribution for each customer. With the base value they sum to the score."""
     model = Model.load(spark, data_dir, model_name)
     rows = contribution_rows(read_table(spark, data_dir, "churn_source"), model, "customer_id")
     return rows.withColumn("base_value", F.lit(model.forest.base_value))
@@ -120,12 +121,13 @@ def contribution_by_value(spark: SparkSession, data_dir: str, model_name: str =
 def global_feature_importance(
     spark: SparkSession, data_dir: str, model_name: str = LIVE
 ) -> DataFrame:
-    """The features ranked by mean absolute contribution, and how often each is among the reasons."""
+    """The features ranked by mean absolute contribution, and how often each is a reason."""
     model = Model.load(spark, data_dir, model_name)
     features = model.features
     records = once_each(read_table(spark, data_dir, "scoring_feed"), *model.inputs)
     width = len(features)
-    ordered = with_reason_order(model.explain(records), "contributions", width, N_REASONS, "reasons")
+    explained = model.explain(records)
+    ordered = with_reason_order(explained, "contributions", width, N_REASONS, "reasons")
     totals = ordered.agg(
         _mean_sizes(features).alias("means"),
         _per_feature("count_if(array_contains(reasons, {i}))", features).alias("counts"),
@@ -142,7 +144,7 @@ def global_feature_importance(
 def sampled_feature_importance(
     spark: SparkSession, data_dir: str, model_name: str = CANDIDATE, sample_size: int = 2000
 ) -> DataFrame:
-    """Mean absolute contributions from a random sample of records, where all would cost too much."""
+    """Mean absolute contributions from a random sample of records, where all cost too much."""
     model = Model.load(spark, data_dir, model_name)
     sample = sample_exactly(read_table(spark, data_dir, "scoring_feed"), "record_id", sample_size)
     totals = model.explain(once_each(sample, *model.inputs)).agg(
@@ -164,7 +166,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_name: str =
     prepared = model.preparation.with_feature_values(customers)
     prepared = prepared.select("customer_id", LABEL, FEATURE_VALUES)
     paired = with_shuffled(prepared, "customer_id", FEATURE_VALUES, "dealt", customers.count())
-    mixed = _per_feature(f"if(swapped = {{i}}, dealt[{{i}}], {FEATURE_VALUES}[{{i}}])", model.features)
+    mixed = _per_feature("if(swapped = {i}, dealt, feature_values)[{i}]", model.features)
     trials = paired.withColumn(
         "swapped", F.explode(F.sequence(F.lit(-1), F.lit(len(model.features) - 1)))
     ).select(LABEL, "swapped", mixed.alias(FEATURE_VALUES))
@@ -180,7 +182,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_name: str =
 
 
 def reasons_by_geography(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
-    """For records predicted to leave: which feature is their first, second, ... reason, by geography.
+    """By geography, the first, second and further reasons of the records predicted to leave.
 
     Only those records are explained.
     """

@@ -25,7 +25,8 @@ GLOBAL_FEATURE_IMPORTANCE = f"""{explaining(RECORDS, "record_id")}
     FROM contributions GROUP BY feature, feature_no"""
 
 REASONS_BY_GEOGRAPHY = f"""{explaining(RECORDS, "record_id")},
-    flagged AS (SELECT record_id, {present("geography")} AS geography FROM scored WHERE prediction = 1)
+    flagged AS (
+        SELECT record_id, {present("geography")} AS geography FROM scored WHERE prediction = 1)
     SELECT geography, reason_rank, feature, count(*) AS n_records,
            n_records / sum(n_records) OVER (PARTITION BY geography, reason_rank) AS record_share,
            avg(contribution) AS mean_contribution

@@ -61,7 +61,8 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "scoring_feed")
     keys = ["batch_date", "feature"]
     kinds = materialize(profile_text(feed, INPUTS, ["batch_date"]).select(*keys, "is_numeric"))
-    record_cells = cells(once_each(feed, "batch_date", *INPUTS), INPUTS, ["record_id", "batch_date"])
+    records = once_each(feed, "batch_date", *INPUTS)
+    record_cells = cells(records, INPUTS, ["record_id", "batch_date"])
     numeric = F.col("is_numeric")
     return look_up(record_cells, kinds, keys).select(
         "record_id",
@@ -75,7 +76,8 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training input's kind, as its values decide it, its missing cells, and its fill."""
     customers = read_table(spark, data_dir, "churn_source")
-    report = materialize(with_all_rows(profile_text(customers, INPUTS), ["n_missing"], feature=INPUTS))
+    profile = profile_text(customers, INPUTS)
+    report = materialize(with_all_rows(profile, ["n_missing"], feature=INPUTS))
     text = [row.feature for row in report.where("NOT is_numeric").collect()]
     numeric = [name for name in INPUTS if name not in text]
     return (
@@ -121,7 +123,7 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature matrix of the scoring rows, with kinds, fills and codes from the training table."""
+    """The scoring rows' feature matrix, with kinds, fills and codes from the training table."""
     training = read_table(spark, data_dir, "churn_source")
     preparation = Preparation.learn(training, FeatureSpec(INPUTS, ratios=RATIOS))
     feed = read_table(spark, data_dir, "scoring_feed")

@@ -39,9 +39,11 @@ COERCE_TYPES = f"""
     USING (batch_date, feature)"""
 
 FILL_VALUES = f"""
-    WITH cells AS (SELECT feature, cell, {number("cell")} AS x FROM {cells("churn_source", INPUTS)}),
+    WITH cells AS (
+        SELECT feature, cell, {number("cell")} AS x FROM {cells("churn_source", INPUTS)}),
     modes AS (
-        SELECT feature, cell AS commonest FROM cells WHERE {present("cell")} IS NOT NULL GROUP BY 1, 2
+        SELECT feature, cell AS commonest
+        FROM cells WHERE {present("cell")} IS NOT NULL GROUP BY 1, 2
         QUALIFY row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, cell) = 1)
     SELECT feature, {_KIND} AS kind, count(*) - {_N_PRESENT} AS n_missing,
            if(kind = 'double', {rounded_mean("x")}, NULL) AS fill_number,

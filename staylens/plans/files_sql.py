@@ -29,13 +29,14 @@ CSV_INFER_TYPES = f"""
                 WHEN bool_and(text IN ('NaN', 'Infinity', '-Infinity') OR regexp_full_match(
                          text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
                 ELSE 'string' END AS inferred_type
-    FROM (SELECT file_name, column_name, trim(fields[list_position(names, column_name)], ' ') AS text
+    FROM (SELECT file_name, column_name,
+                 trim(fields[list_position(names, column_name)], ' ') AS text
           FROM (SELECT DISTINCT file_name, unnest(names) AS column_name FROM {_HEADERS})
           LEFT JOIN {DATA_LINES} USING (file_name) WHERE column_name IS NOT NULL)
     GROUP BY file_name, column_name"""
 
 _TYPED = {
-    "customer_id": "if(regexp_full_match(l.customer_id, '[0-9]{1,18}'), l.customer_id, NULL)::BIGINT",
+    "customer_id": "if(l.customer_id SIMILAR TO '[0-9]{1,18}', l.customer_id, NULL)::BIGINT",
     **{name: value(name, "l") for name in INPUTS},
     LABEL: "if(l.exited IN ('0', '1'), l.exited, NULL)::INTEGER",
 }

@@ -23,6 +23,12 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # A sketch of 2^14 hashes estimates a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
+_TASKS_PER_SHARD = 1000
+
+
+def _with_shard(df: DataFrame) -> DataFrame:
+    """Group the tasks, so that their sketches are merged in two steps and not all in one task."""
+    return df.withColumn("shard", F.expr(f"spark_partition_id() DIV {_TASKS_PER_SHARD}"))
 
 
 def _text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +37,7 @@ def _text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the id, the categories and the label of both tables: how many values repeat, how often."""
+    """For the id, categories and label of both tables: how many values repeat, and how often."""
     tables = ["churn_source", "scoring_feed"]
     columns = ["customer_id", *CATEGORIES, LABEL]
     both = {name: _text_cells(read_table(spark, data_dir, name), columns) for name in tables}
@@ -123,7 +129,8 @@ def quarantine_bad_records(
     or 1. The tables are the subfolders ``quarantined=false`` and ``quarantined=true``.
     """
     faulty = reduce(or_, (found for *_, found in _checks()))
-    records = read_table(spark, data_dir, "scoring_feed").distinct().withColumn("quarantined", faulty)
+    feed = read_table(spark, data_dir, "scoring_feed")
+    records = feed.distinct().withColumn("quarantined", faulty)
     stored = write_table(records, output_dir or new_folder(spark, "checked-records"), "quarantined")
     return list_faults(stored.where("quarantined"))
 
@@ -136,16 +143,17 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = ["customer_id", *CATEGORIES]
     values = _text_cells(read_table(spark, data_dir, "scoring_feed"), columns, ["batch_date"])
-    sketches = materialize(
-        values.groupBy("batch_date", "column_name").agg(
-            F.count(present("cell")).alias("n_present"),
-            F.theta_sketch_agg(present("cell"), _SKETCH_BITS).alias("sketch"),
-        )
+    shards = _with_shard(values).groupBy("batch_date", "column_name", "shard")
+    sketched = shards.agg(
+        F.count(present("cell")).alias("n_present"),
+        F.theta_sketch_agg(present("cell"), _SKETCH_BITS).alias("sketch"),
     )
-    merged = sketches.groupBy("column_name").agg(
+    merge = [
         F.sum("n_present").alias("n_present"),
         F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"),
-    )
+    ]
+    sketches = materialize(sketched.groupBy("batch_date", "column_name").agg(*merge))
+    merged = sketches.groupBy("column_name").agg(*merge)
     whole_feed = with_all_rows(merged, ["n_present"], column_name=columns)
     estimate = F.zeroifnull(F.theta_sketch_estimate("sketch"))
     both = sketches.unionByName(whole_feed, allowMissingColumns=True)
@@ -155,22 +163,21 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_categories(
     spark: SparkSession, data_dir: str, min_share: float = 0.005
 ) -> DataFrame:
-    """The category values that hold at least ``min_share`` of the feed, from sketches of fixed size.
+    """The category values with at least ``min_share`` of the feed, from sketches of fixed size.
 
     A count is off by less than a tenth of that share. The list is cut at nine tenths of it, so
     that no frequent value is missed.
     """
     feed = read_table(spark, data_dir, "scoring_feed")
     n_listed, n_tracked = math.ceil(1 / (0.8 * min_share)), math.ceil(40 / min_share)
-    sketched = (
-        cells(feed, CATEGORIES)
-        .where(present("cell").isNotNull())
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("n_present"),
-            F.expr(f"approx_top_k(cell, {n_listed}, {n_tracked}) AS top"),
-        )
+    sketch = f"approx_top_k_accumulate(cell, {n_tracked})"
+    shards = (
+        _with_shard(cells(feed, CATEGORIES).where(present("cell").isNotNull()))
+        .groupBy("feature", "shard")
+        .agg(F.count("*").alias("n"), F.expr(f"{sketch} AS sketch"))
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_listed})"
+    sketched = shards.groupBy("feature").agg(F.sum("n").alias("n_present"), F.expr(f"{top} AS top"))
     return (
         sketched.select("feature", "n_present", F.inline("top").alias("category", "approx_count"))
         .where(F.col("approx_count") >= 0.9 * min_share * F.col("n_present"))
@@ -179,7 +186,7 @@ def approx_frequent_categories(
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each numeric input in the feed, each a real value within 0.02% of its rank."""
+    """Percentiles of each numeric input in the feed, each a real value within 0.1% of its rank."""
     feed = read_table(spark, data_dir, "scoring_feed")
     shares = [pct / 100 for pct in PERCENTILES]
     sketched = (
@@ -188,7 +195,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("feature")
         .agg(
             F.count("value").alias("n_numbers"),
-            F.percentile_approx("value", shares, 5000).alias("values"),
+            F.percentile_approx("value", shares, 2000).alias("values"),
         )
     )
     percentiles = F.posexplode(constant(list(PERCENTILES), "array<int>")).alias("i", "pct")

@@ -22,18 +22,22 @@ def row_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def restore_order(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
     """The scores of all rows, put back in the order in which the rows arrived."""
-    scored = Model.load(spark, data_dir, model_name).score(read_table(spark, data_dir, "scoring_feed"))
+    feed = read_table(spark, data_dir, "scoring_feed")
+    scored = Model.load(spark, data_dir, model_name).score(feed)
     scores = materialize(scored.select(*ARRIVAL_ORDER, "prediction", "probability"))
     return number_rows(scores, ARRIVAL_ORDER).rows.select("row_no", *scores.columns)
 
 
 def limit_rows(spark: SparkSession, data_dir: str, n_records: int = 5) -> DataFrame:
     """The feed's first records as delivered, for a look at the data."""
-    feed = read_table(spark, data_dir, "scoring_feed").select(*ARRIVAL_ORDER, "customer_id", *INPUTS)
+    columns = [*ARRIVAL_ORDER, "customer_id", *INPUTS]
+    feed = read_table(spark, data_dir, "scoring_feed").select(columns)
     return first_records(feed, n_records)
 
 
-def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hold out a fifth of the customers at random, and return which.
 
     The two sets are stored with all their columns, in ``held_out=false`` and ``held_out=true``.

@@ -28,7 +28,9 @@ def on_scale(value: Column) -> Column:
     return F.when(value.isNotNull(), clipped.cast("int"))
 
 
-def with_satisfaction(customers: DataFrame, key: str = "customer_id", seed: int = SEED) -> DataFrame:
+def with_satisfaction(
+    customers: DataFrame, key: str = "customer_id", seed: int = SEED
+) -> DataFrame:
     """Add ``base_score``, ``noise`` and the score. All are null without a number of products."""
     require_columns(customers, [key, "num_of_products", LABEL])
     products = field_number(customers.schema["num_of_products"])

@@ -43,7 +43,8 @@ def trimmed(cell: str) -> str:
 
 def number(cell: str) -> str:
     text = trimmed(cell)
-    whole = f"regexp_extract({text}, '^[+-]?') || '0' || regexp_extract({text}, '^[+-]?([0-9]*)', 1)"
+    sign = f"regexp_extract({text}, '^[+-]?')"
+    whole = f"{sign} || '0' || regexp_extract({text}, '^[+-]?([0-9]*)', 1)"
     return f"""CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
                     AND try_cast({whole} AS INTEGER) IS NOT NULL
                THEN try_cast({text} AS DOUBLE) END"""
@@ -63,7 +64,8 @@ def rounded_mean(value: str) -> str:
 def cells(table: str, columns: Sequence[str]) -> str:
     """The table with one row per cell of these columns, in ``feature`` and ``cell``."""
     as_text = each(columns, lambda name: f"CAST({name} AS VARCHAR)")
-    return f"(SELECT *, unnest({list(columns)}) AS feature, unnest([{as_text}]) AS cell FROM {table})"
+    return f"""(SELECT *, unnest({list(columns)}) AS feature, unnest([{as_text}]) AS cell
+                FROM {table})"""
 
 
 def mode(table: str, name: str) -> str:
@@ -94,7 +96,9 @@ def codes(table: str, categories: Sequence[str] = CATEGORIES) -> str:
         FROM {cells(f"(SELECT {filled} FROM {table})", categories)} GROUP BY feature, cell)"""
 
 
-RATIO_COLUMNS = each(RATIOS, lambda r: f"if({r.divisor} = 0, 0, {r.dividend} / {r.divisor}) AS {r.name}")
+RATIO_COLUMNS = ", ".join(
+    f"if({divisor} = 0, 0, {dividend} / {divisor}) AS {name}" for name, dividend, divisor in RATIOS
+)
 
 
 def prepared(rows: str, key: str, fill_rows: str, code_rows: str) -> str:
@@ -196,7 +200,8 @@ def explaining(rows: str, key: str, model: str = LIVE) -> str:
         FROM subsets s JOIN players USING (leaf) JOIN leaves USING (leaf)
         JOIN subset_sums t USING (leaf) WHERE t.subset = s.subset & ~flag),
     row_leaves AS (
-        SELECT {key}, leaf, bit_or(flag) & ~bit_or(if({_GOES_RIGHT} = is_right, 0, flag)) AS followed
+        SELECT {key}, leaf,
+               bit_or(flag) & ~bit_or(if({_GOES_RIGHT} = is_right, 0, flag)) AS followed
         FROM feature_values JOIN paths USING (feature) GROUP BY ALL),
     contributions AS (
         SELECT v.*, coalesce(total, 0) AS contribution, CAST(row_number() OVER (

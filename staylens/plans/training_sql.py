@@ -4,13 +4,14 @@ from staylens.plans.terms_sql import LABELLED_CUSTOMERS, codes, each, fills, pre
 from staylens.schema import FEATURES
 
 _DEPTH = 4
+_PREPARED = prepared("customers", "customer_id, exited", fills("customers"), codes("customers"))
 
 
 def _level(depth: int) -> str:
     """From the cells at the nodes of one depth, their splits and the cells one level down."""
     return f"""
     splits_{depth} AS (
-        SELECT *, round((2 * l1 * (l - l1) / l + 2 * (t1 - l1) * (t - l - t1 + l1) / (t - l)) / t, 12)
+        SELECT *, round(2 * (l1 * (l - l1) / l + (t1 - l1) * (t - l - t1 + l1) / (t - l)) / t, 12)
                       AS impurity
         FROM (SELECT node_no, feature, feature_no, (x + lead(x) OVER rising) / 2 AS threshold,
                      sum(count(*)) OVER rising AS l, sum(sum(y)) OVER rising AS l1,
@@ -19,7 +20,8 @@ def _level(depth: int) -> str:
               WINDOW whole AS (PARTITION BY node_no, feature),
                      rising AS (PARTITION BY node_no, feature ORDER BY x))
         WHERE l < t AND impurity < round(2 * t1 * (t - t1) / t / t, 12)
-        QUALIFY row_number() OVER (PARTITION BY node_no ORDER BY impurity, feature_no, threshold) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY node_no ORDER BY impurity, feature_no, threshold) = 1),
     cells_{depth + 1} AS MATERIALIZED (
         SELECT c.* REPLACE (child_no AS node_no) FROM cells_{depth} c JOIN (
             SELECT customer_id, 2 * node_no + if(x <= threshold, 1, 2) AS child_no
@@ -35,7 +37,7 @@ GROW_GINI_TREE = f"""
     cells_0 AS MATERIALIZED (
         SELECT 0 AS node_no, customer_id, exited::INTEGER AS y, unnest({list(FEATURES)}) AS feature,
                unnest(range({len(FEATURES)})) AS feature_no, unnest([{each(FEATURES)}]) AS x
-        FROM {prepared("customers", "customer_id, exited", fills("customers"), codes("customers"))}),
+        FROM {_PREPARED}),
     {each(range(_DEPTH), _level)}
     SELECT node_no, feature, threshold, n0, n1
     FROM (SELECT node_no, sum(1 - y)::BIGINT AS n0, sum(y)::BIGINT AS n1

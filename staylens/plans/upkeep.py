@@ -31,7 +31,9 @@ def before_and_after(feed: DataFrame, cutover: date) -> tuple[DataFrame, DataFra
 class BatchScores:
     """A table of scores with a folder per batch, and a note for each batch that is complete."""
 
-    SCHEMA = "record_id bigint, batch_date date, customer_id bigint, prediction int, probability double"
+    SCHEMA = (
+        "record_id bigint, batch_date date, customer_id bigint, prediction int, probability double"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
@@ -76,7 +78,7 @@ class BatchScores:
 def score_batches_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
-    """Score the feed into a table by batch: one run up to the cutover, and one that resumes there."""
+    """Score the feed into a table by batch: one run up to the cutover, and one that resumes."""
     feed = read_table(spark, data_dir, "scoring_feed")
     model = Model.load(spark, data_dir, LIVE)
     output_dir = output_dir or new_folder(spark, "batch-scores")
@@ -139,7 +141,7 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def record_evaluation(table: KeyedTable, batches: DataFrame, models: Mapping[str, Model]) -> None:
-    """Evaluate whole batches, in place of earlier results for them. One without labels gets zeros."""
+    """Evaluate whole batches, in place of their earlier results. One without labels gets zeros."""
     keys = ["model_name", "batch_date"]
     counts = outcomes_of_each(batches, models, "batch_date").groupBy(*keys).agg(*outcome_counts())
     names = F.explode(constant(list(models), "array<string>"))

@@ -16,11 +16,13 @@ from staylens.functions.cells import quoted
 from staylens.functions.csv_text import BYTE_ORDER_MARK, split_fields
 from staylens.functions.literals import constant
 from staylens.operators.lookups import look_up
-from staylens.operators.ordering import ROWS_PER_RANGE, with_running_totals
+from staylens.operators.ordering import with_running_totals
 from staylens.sources.folders import Folder
 from staylens.sources.tables import read_table, table_path
 from staylens.sources.workspace import materialize
 
+LINES_PER_RANGE = 20_000
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in a folder, numbered from 1 within each file.
@@ -86,12 +88,13 @@ class Delivery:
         A column is null where its field is empty, the line too short, or the header lacks it.
         ``n_names`` is the header's length. Files that lack a ``required`` column are left out.
         """
+        places = range(len(columns))
         headers = self.headers.where(F.size(_lacking(required)) == 0)
         layouts = headers.withColumn("wanted", constant(list(columns), "array<string>")).selectExpr(
             "file_name",
             "header_line_no",
             "size(names) AS n_names",
-            *(f"int(array_position(names, wanted[{i}])) - 1 AS _at_{i}" for i in range(len(columns))),
+            *(f"int(array_position(names, wanted[{i}])) - 1 AS _at_{i}" for i in places),
         )
         picked = [f"nullif(get(fields, _at_{i}), '') AS {quoted(c)}" for i, c in enumerate(columns)]
         return (
@@ -104,6 +107,7 @@ class Delivery:
 
 def with_row_no(data_lines: DataFrame) -> DataFrame:
     """Add ``row_no``: a line's position among its file's lines in the table, from 0."""
-    stretch = F.expr(f"line_no DIV {ROWS_PER_RANGE}")
-    counted = with_running_totals(data_lines, ["file_name"], "line_no", stretch, {"row_no": F.lit(1)})
+    stretch = F.expr(f"line_no DIV {LINES_PER_RANGE}")
+    ones = {"row_no": F.lit(1)}
+    counted = with_running_totals(data_lines, ["file_name"], "line_no", stretch, ones)
     return counted.withColumn("row_no", F.col("row_no") - 1)

@@ -114,7 +114,7 @@ class KeyedTable:
 
 
 class AppendedTable:
-    """A stored Parquet table that grows by numbered parts, each of which is written at most once."""
+    """A stored Parquet table that grows by numbered parts, each written at most once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark

@@ -10,8 +10,10 @@ after the original it comes.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -40,8 +42,18 @@ def read_feed(
 
 
 def first_sight(feed: DataFrame, *columns: str) -> DataFrame:
-    """``record_id`` and these columns of the records that the stream has not seen before."""
-    return feed.select("record_id", *columns).dropDuplicates(["record_id"])
+    """``record_id`` and these columns of the records that the stream has not seen before.
+
+    A stream would send all copies of a record to one task. Each Arrow batch is therefore thinned
+    to one row per record before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+    records = feed.select("record_id", *columns)
+    return records.mapInArrow(thin, records.schema).dropDuplicates(["record_id"])
 
 
 def results_path(job_dir: str) -> str:

@@ -68,7 +68,9 @@ def start_confusion_matrix(
 
 def running_fills(spark: SparkSession, job_dir: str) -> KeyedTable:
     """The fills so far. ``fill_count`` is how many cells the fill itself rests on."""
-    schema = "feature string, n_used bigint, fill_number double, fill_text string, fill_count bigint"
+    schema = (
+        "feature string, n_used bigint, fill_number double, fill_text string, fill_count bigint"
+    )
     return KeyedTable(spark, results_path(job_dir), schema, ["feature"])
 
 
@@ -89,19 +91,21 @@ def start_fill_values(feed: DataFrame, job_dir: str, every: str | None = None) -
     )
     # Every cell counts for its input as a whole (null), and a category's also for its value.
     counted_under = F.expr("explode(if(text IS NULL, array(text), array(NULL, text)))")
+    offers_no_fill = F.isnull("fill_text") & F.isnull("fill_number")
     counters = (
         usable.withColumn("fill_text", counted_under)
         .groupBy("feature", "fill_text")
         .agg(F.count("*").alias("n_used"), rounded_mean("value").alias("fill_number"))
-        .withColumn("fill_count", F.expr("if(fill_text IS NULL AND fill_number IS NULL, 0, n_used)"))
+        .withColumn("fill_count", F.when(offers_no_fill, 0).otherwise(F.col("n_used")))
     )
 
     def publish(changed: DataFrame, _: int) -> None:
-        leader = "min_by(struct(fill_number, fill_text, fill_count), struct(-fill_count, fill_text))"
+        offer = F.struct("fill_number", "fill_text", "fill_count")
+        leader = F.min_by(offer, F.struct(-F.col("fill_count"), "fill_text"))
         fills = (
             changed.unionByName(table.read())
             .groupBy("feature")
-            .agg(F.max("n_used").alias("n_used"), F.expr(f"{leader} AS leader"))
+            .agg(F.max("n_used").alias("n_used"), leader.alias("leader"))
             .select("feature", "n_used", "leader.*")
         )
         table.replace(with_all_rows(fills, ["n_used", "fill_count"], feature=INPUTS))
@@ -110,7 +114,7 @@ def start_fill_values(feed: DataFrame, job_dir: str, every: str | None = None) -
 
 
 def customer_risk(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """Each customer's risk. ``recent`` holds the last records, newest first, for the next update."""
+    """Each customer's risk. ``recent`` holds the last records, newest first, for later updates."""
     schema = (
         "customer_id bigint, latest_record_id bigint, latest_probability double, "
         "recent_probability double, peak_probability double, "
@@ -152,7 +156,7 @@ def _merge_risk(scored: DataFrame, stored: DataFrame) -> DataFrame:
 def start_customer_risk(
     feed: DataFrame, model: Model, job_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Track each customer's latest, recent and peak probability as snapshots arrive in any order."""
+    """Track each customer's latest, recent and peak probability; snapshots come in any order."""
     table = customer_risk(feed.sparkSession, job_dir)
 
     def merge(scored: DataFrame, _: int) -> None:

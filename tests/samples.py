@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from staylens.functions.csv_text import BYTE_ORDER_MARK
 from staylens.functions.literals import small_table
 from staylens.schema import CATEGORIES, INPUTS, LABEL, NUMERIC_INPUTS, SATISFACTION, TABLES
 
@@ -86,7 +87,7 @@ def _cells(rng: random.Random, unreadable: bool) -> list:
 
 def _feed(rng: random.Random) -> list[tuple]:
     """One customer has a third of the records, and one record's copies are a third of the rows."""
-    batches = [date(2025, 1, 6), date(2025, 2, 3), date(2025, 3, 31), date(2025, 4, 7), date(2025, 5, 5)]
+    batches = [date(2025, *day) for day in [(1, 6), (2, 3), (3, 31), (4, 7), (5, 5)]]
     records = []
     for record_id in rng.sample(range(-50, 10_000), 300):
         batch = rng.choice(batches)
@@ -114,7 +115,7 @@ def _lines(rng: random.Random) -> list[tuple]:
     lines = []
     for file_name, names in headers.items():
         header = ",".join(names)
-        texts = ["\N{ZERO WIDTH NO-BREAK SPACE}" + header] if "marked" in file_name else ["", "  ", header]
+        texts = [BYTE_ORDER_MARK + header] if "marked" in file_name else ["", "  ", header]
         for _ in range(0 if file_name == "header_only.csv" else 25):
             customer_id = rng.choice([str(rng.randrange(1000))] * 5 + ["-4", "x9", "1" * 19, "_"])
             cells = dict(zip(usual, [customer_id, *_cells(rng, unreadable=True), "3"]))

@@ -82,7 +82,8 @@ def test_percentiles(spark, varied_dir, varied):
 
 def test_sketches_of_nothing(spark, empty_dir):
     assert column_of(quality.approx_distinct_values(spark, empty_dir), "approx_distinct") == [0] * 4
-    assert column_of(quality.approx_feature_quantiles(spark, empty_dir), "approx_value") == [None] * 56
+    percentiles = quality.approx_feature_quantiles(spark, empty_dir)
+    assert column_of(percentiles, "approx_value") == [None] * 56
     assert quality.approx_frequent_categories(spark, empty_dir).isEmpty()
 
 

@@ -24,7 +24,7 @@ from staylens.sources.text_files import (
 )
 from tests.compare import assert_same_rows, column_of, rows_of
 
-AWKWARD = [" ", " a ", "a,b", '"', '""', 'a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "NA", "#x", "", None]
+AWKWARD = [" ", " a ", "a,b", '"', '""', 'a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "NA", "#x", ""]
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -32,7 +32,8 @@ AWKWARD = [" ", " a ", "a,b", '"', '""', 'a"', "\\", '\\"', "a\nb", "a\r\nb", "\
 @example([*AWKWARD, "x" * 100_000])
 def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("csv"))
-    df = small_table(spark, [(t, str(i), t) for i, t in enumerate(texts)], "a string, i string, b string")
+    rows = [(text, str(i), text) for i, text in enumerate([*texts, None])]
+    df = small_table(spark, rows, "a string, i string, b string")
     write_csv(df, folder)
     expected = df.replace("", None)
     assert_same_rows(read_csv(spark, folder), expected)
@@ -89,7 +90,8 @@ def test_splitting_lines_into_fields(table):
         '"say ""hi""",1': ['say "hi"', "1"],
         f'"{"x," * 5000}",1': ["x," * 5000, "1"],
     }
-    assert column_of(table(zip(lines), "line string"), split_fields(F.col("line"))) == [*lines.values()]
+    fields = column_of(table(zip(lines), "line string"), split_fields(F.col("line")))
+    assert fields == [*lines.values()]
 
 
 def test_the_narrowest_type_of_a_field(table):
@@ -129,7 +131,8 @@ def test_a_folder_of_files_reads_as_the_table_of_their_lines(spark, odd_dir, tmp
 
 def test_lines_that_do_not_fit_are_stored_apart_with_their_text(spark, odd_dir, tmp_path):
     loaded = files.csv_typed_load(spark, odd_dir, str(tmp_path))
-    fitting, set_aside = (spark.read.parquet(f"{tmp_path}/quarantined={q}") for q in ("false", "true"))
+    fitting = spark.read.parquet(f"{tmp_path}/quarantined=false")
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantined=true")
     assert fitting.count() + set_aside.count() == loaded.count()
     assert fitting.where("n_bad_cells > 0").isEmpty()
     delivered = read_table(spark, odd_dir, "scoring_lines")

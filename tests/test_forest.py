@@ -70,7 +70,8 @@ def test_a_hand_worked_forest(table):
     assert (leaves.prediction, leaves.probability) == (1, 0.75)
     assert leaves.contributions == approx([0.14375, 0.10625, 0.01, 0.265])
     assert (tied.prediction, tied.probability) == (0, 0.5)
-    assert forest.score(rows, 2).first()[-4:] == ("active", approx(-0.13375), "age", approx(0.06125))
+    reasons = forest.score(rows, 2).first()[-4:]
+    assert reasons == ("active", approx(-0.13375), "age", approx(0.06125))
 
 
 def test_a_tie_that_floating_point_would_miss_gives_zero(table):

@@ -49,13 +49,14 @@ def test_what_counts_as_a_number(table, any_mode):
     read = table(zip(texts), "c string").select(
         cells.number("c"), cells.looks_numeric("c"), cells.is_unreadable("c")
     )
-    assert rows_of(read) == [(NUMBERS.get(t), t not in NOT_NUMERIC, t not in NUMBERS) for t in texts]
+    expected = [(NUMBERS.get(text), text not in NOT_NUMERIC, text not in NUMBERS) for text in texts]
+    assert rows_of(read) == expected
 
 
 near_the_limit = st.builds(
     "{}{}{}".format,
     st.sampled_from(["", "-", "+", "00", " -0"]),
-    st.builds(lambda digit, power: 2**31 + digit * 10**power, st.integers(-9, 9), st.integers(0, 9)),
+    st.builds(lambda step, place: 2**31 + step * 10**place, st.integers(-9, 9), st.integers(0, 9)),
     st.sampled_from(["", ".", ".99", " "]),
 )
 
@@ -74,8 +75,10 @@ def test_only_exact_placeholders_are_missing(table):
 
 
 def test_labels_of_each_type(table):
-    df = table([("1", True, 1.0), ("0", False, 0.0), ("1.0", None, 0.5)], "t string, b boolean, d double")
-    assert rows_of(df.select(*map(cells.field_label, df.schema))) == [(1,) * 3, (0,) * 3, (None,) * 3]
+    rows = [("1", True, 1.0), ("0", False, 0.0), ("1.0", None, 0.5)]
+    df = table(rows, "t string, b boolean, d double")
+    labels = df.select(*map(cells.field_label, df.schema))
+    assert rows_of(labels) == [(1, 1, 1), (0, 0, 0), (None, None, None)]
 
 
 def test_a_column_of_another_type_is_refused_by_name(table):
@@ -108,7 +111,8 @@ def test_means_round_halves_away_from_zero(table, values, mean):
 
 def test_means_equal_decimal_arithmetic(table):
     rng = np.random.default_rng(3)
-    groups = [[Decimal(int(cents)) / 100 for cents in rng.integers(-(10**9), 10**9, 2)] for _ in range(300)]
+    pairs = rng.integers(-(10**9), 10**9, (300, 2)).tolist()
+    groups = [[Decimal(cents) / 100 for cents in pair] for pair in pairs]
     df = table([(i, float(x)) for i, group in enumerate(groups) for x in group], "i int, x double")
     means = dict(df.groupBy("i").agg(rounded_mean("x")).collect())
     for i, group in enumerate(groups):

@@ -13,7 +13,8 @@ SCHEMA = "model string, exited int, prediction int, probability double"
 
 
 def test_empty_cells_of_the_matrix_are_zero(table):
-    scored = table([("m", 0, 0, 0.1), ("m", 0, 0, 0.1), ("m", 1, 0, 0.2), ("m", None, 1, 0.9)], SCHEMA)
+    rows = [("m", 0, 0, 0.1), ("m", 0, 0, 0.1), ("m", 1, 0, 0.2), ("m", None, 1, 0.9)]
+    scored = table(rows, SCHEMA)
     cells = [(0, 0, 2), (0, 1, 0), (1, 0, 1), (1, 1, 0)]
     assert sorted(rows_of(confusion_matrix(scored))) == [(*cell, 2 / 3) for cell in cells]
 
@@ -28,7 +29,9 @@ def test_roc_area_counts_ties_half_and_agrees_with_mllib(table, many_tasks):
     labels = [int(rng.random() < 0.1 + p / 2) for p in probabilities]
     scored = table([("m", y, int(p > 0.5), p) for y, p in zip(labels, probabilities)], SCHEMA)
     found = ranking_quality(scored, ["model"]).first().roc_area
-    mllib = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="exited", numBins=0)
+    mllib = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="exited", numBins=0
+    )
     assert found == approx(roc_area(labels, probabilities))
     assert found == approx(mllib.evaluate(scored))
 

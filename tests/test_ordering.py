@@ -50,7 +50,7 @@ def test_running_totals_equal_those_of_a_plain_window(spark):
 
 @pytest.mark.parametrize("n_rows", [0, 1, 6000])
 def test_previous_rows_equal_those_of_a_plain_window(spark, n_rows):
-    df = spark.range(n_rows).selectExpr("if(id % 2 = 0, 4, id % 90) AS g", "xxhash64(id) AS t", "id")
+    df = spark.range(n_rows).selectExpr("if(id % 2 = 0, 4, id % 90) AS g", "xxhash64(id) AS t", "*")
     ranged = with_previous(df, KeyRanges(df, ["g", "t"]), ["id"])
     plain = df.withColumn("previous", F.lag(F.struct("id")).over(Window.orderBy("g", "t")))
     assert sorted(rows_of(ranged)) == sorted(rows_of(plain))
@@ -68,8 +68,10 @@ def test_previous_rows_with_thousands_of_ranges_drawn_from_copies(spark, monkeyp
 @pytest.mark.parametrize("n_rows", [3, 10, 5003])
 def test_quantiles_are_the_values_at_their_ranks(table, n_rows):
     rng = random.Random(n_rows)
-    rows = [(rng.gauss(0, 1e6), rng.choice([0, 0, 1, None, rng.random()]), 5, None) for _ in range(n_rows)]
+    lumpy = [rng.choice([0, 0, 1, None, rng.random()]) for _ in range(n_rows)]
+    rows = [(rng.gauss(0, 1e6), value, 5, None) for value in lumpy]
     df = table(rows, "spread double, lumpy double, same double, absent double")
     for found, column in zip(exact_quantiles(df, df.columns, 10), zip(*rows), strict=True):
         values = sorted(value for value in column if value is not None)
-        assert found == [values[math.ceil(k * len(values) / 10) - 1] for k in range(1, 10) if values]
+        ranks = [math.ceil(k * len(values) / 10) for k in range(1, 10) if values]
+        assert found == [values[rank - 1] for rank in ranks]

@@ -22,7 +22,9 @@ PEOPLE = [
     (5, "Zoe", None, "F", 0.5),
 ]
 PEOPLE_SCHEMA = "id int, name string, age int, gender string, balance float"
-PEOPLE_SPEC = FeatureSpec(("name", "age", "gender", "balance"), ratios=(Ratio("r", "age", "balance"),))
+PEOPLE_SPEC = FeatureSpec(
+    ("name", "age", "gender", "balance"), ratios=(Ratio("r", "age", "balance"),)
+)
 
 
 def test_placeholders_are_nulled_in_the_chosen_text_columns_only(table):
@@ -44,19 +46,22 @@ def test_one_unreadable_cell_makes_a_column_a_category(table):
 
 
 def test_the_smallest_of_tied_values_is_the_fill(table):
-    df = table(zip([*"ccbbaa", None, None, None], [1, math.nan, 3, *[None] * 6]), "t string, x double")
+    rows = zip([*"ccbbaa", None, None, None], [1, math.nan, 3, *[None] * 6])
+    df = table(rows, "t string, x double")
     assert cleaning.learn_fills(df, ["t", "x"]) == {"t": "a", "x": 2.0}
 
 
 def test_codes_go_by_count_then_by_code_point(table):
     df = table(zip(["b", "a", "c", "c", "B", None, None, None, "😀", "ｚ"]), "t string")
     codes = Dictionary.learn(df, ["t"]).codes.orderBy("code").drop("feature")
-    assert rows_of(codes) == [("c", 0, 5), ("B", 1, 1), ("a", 2, 1), ("b", 3, 1), ("ｚ", 4, 1), ("😀", 5, 1)]
+    rare = [(text, code, 1) for code, text in enumerate("Babｚ😀", 1)]
+    assert rows_of(codes) == [("c", 0, 5), *rare]
 
 
 def test_codes_agree_with_mllib(table, many_tasks):
     rng = random.Random(5)
-    df = table([(f"v{int(rng.paretovariate(0.4))}", rng.choice("xyz")) for _ in range(3000)], "a string, b string")
+    rows = [(f"v{int(rng.paretovariate(0.4))}", rng.choice("xyz")) for _ in range(3000)]
+    df = table(rows, "a string, b string")
     indexer = StringIndexer(inputCols=["a", "b"], outputCols=["i", "j"]).fit(df)
     encoded = Dictionary.learn(df, df.columns).encode(df, df.columns)
     assert_same_rows(encoded, indexer.transform(df).select("i", "j").toDF("a", "b"))
@@ -115,8 +120,10 @@ def test_preparation_with_a_dictionary_too_large_to_broadcast(table, request):
 
 def test_kinds_are_settled_by_the_training_rows(table):
     schema = "a string, b string"
-    preparation = Preparation.learn(table([("1", "1"), ("3", "n/a")], schema), FeatureSpec(("a", "b")))
-    assert rows_of(preparation.transform(table([("x", "1"), ("7", "7")], schema))) == [(2, 0), (7, None)]
+    training = table([("1", "1"), ("3", "n/a")], schema)
+    preparation = Preparation.learn(training, FeatureSpec(("a", "b")))
+    later = table([("x", "1"), ("7", "7")], schema)
+    assert rows_of(preparation.transform(later)) == [(2, 0), (7, None)]
 
 
 def test_unusable_and_absent_inputs_are_refused_by_name(table):

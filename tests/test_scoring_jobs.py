@@ -86,7 +86,8 @@ def test_the_preview_follows_the_saved_model(spark, odd_dir, tmp_path):
     feed = read_table(spark, odd_dir, "scoring_feed")
     for name in ("live", "candidate"):
         Model.load(spark, odd_dir, name).save(str(tmp_path))
-        assert scoring.preview_as_json(feed, str(tmp_path)) == scoring.preview_as_json(feed, odd_dir, name)
+        expected = scoring.preview_as_json(feed, odd_dir, name)
+        assert scoring.preview_as_json(feed, str(tmp_path)) == expected
     assert scoring.preview_as_json(feed.limit(0), str(tmp_path)) == "[]"
 
 
@@ -118,7 +119,8 @@ def test_satisfaction_is_added_to_every_row_of_a_file(spark, odd_dir, tmp_path):
         if products is None:
             assert row[-3:] == (None, None, None)
         else:
-            assert row.base_score == approx(2 + 0.7 * products - 0.8 * (brute_force.number(row.exited) == 1))
+            has_left = brute_force.number(row.exited) == 1
+            assert row.base_score == approx(2 + 0.7 * products - 0.8 * has_left)
             assert row[SATISFACTION] == min(5, max(1, round(row.base_score + row.noise)))
     widened = enriched.drop("base_score", "noise")
     written = read_csv(spark, f"{tmp_path}/out")
@@ -131,4 +133,5 @@ def test_satisfaction_noise_is_repeatable_and_unrelated(spark, medium_dir):
     assert_same_rows(enriched, satisfaction.with_satisfaction(customers.repartition(3, "surname")))
     base, noise = np.transpose(rows_of(enriched.select("base_score", "noise").dropna()))
     allowed = 3 / math.sqrt(len(noise))
-    assert (noise.mean(), noise.std(), np.corrcoef(base, noise)[0, 1]) == approx((0, 0.8, 0), abs=allowed)
+    assert (noise.mean(), noise.std()) == approx((0, 0.8), abs=allowed)
+    assert abs(np.corrcoef(base, noise)[0, 1]) < allowed

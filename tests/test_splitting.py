@@ -24,7 +24,8 @@ def test_a_fifth_rounded_up_is_held_out(spark, n_rows, n_test):
 def test_the_split_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
     df = spark.range(3000)
     chosen = set(column_of(hold_out(df, "id").test, "id"))
-    assert set(column_of(hold_out(df.orderBy(F.desc("id")).repartition(5), "id").test, "id")) == chosen
+    rearranged = df.orderBy(F.desc("id")).repartition(5)
+    assert set(column_of(hold_out(rearranged, "id").test, "id")) == chosen
     assert len(set(column_of(hold_out(df, "id", seed=1).test, "id")) & chosen) < 200
     monkeypatch.setattr(splitting, "HISTOGRAM_BITS", 3)
     assert set(column_of(hold_out(df, "id").test, "id")) == chosen

@@ -11,7 +11,8 @@ from tests.compare import assert_same_rows, rows_of
 
 
 def test_excluded_columns_pass_through_every_stage(table):
-    df = table([("_", "?", "1", True), ("7", "b", "?", None)], "id string, t string, n string, f boolean")
+    rows = [("_", "?", "1", True), ("7", "b", "?", None)]
+    df = table(rows, "id string, t string, n string, f boolean")
     chosen = {"inputCols": df.columns, "excludeCols": ["id"]}
     chain = [
         stages.PlaceholderNuller(**chosen, tokens=["?", "_"]),
@@ -41,4 +42,4 @@ def test_a_saved_chain_explains_as_the_model_does(spark, odd_dir, tmp_path):
     model = TrainingSet(customers, "customer_id").grow(ForestSettings(5, 3)).explaining(2)
     feed = read_table(spark, odd_dir, "scoring_feed")
     results = ["record_id", *model.output_columns]
-    assert_same_rows(explaining.transform(feed).select(results), model.transform(feed).select(results))
+    assert_same_rows(*(each.transform(feed).select(results) for each in (explaining, model)))

@@ -97,7 +97,7 @@ def test_each_record_is_scored_exactly_once(spark, feed, live, parts, deliver, j
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_a_stream_with_a_dictionary_too_large_to_broadcast(spark, feed, live, deliver, job_dir, monkeypatch):
+def test_a_dictionary_too_large_to_broadcast(spark, feed, live, deliver, job_dir, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     scoring.start_scoring(deliver(feed), live, job_dir).awaitTermination()
     scores = scoring.read_scores(spark, job_dir)
@@ -147,13 +147,15 @@ def test_fill_values(spark, feed, job_dir, run_with_stops):
     rows = monitors.running_fills(spark, job_dir).read().collect()
     inputs = read_inputs(feed.distinct(), CHURN_SPEC)
     n_used = inputs.agg(*(F.count(name).alias(name) for name in INPUTS)).first()
-    assert {row.feature: row.fill_text or row.fill_number for row in rows} == learn_fills(inputs, INPUTS)
+    fills = {row.feature: row.fill_text or row.fill_number for row in rows}
+    assert fills == learn_fills(inputs, INPUTS)
     assert {row.feature: row.n_used for row in rows} == n_used.asDict()
 
 
 def test_the_most_frequent_value_changes_hands(spark, deliver, job_dir):
     fills = monitors.running_fills(spark, job_dir)
-    for first_id, n_records, gender, leader in [(0, 3, "M", "M"), (3, 2, "F", "M"), (5, 1, "F", "F")]:
+    deliveries = [(0, 3, "M", "M"), (3, 2, "F", "M"), (5, 1, "F", "F")]
+    for first_id, n_records, gender, leader in deliveries:
         records = spark.range(first_id, first_id + n_records).toDF("record_id")
         arrivals = deliver(records.withColumn("gender", F.lit(gender)))
         monitors.start_fill_values(arrivals, job_dir).awaitTermination()
@@ -166,7 +168,9 @@ def assert_scored_by(spark, job_dir, scored_by_name):
     assert_same_rows(scores, stack_tables(scored_by_name, "model_name").select(scores.columns))
 
 
-def test_a_swap_leaves_written_scores_as_they_are(spark, odd_dir, live, parts, deliver, job_dir, stop_after_writing):
+def test_a_swap_leaves_written_scores_as_they_are(
+    spark, odd_dir, live, parts, deliver, job_dir, stop_after_writing
+):
     published = f"{job_dir}-model"
     start = partial(scoring.start_scoring_as_published, deliver(parts[0]), published, job_dir)
     with pytest.raises(InputError, match="no model is saved"):
@@ -177,12 +181,16 @@ def test_a_swap_leaves_written_scores_as_they_are(spark, odd_dir, live, parts, d
     candidate.save(published)
     deliver(parts[1])
     start().awaitTermination()
-    assert_scored_by(spark, job_dir, {"live": live.score(parts[0]), "candidate": candidate.score(parts[1])})
+    expected = {"live": live.score(parts[0]), "candidate": candidate.score(parts[1])}
+    assert_scored_by(spark, job_dir, expected)
 
 
-def test_scoring_goes_on_while_a_model_is_trained(spark, odd_dir, feed, live, parts, deliver, job_dir, monkeypatch):
+def test_scoring_goes_on_while_a_model_is_trained(
+    spark, odd_dir, feed, live, parts, deliver, job_dir, monkeypatch
+):
     customers = read_table(spark, odd_dir, "churn_source")
-    from_all_labels = TrainingSet(labelled(with_new_labels(customers, feed)), "customer_id").grow(SMALL)
+    all_labels = labelled(with_new_labels(customers, feed))
+    from_all_labels = TrainingSet(all_labels, "customer_id").grow(SMALL)
     growing, may_finish = threading.Event(), threading.Event()
     grow = TrainingSet.grow
 
@@ -196,7 +204,8 @@ def test_scoring_goes_on_while_a_model_is_trained(spark, odd_dir, feed, live, pa
     live.save(published)
     arrivals = deliver(parts[0])
     scorer = scoring.start_scoring_as_published(arrivals, published, job_dir, every)
-    trainer = retraining.start_retraining(arrivals, customers, published, f"{job_dir}-2", every, SMALL)
+    trainer_dir = f"{job_dir}-trainer"
+    trainer = retraining.start_retraining(arrivals, customers, published, trainer_dir, every, SMALL)
     try:
         assert growing.wait(120)
         deliver(parts[1])
@@ -211,4 +220,5 @@ def test_scoring_goes_on_while_a_model_is_trained(spark, odd_dir, feed, live, pa
         scorer.stop()
         trainer.stop()
     meanwhile = live.score(parts[0].union(parts[1]))
-    assert_scored_by(spark, job_dir, {"live": meanwhile, "retrained-2": from_all_labels.score(feed)})
+    expected = {"live": meanwhile, "retrained-2": from_all_labels.score(feed)}
+    assert_scored_by(spark, job_dir, expected)

@@ -17,7 +17,7 @@ from staylens.schema import FEATURES, TABLES, InputError
 from staylens.sources.tables import read_table
 from staylens.sources.versioned import Versions
 from tests.brute_force import PlainForest, roc_area
-from tests.compare import column_of, rows_of
+from tests.compare import assert_same_rows, column_of, rows_of
 
 SMALL = ForestSettings(n_trees=5, max_depth=3)
 
@@ -50,7 +50,8 @@ def test_the_model_beats_guessing_and_is_saved(spark, medium_dir, n_labelled, tm
     stored = {row[:2]: row.n_rows for row in spark.read.parquet(f"{tmp_path}/evaluation").collect()}
     assert stored == Counter(zip(test.exited, test.prediction))
     explaining = Model.load(spark, f"{tmp_path}/explaining")
-    again = explaining.transform(customers).toPandas().set_index("customer_id").loc[test.customer_id]
+    rescored = explaining.transform(customers).toPandas().set_index("customer_id")
+    again = rescored.loc[test.customer_id]
     assert list(again.probability) == list(test.probability)
     assert again.top_5_feat.notna().all()
 
@@ -60,7 +61,9 @@ def test_held_out_rows_have_no_say_in_the_model(spark, odd_dir, tmp_path):
     first = training.train(customers, str(tmp_path), settings=SMALL)
     is_test = F.col("customer_id").isin(held_out_part(first.rows).customer_id.tolist())
     changes = {"exited": "1", "surname": "Newcomer", "age": "999"}
-    changed = customers.withColumns({c: F.when(is_test, v).otherwise(F.col(c)) for c, v in changes.items()})
+    changed = customers.withColumns(
+        {name: F.when(is_test, cell).otherwise(F.col(name)) for name, cell in changes.items()}
+    )
     second = training.train(changed, str(tmp_path), settings=SMALL)
     held_out_part(second.rows)
     assert second.model.preparation.fills == first.model.preparation.fills
@@ -85,11 +88,12 @@ def test_repeated_rows_and_null_ids_all_count(spark, odd_dir):
     rows = training.train_other_schema(spark, odd_dir)
     held_out_part(rows)
     given = read_table(spark, odd_dir, "typed_customers").where("churn IS NOT NULL")
-    assert Counter(row[:2] for row in rows.collect()) == Counter(rows_of(given.select("customer_id", "churn")))
+    assert_same_rows(*(df.select("customer_id", "churn") for df in (rows, given)))
 
 
 def test_a_balanced_forest_finds_most_leavers(spark, medium_dir):
-    flagged = held_out_part(training.balanced_forest(spark, medium_dir)).groupby("exited").prediction.mean()
+    test = held_out_part(training.balanced_forest(spark, medium_dir))
+    flagged = test.groupby("exited").prediction.mean()
     assert flagged[1] > 0.6
     assert flagged[0] < 0.25
 
@@ -158,11 +162,13 @@ def test_tuning_saves_the_most_accurate_forest(spark, medium_dir, n_labelled, tm
     best = max(sizes, key=lambda row: row.accuracy)
     assert [row for row in sizes if row.is_best] == [best]
     assert best.accuracy > 0.82
-    assert Model.load(spark, str(tmp_path)).forest.nodes.where("left_no < 0").count() == best.n_leaves
+    saved = Model.load(spark, str(tmp_path))
+    assert saved.forest.nodes.where("left_no < 0").count() == best.n_leaves
 
 
 def test_ablation_shows_that_age_matters(spark, medium_dir):
-    variants = {row.variant: row for row in experiments.feature_ablation(spark, medium_dir).collect()}
+    rows = experiments.feature_ablation(spark, medium_dir).collect()
+    variants = {row.variant: row for row in rows}
     n_features = {"all": 13, "no_ratios": 11, "no_surname": 12, "no_gender": 12, "no_age": 11}
     assert {name: row.n_features for name, row in variants.items()} == n_features
     assert variants["all"].roc_area > max(0.82, variants["no_age"].roc_area + 0.03)
@@ -193,7 +199,8 @@ def test_months_without_labels_are_not_tested(spark, odd_dir, empty_dir):
 
 def test_elimination_keeps_the_features_that_matter(spark, medium_dir, tmp_path):
     steps = sorted(experiments.eliminate_features(spark, medium_dir, str(tmp_path)).collect())
-    assert [len(step.features) for step in steps] == [step.n_features for step in steps] == [13, 11, 9, 7, 5]
+    assert [step.n_features for step in steps] == [13, 11, 9, 7, 5]
+    assert all(len(step.features) == step.n_features for step in steps)
     for before, after in zip(steps, steps[1:]):
         assert after.features == [name for name in before.features if name in after.features]
     assert "age" in steps[-1].features

@@ -26,7 +26,7 @@ def live(spark, odd_dir):
     return Model.load(spark, odd_dir, "live")
 
 
-def test_a_restart_redoes_only_what_was_not_finished(spark, odd_dir, feed, live, tmp_path, monkeypatch):
+def test_a_restart_redoes_only_the_unfinished(spark, odd_dir, feed, live, tmp_path, monkeypatch):
     scores = upkeep.BatchScores(spark, str(tmp_path))
     assert scores.catch_up(feed, live, until=date(2025, 2, 1)) == [date(2025, 1, 6)]
     finished_files = set(tmp_path.glob("batch_date=*/part-*"))
@@ -78,6 +78,7 @@ def test_a_training_table_with_a_repeated_customer_is_not_committed(spark, tmp_p
 
 def test_every_record_is_either_accepted_or_quarantined(spark, odd_dir, feed, tmp_path):
     faults = quality.quarantine_bad_records(spark, odd_dir, str(tmp_path))
-    accepted, set_aside = (spark.read.parquet(f"{tmp_path}/quarantined={q}") for q in ("false", "true"))
+    accepted = spark.read.parquet(f"{tmp_path}/quarantined=false")
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantined=true")
     assert_same_rows(accepted.union(set_aside), feed.distinct())
     assert_same_rows(set_aside.select("record_id"), faults.select("record_id").distinct())
