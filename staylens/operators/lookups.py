@@ -8,19 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
+from staylens.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# A key is frequent if it has at least one in this many rows, so there are at most this many.
+MAX_FREQUENT_KEYS = 8192
+MAX_FREQUENT_ENTRY_BYTES = MAX_BROADCAST_BYTES // MAX_FREQUENT_KEYS
+
 _ROW_OVERHEAD_BYTES = 48
-_SALT = "_salt"
-# A stream cannot look ahead at its keys, so it needs every entry under every salt.
+_SIGHTINGS_OF_A_FREQUENT_KEY = 50
 _STREAM_SALTS = 16
 
 
+def _row_bytes(columns: Sequence[str]) -> Column:
+    return F.octet_length(F.to_json(F.struct(*map(quoted, columns)))) + _ROW_OVERHEAD_BYTES
+
+
 def size_in_bytes(*columns: str) -> Column:
     """Aggregate: a generous estimate of the memory that the columns take in a hash table."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*map(quoted, columns)))) + _ROW_OVERHEAD_BYTES
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return F.zeroifnull(F.sum(_row_bytes(columns)))
 
 
 def bytes_at_most(table: DataFrame, max_rows: int) -> int:
@@ -28,26 +35,45 @@ def bytes_at_most(table: DataFrame, max_rows: int) -> int:
     return max_rows * (8 * len(table.columns) + _ROW_OVERHEAD_BYTES)
 
 
+def is_small(table_bytes: int) -> bool:
+    return table_bytes <= MAX_BROADCAST_BYTES
+
+
+def _frequent_entries(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """The keys that a sample shows to be frequent in ``rows``, each with its entry, if any."""
+    share = min(1.0, _SIGHTINGS_OF_A_FREQUENT_KEY * MAX_FREQUENT_KEYS / max(rows.count(), 1))
+    sightings = rows.select(on).sample(share, seed=0).groupBy(on).count()
+    keys = sightings.where(F.col("count") >= _SIGHTINGS_OF_A_FREQUENT_KEY).select(on)
+    entries = keys.join(table, on, "left")
+    small = entries.where(_row_bytes(entries.columns) <= MAX_FREQUENT_ENTRY_BYTES)
+    return materialize(small.limit(MAX_FREQUENT_KEYS).withColumn("_frequent", F.lit(True)))
+
+
+def _join_in_two_parts(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """Rows with a frequent or null key are answered where they are; only the rest are shuffled."""
+    tried = rows.join(F.broadcast(_frequent_entries(rows, table, on)), on, "left")
+    answered = F.expr(" OR ".join(["_frequent IS TRUE", *(f"{key} IS NULL" for key in on)]))
+    rare = tried.where(~answered).select(*map(quoted, rows.columns))
+    return tried.where(answered).drop("_frequent").unionByName(rare.join(table, on, "left"))
+
+
+def _join_salted(stream: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """A stream's frequent keys are not known ahead, so every key is spread over several tasks."""
+    salt = F.pmod(F.hash(*map(quoted, stream.columns)), F.lit(_STREAM_SALTS))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    return stream.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int | None = None
 ) -> DataFrame:
     """Left-join ``rows`` to a table that holds each key at most once.
 
-    The table is measured, unless its size is given, and broadcast if small. A larger one is joined
-    on the key and a salt, so that a dominant key spreads over all tasks. Each entry is copied only
-    for the salts that occur with its key, which leaves rare keys at one copy or none.
+    The table is measured, unless its size is given, and broadcast only if it is small. With a
+    larger one, ``rows`` is read twice.
     """
-    on = list(on)
     if table_bytes is None:
         table_bytes = table.agg(size_in_bytes(*table.columns)).first()[0]
-    if table_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), on, "left")
-
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = _STREAM_SALTS if rows.isStreaming else 4 * n_tasks
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(n_salts)))
-    if rows.isStreaming:
-        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    else:
-        copies = salted.select(*on, _SALT).distinct().join(table, on)
-    return salted.join(copies, [*on, _SALT], "left").drop(_SALT)
+    if is_small(table_bytes):
+        return rows.join(F.broadcast(table), list(on), "left")
+    return (_join_salted if rows.isStreaming else _join_in_two_parts)(rows, table, list(on))

@@ -21,6 +21,7 @@ from staylens.schema import (
     TYPED_SPEC,
 )
 from staylens.sources.tables import read_table
+from staylens.sources.versioned import Versions
 from staylens.sources.workspace import materialize, new_folder
 
 
@@ -67,10 +68,9 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the preparation as ``pyspark.ml`` stages, save it, and prepare the feed with the copy."""
-    fitted = Pipeline(stages=preparation_stages(CHURN_SPEC)).fit(
-        read_table(spark, data_dir, "churn_source")
-    )
-    output_dir = output_dir or new_folder(spark, "stages")
-    fitted.write().overwrite().save(output_dir)
+    customers = read_table(spark, data_dir, "churn_source")
+    fitted = Pipeline(stages=preparation_stages(CHURN_SPEC)).fit(customers)
+    with Versions(spark, output_dir or new_folder(spark, "stages")).adding() as folder:
+        fitted.save(folder)
     feed = read_table(spark, data_dir, "scoring_feed")
-    return PipelineModel.load(output_dir).transform(feed).select("record_id", *FEATURES)
+    return PipelineModel.load(folder).transform(feed).select("record_id", *FEATURES)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions.cells import field_number
 from staylens.functions.draws import SEED, random_normal
 from staylens.schema import LABEL, SATISFACTION, require_columns
+from staylens.sources.folders import require_apart
 from staylens.sources.text_files import read_csv, write_csv
 
 # The score's formula: a start, a gain per product held, a loss for leavers, and normal noise.
@@ -45,6 +46,7 @@ def with_satisfaction(
 
 def add_satisfaction_to_csv(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Write a customer file again with the score added. Return its rows with the score's parts."""
+    require_apart(spark, input_path, output_dir)
     enriched = with_satisfaction(read_csv(spark, input_path))
     write_csv(enriched.drop("base_score", "noise"), output_dir)
     return enriched

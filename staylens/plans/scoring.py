@@ -13,6 +13,7 @@ from staylens.operators.model import N_REASONS, Model, load_models, with_scores_
 from staylens.operators.records import first_records
 from staylens.schema import ARRIVAL_ORDER, LIVE, require_columns
 from staylens.sources.deliveries import Delivery, with_row_no
+from staylens.sources.folders import require_apart
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import read_csv, read_typed_csv, write_csv
 from staylens.sources.workspace import materialize, new_folder
@@ -48,6 +49,7 @@ def score_csv(
     multi_line: bool = True,
 ) -> DataFrame:
     """Score and explain a headed CSV file or folder, in one pass and without a shuffle."""
+    require_apart(spark, input_path, output_dir)
     model = Model.load(spark, model_location, model_name).explaining(n_reasons)
     return score_to_csv(read_csv(spark, input_path, multi_line=multi_line), model, output_dir, keep)
 

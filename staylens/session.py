@@ -29,6 +29,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 5) -> list[T]:
     """Call functions that start Spark jobs from several threads; return the results in order.
 

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from staylens.schema import InputError
+
+# What Spark leaves in an output folder: part files, markers, checksums and partition folders.
+_OUTPUT_ENTRY = re.compile(r"part-|_|\..*\.crc$|\.spark-staging|\w+=")
 
 
 class Folder:
@@ -17,6 +24,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_same_as(self, other: Folder) -> bool:
+        own, others = (folder._files.makeQualified(folder._at("")) for folder in (self, other))
+        return own.equals(others)
+
     def exists(self) -> bool:
         return self.has("")
 
@@ -44,3 +55,20 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def replacing_writer(df: DataFrame, path: str, folder_per: str | None = None) -> DataFrameWriter:
+    """A writer that replaces a job's earlier output. A folder with anything else in it is refused.
+
+    With ``folder_per``, each value of that column gets a subfolder of its own.
+    """
+    for name in Folder(df.sparkSession, path).names():
+        if not _OUTPUT_ENTRY.match(name):
+            raise InputError(f"{path} is not replaced, because {name} in it is no job's output")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(folder_per) if folder_per else writer
+
+
+def require_apart(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    if Folder(spark, input_path).is_same_as(Folder(spark, output_dir)):
+        raise InputError(f"the output cannot replace the input {input_path}")

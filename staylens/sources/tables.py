@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.schema import TABLES
+from staylens.sources.folders import replacing_writer
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +23,5 @@ def write_table(df: DataFrame, path: str, folder_per: str | None = None) -> Data
     With ``folder_per``, each value of that column gets a subfolder that is a table of its own.
     One pass then sorts the rows into several tables, and each row lands in exactly one.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=folder_per)
+    replacing_writer(df, path, folder_per).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from staylens.functions.cells import quoted
+from staylens.sources.folders import replacing_writer
 
 # Quoting as in RFC 4180, and no trimming: a lone space is a value.
 _CSV = {
@@ -35,12 +36,8 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, folder_per: str | None = None) -> None:
-    """Write a folder of headed CSV files in place of earlier output.
-
-    With ``folder_per``, each value of that column gets a subfolder of its own.
-    """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(folder_per) if folder_per else writer).csv(path, **_CSV)
+    """Write a folder of headed CSV files in place of earlier output."""
+    replacing_writer(df, path, folder_per).csv(path, **_CSV)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -62,7 +59,7 @@ def json_object(schema: StructType) -> Column:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row and line, in place of earlier output."""
-    df.select(json_object(df.schema)).write.mode("overwrite").text(path)
+    replacing_writer(df.select(json_object(df.schema)), path).text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -121,17 +121,16 @@ class AppendedTable:
         self._folder = Folder(spark, path)
         self._empty = small_table(spark, [], schema)
 
+    def _attempts(self, part: str) -> Versions:
+        return Versions(self._spark, f"{self._folder.path}/{part}")
+
     def append_once(self, rows: DataFrame, part_no: int) -> None:
-        """Add the part, unless it is there already. What a stop left of it is written anew."""
-        part = f"{part_no:09d}"
-        if not self._folder.has(f"{part}/{_MARKER}"):
-            writer = rows.select(*self._empty.columns).write.mode("overwrite")
-            writer.parquet(f"{self._folder.path}/{part}")
-            self._folder.write_note(f"{part}/{_MARKER}")
+        """Add the part, unless an earlier attempt at it was completed."""
+        attempts = self._attempts(f"part-{part_no:09d}")
+        if attempts.newest() is None:
+            with attempts.adding() as path:
+                rows.select(*self._empty.columns).write.parquet(path)
 
     def read(self) -> DataFrame:
-        parts = [part for part in self._folder.names() if self._folder.has(f"{part}/{_MARKER}")]
-        if not parts:
-            return self._empty
-        paths = (f"{self._folder.path}/{part}" for part in parts)
-        return self._spark.read.schema(self._empty.schema).parquet(*paths)
+        paths = [path for part in self._folder.names() if (path := self._attempts(part).newest())]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty

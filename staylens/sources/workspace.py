@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.session import is_local
+
 SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup:
         folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="staylens-")
         if context.getCheckpointDir() is None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.schema import TABLES
+from staylens.session import is_local
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -30,6 +32,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -60,22 +63,35 @@ def results_path(job_dir: str) -> str:
     return f"{job_dir}/table"
 
 
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that starts now. It copies them, so they are undone right after."""
+    with _starting:
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if is_local(spark):
+            # Spark does not merge a stream's partitions, and each has a state store to commit.
+            cores = spark.sparkContext.defaultParallelism
+            settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), cores)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None
 ) -> StreamingQuery:
     """Start a job that looks for files ``every`` interval, or stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger)
-    # A query copies the session's settings when it starts, so they need to hold only until then.
-    with _starting:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        try:
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _stream_settings(spark):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{job_dir}/checkpoint")
 
 
 def start_batches(

@@ -1,6 +1,7 @@
 """Comparing a Spark result with SQL that DuckDB runs over the same tables."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -66,3 +67,9 @@ def column_of(df, column) -> list:
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task(df) -> int:
+    """How many of the result's rows come from the busiest task."""
+    rows = df.selectExpr("spark_partition_id()", "*").collect()
+    return max(Counter(row[0] for row in rows).values())

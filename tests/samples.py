@@ -19,7 +19,8 @@ WALK_IN = 7
 MISSING = [None, "", " ", "_"]
 ODD_NUMBERS = [" 12 ", "+3", "007", "5.", ".5", "-0", "\t4\r", "2147483647.9", "0.0078125"]
 UNREADABLE = ["n/a", "NaN", "1e3", "12,400.50", ".", "2147483648", "  ", "1.5d", "0x10"]
-ODD_TEXTS = ["Nan", "NA", "  ", "a,b", 'say "hi"', "back\\slash", "é", "é", "ｚ", "😀", "x" * 2000]
+ODD_TEXTS = ["Nan", "NA", "  ", "a,b", 'say "hi"', "back\\slash", "x" * 2000]
+ODD_TEXTS += ["é", "e\N{COMBINING ACUTE ACCENT}", "ｚ", "😀"]
 USUAL = {
     "surname": ["Arbel"] * 6 + ["Brun", "brun", "Cole", "Dov", "Ebbe", "Falk", "Gry"],
     "geography": ["North"] * 4 + ["South", "South", "East", "north "],

@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 from staylens.operators import ordering
 from staylens.operators.ordering import KeyRanges, number_rows, with_previous, with_running_totals
 from staylens.operators.quantiles import exact_quantiles
-from tests.compare import assert_same_rows, column_of, rows_of
+from tests.compare import assert_same_rows, column_of, largest_task, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
-def largest_task(df) -> int:
-    tasks = [row[0] for row in df.select(F.spark_partition_id(), "*").collect()]
-    return max(map(tasks.count, set(tasks)))
-
-
 def test_rows_are_numbered_in_order_in_place_of_an_old_number(table):
     rng = random.Random(1)
     values = [rng.choice([None, 3, rng.randrange(500)]) for _ in range(900)]

@@ -5,13 +5,12 @@ import random
 
 import pytest
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import functions as F
 
 from staylens.operators import cleaning, lookups
 from staylens.operators.encoding import Dictionary
 from staylens.operators.preparation import Preparation
 from staylens.schema import FeatureSpec, InputError, Ratio
-from tests.compare import assert_same_rows, column_of, plan_of, rows_of
+from tests.compare import assert_same_rows, column_of, largest_task, plan_of, rows_of
 
 # Customers made up for the tests.
 PEOPLE = [
@@ -87,13 +86,14 @@ def nothing_is_small(monkeypatch, setting, many_tasks):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
-def test_a_large_lookup_is_not_broadcast_and_spreads_dominant_keys(spark, nothing_is_small):
-    rows = spark.range(12_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN id END AS k")
+def test_dominant_keys_do_not_pile_up_in_a_large_lookup(spark, nothing_is_small):
+    known, unknown, null = 5, -1, "NULL"
+    key = f"array({known}, {unknown}, {null}, id)[int(id % 4)] AS k"
+    rows = spark.range(0, 16_000, numPartitions=8).selectExpr(key)
     joined = lookups.look_up(rows, spark.range(6000).selectExpr("id AS k", "-id AS v"), ["k"])
-    assert "Broadcast" not in plan_of(joined)
-    assert_same_rows(joined, rows.selectExpr("k", "id", "if(k < 6000, -k, NULL) AS v"))
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("v"))
-    assert max(row.n for row in per_task.collect()) < 12_000 / 4
+    assert_same_rows(joined, rows.selectExpr("k", "if(k BETWEEN 0 AND 5999, -k, NULL) AS v"))
+    assert "SortMergeJoin" in plan_of(joined)
+    assert largest_task(joined) <= 16_000 / 8
 
 
 def test_preparation_of_a_typed_table(table):
@@ -114,7 +114,7 @@ def test_preparation_with_a_dictionary_too_large_to_broadcast(table, request):
     preparation = Preparation.learn(people, PEOPLE_SPEC)
     broadcast = sorted(rows_of(preparation.transform(people)))
     request.getfixturevalue("nothing_is_small")
-    assert "Broadcast" not in plan_of(preparation.transform(people))
+    assert "SortMergeJoin" in plan_of(preparation.transform(people))
     assert sorted(rows_of(preparation.transform(people))) == broadcast
 
 

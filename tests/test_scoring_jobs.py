@@ -50,6 +50,8 @@ def test_unfit_requests_are_refused_before_anything_is_written(spark, odd_dir, f
     with pytest.raises(InputError, match="gender"):
         scoring.score_to_csv(rows, Model.load(spark, odd_dir, "live"), str(output))
     assert not output.exists()
+    with pytest.raises(InputError, match="cannot replace the input"):
+        scoring.score_csv(spark, feed_csv, odd_dir, f"file://{feed_csv}/", "live")
 
 
 def test_scoring_is_one_lazy_pass_over_the_needed_columns(spark, odd_dir):

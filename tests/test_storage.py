@@ -5,6 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.schema import InputError
+from staylens.sources.tables import write_table
+from staylens.sources.text_files import write_csv
 from staylens.sources.versioned import AppendedTable, KeyedTable
 from staylens.sources.workspace import SETTING, materialize, new_folder, shared_folder
 from tests.compare import rows_of
@@ -31,6 +34,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_earlier_output_is_ever_replaced(table, tmp_path):
+    rows = table([("a", 1)], SCHEMA)
+    write_table(rows, f"{tmp_path}/out", folder_per="k")
+    stored = write_table(rows, f"{tmp_path}/out")
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write in (write_table, write_csv):
+        for path in (tmp_path, tmp_path / "notes.txt"):
+            with pytest.raises(InputError, match="notes.txt"):
+                write(rows, str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert rows_of(stored) == [("a", 1)]
+
+
 def test_upserts_add_up_and_are_compacted(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_changes=3)
     assert stored.read().isEmpty()
@@ -59,7 +75,7 @@ def test_a_part_is_appended_once_and_only_whole(spark, table, tmp_path):
     stored = AppendedTable(spark, str(tmp_path), SCHEMA)
     stored.append_once(table([("a", 1)], SCHEMA), 0)
     stored.append_once(table([("a", 2)], SCHEMA), 0)
-    table([("half-written", 0)], SCHEMA).write.parquet(f"{tmp_path}/000000001")
+    table([("half-written", 0)], SCHEMA).write.parquet(f"{tmp_path}/part-000000001/000000001-whole")
     assert rows_of(stored.read()) == [("a", 1)]
     stored.append_once(table([("b", 3)], SCHEMA), 1)
     assert sorted(rows_of(stored.read())) == [("a", 1), ("b", 3)]
