@@ -90,7 +90,6 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         spark,
         args.input,
         args.model,
-        multi_line=not args.single_line,
         key=args.key,
         label=args.label,
         spec=own_spec if args.inputs else CHURN_SPEC,
@@ -110,7 +109,6 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         model_name=args.model_name,
         n_reasons=args.reasons,
         keep=args.keep,
-        multi_line=not args.single_line,
     )
 
 
@@ -213,10 +211,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--data-dir", help="the folder with the training table")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    for reads_csv in (train, score):
-        reads_csv.add_argument(
-            "--single-line", action="store_true", help="no field spans lines, so files can be split"
-        )
     for explains in (score, score_files):
         explains.add_argument("--reasons", type=int, default=N_REASONS)
     for loads_model in (score, score_files, preview, publish, run, stream):

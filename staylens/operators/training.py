@@ -21,11 +21,9 @@ from staylens.operators.preparation import FEATURE_VALUES, Preparation
 from staylens.schema import CHURN_SPEC, LABEL, FeatureSpec, InputError
 from staylens.sources.workspace import materialize, new_folder
 
-ROWS_PER_TASK = 250_000
-
-# A small table is cut finer, into at most this many tasks, so that it still uses several cores.
-_SMALL_TABLE_TASKS = 8
-_SMALL_TABLE_ROWS_PER_TASK = 2_000
+# Rows per task, and up to how many tasks that holds. Small tables should still use several cores,
+# while on huge ones every further task means another set of histograms to shuffle.
+_TASK_SIZES = ((2_000, 8), (250_000, 10_000), (2_000_000, math.inf))
 
 # The fields of a saved MLlib forest that the node table is made from.
 _SAVED_NODES = """treeID int, nodeData struct<
@@ -69,10 +67,7 @@ class TrainingSet:
             raise InputError(f"training needs rows, and {label} must be 0 or 1 in each")
         self.preparation = Preparation.learn(rows, spec)
 
-        n_tasks = max(
-            math.ceil(self.n_rows / ROWS_PER_TASK),
-            min(math.ceil(self.n_rows / _SMALL_TABLE_ROWS_PER_TASK), _SMALL_TABLE_TASKS),
-        )
+        n_tasks = max(min(math.ceil(self.n_rows / size), most) for size, most in _TASK_SIZES)
         matrix = self.preparation.with_feature_values(rows).select(
             random_long(key, "layout").alias("place"),
             F.col(quoted(label)).alias("label"),
@@ -87,7 +82,8 @@ class TrainingSet:
             return 1, 1
         stayers, leavers = self._class_sizes[0], self._class_sizes[1]
         odds = Fraction(max(stayers, leavers), min(stayers, leavers)).limit_denominator(1000)
-        return odds.as_integer_ratio()[:: -1 if stayers > leavers else 1]
+        heavy, light = odds.as_integer_ratio()
+        return (light, heavy) if stayers > leavers else (heavy, light)
 
     def grow(
         self, settings: ForestSettings = ForestSettings(), features: Sequence[str] | None = None

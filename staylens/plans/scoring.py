@@ -46,12 +46,11 @@ def score_csv(
     model_name: str | None = None,
     n_reasons: int = N_REASONS,
     keep: Sequence[str] | None = None,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Score and explain a headed CSV file or folder, in one pass and without a shuffle."""
     require_apart(spark, input_path, output_dir)
     model = Model.load(spark, model_location, model_name).explaining(n_reasons)
-    return score_to_csv(read_csv(spark, input_path, multi_line=multi_line), model, output_dir, keep)
+    return score_to_csv(read_csv(spark, input_path), model, output_dir, keep)
 
 
 def _json_member(column: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
@@ -9,6 +11,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from staylens.functions.cells import quoted
 from staylens.sources.folders import replacing_writer
 
+MAX_UNSPLIT_BYTES = 128 * 2**20
+# Keeps the files that are written here small enough to be read back by one task each.
+ROWS_PER_CSV_FILE = 500_000
+
 # Quoting as in RFC 4180, and no trimming: a lone space is a value.
 _CSV = {
     "header": True,
@@ -19,25 +25,38 @@ _CSV = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = True
-) -> DataFrame:
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty()
+
+
+def _has_field_across_lines(spark: SparkSession, path: str) -> bool:
+    """Such a field leaves a quote open at the end of a line."""
+    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return not spark.read.text(path).where(odd_quotes).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header. An empty field is null.
 
     Columns are text unless ``infer_types`` is set. A file with another header fails the read and
     is not matched by position; :mod:`staylens.sources.deliveries` reads such folders.
 
-    Files whose fields may hold line breaks are read by one task each. Pass ``multi_line=False``
-    for large files without any, so that Spark can split them.
+    Spark can cut a file between tasks only if no field holds a line break, so large files are
+    checked for that first. If one does, their rows are spread out as soon as they are parsed.
     """
-    return spark.read.csv(
-        path, inferSchema=infer_types, multiLine=multi_line, enforceSchema=False, **_CSV
-    )
+    read = partial(spark.read.csv, path, inferSchema=infer_types, enforceSchema=False, **_CSV)
+    if not _has_large_file(spark, path):
+        return read(multiLine=True)
+    if not _has_field_across_lines(spark, path):
+        return read(multiLine=False)
+    return read(multiLine=True).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def write_csv(df: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write a folder of headed CSV files in place of earlier output."""
-    replacing_writer(df, path, folder_per).csv(path, **_CSV)
+    writer = replacing_writer(df, path, folder_per).option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
+    writer.csv(path, **_CSV)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -13,6 +13,7 @@ from staylens.functions.csv_text import FIELD_TYPES, split_fields, type_width
 from staylens.functions.literals import small_table
 from staylens.operators.cleaning import null_nans
 from staylens.plans import files
+from staylens.sources import text_files
 from staylens.sources.deliveries import read_lines
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import (
@@ -22,7 +23,7 @@ from staylens.sources.text_files import (
     write_csv,
     write_json_lines,
 )
-from tests.compare import assert_same_rows, column_of, rows_of
+from tests.compare import assert_same_rows, column_of, largest_task, plan_of, rows_of
 
 AWKWARD = [" ", " a ", "a,b", '"', '""', 'a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "NA", "#x", ""]
 
@@ -40,12 +41,24 @@ def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path_factory, texts):
     assert_same_rows(read_typed_csv(spark, folder, df.schema), expected)
 
 
-def test_csv_from_other_programs(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["as a large file", "as a small file"])
+def test_csv_from_other_programs(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(text_files, "MAX_UNSPLIT_BYTES", limit)
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfid,x\r\n1, \r\n2,""\r\n3\r\n4,0.5,spare\r\n')
-    for multi_line in (True, False):
-        df = read_csv(spark, str(tmp_path), multi_line=multi_line)
-        assert df.dtypes == [("id", "string"), ("x", "string")]
-        assert rows_of(df) == [("1", " "), ("2", None), ("3", None), ("4", "0.5")]
+    df = read_csv(spark, str(tmp_path))
+    assert df.dtypes == [("id", "string"), ("x", "string")]
+    assert rows_of(df) == [("1", " "), ("2", None), ("3", None), ("4", "0.5")]
+
+
+@pytest.mark.parametrize("name", ["a,b", "a\nb"])
+def test_a_large_csv_file_goes_to_many_tasks(spark, tmp_path, monkeypatch, setting, name):
+    monkeypatch.setattr(text_files, "MAX_UNSPLIT_BYTES", 2000)
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{i},"{name}"\n' for i in range(2000)))
+    df = read_csv(spark, str(tmp_path))
+    assert sorted(rows_of(df)) == sorted((str(i), name) for i in range(2000))
+    assert largest_task(df) < 2000 / 4
+    assert ("Exchange" in plan_of(df)) == ("\n" in name)
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
