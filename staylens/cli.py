@@ -8,10 +8,11 @@ import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.model import N_REASONS, Model
+from staylens.operators.model import Model
 from staylens.operators.training import ForestSettings
 from staylens.plans import (
     columns,
@@ -33,6 +34,7 @@ from staylens.schema import CHURN_SPEC, LABEL, FeatureSpec, InputError, Ratio
 from staylens.session import build_session
 from staylens.sources.deliveries import Delivery
 from staylens.sources.tables import read_table, write_table
+from staylens.sources.text_files import read_csv
 from staylens.streaming import monitors, retraining
 from staylens.streaming.feed import read_feed
 from staylens.streaming.scoring import start_scoring, start_scoring_as_published
@@ -81,18 +83,24 @@ def _ratio(text: str) -> Ratio:
     return Ratio(*parts.groups())
 
 
+def _feature_spec(spark: SparkSession, args: argparse.Namespace) -> FeatureSpec:
+    if args.all_inputs:
+        inputs = read_csv(spark, args.input).drop(args.key, args.label).columns
+        return FeatureSpec(tuple(inputs), ratios=tuple(args.ratios))
+    if args.inputs:
+        return FeatureSpec(tuple(args.inputs), ratios=tuple(args.ratios))
+    return replace(CHURN_SPEC, ratios=(*CHURN_SPEC.ratios, *args.ratios))
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on a CSV file, test it on held-out rows, and save it."""
-    if args.ratios and not args.inputs:
-        raise InputError("--ratios needs --inputs")
-    own_spec = FeatureSpec(tuple(args.inputs or ()), ratios=tuple(args.ratios))
     run = training.train_from_csv(
         spark,
         args.input,
         args.model,
         key=args.key,
         label=args.label,
-        spec=own_spec if args.inputs else CHURN_SPEC,
+        spec=_feature_spec(spark, args),
         settings=ForestSettings(args.trees, args.max_depth, balanced=args.balanced),
         unique_key=not args.keys_repeat,
     )
@@ -115,18 +123,18 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a folder of CSV files, each by its own header and into a folder of its own."""
     model = Model.load(spark, args.model, args.model_name).explaining(args.reasons)
-    scoring.score_delivery(Delivery.at(spark, args.input), model, args.output)
+    scoring.score_delivery(Delivery.at(spark, args.input), model, args.output, args.key)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the results for the first five records of a data folder's feed as a JSON array."""
-    feed = read_table(spark, args.input, "scoring_feed")
-    print(scoring.preview_as_json(feed, args.model, args.model_name))
+    """Print the results for the first five records of a CSV file or data folder as JSON."""
+    print(scoring.preview_as_json(spark, args.input, args.model, args.model_name))
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a CSV file of customers again with a stand-in satisfaction score."""
-    satisfaction.add_satisfaction_to_csv(spark, args.input, args.output)
+    names = {"key": args.key, "products": args.products, "label": args.label}
+    satisfaction.add_satisfaction_to_csv(spark, args.input, args.output, **names)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,10 +188,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     train = command("train", _train, "input", "model")
-    train.add_argument("--key", default="customer_id")
     train.add_argument("--keys-repeat", action="store_true", help="the key may repeat or be empty")
-    train.add_argument("--label", default=LABEL)
     train.add_argument("--inputs", nargs="+", help="columns to learn from, if not the churn inputs")
+    train.add_argument("--all-inputs", action="store_true", help="learn from every other column")
     train.add_argument("--ratios", nargs="+", type=_ratio, default=[], metavar="NAME=A/B")
     train.add_argument("--trees", type=int, default=ForestSettings.n_trees)
     train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
@@ -193,7 +200,8 @@ def build_parser() -> argparse.ArgumentParser:
     score.add_argument("--keep", nargs="*", help="input columns to repeat (default: the ids)")
     score_files = command("score-files", _score_files, "input", "model", "output")
     preview = command("preview", _preview, "input", "model")
-    command("enrich", _enrich, "input", "output")
+    enrich = command("enrich", _enrich, "input", "output")
+    enrich.add_argument("--products", default="num_of_products")
     publish = command("publish", _publish, "model", "output")
 
     run = command("run", _run)
@@ -211,8 +219,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--data-dir", help="the folder with the training table")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    for has_key in (train, score_files, enrich):
+        has_key.add_argument("--key", default="customer_id")
+    for has_label in (train, enrich):
+        has_label.add_argument("--label", default=LABEL)
     for explains in (score, score_files):
-        explains.add_argument("--reasons", type=int, default=N_REASONS)
+        explains.add_argument("--reasons", type=int, help="how many to give, if not five")
     for loads_model in (score, score_files, preview, publish, run, stream):
         loads_model.add_argument("--model-name", help="which one, if the folder has several models")
     return parser

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions.cells import quoted
 from staylens.functions.literals import constant, small_table
 from staylens.operators.cleaning import cells, most_frequent
-from staylens.operators.lookups import is_small, look_up, size_in_bytes
+from staylens.operators.lookups import MAX_FREQUENT_KEYS, is_small, look_up, size_in_bytes
 from staylens.operators.ordering import number_rows
 from staylens.sources.workspace import materialize
 
@@ -96,7 +96,8 @@ class Dictionary:
             entries = self.codes.where(F.col("feature") == name).selectExpr(
                 f"category AS {text[name]}", f"code AS {code[name]}"
             )
-            encoded = look_up(encoded, entries, [text[name]], self.n_bytes.get(name, 0))
+            low_code = f"{code[name]} < {MAX_FREQUENT_KEYS}"
+            encoded = look_up(encoded, entries, [text[name]], self.n_bytes.get(name, 0), low_code)
         return encoded.selectExpr(
             *(f"{quoted(code.get(name, name))} AS {quoted(name)}" for name in df.columns)
         )

@@ -18,7 +18,6 @@ MAX_FREQUENT_ENTRY_BYTES = MAX_BROADCAST_BYTES // MAX_FREQUENT_KEYS
 
 _ROW_OVERHEAD_BYTES = 48
 _SIGHTINGS_OF_A_FREQUENT_KEY = 50
-_STREAM_SALTS = 16
 
 
 def _row_bytes(columns: Sequence[str]) -> Column:
@@ -39,41 +38,44 @@ def is_small(table_bytes: int) -> bool:
     return table_bytes <= MAX_BROADCAST_BYTES
 
 
-def _frequent_entries(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+def _sampled_entries(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     """The keys that a sample shows to be frequent in ``rows``, each with its entry, if any."""
     share = min(1.0, _SIGHTINGS_OF_A_FREQUENT_KEY * MAX_FREQUENT_KEYS / max(rows.count(), 1))
     sightings = rows.select(on).sample(share, seed=0).groupBy(on).count()
     keys = sightings.where(F.col("count") >= _SIGHTINGS_OF_A_FREQUENT_KEY).select(on)
-    entries = keys.join(table, on, "left")
-    small = entries.where(_row_bytes(entries.columns) <= MAX_FREQUENT_ENTRY_BYTES)
-    return materialize(small.limit(MAX_FREQUENT_KEYS).withColumn("_frequent", F.lit(True)))
+    return keys.join(table, on, "left")
 
 
-def _join_in_two_parts(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """Rows with a frequent or null key are answered where they are; only the rest are shuffled."""
-    tried = rows.join(F.broadcast(_frequent_entries(rows, table, on)), on, "left")
+def _join_in_two_parts(
+    rows: DataFrame, table: DataFrame, frequent: DataFrame, on: list[str]
+) -> DataFrame:
+    """Rows with a frequent or null key are answered where they are; all others are shuffled."""
+    bounded = frequent.where(_row_bytes(frequent.columns) <= MAX_FREQUENT_ENTRY_BYTES)
+    bounded = materialize(bounded.limit(MAX_FREQUENT_KEYS).withColumn("_frequent", F.lit(True)))
+    tried = rows.join(F.broadcast(bounded), on, "left")
     answered = F.expr(" OR ".join(["_frequent IS TRUE", *(f"{key} IS NULL" for key in on)]))
-    rare = tried.where(~answered).select(*map(quoted, rows.columns))
-    return tried.where(answered).drop("_frequent").unionByName(rare.join(table, on, "left"))
-
-
-def _join_salted(stream: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """A stream's frequent keys are not known ahead, so every key is spread over several tasks."""
-    salt = F.pmod(F.hash(*map(quoted, stream.columns)), F.lit(_STREAM_SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
-    return stream.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left").drop("_salt")
+    others = tried.where(~answered).select(*map(quoted, rows.columns))
+    return tried.where(answered).drop("_frequent").unionByName(others.join(table, on, "left"))
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    table_bytes: int | None = None,
+    usually_frequent: str = "false",
 ) -> DataFrame:
     """Left-join ``rows`` to a table that holds each key at most once.
 
-    The table is measured, unless its size is given, and broadcast only if it is small. With a
-    larger one, ``rows`` is read twice.
+    The table is measured, unless its size is given, and broadcast only if it is small. Of a larger
+    one only the frequent entries are, and ``rows`` is read twice. A stream cannot be sampled for
+    them, so there they are the entries that meet the SQL condition ``usually_frequent``.
     """
+    on = list(on)
     if table_bytes is None:
         table_bytes = table.agg(size_in_bytes(*table.columns)).first()[0]
     if is_small(table_bytes):
-        return rows.join(F.broadcast(table), list(on), "left")
-    return (_join_salted if rows.isStreaming else _join_in_two_parts)(rows, table, list(on))
+        return rows.join(F.broadcast(table), on, "left")
+    if rows.isStreaming:
+        return _join_in_two_parts(rows, table, table.where(usually_frequent), on)
+    return _join_in_two_parts(rows, table, _sampled_entries(rows, table, on), on)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions.reasons import check_reasons, reason_columns
 from staylens.operators.cleaning import read_inputs
 from staylens.operators.forest import Forest
-from staylens.operators.preparation import FEATURE_VALUES, Preparation, read_spec
+from staylens.operators.preparation import FEATURE_VALUES, Preparation, read_spec, saved_folder
 from staylens.schema import LIVE, InputError
 from staylens.session import side_by_side
 from staylens.sources.folders import Folder
@@ -49,9 +49,10 @@ class Model:
         """The columns that :meth:`transform` adds."""
         return ["prediction", "probability", *reason_columns(self.n_reasons)]
 
-    def explaining(self, n_reasons: int = N_REASONS) -> Model:
-        """The same fills, codes and trees, now giving reasons with every score."""
-        return replace(self, n_reasons=n_reasons)
+    def explaining(self, n_reasons: int | None = None) -> Model:
+        """The same fills, codes and trees, now giving reasons: five, unless told otherwise."""
+        usual = min(N_REASONS, len(self.features))
+        return replace(self, n_reasons=usual if n_reasons is None else n_reasons)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``probability``."""
@@ -82,7 +83,7 @@ class Model:
 
         The name is needed only where the tables hold several models.
         """
-        folder = Versions(spark, location).newest() or location
+        folder = saved_folder(spark, location)
         if name is None:
             names = model_names(spark, folder)
             if len(names) != 1:

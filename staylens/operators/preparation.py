@@ -23,7 +23,7 @@ from staylens.operators.encoding import Dictionary
 from staylens.schema import CHURN_SPEC, LIVE, FeatureSpec, InputError, require_columns
 from staylens.session import side_by_side
 from staylens.sources.folders import Folder
-from staylens.sources.tables import read_table, table_path
+from staylens.sources.tables import has_table, read_table, table_path
 from staylens.sources.versioned import Versions
 
 FEATURE_VALUES = "feature_values"
@@ -36,6 +36,14 @@ def _fills_schema(spec: FeatureSpec) -> str:
     return ", ".join(["model_name string", *(f"{quoted(name)} {types[name]}" for name in types)])
 
 
+def saved_folder(spark: SparkSession, location: str) -> str:
+    """The folder with the model tables: the location's newest version, or the location itself."""
+    folder = Versions(spark, location).newest() or location
+    if not has_table(spark, folder, "model_fills"):
+        raise InputError(f"no model is saved at {location}")
+    return folder
+
+
 def read_spec(spark: SparkSession, folder: str) -> FeatureSpec:
     """The features of the models in a folder. Without a description they are the churn features."""
     description = Folder(spark, folder).read_note(_SPEC_NOTE)
@@ -133,4 +141,4 @@ class Preparation:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Preparation:
-        return cls.read_tables(spark, Versions(spark, location).newest() or location)
+        return cls.read_tables(spark, saved_folder(spark, location))

@@ -30,23 +30,29 @@ def on_scale(value: Column) -> Column:
 
 
 def with_satisfaction(
-    customers: DataFrame, key: str = "customer_id", seed: int = SEED
+    customers: DataFrame,
+    key: str = "customer_id",
+    products: str = "num_of_products",
+    label: str = LABEL,
+    seed: int = SEED,
 ) -> DataFrame:
     """Add ``base_score``, ``noise`` and the score. All are null without a number of products."""
-    require_columns(customers, [key, "num_of_products", LABEL])
-    products = field_number(customers.schema["num_of_products"])
-    loss = F.when(field_number(customers.schema[LABEL]) == 1, LEAVER_LOSS).otherwise(0.0)
+    require_columns(customers, [key, products, label])
+    gain = GAIN_PER_PRODUCT * field_number(customers.schema[products])
+    loss = F.when(field_number(customers.schema[label]) == 1, LEAVER_LOSS).otherwise(0.0)
     noise = NOISE_DEVIATION * random_normal(key, "satisfaction", seed)
     return (
-        customers.withColumn("base_score", START + GAIN_PER_PRODUCT * products - loss)
+        customers.withColumn("base_score", START + gain - loss)
         .withColumn("noise", F.when(F.col("base_score").isNotNull(), noise))
         .withColumn(SATISFACTION, on_scale(F.expr("base_score + noise")))
     )
 
 
-def add_satisfaction_to_csv(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def add_satisfaction_to_csv(
+    spark: SparkSession, input_path: str, output_dir: str, **column_names: str
+) -> DataFrame:
     """Write a customer file again with the score added. Return its rows with the score's parts."""
     require_apart(spark, input_path, output_dir)
-    enriched = with_satisfaction(read_csv(spark, input_path))
+    enriched = with_satisfaction(read_csv(spark, input_path), **column_names)
     write_csv(enriched.drop("base_score", "noise"), output_dir)
     return enriched

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
-from staylens.operators.model import N_REASONS, Model, load_models, with_scores_of_each
+from staylens.functions.literals import small_table
+from staylens.operators.model import Model, load_models, with_scores_of_each
 from staylens.operators.records import first_records
 from staylens.schema import ARRIVAL_ORDER, LIVE, require_columns
 from staylens.sources.deliveries import Delivery, with_row_no
 from staylens.sources.folders import require_apart
-from staylens.sources.tables import read_table
+from staylens.sources.tables import has_table, read_table
 from staylens.sources.text_files import read_csv, read_typed_csv, write_csv
 from staylens.sources.workspace import materialize, new_folder
 
@@ -44,7 +45,7 @@ def score_csv(
     model_location: str,
     output_dir: str,
     model_name: str | None = None,
-    n_reasons: int = N_REASONS,
+    n_reasons: int | None = None,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Score and explain a headed CSV file or folder, in one pass and without a shuffle."""
@@ -58,29 +59,42 @@ def _json_member(column: str) -> str:
     return column.title().replace("Shap", "SHAP")
 
 
-def preview(feed: DataFrame, model: Model, n_records: int = PREVIEW_RECORDS) -> DataFrame:
-    """Score and explain the feed's first records. ``json_text`` holds each result as an object."""
+def _with_json(rows: DataFrame, model: Model) -> DataFrame:
+    """Score and explain the rows, and add each result as a JSON object in ``json_text``."""
     model = model.explaining()
     members = (F.col(name).alias(_json_member(name)) for name in model.output_columns)
-    scored = model.transform(first_records(feed, n_records))
-    return scored.withColumn("json_text", F.to_json(F.struct(*members)))
-
-
-def preview_as_json(feed: DataFrame, model_location: str, model_name: str | None = None) -> str:
-    """The preview as one JSON array in arrival order, by the model that is saved right now."""
-    model = Model.load(feed.sparkSession, model_location, model_name)
-    rows = sorted(preview(feed, model).select(*ARRIVAL_ORDER, "json_text").collect())
-    return f"[{','.join(row.json_text for row in rows)}]"
+    return model.transform(rows).withColumn("json_text", F.to_json(F.struct(*members)))
 
 
 def score_preview_json(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
-    """A quick look at what the saved model says about the first five records."""
-    model = Model.load(spark, data_dir, model_name)
-    scored = preview(read_table(spark, data_dir, "scoring_feed"), model)
+    """A quick look at what the saved model says about the feed's first five records."""
+    first = first_records(read_table(spark, data_dir, "scoring_feed"), PREVIEW_RECORDS)
+    scored = _with_json(first, Model.load(spark, data_dir, model_name))
     return scored.select("record_id", "prediction", "probability", "top_1_feat", "json_text")
 
 
-def score_delivery(delivery: Delivery, model: Model, output_dir: str) -> DataFrame:
+def preview_as_json(
+    spark: SparkSession, source: str, model_location: str, model_name: str | None = None
+) -> str:
+    """The results for the first five records, in their order, as one JSON array.
+
+    ``source`` is a data folder or a CSV file. The model is the one that is saved right now.
+    """
+    if has_table(spark, source, "scoring_feed"):
+        first = first_records(read_table(spark, source, "scoring_feed"), PREVIEW_RECORDS)
+        place = F.struct(*ARRIVAL_ORDER)
+    else:
+        rows = read_csv(spark, source)
+        first = small_table(spark, rows.take(PREVIEW_RECORDS), rows.schema.toDDL())
+        place = F.monotonically_increasing_id()
+    model = Model.load(spark, model_location, model_name)
+    results = _with_json(first.withColumn("_place", place), model).select("_place", "json_text")
+    return f"[{','.join(row.json_text for row in sorted(results.collect()))}]"
+
+
+def score_delivery(
+    delivery: Delivery, model: Model, output_dir: str, key: str = "customer_id"
+) -> DataFrame:
     """Score delivered files so that each file's results line up with its data lines.
 
     ``scores`` in the output has a subfolder per file, whose parts read in name order follow
@@ -91,9 +105,10 @@ def score_delivery(delivery: Delivery, model: Model, output_dir: str) -> DataFra
     if n_refused := refused.count():
         log.warning("%d files lack inputs; they are listed in %s/refused", n_refused, output_dir)
 
-    lines = delivery.data_lines(["customer_id", *model.inputs], required=model.inputs)
-    numbered = with_row_no(lines.select("file_name", "line_no", "customer_id", *model.inputs))
-    columns = ["file_name", "row_no", "customer_id", *model.output_columns]
+    fields = [key, *model.inputs]
+    lines = delivery.data_lines(fields, required=model.inputs)
+    numbered = with_row_no(lines.select("file_name", "line_no", *map(quoted, fields)))
+    columns = ["file_name", "row_no", quoted(key), *model.output_columns]
     results = materialize(model.transform(numbered).select(*columns))
     write_csv(results.orderBy("file_name", "row_no"), f"{output_dir}/scores", "file_name")
     return results

@@ -41,6 +41,11 @@ class FeatureSpec:
     categories: tuple[str, ...] | None = None
     ratios: tuple[Ratio, ...] = ()
 
+    def __post_init__(self) -> None:
+        for ratio in self.ratios:
+            if ratio.name in self.inputs or not {ratio.dividend, ratio.divisor} <= {*self.inputs}:
+                raise InputError(f"{ratio.name} must be a new name for the ratio of two inputs")
+
     @property
     def numeric_inputs(self) -> tuple[str, ...]:
         return tuple(name for name in self.inputs if name not in self.categories)

@@ -17,8 +17,7 @@ from staylens.functions.csv_text import BYTE_ORDER_MARK, split_fields
 from staylens.functions.literals import constant
 from staylens.operators.lookups import look_up
 from staylens.operators.ordering import with_running_totals
-from staylens.sources.folders import Folder
-from staylens.sources.tables import read_table, table_path
+from staylens.sources.tables import has_table, read_table
 from staylens.sources.workspace import materialize
 
 LINES_PER_RANGE = 20_000
@@ -73,7 +72,7 @@ class Delivery:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Delivery:
         """The files in a data folder's table ``scoring_lines``, or else the folder's own files."""
-        if Folder(spark, table_path(folder, "scoring_lines")).exists():
+        if has_table(spark, folder, "scoring_lines"):
             return cls(read_table(spark, folder, "scoring_lines"))
         return cls(read_lines(spark, folder))
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.schema import TABLES
-from staylens.sources.folders import replacing_writer
+from staylens.sources.folders import Folder, replacing_writer
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``schema.TABLES``. Every column is nullable; no job runs to find the types."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

@@ -76,7 +76,7 @@ def test_the_preview_gives_the_first_records_as_json(spark, odd_dir):
         | {f"Top_{i}_Feat_SHAP": row[f"top_{i}_feat_shap"] for i in range(1, 6)}
         for row in first
     ]
-    assert json.loads(scoring.preview_as_json(feed, odd_dir, "live")) == objects
+    assert json.loads(scoring.preview_as_json(spark, odd_dir, odd_dir, "live")) == objects
     shown = scoring.score_preview_json(spark, odd_dir).collect()
     assert {row[:4]: json.loads(row.json_text) for row in shown} == {
         (row.record_id, row.prediction, row.probability, row.top_1_feat): result
@@ -84,13 +84,12 @@ def test_the_preview_gives_the_first_records_as_json(spark, odd_dir):
     }
 
 
-def test_the_preview_follows_the_saved_model(spark, odd_dir, tmp_path):
-    feed = read_table(spark, odd_dir, "scoring_feed")
+def test_the_preview_follows_the_saved_model(spark, odd_dir, empty_dir, tmp_path):
     for name in ("live", "candidate"):
         Model.load(spark, odd_dir, name).save(str(tmp_path))
-        expected = scoring.preview_as_json(feed, odd_dir, name)
-        assert scoring.preview_as_json(feed, str(tmp_path)) == expected
-    assert scoring.preview_as_json(feed.limit(0), str(tmp_path)) == "[]"
+        expected = scoring.preview_as_json(spark, odd_dir, odd_dir, name)
+        assert scoring.preview_as_json(spark, odd_dir, str(tmp_path)) == expected
+    assert scoring.preview_as_json(spark, empty_dir, str(tmp_path)) == "[]"
 
 
 def test_each_delivered_file_gets_its_results_in_its_order(spark, odd_dir, tmp_path, many_tasks):
