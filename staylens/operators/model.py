@@ -67,8 +67,8 @@ class Model:
         prepared = self.preparation.with_feature_values(df)
         return self.forest.score(prepared, self.n_reasons).drop(FEATURE_VALUES)
 
-    def save(self, location: str) -> None:
-        """Replace the model at the location as a whole. Readers get either the old or the new."""
+    def save(self, location: str) -> str:
+        """Replace the model at the location as a whole, and return the folder of its tables."""
         spark = self.forest.nodes.sparkSession
         nodes = self.forest.nodes.select(F.lit(self.name).alias("model_name"), "*")
         with Versions(spark, location).adding() as folder:
@@ -76,6 +76,7 @@ class Model:
             write_nodes = partial(nodes.write.parquet, table_path(folder, "model_nodes"))
             side_by_side(spark, [write_preparation, write_nodes])
             Folder(spark, folder).write_note(_REASONS_NOTE, str(self.n_reasons))
+        return folder
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, name: str | None = None) -> Model:

@@ -25,6 +25,8 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _SKETCH_BITS = 14
 _TASKS_PER_SHARD = 1000
 
+_NULL, _PLACEHOLDER, _UNREADABLE = range(3)
+
 
 def _with_shard(df: DataFrame) -> DataFrame:
     """Group the tasks, so that their sketches are merged in two steps and not all in one task."""
@@ -70,9 +72,9 @@ def churn_rate_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gap(name: str) -> Column:
-    """Why a cell would be filled: 1 null, 2 placeholder, 3 unreadable; else 0."""
-    kind = F.when(F.isnull(name), 1).when(is_placeholder(name), 2)
-    return (kind.when(is_unreadable(name), 3) if name in NUMERIC_INPUTS else kind).otherwise(0)
+    """Why a cell would be filled, as a small number; null if it would not."""
+    kind = F.when(F.isnull(name), _NULL).when(is_placeholder(name), _PLACEHOLDER)
+    return kind.when(is_unreadable(name), _UNREADABLE) if name in NUMERIC_INPUTS else kind
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +86,9 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("batch_date", "feature")
         .agg(
             F.count("*").alias("n_records"),
-            F.expr("count_if(cell = 1) AS n_null"),
-            F.expr("count_if(cell = 2) AS n_placeholder"),
-            F.expr("count_if(cell = 3) AS n_unreadable"),
+            F.expr(f"count_if(cell = {_NULL}) AS n_null"),
+            F.expr(f"count_if(cell = {_PLACEHOLDER}) AS n_placeholder"),
+            F.expr(f"count_if(cell = {_UNREADABLE}) AS n_unreadable"),
         )
         .withColumn("filled_share", F.expr("(n_null + n_placeholder + n_unreadable) / n_records"))
     )

@@ -184,16 +184,19 @@ def explaining(rows: str, key: str, model: str = LIVE) -> str:
     subsets AS MATERIALIZED (
         SELECT leaf, subset, CAST(count(*) AS INTEGER) AS n_players,
                product(if(subset & flag = 0, share, 1)) AS share_of_others
-        FROM players, range({2 ** len(FEATURES)}) AS masks(subset)
-        GROUP BY leaf, subset HAVING subset & ~bit_or(flag) = 0),
+        FROM players JOIN (
+            FROM (SELECT leaf, bit_or(flag) AS team FROM players GROUP BY leaf),
+                 range({2 ** len(FEATURES)}) AS masks(subset)
+            WHERE subset & ~team = 0) USING (leaf)
+        GROUP BY leaf, subset),
+    weights AS MATERIALIZED (
+        SELECT leaf, subset, share_of_others * factorial(bit_count(subset))
+                 * factorial(n_players - bit_count(subset) - 1) / factorial(n_players) AS weight
+        FROM subsets WHERE bit_count(subset) < n_players),
     subset_sums AS (
-        SELECT leaf, whole.subset, sum(part.share_of_others
-                 * factorial(bit_count(part.subset))
-                 * factorial(part.n_players - bit_count(part.subset) - 1)
-                 / factorial(part.n_players)) AS weight
-        FROM subsets whole JOIN subsets part USING (leaf)
-        WHERE part.subset & ~whole.subset = 0 AND bit_count(whole.subset) < whole.n_players
-        GROUP BY ALL),
+        SELECT leaf, whole.subset, sum(part.weight) AS weight
+        FROM weights whole JOIN weights part USING (leaf)
+        WHERE part.subset & ~whole.subset = 0 GROUP BY ALL),
     gains AS MATERIALIZED (
         SELECT leaf, s.subset AS followed, feature,
                worth * (if(s.subset & flag = 0, 0, 1) - share) / share * weight AS gain

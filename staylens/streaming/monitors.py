@@ -25,6 +25,7 @@ RECENT_RECORDS = 3
 
 
 def daily_risk(spark: SparkSession, job_dir: str) -> KeyedTable:
+    """The counts per day and geography. A null geography stands for all missing cells."""
     schema = (
         "as_of_day date, geography string, n_records bigint, n_flagged bigint, "
         "mean_probability double"
@@ -52,6 +53,7 @@ def start_daily_risk(
 
 
 def running_confusion(spark: SparkSession, job_dir: str) -> KeyedTable:
+    """The four cells of the confusion matrix so far."""
     schema = f"{LABEL} int, prediction int, n_records bigint, accuracy double"
     return KeyedTable(spark, results_path(job_dir), schema, [LABEL, "prediction"])
 

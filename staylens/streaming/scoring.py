@@ -37,6 +37,7 @@ def read_scores(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def published_scores(spark: SparkSession, job_dir: str) -> AppendedTable:
+    """The table of :func:`start_scoring_as_published`, with one part per micro-batch."""
     return AppendedTable(spark, results_path(job_dir), PUBLISHED_SCORES_SCHEMA)
 
 
