@@ -12,6 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators.deliveries import Delivery
 from staylens.operators.model import Model
 from staylens.operators.training import ForestSettings
 from staylens.plans import (
@@ -32,7 +33,6 @@ from staylens.plans import (
 )
 from staylens.schema import CHURN_SPEC, LABEL, FeatureSpec, InputError, Ratio
 from staylens.session import build_session
-from staylens.sources.deliveries import Delivery
 from staylens.sources.tables import read_table, write_table
 from staylens.sources.text_files import read_csv
 from staylens.streaming import monitors, retraining

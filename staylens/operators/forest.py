@@ -88,7 +88,7 @@ class Forest:
 
     @cached_property
     def _root_values(self) -> np.ndarray:
-        nodes = self._whole or self.nodes.where("node_no = 0").toArrow()
+        nodes = self.nodes.where("node_no = 0").toArrow() if self._whole is None else self._whole
         roots = nodes.filter(nodes["node_no"].to_numpy() == 0).sort_by("tree_no")
         return roots["n1"].to_numpy() / (roots["n0"].to_numpy() + roots["n1"].to_numpy())
 
@@ -98,7 +98,7 @@ class Forest:
 
     @property
     def n_leaves(self) -> int:
-        n_nodes = len(self._whole) if self._whole else self.nodes.count()
+        n_nodes = self.nodes.count() if self._whole is None else len(self._whole)
         return (n_nodes + self.n_trees) // 2
 
     @property
@@ -108,7 +108,7 @@ class Forest:
 
     def _slices(self) -> Iterator[pa.Table]:
         """Runs of whole trees with at most ``MAX_SLICE_NODES`` nodes, fetched one at a time."""
-        if self._whole:
+        if self._whole is not None:
             yield self._whole
             return
         runs, room = [], 0
@@ -123,19 +123,19 @@ class Forest:
         for run in runs:
             yield self.nodes.where(F.col("tree_no").between(run[0], run[-1])).toArrow()
 
-    def _with_sums(self, df: DataFrame, summer: Callable) -> DataFrame:
-        for slice_no, nodes in enumerate(self._slices()):
-            sums = _share_of_mean(summer, nodes, self.features, self.n_trees)
-            if slice_no:
-                df = df if df.isStreaming else materialize(df)
-                df = df.withColumn("_more", sums)
-                sums = F.expr("zip_with(_sums, _more, (a, b) -> a + b)")
-            df = df.withColumn("_sums", sums).drop("_more")
+    def _with_means(self, df: DataFrame, summer: Callable) -> DataFrame:
+        """Add the array ``_means``: the mean over all trees of what ``summer`` adds up."""
+        parts = (_share_of_mean(summer, run, self.features, self.n_trees) for run in self._slices())
+        df = df.withColumn("_means", next(parts))
+        for part in parts:
+            so_far = df if df.isStreaming else materialize(df)
+            total = F.zip_with("_means", "_part", lambda a, b: a + b)
+            df = so_far.withColumn("_part", part).withColumn("_means", total).drop("_part")
         return df
 
     def _verdict(self) -> dict[str, Column]:
         # An exact tie is a 0. Adding up the trees can leave it a few last bits off one half.
-        probability = "if(abs(_sums[0] - 0.5D) < 1E-14, 0.5D, least(_sums[0], 1D))"
+        probability = "if(abs(_means[0] - 0.5D) < 1E-14, 0.5D, least(_means[0], 1D))"
         return {
             "prediction": F.expr(f"CAST({probability} > 0.5D AS INT)"),
             "probability": F.expr(probability),
@@ -145,7 +145,7 @@ class Forest:
         """Add ``probability``, ``prediction`` (1 above one half) and the leading reasons."""
         check_reasons(n_reasons, self.features)
         if not n_reasons:
-            return self._with_sums(df, LeafSums).withColumns(self._verdict()).drop("_sums")
+            return self._with_means(df, LeafSums).withColumns(self._verdict()).drop("_means")
         width = len(self.features)
         ordered = with_reason_order(self.explain(df), "contributions", width, n_reasons, "_order")
         picks = (
@@ -166,8 +166,8 @@ class Forest:
         way, the base value plus a row's contributions is its probability.
         """
         summer = ShapleySums if effort is None else partial(EstimatedSums, n_points=effort)
-        results = {**self._verdict(), "contributions": F.slice("_sums", 2, len(self.features))}
-        return self._with_sums(df, summer).withColumns(results).drop("_sums")
+        results = {**self._verdict(), "contributions": F.slice("_means", 2, len(self.features))}
+        return self._with_means(df, summer).withColumns(results).drop("_means")
 
     def least_effort(self, sample: DataFrame, tolerance: float) -> int | None:
         """The lowest effort whose summed error on these rows is within that share of the truth."""

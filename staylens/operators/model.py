@@ -104,9 +104,10 @@ def model_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def load_models(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+    spark: SparkSession, location: str, names: Sequence[str] | None = None
 ) -> dict[str, Model]:
-    """The named models of a folder's model tables, or all of them."""
+    """The named models that are saved at a location, or all of them."""
+    folder = saved_folder(spark, location)
     names = model_names(spark, folder) if names is None else names
     loads = [partial(Model.load, spark, folder, name) for name in names]
     return dict(zip(names, side_by_side(spark, loads)))

@@ -112,7 +112,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recount_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each node of each saved tree, its churn rate in training and among the feed's labels."""
-    records = once_each(labelled(read_table(spark, data_dir, "scoring_feed")), LABEL, *INPUTS)
+    feed = labelled(read_table(spark, data_dir, "scoring_feed"))
+    records = once_each(read_inputs(feed, CHURN_SPEC), LABEL, *INPUTS)
     keys, recounts = ["tree_no", "node_no"], {}
     for name, model in load_models(spark, data_dir).items():
         visits = model.forest.count_visits(model.preparation.with_feature_values(records), LABEL)

@@ -13,8 +13,8 @@ from staylens.functions.cells import is_bad_label, is_unreadable, label, present
 from staylens.functions.csv_text import FIELD_TYPES, type_width
 from staylens.functions.literals import constant
 from staylens.operators.cleaning import input_values
+from staylens.operators.deliveries import Delivery
 from staylens.schema import CHURN_SPEC, INPUTS, LABEL, NUMERIC_INPUTS, SATISFACTION
-from staylens.sources.deliveries import Delivery
 from staylens.sources.tables import read_table, write_table
 from staylens.sources.text_files import read_json_lines, read_typed_csv, write_csv, write_json_lines
 from staylens.sources.workspace import new_folder

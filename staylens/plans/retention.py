@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.cells import number
 from staylens.functions.reasons import feature_names, with_reason_order
+from staylens.operators.cleaning import read_inputs
 from staylens.operators.forest import Forest
 from staylens.operators.metrics import risk_step
 from staylens.operators.model import Model
@@ -115,7 +115,8 @@ def prediction_flips(spark: SparkSession, data_dir: str, model_name: str = LIVE)
 def what_if_activation(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
     """Each inactive customer's probability as it is, and if the customer became active."""
     model = Model.load(spark, data_dir, model_name)
-    inactive = read_table(spark, data_dir, "churn_source").where(number("is_active_member") == 0)
+    customers = read_inputs(read_table(spark, data_dir, "churn_source"), model.preparation.spec)
+    inactive = customers.where("is_active_member = 0")
     as_is = model.score(inactive).withColumn("as_is", F.struct("prediction", "probability"))
     return model.score(as_is.withColumn("is_active_member", F.lit(1))).selectExpr(
         "customer_id",

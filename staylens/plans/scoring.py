@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
 from staylens.functions.literals import small_table
+from staylens.operators.deliveries import Delivery, with_row_no
 from staylens.operators.model import Model, load_models, with_scores_of_each
 from staylens.operators.records import first_records
 from staylens.schema import ARRIVAL_ORDER, LIVE, require_columns
-from staylens.sources.deliveries import Delivery, with_row_no
 from staylens.sources.folders import require_apart
 from staylens.sources.tables import has_table, read_table
 from staylens.sources.text_files import read_csv, read_typed_csv, write_csv

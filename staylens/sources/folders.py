@@ -1,4 +1,4 @@
-"""Notes and markers beside the data, on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach: notes in them, and replacing them safely."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from staylens.schema import InputError
 
 # What Spark leaves in an output folder: part files, markers, checksums and partition folders.
-_OUTPUT_ENTRY = re.compile(r"part-|_|\..*\.crc$|\.spark-staging|\w+=")
+_OUTPUT_ENTRY = re.compile(r"part-|_SUCCESS$|_temporary$|\..*\.crc$|\.spark-staging|\w+=")
 
 
 class Folder:
@@ -17,16 +17,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def is_same_as(self, other: Folder) -> bool:
-        own, others = (folder._files.makeQualified(folder._at("")) for folder in (self, other))
-        return own.equals(others)
+    def address(self) -> str:
+        """The full path with its file system, ending in a slash."""
+        return self._files.makeQualified(self._at("")).toString().rstrip("/") + "/"
 
     def exists(self) -> bool:
         return self.has("")
@@ -70,5 +70,6 @@ def replacing_writer(df: DataFrame, path: str, folder_per: str | None = None) ->
 
 
 def require_apart(spark: SparkSession, input_path: str, output_dir: str) -> None:
-    if Folder(spark, input_path).is_same_as(Folder(spark, output_dir)):
+    """Refuse an output folder that is the input, or holds it."""
+    if Folder(spark, input_path).address().startswith(Folder(spark, output_dir).address()):
         raise InputError(f"the output cannot replace the input {input_path}")

@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     """Read a CSV file, or a folder of files with the same header. An empty field is null.
 
     Columns are text unless ``infer_types`` is set. A file with another header fails the read and
-    is not matched by position; :mod:`staylens.sources.deliveries` reads such folders.
+    is not matched by position; :mod:`staylens.operators.deliveries` reads such folders.
 
     Spark can cut a file between tasks only if no field holds a line break, so large files are
     checked for that first. If one does, their rows are spread out as soon as they are parsed.

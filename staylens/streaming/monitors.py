@@ -85,19 +85,19 @@ def start_fill_values(feed: DataFrame, job_dir: str, every: str | None = None) -
     """
     table = running_fills(feed.sparkSession, job_dir)
     is_category = F.col("feature").isin(*CATEGORIES)
-    usable = (
+    values = (
         cells(first_sight(feed, *INPUTS), INPUTS)
         .withColumn("text", F.when(is_category, present("cell")))
         .withColumn("value", F.when(~is_category, number("cell")))
-        .where("text IS NOT NULL OR value IS NOT NULL")
     )
     # Every cell counts for its input as a whole (null), and a category's also for its value.
     counted_under = F.expr("explode(if(text IS NULL, array(text), array(NULL, text)))")
+    n_used = F.count("text") + F.count("value")
     offers_no_fill = F.isnull("fill_text") & F.isnull("fill_number")
     counters = (
-        usable.withColumn("fill_text", counted_under)
+        values.withColumn("fill_text", counted_under)
         .groupBy("feature", "fill_text")
-        .agg(F.count("*").alias("n_used"), rounded_mean("value").alias("fill_number"))
+        .agg(n_used.alias("n_used"), rounded_mean("value").alias("fill_number"))
         .withColumn("fill_count", F.when(offers_no_fill, 0).otherwise(F.col("n_used")))
     )
 

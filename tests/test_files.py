@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from staylens.functions.csv_text import FIELD_TYPES, split_fields, type_width
 from staylens.functions.literals import small_table
 from staylens.operators.cleaning import null_nans
+from staylens.operators.deliveries import read_lines
 from staylens.plans import files
 from staylens.sources import text_files
-from staylens.sources.deliveries import read_lines
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import (
     read_csv,
