@@ -68,7 +68,10 @@ def segment_risk_summary(spark: SparkSession, data_dir: str, model_name: str = L
 
 
 def _with_largest_change(pairs: DataFrame, forest: Forest) -> DataFrame:
-    """Explain each row and its ``previous`` one, and find the contribution that changed most."""
+    """Explain each row and its ``previous`` one, and find the contribution that changed most.
+
+    The row's own score moves to ``own``. The change and its feature's name are in ``largest``.
+    """
     swapped = {
         "own": F.struct("prediction", "probability"),
         "own_parts": F.col("contributions"),
@@ -77,8 +80,13 @@ def _with_largest_change(pairs: DataFrame, forest: Forest) -> DataFrame:
     both = forest.explain(forest.explain(pairs).withColumns(swapped))
     width = len(forest.features)
     changes = ", ".join(f"get(own_parts, {i}) - get(contributions, {i})" for i in range(width))
-    helpers = {"changes": F.expr(f"array({changes})"), "names": feature_names(forest.features)}
-    return with_reason_order(both.withColumns(helpers), "changes", width, 1, "largest")
+    both = both.withColumn("changes", F.expr(f"array({changes})"))
+    position = F.col("by_size")[0]
+    largest = F.struct(
+        F.get(feature_names(forest.features), position).alias("feature"),
+        F.get("changes", position).alias("change"),
+    )
+    return with_reason_order(both, "changes", width, 1, "by_size").withColumn("largest", largest)
 
 
 def prediction_flips(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
@@ -107,8 +115,8 @@ def prediction_flips(spark: SparkSession, data_dir: str, model_name: str = LIVE)
         "own.prediction",
         "own.probability",
         "previous.probability AS previous_probability",
-        "names[largest[0]] AS driver_feature",
-        "changes[largest[0]] AS driver_change",
+        "largest.feature AS driver_feature",
+        "largest.change AS driver_change",
     )
 
 

@@ -132,6 +132,8 @@ def test_unusable_and_absent_inputs_are_refused_by_name(table):
         Preparation.learn(df, FeatureSpec(("town", "age", "fine"), ("town",)))
     with pytest.raises(InputError, match="height"):
         Preparation.learn(df, FeatureSpec(("fine", "height")))
+    with pytest.raises(InputError, match="per_year"):
+        FeatureSpec(("age",), ratios=(Ratio("per_year", "age", "years"),))
 
 
 def test_a_saved_preparation_replaces_the_earlier_one(spark, table, tmp_path):
