@@ -40,6 +40,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"{name} in {self.path} could not be renamed")
+
     def write_note(self, name: str, text: str = "") -> None:
         stream = self._files.create(self._at(name))
         try:
