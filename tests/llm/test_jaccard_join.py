@@ -46,7 +46,8 @@ def assert_grouped(join, rows, similarity):
 def families():
     """Near copies on both sides of the threshold, a chain, and a passage that many share."""
     chance, base, passage = random.Random(5), prose("base", 150), prose("passage", 60)
-    texts = [edited(base, chance.sample(range(150), chance.randint(1, 5)), i % 9) for i in range(80)]
+    edits = (chance.sample(range(150), chance.randint(1, 5)) for _ in range(80))
+    texts = [edited(base, positions, i % 9) for i, positions in enumerate(edits)]
     texts += [edited(prose("chain", 120), range(0, 8 * i, 8), "c") for i in range(12)]
     texts += [f"{passage} {prose(i, i // 2)}" for i in range(60)]
     texts += [" ".join(chance.choices("abc", k=chance.randint(1, 9))) for _ in range(60)]

@@ -45,7 +45,7 @@ def test_odd_rows_are_packed_whole_and_alike_under_any_partitioning(odd_docs):
     assert_valid_bins(pieces, 128)
     totals = [(doc_id, len(words_of(text))) for doc_id, text, *_ in odd_documents()]
     assert Counter((piece.doc_id, piece.start, piece.size) for piece in pieces) == Counter(
-        (doc_id, start, min(n - start, 128)) for doc_id, n in totals for start in range(0, n or 1, 128)
+        (doc_id, at, min(n - at, 128)) for doc_id, n in totals for at in range(0, n or 1, 128)
     )
     again = pack(odd_docs.repartition(5), 128, pool_pieces=300)
     assert Counter(rows_of(again)) == Counter(map(tuple, pieces))
@@ -53,7 +53,8 @@ def test_odd_rows_are_packed_whole_and_alike_under_any_partitioning(odd_docs):
 
 def test_bins_are_nearly_full_where_conflicts_allow(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "1 + pmod(hash(id), 400) AS tokens")
-    pieces = pack(docs, 512, F.col("tokens"), F.expr("doc_id % 40"), F.expr("doc_id DIV 3")).collect()
+    source, cluster = F.expr("doc_id % 40"), F.expr("doc_id DIV 3")
+    pieces = pack(docs, 512, F.col("tokens"), source, cluster).collect()
     assert_valid_bins(pieces, 512)
     assert sum(piece.size for piece in pieces) > 0.99 * 512 * len({p.bin_id for p in pieces})
 

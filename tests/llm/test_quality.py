@@ -44,8 +44,8 @@ def test_the_page_view_teaches_the_text_view_a_kind_of_junk_that_has_no_label(ta
 
 
 def test_odd_rows_and_labels_score_alike_under_any_partitioning(odd_docs, table):
-    labels = [(100 + i, i % 2) for i in range(40)] * 2
-    labels = table(labels + [(None, 1), (4, None), (5, 7), (6, 0), (6, 1), (500, 1), (0, 1)], LABELS)
+    odd_labels = [(None, 1), (4, None), (5, 7), (6, 0), (6, 1), (500, 1), (0, 1)]
+    labels = table([(100 + i, i % 2) for i in range(40)] * 2 + odd_labels, LABELS)
     settings = CoTraining(max_labels=30, rounds=1, confidence=0.51)
     classifier = QualityClassifier(odd_docs, labels, settings=settings)
     scores = classifier.scores().collect()

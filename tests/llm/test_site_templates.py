@@ -35,7 +35,7 @@ def test_blocks_of_a_page(markup, blocks):
     assert list(filter(None, read_page(markup)[0])) == blocks
 
 
-@given(st.lists(st.sampled_from("< > / p li a b nav main article = ' \" & # x ! -".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/pab='\"&#x!- ", "li", "nav", "main", "article"])))
 def test_any_markup_can_be_read(pieces):
     blocks, subtrees = read_page("".join(pieces))
     assert all(0 <= first <= last < len(blocks) for _, first, last in subtrees)

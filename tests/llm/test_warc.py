@@ -16,7 +16,8 @@ from tests.llm.corpus import PAGES, prose, with_clashing_columns
 
 RECORD = (
     b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nNote: folded\r\n\tline\r\n"
-    b"WARC-Date: 2024-05-01T10:00:00Z\r\nWARC-Block-Digest: sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N\r\n"
+    b"WARC-Date: 2024-05-01T10:00:00Z\r\n"
+    b"WARC-Block-Digest: sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N\r\n"
     b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
 )
 
@@ -63,7 +64,8 @@ def test_an_empty_table_has_no_records(spark, table, tmp_path):
 
 def test_a_plain_dictionary_and_extension_frames_are_understood():
     dictionary = zstandard.train_dictionary(2000, [prose(i, 80).encode() for i in range(200)])
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    frame = compressor.compress(RECORD)
     lead = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
     archive = lead + frame + struct.pack("<II", 0x184D2A53, 2) + b"xx" + frame
     assert [content for _, _, content in read_frames(archive, 1000)] == [RECORD] * 2
