@@ -10,8 +10,6 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # From narrowest to widest: a column takes the widest type among its fields.
 FIELD_TYPES = ("empty", "bigint", "double", "string")
 
-# Unicode reserves this code point for uses like holding fields apart.
-_NOT_A_CHARACTER = chr(0xFFFF)
 _QUOTED_FIELD = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
 _PLAIN_FIELD = r'(?<!")[^,]*+'
 _FIELD_AND_COMMA = f'"?({_QUOTED_FIELD}|{_PLAIN_FIELD})"?,'
@@ -25,8 +23,7 @@ def split_fields(line: Column) -> Column:
     Quotes around a field protect its commas, and two quotes in a row stand for one.
     """
     bare = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    unescaped = F.replace(F.array_join(bare, _NOT_A_CHARACTER), F.lit('""'), F.lit('"'))
-    with_quotes = F.split(unescaped, _NOT_A_CHARACTER)
+    with_quotes = F.transform(bare, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 

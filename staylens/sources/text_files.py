@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from staylens.functions.cells import quoted
+from staylens.sources.csv_quoting import require_sound_quoting
 from staylens.sources.folders import replacing_writer
 
-MAX_UNSPLIT_BYTES = 128 * 2**20
 # Keeps the files that are written here small enough to be read back by one task each.
 ROWS_PER_CSV_FILE = 500_000
 
@@ -25,32 +23,31 @@ _CSV = {
 }
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty()
-
-
-def _has_field_across_lines(spark: SparkSession, path: str) -> bool:
-    """Such a field leaves a quote open at the end of a line."""
-    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(odd_quotes).isEmpty()
+def read_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, multiline: bool = False
+) -> DataFrame:
+    """Read a CSV file, or a folder of files with the same header. An empty field is null.
 
+    Every line is one record, however damaged, and a file of any size is split between tasks. An
+    unclosed quote takes the rest of its own line only. Short lines are padded with nulls, long
+    ones cut and blank ones skipped; a line may end in LF, CRLF or CR.
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header. An empty field is null.
+    With ``multiline``, quoted fields may hold line breaks. Each file is then read by one task, and
+    is refused if its quotes or line ends could make records run together.
 
     Columns are text unless ``infer_types`` is set. A file with another header fails the read and
     is not matched by position; :mod:`staylens.operators.deliveries` reads such folders.
-
-    Spark can cut a file between tasks only if no field holds a line break, so large files are
-    checked for that first. If one does, their rows are spread out as soon as they are parsed.
     """
-    read = partial(spark.read.csv, path, inferSchema=infer_types, enforceSchema=False, **_CSV)
-    if not _has_large_file(spark, path):
-        return read(multiLine=True)
-    if not _has_field_across_lines(spark, path):
-        return read(multiLine=False)
-    return read(multiLine=True).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if multiline:
+        require_sound_quoting(spark, path)
+    options = {"inferSchema": infer_types, "multiLine": multiline, "enforceSchema": False}
+    return spark.read.csv(path, **options, **_CSV)
+
+
+def place_in_files(rows: DataFrame) -> Column:
+    """For rows straight from files, a key that sorts them by file name and then as they stand."""
+    source = rows.metadataColumn("_metadata")
+    return F.struct(source.file_path, source.file_block_start, F.monotonically_increasing_id())
 
 
 def write_csv(df: DataFrame, path: str, folder_per: str | None = None) -> None:

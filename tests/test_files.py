@@ -14,7 +14,7 @@ from staylens.functions.literals import small_table
 from staylens.operators.cleaning import null_nans
 from staylens.operators.deliveries import read_lines
 from staylens.plans import files
-from staylens.sources import text_files
+from staylens.schema import InputError
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import (
     read_csv,
@@ -37,28 +37,51 @@ def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path_factory, texts):
     df = small_table(spark, rows, "a string, i string, b string")
     write_csv(df, folder)
     expected = df.replace("", None)
-    assert_same_rows(read_csv(spark, folder), expected)
+    assert_same_rows(read_csv(spark, folder, multiline=True), expected)
     assert_same_rows(read_typed_csv(spark, folder, df.schema), expected)
 
 
-@pytest.mark.parametrize("limit", [0, 10**6], ids=["as a large file", "as a small file"])
-def test_csv_from_other_programs(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(text_files, "MAX_UNSPLIT_BYTES", limit)
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_from_other_programs(spark, tmp_path, multiline):
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfid,x\r\n1, \r\n2,""\r\n3\r\n4,0.5,spare\r\n')
-    df = read_csv(spark, str(tmp_path))
+    df = read_csv(spark, str(tmp_path), multiline=multiline)
     assert df.dtypes == [("id", "string"), ("x", "string")]
     assert rows_of(df) == [("1", " "), ("2", None), ("3", None), ("4", "0.5")]
 
 
-@pytest.mark.parametrize("name", ["a,b", "a\nb"])
-def test_a_large_csv_file_goes_to_many_tasks(spark, tmp_path, monkeypatch, setting, name):
-    monkeypatch.setattr(text_files, "MAX_UNSPLIT_BYTES", 2000)
-    setting("spark.sql.files.maxPartitionBytes", "2000")
-    (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{i},"{name}"\n' for i in range(2000)))
+@pytest.mark.parametrize("block_bytes", [2000, 10**8])
+def test_every_line_is_a_record_however_the_file_is_split(spark, tmp_path, setting, block_bytes):
+    setting("spark.sql.files.maxPartitionBytes", block_bytes)
+    readings = {'"Bud,x\r\n': ("Bud,x", None), '"a,b",x\n   \n': ("a,b", "x"), "a,x\r": ("a", "x")}
+    lines = list(enumerate([*readings] * 700))
+    text = "id,name,last\r\n" + "".join(f"{i},{line}" for i, line in lines)
+    (tmp_path / "a.csv").write_bytes(text.encode())
     df = read_csv(spark, str(tmp_path))
-    assert sorted(rows_of(df)) == sorted((str(i), name) for i in range(2000))
-    assert largest_task(df) < 2000 / 4
-    assert ("Exchange" in plan_of(df)) == ("\n" in name)
+    assert sorted(rows_of(df)) == sorted((str(i), *readings[line]) for i, line in lines)
+    assert (largest_task(df) < len(lines) / 4) == (block_bytes == 2000)
+    assert "Exchange" not in plan_of(df)
+
+
+def test_fields_may_span_lines_and_blocks_on_request(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    text = "id,name\r\n" + "\r\n".join(f'{i},"a\n\n""b"",c\n"' for i in range(300))
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    df = read_csv(spark, str(tmp_path), multiline=True)
+    assert rows_of(df) == [(str(i), 'a\n\n"b",c\n') for i in range(300)]
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('a,b\n1,"Bud\n2,y\n', "unclosed quote"),
+        ('a,b\n1,"Bud\n2,y\n3,"Al\n', "unclosed quote"),
+        ("a,b\r\n1,x\r\n2,y\n3,z\n4,w\n", "mixed line ends"),
+    ],
+)
+def test_records_that_would_run_together_are_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    with pytest.raises(InputError, match=f"a.csv has .*{complaint}"):
+        read_csv(spark, str(tmp_path), multiline=True)
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
@@ -100,6 +123,7 @@ def test_splitting_lines_into_fields(table):
         "a,,b,": ["a", "", "b", ""],
         '"a,b","", c ,': ["a,b", "", " c ", ""],
         '",",x,""': [",", "x", ""],
+        '"a\uffffb",\uffff,c': ["a\uffffb", "\uffff", "c"],
         '"say ""hi""",1': ['say "hi"', "1"],
         f'"{"x," * 5000}",1': ["x," * 5000, "1"],
     }
