@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
 
+_MILLIONTH = 1e-6
+
 
 def safe_ratio(dividend: str, divisor: str) -> Column:
     """The quotient of two columns; 0 where the divisor is 0, even if the dividend is null."""
@@ -14,18 +21,47 @@ def safe_ratio(dividend: str, divisor: str) -> Column:
     return F.expr(f"CASE WHEN {bottom} = 0 THEN 0D ELSE {top} / {bottom} END")
 
 
+def _is_in_millionths(value: str) -> str:
+    """Such a double stands for the short decimal that it was read from: 1.005, not 1.00499..."""
+    return f"rint({value} * 1E6) / 1E6 = {value} AND abs({value}) < 4E9"
+
+
+def scaled_integer(name: str) -> list[Column]:
+    """A double of any size as a whole ``multiple`` of a ``unit``: a millionth or a power of two.
+
+    A floating-point sum changes with the partitioning, but multiples of one unit add up exactly.
+    """
+    value = quoted(name)
+    last_bit = f"pow(2D, greatest(rint(log2(abs({value}))) - 54, -1074))"
+    unit = f"if({_is_in_millionths(value)}, {_MILLIONTH}D, {last_bit})"
+    multiple = f"""CASE WHEN {_is_in_millionths(value)} THEN rint({value} * 1E6)
+        ELSE nanvl({value} / {last_bit}, sign({value})) END"""
+    return [F.expr(f"{unit} AS unit"), F.expr(f"({multiple})::BIGINT::DECIMAL(27, 0) AS multiple")]
+
+
+def exact_mean(sums: Iterable[tuple[float | None, Decimal | None, int]]) -> float | None:
+    """The mean at two places, halves away from zero, from each unit's total and count."""
+    sums = [(unit, int(total), count) for unit, total, count in sums if count]
+    for unit, total, count in sums:
+        if math.isinf(unit):
+            return total * unit if abs(total) == count else math.nan
+    if not sums:
+        return None
+    units = {_MILLIONTH: Fraction(1, 10**6)}
+    whole = sum(units.get(unit, Fraction(unit)) * total for unit, total, _ in sums)
+    cents = math.floor(100 * abs(whole) / sum(count for *_, count in sums) + Fraction(1, 2))
+    return (cents if whole > 0 else -cents) / 100
+
+
 def rounded_mean(name: str) -> Column:
-    """Aggregate: the mean of a double column, rounded to two places, halves away from zero.
+    """The same mean as a single aggregate, for a stream's state.
 
-    A floating-point sum changes with the partitioning and can tip a mean such as 1.005 either way,
-    so the sum is a decimal. Nearly all values are whole millionths, which convert many times
-    faster than the others. Only a column with values beyond 10^13 gets the plain average.
+    It is for numbers read from text cells, whose whole part fits 32 bits, and keeps 15 places.
     """
     value = quoted(name)
-    is_short = f"rint({value} * 1E6) / 1E6 = {value} AND abs({value}) < 4E9"
+    is_short = _is_in_millionths(value)
     short = f"if({is_short}, CAST(CAST(rint({value} * 1E6) AS BIGINT) AS DECIMAL(18, 0)), NULL)"
-    long = f"if({is_short}, NULL, try_cast({value} AS DECIMAL(28, 15)))"
+    long = f"if({is_short}, NULL, CAST({value} AS DECIMAL(28, 15)))"
     short_total = f"CAST(sum({short}) * 0.000001 AS DECIMAL(38, 15))"
     total = f"coalesce({short_total}, 0) + coalesce(sum({long}), 0)"
-    exact = f"CAST(round(try_divide({total}, count({value})), 2) AS DOUBLE)"
-    return F.expr(f"if(max(abs({value})) < 1E13, {exact}, round(avg({value}), 2))")
+    return F.expr(f"CAST(round(try_divide({total}, count({value})), 2) AS DOUBLE)")

@@ -10,15 +10,13 @@ The functions take column names and work alike with ANSI mode on or off.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
-from staylens.schema import InputError
-
-# The tokens that source systems send in place of a value.
-PLACEHOLDERS = ("_", "", " ")
+from staylens.schema import PLACEHOLDERS, InputError
 
 _PLACEHOLDER_LIST = ", ".join(f"'{token}'" for token in PLACEHOLDERS)
 
@@ -60,10 +58,10 @@ def is_placeholder(name: str) -> Column:
     return F.expr(f"{quoted(name)} IN ({_PLACEHOLDER_LIST})")
 
 
-def present(name: str) -> Column:
+def present(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
     """The cell's text, or null if it is missing."""
-    cell = quoted(name)
-    return F.expr(f"CASE WHEN {cell} NOT IN ({_PLACEHOLDER_LIST}) THEN {cell} END")
+    cell = F.col(quoted(name))
+    return F.when(~cell.isin(*placeholders), cell)
 
 
 def number(name: str) -> Column:

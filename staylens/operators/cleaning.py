@@ -6,6 +6,7 @@ Every statistic is learned for all columns in the same pass, so a wider table co
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -13,17 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from staylens.functions.arithmetic import rounded_mean
-from staylens.functions.cells import (
-    PLACEHOLDERS,
-    field_number,
-    is_text,
-    looks_numeric,
-    present,
-    quoted,
-)
+from staylens.functions.arithmetic import exact_mean, scaled_integer
+from staylens.functions.cells import field_number, is_text, looks_numeric, present, quoted
 from staylens.functions.literals import small_table
-from staylens.schema import FeatureSpec, InputError, require_columns
+from staylens.schema import PLACEHOLDERS, FeatureSpec, InputError, require_columns
 from staylens.session import side_by_side
 
 Fills = Mapping[str, float | str]
@@ -42,9 +36,8 @@ def null_placeholders(
     df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
     """Turn cells that are exactly one of the tokens into null. Only text columns can hold any."""
-    text = {name: F.col(quoted(name)) for name in columns if is_text(df.schema[name])}
-    tokens = [F.lit(token) for token in tokens]
-    return df.withColumns({name: F.when(~cell.isin(tokens), cell) for name, cell in text.items()})
+    text = [name for name in columns if is_text(df.schema[name])]
+    return df.withColumns({name: present(name, tokens) for name in text})
 
 
 def null_nans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,14 +48,21 @@ def null_nans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _input_value(field: StructField, spec: FeatureSpec) -> Column:
+    cell = F.col(quoted(field.name))
+    if field.name in spec.categories:
+        return present(field.name, spec.placeholders) if is_text(field) else cell.cast("string")
+    # Most placeholders are no numbers anyway. One such as -999 would be.
+    like_numbers = [token for token in spec.placeholders if any(map(str.isdigit, token))]
+    if is_text(field) and like_numbers:
+        return F.when(~cell.isin(like_numbers), field_number(field))
+    return field_number(field)
+
+
 def input_values(df: DataFrame, spec: FeatureSpec) -> dict[str, Column]:
     """Each input as a model reads it: text or double, and null if missing or unreadable."""
     require_columns(df, spec.inputs)
-    values = {name: field_number(df.schema[name]) for name in spec.numeric_inputs}
-    for name in spec.categories:
-        text = is_text(df.schema[name])
-        values[name] = present(name) if text else F.col(quoted(name)).cast("string")
-    return {name: values[name] for name in spec.inputs}
+    return {name: _input_value(df.schema[name], spec) for name in spec.inputs}
 
 
 def read_inputs(df: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -75,36 +75,64 @@ def valid_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     return df.where(reduce(and_, map(F.isnotnull, input_values(df, spec).values())))
 
 
-def profile_text(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def profile_text(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    tokens: Sequence[str] = PLACEHOLDERS,
+) -> DataFrame:
     """Per text column: its missing, present and numeric-looking cells, and ``is_numeric``."""
     return (
-        cells(df, columns, by)
+        null_placeholders(cells(df, columns, by), ["cell"], tokens)
         .groupBy(*by, "feature")
         .agg(
-            F.count_if(present("cell").isNull()).alias("n_missing"),
-            F.count(present("cell")).alias("n_present"),
+            F.count_if(F.isnull("cell")).alias("n_missing"),
+            F.count("cell").alias("n_present"),
             F.count_if(looks_numeric("cell")).alias("n_numeric"),
         )
         .withColumn("is_numeric", F.expr("n_numeric = n_present"))
     )
 
 
-def find_categories(df: DataFrame, columns: Sequence[str]) -> tuple[str, ...]:
+def find_categories(
+    df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = PLACEHOLDERS
+) -> tuple[str, ...]:
     """The text columns that hold a present cell that does not look numeric."""
     text = [name for name in columns if is_text(df.schema[name])]
     if not text:
         return ()
-    found = profile_text(df, text).where("NOT is_numeric").select("feature").collect()
+    profile = profile_text(df, text, tokens=tokens)
+    found = profile.where("NOT is_numeric").select("feature").collect()
     return tuple(name for name in text if (name,) in found)
 
 
+def with_known_kinds(df: DataFrame, spec: FeatureSpec) -> FeatureSpec:
+    """Let the rows settle which inputs are categories, unless the description says so already."""
+    require_columns(df, spec.inputs)
+    if spec.categories is not None:
+        return spec
+    return replace(spec, categories=find_categories(df, spec.inputs, spec.placeholders))
+
+
+def learn_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Per column, the exact mean of its numbers at two places; ``None`` without any.
+
+    Spark adds up whole numbers per unit. A column has a few thousand units at the very most.
+    """
+    sums = {name: [] for name in columns}
+    if columns:
+        values = df.select(*(field_number(df.schema[name]).alias(name) for name in columns))
+        scaled = cells(values, columns).select("feature", *scaled_integer("cell"))
+        totals = scaled.groupBy("feature", "unit").agg(F.sum("multiple"), F.count("multiple"))
+        for name, *total in totals.collect():
+            sums[name].append(total)
+    return {name: exact_mean(sums[name]) for name in columns}
+
+
 def means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the mean of its numbers at two places (``fill_number``); null without any."""
-    if not columns:
-        return small_table(df.sparkSession, [], "feature string, fill_number double")
-    values = df.select(*(field_number(df.schema[name]).alias(name) for name in columns))
-    row = values.agg(*(rounded_mean(name).alias(name) for name in columns))
-    return cells(row, columns).withColumnRenamed("cell", "fill_number")
+    """:func:`learn_means` as a table of ``feature`` and ``fill_number``."""
+    learned = learn_means(df, columns).items()
+    return small_table(df.sparkSession, learned, "feature string, fill_number double")
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -122,10 +150,6 @@ def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def learn_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return dict(means(df, columns).collect())
-
-
 def learn_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(modes(df, columns).drop("n_rows").collect())
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.arithmetic import safe_ratio
@@ -13,11 +13,11 @@ from staylens.functions.cells import quoted
 from staylens.functions.literals import small_table
 from staylens.operators.cleaning import (
     Fills,
-    find_categories,
     input_values,
     learn_means,
     read_inputs,
     require_fills,
+    with_known_kinds,
 )
 from staylens.operators.encoding import Dictionary
 from staylens.schema import CHURN_SPEC, LIVE, FeatureSpec, InputError, require_columns
@@ -70,9 +70,7 @@ class Preparation:
     @classmethod
     def learn(cls, df: DataFrame, spec: FeatureSpec = CHURN_SPEC) -> Preparation:
         """Learn from all rows. An input that is absent or has no usable value is refused."""
-        require_columns(df, spec.inputs)
-        if spec.categories is None:
-            spec = replace(spec, categories=find_categories(df, spec.inputs))
+        spec = with_known_kinds(df, spec)
         inputs = read_inputs(df, spec)
         means, dictionary = side_by_side(
             df.sparkSession,
@@ -90,6 +88,10 @@ class Preparation:
             {name: F.coalesce(value, F.lit(self.fills[name])) for name, value in values.items()}
         )
 
+    def count_filled(self, df: DataFrame) -> Column:
+        """How many of a row's inputs are missing or unreadable, and so take the fill."""
+        return sum(value.isNull().cast("int") for value in input_values(df, self.spec).values())
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the inputs by their features and add the ratios. An unseen category is null."""
         encoded = self.dictionary.encode(self.fill(df), self.spec.categories)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.arithmetic import safe_ratio
-from staylens.functions.cells import PLACEHOLDERS, field_number, is_text, quoted
+from staylens.functions.cells import field_number, is_text, quoted
 from staylens.operators.cleaning import (
     Fills,
     fill_missing,
@@ -37,7 +37,7 @@ from staylens.operators.ordering import number_rows
 from staylens.operators.preparation import FEATURE_VALUES
 from staylens.operators.records import labelled
 from staylens.operators.training import ForestSettings, TrainingSet
-from staylens.schema import FeatureSpec, require_columns
+from staylens.schema import PLACEHOLDERS, FeatureSpec, require_columns
 
 _TEXT, _TEXTS, _INT = TypeConverters.toString, TypeConverters.toListString, TypeConverters.toInt
 
@@ -268,7 +268,7 @@ class ForestClassifierModel(_TableStage, _HasNumReasons):
 def preparation_stages(spec: FeatureSpec) -> list[Estimator | Transformer]:
     """The usual chain from raw inputs to features. The values decide what is a category."""
     return [
-        PlaceholderNuller(spec.inputs),
+        PlaceholderNuller(spec.inputs, tokens=spec.placeholders),
         TypeCoercer(spec.inputs),
         MeanModeImputer(spec.inputs),
         FrequencyEncoder(spec.inputs),

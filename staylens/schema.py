@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+# The tokens that source systems send in place of a value.
+PLACEHOLDERS = ("_", "", " ")
+
 
 class InputError(ValueError):
     """The data cannot be used for the job. The message names the columns at fault."""
@@ -34,14 +37,22 @@ class FeatureSpec:
     """The inputs of a model, which of them are categories, and the ratios derived from them.
 
     With ``categories=None`` the training values decide: a text input is a category unless all of
-    its present cells look numeric.
+    its present cells look numeric. A cell is missing if it is null or exactly one of the
+    ``placeholders``. The ``excluded`` columns are never inputs, even if they are listed as such.
     """
 
     inputs: tuple[str, ...]
     categories: tuple[str, ...] | None = None
     ratios: tuple[Ratio, ...] = ()
+    placeholders: tuple[str, ...] = PLACEHOLDERS
+    excluded: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
+        inputs = tuple(name for name in self.inputs if name not in self.excluded)
+        object.__setattr__(self, "inputs", inputs)
+        if self.categories is not None:
+            categories = tuple(name for name in self.categories if name not in self.excluded)
+            object.__setattr__(self, "categories", categories)
         for ratio in self.ratios:
             if ratio.name in self.inputs or not {ratio.dividend, ratio.divisor} <= {*self.inputs}:
                 raise InputError(f"{ratio.name} must be a new name for the ratio of two inputs")
@@ -66,6 +77,8 @@ class FeatureSpec:
             inputs=tuple(fields["inputs"]),
             categories=None if categories is None else tuple(categories),
             ratios=tuple(Ratio(*ratio) for ratio in fields["ratios"]),
+            placeholders=tuple(fields.get("placeholders", PLACEHOLDERS)),
+            excluded=tuple(fields.get("excluded", ())),
         )
 
 

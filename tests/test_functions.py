@@ -2,6 +2,7 @@
 
 import math
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from staylens.functions.draws import random_long, random_normal
 from staylens.functions.literals import small_table
 from staylens.functions.reasons import with_reason_order
 from staylens.schema import InputError
+from staylens.operators.cleaning import learn_means
 from tests import brute_force
 from tests.compare import column_of, rows_of
 
@@ -100,13 +102,31 @@ def test_a_zero_divisor_gives_zero(table, any_mode):
         ([0.0078125, 0.2421875], 0.13),
         ([0.0049999999], 0.0),
         ([2e9, 0.03, -2e9], 0.01),
-        ([3e38, 1e38], 2e38),
-        ([math.inf, 1.0], math.inf),
         ([None], None),
     ],
 )
 def test_means_round_halves_away_from_zero(table, values, mean):
-    assert column_of(table(zip(values), "x double"), rounded_mean("x")) == [mean]
+    df = table(zip(values), "x double")
+    assert column_of(df, rounded_mean("x")) == [learn_means(df, ["x"])["x"]] == [mean]
+
+
+@pytest.mark.parametrize(
+    ("values", "mean"),
+    [
+        ([3e38, 1e38], 2e38),
+        ([math.inf, 1.0], math.inf),
+        ([-math.inf, 1.0], -math.inf),
+        ([2.0**60, 1.0, -(2.0**60), 2.0], 0.75),
+        ([2.0**60, -(2.0**59), -(2.0**59), 0.02], 0.01),
+        ([1.7e308, 1.7e308], 1.7e308),
+        ([1.7e308, 5e-324, -1.7e308, -0.02], 0.0),
+    ],
+)
+def test_means_are_exact_at_any_size_and_in_any_order(table, values, mean):
+    orders = list(permutations(values))
+    names = [f"x{i}" for i in range(len(orders))]
+    df = table(zip(*orders), ", ".join(f"{name} double" for name in names))
+    assert learn_means(df, names) == dict.fromkeys(names, mean)
 
 
 def test_means_equal_decimal_arithmetic(table):
