@@ -16,12 +16,10 @@ from staylens.functions.cells import quoted
 from staylens.functions.csv_text import BYTE_ORDER_MARK, split_fields
 from staylens.functions.literals import constant
 from staylens.operators.lookups import look_up
-from staylens.operators.ordering import with_running_totals
+from staylens.operators.ordering import number_rows
 from staylens.sources.tables import has_table, read_table
 from staylens.sources.workspace import materialize
 
-LINES_PER_RANGE = 20_000
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in a folder, numbered from 1 within each file.
@@ -106,7 +104,7 @@ class Delivery:
 
 def with_row_no(data_lines: DataFrame) -> DataFrame:
     """Add ``row_no``: a line's position among its file's lines in the table, from 0."""
-    stretch = F.expr(f"line_no DIV {LINES_PER_RANGE}")
-    ones = {"row_no": F.lit(1)}
-    counted = with_running_totals(data_lines, ["file_name"], "line_no", stretch, ones)
-    return counted.withColumn("row_no", F.col("row_no") - 1)
+    numbered = number_rows(data_lines, ["file_name", "line_no"]).rows
+    starts = materialize(numbered.groupBy("file_name").agg(F.min("row_no").alias("_start")))
+    placed = look_up(numbered, starts, ["file_name"])
+    return placed.withColumn("row_no", F.expr("row_no - _start")).drop("_start")

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from staylens.functions.cells import quoted
 from staylens.functions.literals import constant, small_table
 from staylens.operators.cleaning import cells, most_frequent
-from staylens.operators.lookups import MAX_FREQUENT_KEYS, is_small, look_up, size_in_bytes
+from staylens.operators.lookups import MAX_FREQUENT_KEYS, look_up, size_in_bytes
 from staylens.operators.ordering import number_rows
-from staylens.sources.workspace import materialize
 
 CODES_SCHEMA = "feature string, category string, code double, train_count bigint"
 
@@ -88,11 +87,7 @@ class Dictionary:
         text = {name: f"_text_{i}" for i, name in enumerate(columns)}
         code = {name: f"_code_{i}" for i, name in enumerate(columns)}
         encoded = df.withColumnsRenamed(text)
-        large = [name for name in columns if not is_small(self.n_bytes.get(name, 0))]
         for name in columns:
-            if name in large[1:] and not df.isStreaming:
-                # Each large lookup reads its input twice, which would otherwise multiply.
-                encoded = materialize(encoded)
             entries = self.codes.where(F.col("feature") == name).selectExpr(
                 f"category AS {text[name]}", f"code AS {code[name]}"
             )

@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
-from staylens.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# A key is frequent if it has at least one in this many rows, so there are at most this many.
+# Of a larger table, this many entries of at most this size are broadcast.
 MAX_FREQUENT_KEYS = 8192
 MAX_FREQUENT_ENTRY_BYTES = MAX_BROADCAST_BYTES // MAX_FREQUENT_KEYS
 
+# In a batch job, Spark splits a salted key further if it is still too large.
+N_SALTS = 8
+
 _ROW_OVERHEAD_BYTES = 48
-_SIGHTINGS_OF_A_FREQUENT_KEY = 50
 
 
 def _row_bytes(columns: Sequence[str]) -> Column:
@@ -38,24 +39,34 @@ def is_small(table_bytes: int) -> bool:
     return table_bytes <= MAX_BROADCAST_BYTES
 
 
-def _sampled_entries(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that a sample shows to be frequent in ``rows``, each with its entry, if any."""
-    share = min(1.0, _SIGHTINGS_OF_A_FREQUENT_KEY * MAX_FREQUENT_KEYS / max(rows.count(), 1))
-    sightings = rows.select(on).sample(share, seed=0).groupBy(on).count()
-    keys = sightings.where(F.col("count") >= _SIGHTINGS_OF_A_FREQUENT_KEY).select(on)
-    return keys.join(table, on, "left")
-
-
-def _join_in_two_parts(
+def _salted_join(
     rows: DataFrame, table: DataFrame, frequent: DataFrame, on: list[str]
 ) -> DataFrame:
-    """Rows with a frequent or null key are answered where they are; all others are shuffled."""
-    bounded = frequent.where(_row_bytes(frequent.columns) <= MAX_FREQUENT_ENTRY_BYTES)
-    bounded = materialize(bounded.limit(MAX_FREQUENT_KEYS).withColumn("_frequent", F.lit(True)))
-    tried = rows.join(F.broadcast(bounded), on, "left")
-    answered = F.expr(" OR ".join(["_frequent IS TRUE", *(f"{key} IS NULL" for key in on)]))
-    others = tried.where(~answered).select(*map(quoted, rows.columns))
-    return tried.where(answered).drop("_frequent").unionByName(others.join(table, on, "left"))
+    """One pass and one shuffle, in which no key is left to a single task.
+
+    Rows with a frequent or null key are answered before the shuffle, and take a salt of their own
+    task that no entry has. All other keys, known or not, are spread over ``N_SALTS`` tasks.
+    """
+    entry = F.struct(*map(quoted, table.columns))
+    bounded = frequent.where(_row_bytes(table.columns) <= MAX_FREQUENT_ENTRY_BYTES)
+    near = bounded.limit(MAX_FREQUENT_KEYS).select(*on, entry.alias("_near"))
+    salts = F.expr(f"explode(sequence(0, {N_SALTS - 1})) AS _salt")
+    far = table.select(*on, salts, entry.alias("_far"))
+
+    answered = " OR ".join(["_near IS NOT NULL", *(f"{key} IS NULL" for key in on)])
+    salt = F.expr(f"if({answered}, _task + {N_SALTS}, _task % {N_SALTS})")
+    joined = (
+        rows.join(F.broadcast(near), on, "left")
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_salt", salt)
+        .join(far, [*on, "_salt"], "left")
+    )
+    found = F.coalesce("_near", "_far")
+    return joined.select(
+        *on,
+        *(quoted(name) for name in rows.columns if name not in on),
+        *(found[name].alias(name) for name in table.columns if name not in on),
+    )
 
 
 def look_up(
@@ -65,17 +76,14 @@ def look_up(
     table_bytes: int | None = None,
     usually_frequent: str = "false",
 ) -> DataFrame:
-    """Left-join ``rows`` to a table that holds each key at most once.
+    """Left-join ``rows``, in one lazy pass, to a table that holds each key at most once.
 
     The table is measured, unless its size is given, and broadcast only if it is small. Of a larger
-    one only the frequent entries are, and ``rows`` is read twice. A stream cannot be sampled for
-    them, so there they are the entries that meet the SQL condition ``usually_frequent``.
+    one only the entries are that meet the SQL condition ``usually_frequent``.
     """
     on = list(on)
     if table_bytes is None:
         table_bytes = table.agg(size_in_bytes(*table.columns)).first()[0]
     if is_small(table_bytes):
         return rows.join(F.broadcast(table), on, "left")
-    if rows.isStreaming:
-        return _join_in_two_parts(rows, table, table.where(usually_frequent), on)
-    return _join_in_two_parts(rows, table, _sampled_entries(rows, table, on), on)
+    return _salted_join(rows, table, table.where(usually_frequent), on)

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from staylens.operators import ordering
+from staylens.operators.deliveries import with_row_no
 from staylens.operators.ordering import KeyRanges, number_rows, with_previous, with_running_totals
 from staylens.operators.quantiles import exact_quantiles
 from tests.compare import assert_same_rows, column_of, largest_task, rows_of
@@ -70,3 +71,12 @@ def test_quantiles_are_the_values_at_their_ranks(table, n_rows):
         values = sorted(value for value in column if value is not None)
         ranks = [math.ceil(k * len(values) / 10) for k in range(1, 10) if values]
         assert found == [values[rank - 1] for rank in ranks]
+
+
+def test_sparse_line_numbers_are_counted_by_many_tasks(spark, many_tasks):
+    lines = spark.range(4000).selectExpr(
+        "id", "if(id < 10, 'a', 'b') AS file_name", "id * id * 1000000000 - 5 AS line_no"
+    )
+    numbered = with_row_no(lines)
+    assert numbered.where("row_no = if(id < 10, id, id - 10)").count() == 4000
+    assert largest_task(numbered) < 1000

@@ -86,7 +86,8 @@ def nothing_is_small(monkeypatch, setting, many_tasks):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
-def test_dominant_keys_do_not_pile_up_in_a_large_lookup(spark, nothing_is_small):
+def test_dominant_keys_do_not_pile_up_in_a_large_lookup(spark, nothing_is_small, setting):
+    setting("spark.sql.shuffle.partitions", "32")
     known, unknown, null = 5, -1, "NULL"
     key = f"array({known}, {unknown}, {null}, id)[int(id % 4)] AS k"
     rows = spark.range(0, 16_000, numPartitions=8).selectExpr(key)
@@ -126,6 +127,17 @@ def test_kinds_are_settled_by_the_training_rows(table):
     assert rows_of(preparation.transform(later)) == [(2, 0), (7, None)]
 
 
+def test_own_tokens_and_exclusions_replace_the_usual_and_are_saved(spark, table, tmp_path):
+    rows = [("_", "1", "9"), ("_", "-999", "9"), ("it's ?", "it's ?", "9"), ("b", "3", "9")]
+    df = table(rows, "town string, age string, leak string")
+    spec = FeatureSpec(tuple(df.columns), placeholders=("it's ?", "-999"), excluded=("leak",))
+    Preparation.learn(df, spec).save(str(tmp_path))
+    loaded = Preparation.load(spark, str(tmp_path))
+    assert (loaded.spec.excluded, loaded.fills) == (("leak",), {"town": "_", "age": 2.0})
+    assert column_of(df, loaded.count_filled(df)) == [0, 1, 2, 0]
+    assert rows_of(loaded.transform(df)) == [(0, 1, "9"), (0, 2, "9"), (0, 2, "9"), (1, 3, "9")]
+
+
 def test_unusable_and_absent_inputs_are_refused_by_name(table):
     df = table([("_", "n/a", "1"), (None, " ", "2")], "town string, age string, fine string")
     with pytest.raises(InputError, match="in: town, age$"):
