@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,6 +12,14 @@ from staylens.schema import InputError
 
 # What Spark leaves in an output folder: part files, markers, checksums and partition folders.
 _OUTPUT_ENTRY = re.compile(r"part-|_SUCCESS$|_temporary$|\..*\.crc$|\.spark-staging|\w+=")
+# The subfolders of an input that are read with it: a data folder's tables, and partitions.
+_PART_OF_INPUT = r"(?:[^/]*\.parquet/|\w+=)"
+
+
+def _texts_of(spark: SparkSession, java_array) -> list[str]:
+    """A JVM array's elements as text, fetched in one call and not in one per element."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 class Folder:
@@ -17,6 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
@@ -36,20 +47,42 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
-        if not self.exists():
+        entries = self._files.listStatus(self._at("")) if self.exists() else None
+        return sorted(path.rpartition("/")[2] for path in self._paths_of(entries))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths below the folder that fit a glob pattern such as ``*/notes.txt``."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        entries = self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in self._paths_of(entries))
+
+    def _paths_of(self, entries) -> list[str]:
+        if entries is None:
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return _texts_of(self._spark, paths)
+
+    def n_bytes(self) -> int:
+        return self._files.getContentSummary(self._at("")).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"{name} in {self.path} could not be renamed")
 
+    def remove(self) -> None:
+        """Only for a folder that this run has made for itself."""
+        self._files.delete(self._at(""), True)
+
     def write_note(self, name: str, text: str = "") -> None:
-        stream = self._files.create(self._at(name))
+        """Write a new note. It gets its name last, so a reader finds it whole or not at all."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(draft, name)
 
     def read_note(self, name: str) -> str | None:
         if not self.has(name):
@@ -62,18 +95,25 @@ class Folder:
 
 
 def replacing_writer(df: DataFrame, path: str, folder_per: str | None = None) -> DataFrameWriter:
-    """A writer that replaces a job's earlier output. A folder with anything else in it is refused.
+    """A writer that replaces a job's earlier output.
 
-    With ``folder_per``, each value of that column gets a subfolder of its own.
+    A folder that holds anything else is refused, and so is one that ``df`` reads from. With
+    ``folder_per``, each value of that column gets a subfolder of its own.
     """
-    for name in Folder(df.sparkSession, path).names():
-        if not _OUTPUT_ENTRY.match(name):
-            raise InputError(f"{path} is not replaced, because {name} in it is no job's output")
+    folder = Folder(df.sparkSession, path)
+    if names := folder.names():
+        for name in names:
+            if not _OUTPUT_ENTRY.match(name):
+                raise InputError(f"{path} is not replaced, because {name} in it is no job's output")
+        inputs, address = _texts_of(df.sparkSession, df._jdf.inputFiles()), folder.address()
+        if any(unquote(file).replace(":///", ":/", 1).startswith(address) for file in inputs):
+            raise InputError(f"the output cannot replace the input {path}")
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(folder_per) if folder_per else writer
 
 
 def require_apart(spark: SparkSession, input_path: str, output_dir: str) -> None:
-    """Refuse an output folder that is the input, or holds it."""
-    if Folder(spark, input_path).address().startswith(Folder(spark, output_dir).address()):
+    """Refuse an output folder that is the input, holds it, or lies in one of its tables."""
+    source, target = (Folder(spark, path).address() for path in (input_path, output_dir))
+    if source.startswith(target) or re.match(f"{re.escape(source)}{_PART_OF_INPUT}", target):
         raise InputError(f"the output cannot replace the input {input_path}")

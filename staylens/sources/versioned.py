@@ -2,12 +2,14 @@
 
 Each update is a new numbered subfolder, and counts only once its marker is written. A writer that
 stops midway therefore leaves the earlier state readable. A location has one writer at a time.
-Old versions are never removed here, because a running job may still be reading them.
+Old versions are never removed here, because a running job may still be reading them;
+:meth:`Versions.superseded` names those that may go.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -18,99 +20,156 @@ from pyspark.sql import functions as F
 from staylens.functions.literals import small_table
 from staylens.sources.folders import Folder
 
+# A version holds everything, or one update's changes, or all changes since the last whole version.
 WHOLE = "whole"
 CHANGES = "changes"
+MERGED = "merged"
+
+# Later versions go to subfolders of this many, so finding the newest never lists all history.
+VERSIONS_PER_SHELF = 1000
 
 _MARKER = "_COMMITTED"
-_VERSION = re.compile(rf"([0-9]{{9}})-(?:{WHOLE}|{CHANGES})")
+_SHELF = re.compile("shelf-[0-9]{6}")
+_VERSION = re.compile(rf"(?:{_SHELF.pattern}/)?([0-9]{{9}})-(?:{WHOLE}|{CHANGES}|{MERGED})")
+_BUCKETS = re.compile("buckets-([0-9]+)")
 
 
 class Versions:
     """The numbered versions at one location."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._folder = Folder(spark, path)
 
-    def _started(self) -> list[re.Match]:
-        return [match for match in map(_VERSION.fullmatch, self._folder.names()) if match]
+    def _started(self) -> Iterator[re.Match]:
+        """Newest first. A shelf is listed only once its turn comes."""
+        for name in reversed(self._folder.names()):
+            entries = [name]
+            if _SHELF.fullmatch(name):
+                shelf = Folder(self._spark, f"{self._folder.path}/{name}")
+                entries = [f"{name}/{entry}" for entry in reversed(shelf.names())]
+            yield from filter(None, map(_VERSION.fullmatch, entries))
 
     def newest_first(self) -> Iterator[str]:
         """The paths of the committed versions."""
-        for version in reversed(self._started()):
+        for version in self._started():
             if self._folder.has(f"{version[0]}/{_MARKER}"):
                 yield f"{self._folder.path}/{version[0]}"
 
     def newest(self) -> str | None:
         return next(self.newest_first(), None)
 
+    def newest_number(self) -> int:
+        """Rises with every commit; 0 before the first."""
+        return int((self.newest() or "0").rpartition("/")[2].partition("-")[0])
+
+    def live(self) -> list[str]:
+        """The versions that a reader needs, oldest first. The newest one's marker lists them."""
+        for version in self._started():
+            if (listed := self._folder.read_note(f"{version[0]}/{_MARKER}")) is not None:
+                return [f"{self._folder.path}/{name}" for name in (*listed.split(), version[0])]
+        return []
+
+    def superseded(self) -> list[str]:
+        """The committed versions that no new reader needs, for the owner to expire."""
+        committed, live = list(self.newest_first()), self.live()
+        return [version for version in committed if version not in live]
+
     @contextmanager
     def adding(self, kind: str = WHOLE) -> Iterator[str]:
         """Give the path for a new version, and commit it if the block ends without an error."""
-        number = max((int(version[1]) for version in self._started()), default=0) + 1
-        name = f"{number:09d}-{kind}"
+        number = next((int(version[1]) for version in self._started()), 0) + 1
+        shelf = number // VERSIONS_PER_SHELF
+        name = f"shelf-{shelf:06d}/" * (shelf > 0) + f"{number:09d}-{kind}"
+        beneath = [] if kind == WHOLE else self.live()[: 1 if kind == MERGED else None]
         yield f"{self._folder.path}/{name}"
-        self._folder.write_note(f"{name}/{_MARKER}")
+        listed = "\n".join(path.removeprefix(f"{self._folder.path}/") for path in beneath)
+        self._folder.write_note(f"{name}/{_MARKER}", listed)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only of catalog tables. The name is given back; the files stay."""
+    name = f"staylens_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class KeyedTable:
     """A stored Parquet table with one row per key.
 
-    An upsert writes only the rows that changed. After ``max_changes`` upserts the table is written
-    whole again, which bounds what a reader has to merge.
+    Every version is bucketed by the key, so only arriving keys are shuffled and stored rows never
+    are. An upsert writes the rows that changed. After ``max_changes`` upserts those changes are
+    merged into one version; the table is written whole only once they reach half its size.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 8
     ):
+        self.versions = Versions(spark, path)
         self._spark = spark
-        self._versions = Versions(spark, path)
         self._empty = small_table(spark, [], schema)
-        self._key = list(key)
+        # As a struct, a key that holds null equals itself.
+        self._key = F.struct(*key).alias("_key")
         self._max_changes = max_changes
 
-    def _live_versions(self) -> list[str]:
-        """The last whole version and the changes since, oldest first."""
-        live = []
-        for version in self._versions.newest_first():
-            live.insert(0, version)
-            if version.endswith(WHOLE):
-                break
-        return live
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._empty.schema).select(self._key, "*")
 
     def _scan(self, version: str) -> DataFrame:
-        return self._spark.read.schema(self._empty.schema).parquet(version)
+        (buckets,) = filter(None, map(_BUCKETS.fullmatch, Folder(self._spark, version).names()))
+        location = Folder(self._spark, f"{version}/{buckets[0]}").address()
+        location = re.sub(r"['\\]", r"\\\g<0>", location)
+        with _table_name(self._spark) as name:
+            self._spark.sql(
+                f"""CREATE TABLE {name} ({self._keyed(self._empty).schema.toNullable().toDDL()})
+                USING parquet CLUSTERED BY (_key) INTO {buckets[1]} BUCKETS LOCATION '{location}'"""
+            )
+            return self._spark.table(name)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        with self._versions.adding(kind) as path:
-            rows.select(*self._empty.columns).to(self._empty.schema).write.parquet(path)
+        n_buckets = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+        dealt = self._keyed(rows.select(*self._empty.columns)).repartition(n_buckets, "_key")
+        with self.versions.adding(kind) as path, _table_name(rows.sparkSession) as name:
+            location = Folder(self._spark, f"{path}/buckets-{n_buckets}").address()
+            dealt.write.bucketBy(n_buckets, "_key").saveAsTable(name, "parquet", path=location)
+
+    def _current(self, versions: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        """Of each version, the rows whose key no later one has."""
+        scans = [self._scan(version) for version in versions]
+        if wanted is not None:
+            scans = [scan.join(wanted, "_key", "left_semi") for scan in scans]
+        parts = [self._empty]
+        for age, scan in enumerate(scans, 1):
+            if later := [rows.select("_key") for rows in scans[age:]]:
+                scan = scan.join(reduce(DataFrame.union, later), "_key", "left_anti")
+            parts.append(scan.drop("_key"))
+        return reduce(DataFrame.union, parts)
 
     def read(self) -> DataFrame:
         """The table as it is now; empty before the first write."""
-        versions = self._live_versions()
-        if not versions:
-            return self._empty
-        whole, *changes = map(self._scan, versions)
-        if not changes:
-            return whole
-        numbered = (rows.withColumn("_version", F.lit(i)) for i, rows in enumerate(changes))
-        changed = (
-            reduce(DataFrame.union, numbered)
-            .groupBy(*self._key)
-            .agg(F.max_by(F.struct(*whole.columns), "_version").alias("row"))
-            .select("row.*")
-        )
-        same_key = [whole[name].eqNullSafe(changed[name]) for name in self._key]
-        return whole.join(changed, same_key, "left_anti").union(changed)
+        return self._current(self.versions.live())
+
+    def rows_for(self, arrivals: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of the arrivals."""
+        wanted = self._keyed(arrivals.select(self._key).select("_key.*")).select("_key").distinct()
+        return self._current(self.versions.live(), wanted)
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, WHOLE)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, at most one per key, in place of any stored rows with their keys."""
-        n_live = len(self._live_versions())
-        self._write(rows, CHANGES if n_live else WHOLE)
-        if n_live >= self._max_changes:
-            self.replace(self.read())
+        self._write(rows, CHANGES if self.versions.live() else WHOLE)
+        whole, *changes = live = self.versions.live()
+        if len(changes) >= self._max_changes:
+            whole_bytes, *changed_bytes = (Folder(self._spark, path).n_bytes() for path in live)
+            if 2 * sum(changed_bytes) < whole_bytes:
+                self._write(self._current(changes), MERGED)
+            else:
+                self.replace(self._current([whole, *changes]))
 
 
 class AppendedTable:
@@ -132,5 +191,6 @@ class AppendedTable:
                 rows.select(*self._empty.columns).write.parquet(path)
 
     def read(self) -> DataFrame:
-        paths = [path for part in self._folder.names() if (path := self._attempts(part).newest())]
+        markers = self._folder.matching(f"part-*/*/{_MARKER}")
+        paths = [f"{self._folder.path}/{marker.removesuffix(_MARKER)}" for marker in markers]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty

@@ -8,10 +8,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.session import is_local
+from staylens.sources.folders import Folder, require_apart
 
 SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +40,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path in the shared folder. What the block writes there is removed when it ends."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        Folder(spark, path).remove()
+
+
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, purpose: str) -> str:
+    """Where a job on ``data_dir`` writes: a new folder, or the given one if it holds no input."""
+    if not output_dir:
+        return new_folder(spark, purpose)
+    require_apart(spark, data_dir, output_dir)
+    return output_dir
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result now and keep it in the shared folder, for steps that read it repeatedly."""
     shared_folder(df.sparkSession)

@@ -1,16 +1,19 @@
 """The shared folder, and tables that a stopped writer cannot spoil."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.schema import InputError
+from staylens.sources import versioned
+from staylens.sources.folders import Folder
 from staylens.sources.tables import write_table
 from staylens.sources.text_files import write_csv
-from staylens.sources.versioned import AppendedTable, KeyedTable
+from staylens.sources.versioned import AppendedTable, KeyedTable, Versions
 from staylens.sources.workspace import SETTING, materialize, new_folder, shared_folder
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 SCHEMA = "k string, v int"
 
@@ -79,3 +82,41 @@ def test_a_part_is_appended_once_and_only_whole(spark, table, tmp_path):
     assert rows_of(stored.read()) == [("a", 1)]
     stored.append_once(table([("b", 3)], SCHEMA), 1)
     assert sorted(rows_of(stored.read())) == [("a", 1), ("b", 3)]
+
+
+def test_a_table_is_not_replaced_by_what_is_read_from_it(table, tmp_path):
+    stored = write_table(table([("a", 1)], SCHEMA), f"{tmp_path}/my table")
+    with pytest.raises(InputError, match="cannot replace the input"):
+        write_csv(stored.where("v > 0"), f"{tmp_path}/my table")
+    assert rows_of(stored) == [("a", 1)]
+
+
+def test_small_upserts_neither_shuffle_nor_rewrite_the_table(spark, table, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = KeyedTable(spark, f"{tmp_path}/it's here", SCHEMA, ["k"], max_changes=2)
+    stored.upsert(spark.range(20_000).selectExpr("string(id) AS k", "0 AS v"))
+    for step in (1, 2):
+        stored.upsert(table([(str(step), step), (None, step)], SCHEMA))
+    assert [version.rpartition("/")[2] for version in stored.versions.live()] == [
+        "000000001-whole",
+        "000000004-merged",
+    ]
+    found = stored.rows_for(table(zip(["1", "1", "7", None, "absent"]), "k string"))
+    for query in (found, stored.read()):
+        below_shuffles = re.findall(r"Exchange .*\n(.*)", plan_of(query))
+        assert "SortMergeJoin" in plan_of(query)
+        assert all("Aggregate" in line for line in below_shuffles)
+    assert sorted(rows_of(found), key=str) == [("1", 1), ("7", 0), (None, 2)]
+    assert rows_of(stored.read().agg(F.count("*"), F.sum("v"))) == [(20_001, 5)]
+
+
+def test_finding_the_newest_version_lists_only_the_last_shelf(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_SHELF", 4)
+    versions, listed, names = Versions(spark, str(tmp_path)), [], Folder.names
+    for _ in range(13):
+        with versions.adding():
+            pass
+    assert len(versions.superseded()) == 12
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    assert versions.newest_number() == 13
+    assert listed == [str(tmp_path), f"{tmp_path}/shelf-000003"]
