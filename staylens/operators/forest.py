@@ -10,6 +10,7 @@ Arrow batches, which is twice as fast as the huge CASE expression that a forest
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial, reduce
 
@@ -27,18 +28,25 @@ from staylens.functions.reasons import (
 )
 from staylens.operators import tree_math
 from staylens.operators.preparation import FEATURE_VALUES
-from staylens.operators.tree_math import EstimatedSums, LeafSums, ShapleySums, Trees
+from staylens.operators.tree_math import (
+    EstimatedSums,
+    InteractionSums,
+    LeafSums,
+    ShapleySums,
+    Trees,
+)
 from staylens.schema import InputError
 from staylens.sources.workspace import materialize
 
 # The batch arithmetic travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tree_math)
 
-# About 30 MB of nodes.
+# About 30 MB of nodes. A tree that is larger still is a slice by itself.
 MAX_SLICE_NODES = 500_000
+# Batches are gathered to this many rows, which then share the fixed cost of visiting each node.
+ROWS_PER_PASS = 40_000
 
 _VISITS_SCHEMA = "tree_no int, node_no int, n0 bigint, n1 bigint"
-_KEPT_SCHEMA = "tree_no int, node_no int, splits boolean"
 
 
 def _share_of_mean(
@@ -49,8 +57,8 @@ def _share_of_mean(
     @F.arrow_udf("array<double>")
     def sum_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sums_of = summer(Trees(nodes, features))
-        for batch in batches:
-            yield tree_math.to_lists(sums_of(tree_math.to_matrix(batch, len(features))) / n_trees)
+        for rows in tree_math.gathered(batches, ROWS_PER_PASS):
+            yield tree_math.to_lists(sums_of(tree_math.to_matrix(rows, len(features))) / n_trees)
 
     # The result is repeatable. The mark keeps Spark from copying the call into later filters.
     return sum_over_trees.asNondeterministic()(FEATURE_VALUES)
@@ -107,14 +115,12 @@ class Forest:
         return float(self._root_values.mean())
 
     def _slices(self) -> Iterator[pa.Table]:
-        """Runs of whole trees with at most ``MAX_SLICE_NODES`` nodes, fetched one at a time."""
+        """Runs of as many whole trees as fit ``MAX_SLICE_NODES``, fetched one at a time."""
         if self._whole is not None:
             yield self._whole
             return
         runs, room = [], 0
         for tree_no, n_nodes in sorted(self.nodes.groupBy("tree_no").count().collect()):
-            if n_nodes > MAX_SLICE_NODES:
-                raise InputError(f"tree {tree_no} has more than {MAX_SLICE_NODES} nodes")
             if n_nodes > room:
                 runs.append([])
                 room = MAX_SLICE_NODES
@@ -159,26 +165,21 @@ class Forest:
             .drop("_order", "_names", "contributions")
         )
 
-    def explain(self, df: DataFrame, effort: int | None = None) -> DataFrame:
+    def explain(self, df: DataFrame, min_share: float = 0.0) -> DataFrame:
         """Score, and add ``contributions``: each feature's Shapley value for the probability.
 
-        With an ``effort`` they are estimated, at the cost of that many visits to each node. Either
-        way, the base value plus a row's contributions is its probability.
+        With a ``min_share`` they are estimated at the nodes that fewer training rows than that
+        reach. Either way, the base value plus a row's contributions is its probability.
         """
-        summer = ShapleySums if effort is None else partial(EstimatedSums, n_points=effort)
+        summer = partial(EstimatedSums, min_share=min_share) if min_share else ShapleySums
         results = {**self._verdict(), "contributions": F.slice("_means", 2, len(self.features))}
         return self._with_means(df, summer).withColumns(results).drop("_means")
 
-    def least_effort(self, sample: DataFrame, tolerance: float) -> int | None:
-        """The lowest effort whose summed error on these rows is within that share of the truth."""
-        exact = self.explain(sample).withColumnRenamed("contributions", "exact")
-        for effort in range(1, (len(self.features) + 1) // 2):
-            both = self.explain(exact, effort).withColumnRenamed("contributions", "estimate")
-            pairs = both.select(F.inline(F.arrays_zip("exact", "estimate")))
-            error, size = pairs.selectExpr("sum(abs(estimate - exact))", "sum(abs(exact))").first()
-            if not size or error <= tolerance * size:
-                return effort
-        return None
+    def with_interactions(self, df: DataFrame) -> DataFrame:
+        """Add ``interactions``: the Shapley interaction of each pair of features, not halved."""
+        pairs = F.slice("_means", 2, math.comb(len(self.features), 2))
+        summed = self._with_means(df, InteractionSums)
+        return summed.withColumn("interactions", pairs).drop("_means")
 
     def count_visits(self, df: DataFrame, label: str) -> DataFrame:
         """Per node, the rows with label 0 (``n0``) and label 1 (``n1``) that reach it."""
@@ -190,37 +191,3 @@ class Forest:
             .groupBy("tree_no", "node_no")
             .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
         )
-
-    def cut_down(self, n_trees: int, max_depth: int) -> Forest:
-        """The first trees only, each ended after ``max_depth`` splits.
-
-        Trees are grown independently and from the top, so this is a forest of the smaller size.
-        """
-        features = self.features
-
-        def cut(tree: pa.Table) -> pa.Table:
-            trees = Trees(tree, features)
-            splitting = np.concatenate([trees.roots[:0], *trees.levels[:max_depth]])
-            kept = np.concatenate([trees.roots, trees.children[splitting].ravel()])
-            return pa.table(
-                [trees.tree_no[kept], trees.node_no[kept], np.isin(kept, splitting)],
-                ["tree_no", "node_no", "splits"],
-            )
-
-        nodes = self.nodes.where(F.col("tree_no") < n_trees)
-        kept = nodes.groupBy("tree_no").applyInArrow(cut, _KEPT_SCHEMA)
-        return Forest(with_leaf_marks(nodes.join(kept, ["tree_no", "node_no"]), "splits"), features)
-
-
-def with_leaf_marks(nodes: DataFrame, splits: str) -> DataFrame:
-    """The columns of a node table. A node is a leaf unless the SQL condition ``splits`` holds."""
-    return nodes.selectExpr(
-        "tree_no",
-        "node_no",
-        f"if({splits}, feature, '') AS feature",
-        f"if({splits}, threshold, 0D) AS threshold",
-        f"if({splits}, left_no, -1) AS left_no",
-        f"if({splits}, right_no, -1) AS right_no",
-        "n0",
-        "n1",
-    )

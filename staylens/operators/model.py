@@ -22,16 +22,21 @@ from staylens.sources.versioned import Versions
 N_REASONS = 5
 
 _REASONS_NOTE = "reasons.txt"
+_KEY_NOTE = "key.txt"
 
 
 @dataclass(frozen=True)
 class Model:
-    """Scores raw rows, batch or streaming. Every row and every column of the input is kept."""
+    """Scores raw rows, batch or streaming. Every row and every column of the input is kept.
+
+    ``key`` is the column that identified a row in training. Scoring jobs put it before each result.
+    """
 
     preparation: Preparation
     forest: Forest
     name: str = LIVE
     n_reasons: int = 0
+    key: str | None = None
 
     def __post_init__(self) -> None:
         check_reasons(self.n_reasons, self.features)
@@ -50,8 +55,8 @@ class Model:
         return ["prediction", "probability", *reason_columns(self.n_reasons)]
 
     def explaining(self, n_reasons: int | None = None) -> Model:
-        """The same fills, codes and trees, now giving reasons: five, unless told otherwise."""
-        usual = min(N_REASONS, len(self.features))
+        """The same fills, codes and trees, giving reasons: by default its own number, or five."""
+        usual = self.n_reasons or min(N_REASONS, len(self.features))
         return replace(self, n_reasons=usual if n_reasons is None else n_reasons)
 
     def score(self, df: DataFrame) -> DataFrame:
@@ -75,7 +80,9 @@ class Model:
             write_preparation = partial(self.preparation.write_tables, folder, self.name)
             write_nodes = partial(nodes.write.parquet, table_path(folder, "model_nodes"))
             side_by_side(spark, [write_preparation, write_nodes])
-            Folder(spark, folder).write_note(_REASONS_NOTE, str(self.n_reasons))
+            notes = Folder(spark, folder)
+            notes.write_note(_REASONS_NOTE, str(self.n_reasons))
+            notes.write_note(_KEY_NOTE, self.key or "")
         return folder
 
     @classmethod
@@ -94,8 +101,9 @@ class Model:
         read_preparation = partial(Preparation.read_tables, spark, folder, name)
         read_forest = partial(Forest, nodes.drop("model_name"), read_spec(spark, folder).features)
         preparation, forest = side_by_side(spark, [read_preparation, read_forest])
-        n_reasons = int(Folder(spark, folder).read_note(_REASONS_NOTE) or 0)
-        return cls(preparation, forest, name, n_reasons)
+        notes = Folder(spark, folder)
+        n_reasons = int(notes.read_note(_REASONS_NOTE) or 0)
+        return cls(preparation, forest, name, n_reasons, notes.read_note(_KEY_NOTE) or None)
 
 
 def model_names(spark: SparkSession, folder: str) -> list[str]:

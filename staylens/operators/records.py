@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from staylens.functions.cells import field_label, is_text, quoted
 from staylens.schema import ARRIVAL_ORDER, INPUTS, LABEL
+from staylens.sources.versioned import KeyedTable
+from staylens.sources.workspace import materialize
 
 
 def is_labelled(df: DataFrame, label: str = LABEL) -> Column:
@@ -43,6 +45,11 @@ def recency() -> Column:
     return F.struct("as_of", "record_id")
 
 
+def utc_day(name: str) -> Column:
+    """A timestamp's date in UTC, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({quoted(name)}) / 86400) AS INT))")
+
+
 def latest_per_customer(feed: DataFrame, *columns: str) -> DataFrame:
     """``customer_id`` and these columns of each known customer's latest record."""
     return (
@@ -53,13 +60,13 @@ def latest_per_customer(feed: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def newer_records(feed: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+def newer_records(feed: DataFrame, stored: KeyedTable, *columns: str) -> DataFrame:
     """Each customer's latest record in ``feed``, unless ``stored`` has that one or a later one.
 
     ``stored`` has one row per customer. The result has the ids, ``as_of`` and the given columns.
     """
-    latest = latest_per_customer(feed, "record_id", "as_of", *columns)
-    known = stored.select("customer_id", recency().alias("_known"))
+    latest = materialize(latest_per_customer(feed, "record_id", "as_of", *columns))
+    known = stored.rows_for(latest).select("customer_id", recency().alias("_known"))
     is_news = F.col("_known").isNull() | (recency() > F.col("_known"))
     return latest.join(known, "customer_id", "left").where(is_news).drop("_known")
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from staylens.functions.cells import quoted
 from staylens.functions.draws import SEED, random_long
 from staylens.functions.reasons import feature_names
-from staylens.operators.forest import Forest, with_leaf_marks
+from staylens.operators.cleaning import read_inputs, with_known_kinds
+from staylens.operators.forest import Forest
 from staylens.operators.model import Model
 from staylens.operators.preparation import FEATURE_VALUES, Preparation
 from staylens.schema import CHURN_SPEC, LABEL, FeatureSpec, InputError
+from staylens.sources.tables import write_table
 from staylens.sources.workspace import materialize, new_folder
 
 # Rows per task, and up to how many tasks that holds. Small tables should still use several cores,
@@ -36,16 +38,23 @@ class ForestSettings:
     """How a forest is grown: by Gini impurity, each tree on its own bootstrap sample.
 
     Each split tries ``floor(sqrt(p))`` of the ``p`` features, at up to ``max_bins - 1`` thresholds.
-    The depth bounds the model's size, and so the cost of explaining a row, however large the
-    table; it can be up to 30. ``balanced`` gives both classes the same total weight.
+    By default trees are fully grown, to MLlib's limit of 30 levels, so the model grows with the
+    table. A lesser depth bounds its size and the cost of explaining a row; so does ``max_rows``,
+    which fits the trees on a repeatable sample of about that many rows. ``balanced`` gives both
+    classes the same total weight.
     """
 
     n_trees: int = 100
-    max_depth: int = 6
+    max_depth: int = 30
     max_bins: int = 32
     min_leaf_rows: int = 1
     balanced: bool = False
     seed: int = SEED
+    max_rows: int | None = None
+
+
+# For jobs whose model must stay small however large the table is.
+SHALLOW = ForestSettings(max_depth=6)
 
 
 class TrainingSet:
@@ -61,17 +70,21 @@ class TrainingSet:
     ):
         if key in spec.features or label in spec.features:
             raise InputError(f"the key {key} and the label {label} cannot be features")
-        self._class_sizes = dict(rows.groupBy(quoted(label)).count().collect())
+        self._key, spec = key, with_known_kinds(rows, spec)
+        marks = {"_place": random_long(key, "layout"), "_label": F.col(quoted(label))}
+        parsed = read_inputs(rows, spec).withColumns(marks)
+        # The one pass over the rows. Each statistic then reads only its own columns of this table.
+        folder = new_folder(rows.sparkSession, "parsed-rows")
+        parsed = write_table(parsed.select(*marks, *map(quoted, spec.inputs)), folder)
+        self._class_sizes = dict(parsed.groupBy("_label").count().collect())
         self.n_rows = sum(self._class_sizes.values())
         if not self.n_rows or not self._class_sizes.keys() <= {0, 1}:
             raise InputError(f"training needs rows, and {label} must be 0 or 1 in each")
-        self.preparation = Preparation.learn(rows, spec)
+        self.preparation = Preparation.learn(parsed, spec)
 
         n_tasks = max(min(math.ceil(self.n_rows / size), most) for size, most in _TASK_SIZES)
-        matrix = self.preparation.with_feature_values(rows).select(
-            random_long(key, "layout").alias("place"),
-            F.col(quoted(label)).alias("label"),
-            FEATURE_VALUES,
+        matrix = self.preparation.with_feature_values(parsed).selectExpr(
+            "_place AS place", "_label AS label", FEATURE_VALUES
         )
         laid_out = matrix.repartition(n_tasks, "place").sortWithinPartitions(*matrix.columns)
         self._matrix = materialize(laid_out.drop("place"))
@@ -97,7 +110,8 @@ class TrainingSet:
             for name in features
         )
         stayer_weight, leaver_weight = self._class_weights() if settings.balanced else (1, 1)
-        examples = self._matrix.select(
+        share = min(1.0, (settings.max_rows or self.n_rows) / self.n_rows)
+        examples = self._matrix.sample(share, settings.seed).select(
             "label",
             array_to_vector(F.expr(f"array({values})")).alias("features"),
             F.expr(f"if(label = 1, {leaver_weight}, {stayer_weight})").alias("weight"),
@@ -117,7 +131,7 @@ class TrainingSet:
             seed=settings.seed,
         ).fit(examples)
         nodes = node_table(examples.sparkSession, fitted, features)
-        return Model(self.preparation, Forest(nodes, all_features))
+        return Model(self.preparation, Forest(nodes, all_features), key=self._key)
 
 
 def node_table(
@@ -130,14 +144,14 @@ def node_table(
     nodes = saved.withColumn("names", feature_names(features)).selectExpr(
         "treeID AS tree_no",
         "id AS node_no",
-        "get(names, split.featureIndex) AS feature",
-        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "if(leftChild < 0, '', get(names, split.featureIndex)) AS feature",
+        "if(leftChild < 0, 0D, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
         "leftChild AS left_no",
         "rightChild AS right_no",
         "CAST(impurityStats[0] - impurityStats[1] AS BIGINT) AS n0",
         "CAST(impurityStats[1] AS BIGINT) AS n1",
     )
-    return with_leaf_marks(nodes.where("n0 + n1 > 0"), "left_no >= 0")
+    return nodes.where("n0 + n1 > 0")
 
 
 def impurity_importance(forest: Forest) -> dict[str, float]:

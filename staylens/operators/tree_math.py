@@ -14,6 +14,8 @@ leaf of value ``v`` then gives feature ``i``
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +23,20 @@ import pyarrow as pa
 
 # A subtree gets one lookup table if this many yes-or-no facts about a row decide what it gives.
 TABLE_BITS = 10
-# Tables beyond this size in a task are not kept; their entries are computed for each batch.
+# Tables beyond this size in a task are not kept; they are built again for each pass of rows.
 TABLE_BYTES = 128 * 2**20
 
-# In single precision, a share nearer than this to 0 or 1 would lead to a division by zero.
-_LEAST_SHARE = 1e-5
+
+def gathered(batches: Iterator[pa.Array], n_rows: int) -> Iterator[pa.Array]:
+    """The batches, joined until they have that many rows."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield pa.concat_arrays(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_arrays(waiting)
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -48,6 +59,11 @@ def _gauss_legendre(n_points: int) -> np.ndarray:
     return np.array([points + 1, weights]) / 2
 
 
+def _followed(strayed: np.ndarray, n_features: int) -> np.ndarray:
+    """A line of ``o`` per feature, from bit patterns in which a set bit stands for 0."""
+    return 1.0 - (strayed >> np.arange(n_features)[:, None] & 1)
+
+
 class Trees:
     """Whole trees of a node table as flat arrays. Both children of a leaf are the leaf itself."""
 
@@ -78,6 +94,16 @@ class Trees:
         for level in reversed(self.levels):
             self.height[level] = 1 + self.height[self.children[level]].max(1)
             self.n_splits[level] = 1 + self.n_splits[self.children[level]].sum(1)
+        self.n_features = len(features)
+        self.longest_path = min(self.height.max(), self.n_features)
+
+    def ended_at(self, ends: np.ndarray) -> Trees:
+        """The trees as :class:`ShapleySums` sees them if the marked nodes are leaves."""
+        top = copy(self)
+        top.is_leaf, top.n_splits = self.is_leaf | ends, np.zeros_like(self.n_splits)
+        for level in reversed(self.levels):
+            top.n_splits[level] = ~ends[level] * (1 + top.n_splits[self.children[level]].sum(1))
+        return top
 
     def comparable(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``x`` twice over, with nulls going left and going right, and the line each node reads."""
@@ -128,14 +154,18 @@ class ShapleySums:
 
     What a small subtree gives a row depends on a few bits only: where the row strayed from the
     path to it, and how the row goes at the splits inside. The results for all bit patterns are
-    tabulated once per task, and each row then costs one lookup per subtree.
+    tabulated, and each row then costs one lookup per subtree.
     """
 
     def __init__(self, trees: Trees):
         self._trees = trees
         self._tables = {}
         self._table_bytes = 0
-        self._quadratures = {}
+        self._rules = [_gauss_legendre(n // 2 + 1) for n in range(trees.longest_path + 1)]
+        self._all_patterns = [_followed(np.arange(2**n), n) for n in range(TABLE_BITS + 1)]
+
+    def _n_lines(self) -> int:
+        return 1 + self._trees.n_features
 
     def _descend(self, start: _Visit, goes_right: Callable, max_bits: int) -> Iterator[_Visit]:
         """Go down to the leaves, or to the subtrees that ``max_bits`` bits describe."""
@@ -158,28 +188,37 @@ class ShapleySums:
         left, right = self._trees.children[node]
         return [node, *self._splits_under(left), *self._splits_under(right)]
 
-    def _unit_leaf(self, shares: np.ndarray, strayed: np.ndarray) -> np.ndarray:
-        """The module's formula for ``v = 1``. Gauss-Legendre points integrate it exactly."""
-        n_points = len(shares) // 2 + 1
-        if n_points not in self._quadratures:
-            self._quadratures[n_points] = _gauss_legendre(n_points)[:, :, None, None]
-        points, weights = self._quadratures[n_points]
-        followed = 1 - (strayed >> np.arange(len(shares))[:, None] & 1)
-        gaps = followed - shares[:, None]
-        factors = shares[:, None] + gaps * points
-        return gaps * (weights * factors.prod(1, keepdims=True) / factors).sum(0)
+    def _unit_leaf(self, shares: dict, followed: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """The module's formula for ``v = 1``: the lines of the result, and their values.
+
+        Gauss-Legendre points integrate it exactly. The product over all features is a matrix
+        product of logarithms, and each feature's own factor is then divided out.
+        """
+        z, (t, weights) = np.array([*shares.values()])[:, None], self._rules[len(shares)]
+        if_strayed = z * (1 - t)
+        if_followed = if_strayed + t
+        products = np.exp(np.log(if_followed / if_strayed).T @ followed)
+        weights = weights * if_strayed.prod(0)
+        loss = weights / (1 - t)
+        gain = weights * (1 - z) / if_followed
+        return [1 + i for i in shares], followed * ((gain + loss) @ products) - loss @ products
 
     def _tabulate(self, top: _Visit, bit_of: dict, patterns: np.ndarray) -> dict[int, np.ndarray]:
         """What the subtree adds to each line of the result, for each of the bit patterns."""
         start = top._replace(strayed=patterns & ((1 << len(top.shares)) - 1))
-        lines = {0: 0.0}
+        table = {}
         for leaf, shares, strayed in self._descend(start, lambda n: patterns >> bit_of[n] & 1, 0):
-            value = self._trees.value[leaf]
-            lines[0] = lines[0] + value * (strayed == 0)
-            parts = value * self._unit_leaf(np.array([*shares.values()]), strayed)
-            for feature, part in zip(shares, parts):
-                lines[1 + feature] = lines.get(1 + feature, 0.0) + part
-        return lines
+            if not (value := self._trees.value[leaf]):
+                continue
+            if len(shares) <= TABLE_BITS:
+                lines, parts = self._unit_leaf(shares, self._all_patterns[len(shares)])
+                parts = (value * parts).take(strayed, axis=1, mode="wrap")
+            else:
+                lines, parts = self._unit_leaf(shares, _followed(strayed, len(shares)))
+                parts *= value
+            for line, part in zip([0, *lines], [value * (strayed == 0), *parts]):
+                table[line] = table[line] + part if line in table else part.copy()
+        return table
 
     def _lookup(self, top: _Visit, bit_of: dict, patterns: np.ndarray) -> tuple[dict, np.ndarray]:
         """The subtree's table, and each row's entry in it."""
@@ -199,7 +238,7 @@ class ShapleySums:
             return both[line_of[node]] > self._trees.threshold[node]
 
         bits = np.int16 if len(x) < 16 else np.int64
-        sums = np.zeros((1 + len(x), x.shape[1]))
+        sums = np.zeros((self._n_lines(), x.shape[1]))
         for root in self._trees.roots:
             start = _Visit(root, {}, np.zeros(x.shape[1], bits))
             for top in self._descend(start, goes_right, TABLE_BITS):
@@ -212,62 +251,52 @@ class ShapleySums:
         return sums
 
 
+class InteractionSums(ShapleySums):
+    """Like :class:`LeafSums`, with a further line per pair of features: their Shapley interaction.
+
+    Pairs come in the order of ``itertools.combinations``. In the module's formula both features
+    give a factor ``o - z``, and both are left out of the product.
+    """
+
+    def __init__(self, trees: Trees):
+        super().__init__(trees)
+        pairs = combinations(range(trees.n_features), 2)
+        self._line_of = {frozenset(pair): line for line, pair in enumerate(pairs, 1)}
+
+    def _n_lines(self) -> int:
+        return 1 + len(self._line_of)
+
+    def _unit_leaf(self, shares: dict, followed: np.ndarray) -> tuple[list[int], np.ndarray]:
+        z, (t, weights) = np.array([*shares.values()])[:, None], self._rules[len(shares)]
+        factors = z + (followed - z) * t[:, None, None]
+        slopes = (followed - z) / factors
+        a, b = np.triu_indices(len(shares), 1)
+        parts = np.einsum("t,tp,tip->ip", weights, factors.prod(1), slopes[:, a] * slopes[:, b])
+        return [self._line_of[frozenset(pair)] for pair in combinations(shares, 2)], parts
+
+
 class EstimatedSums:
-    """Like :class:`ShapleySums`, with fewer points than the integral needs to be exact.
+    """Like :class:`ShapleySums`, exact only at nodes that ``min_share`` of the training rows reach.
 
-    The integrand is the slope of a tree's expected value when each feature is known with chance
-    ``t``. One visit to each split gives it, without tables, however deep the tree. What the
-    estimates then lack of the row's exact total is shared out in proportion to their size.
+    Below those, a row follows just its own path, and each step's change in value goes to the
+    feature that was asked. That part is one lookup per tree, so the cost depends on ``min_share``
+    and hardly on the size of the trees. The estimates still add up to the row's exact total.
     """
 
-    def __init__(self, trees: Trees, n_points: int):
-        self._trees = trees
-        self._rule = _gauss_legendre(n_points).T.tolist()
-        self._features_under = [set() for _ in trees.feature]
-        for node in np.concatenate(trees.levels)[::-1]:
-            left, right = (self._features_under[child] for child in trees.children[node])
-            self._features_under[node] = left | right | {trees.feature[node]}
-
-    def _slopes(self, x: np.ndarray, t: float) -> np.ndarray:
-        trees = self._trees
-        both, line_of = trees.comparable(x)
-        slopes = np.zeros(x.shape, np.float32)
-
-        def expected_value(node: int, reach: np.ndarray, known: dict) -> np.ndarray:
-            """``known`` has the chance that a feature is known, for rows that came this way."""
-            feature, children = trees.feature[node], trees.children[node]
-            chance = known.get(feature, t)
-            if_known = (both[line_of[node]] > trees.threshold[node]).astype(np.float32)
-            share = float(trees.cover[children[1]] / trees.cover[node])
-            if_unknown = min(max(share, _LEAST_SHARE), 1 - _LEAST_SHARE)
-            pull = if_known - if_unknown
-            goes_right = if_unknown + chance * pull
-
-            values = trees.value[children].tolist()
-            for side, child in enumerate(children):
-                if not trees.is_leaf[child]:
-                    taken, known_below = goes_right if side else 1 - goes_right, known
-                    if feature in self._features_under[child]:
-                        follows = if_known if side else 1 - if_known
-                        known_below = {**known, feature: chance * follows / taken}
-                    values[side] = expected_value(child, reach * taken, known_below)
-            if feature in known:
-                pull *= chance * (1 - chance) / (t * (1 - t))
-            gain = values[1] - values[0]
-            slopes[feature] += pull * reach * gain
-            return values[0] + goes_right * gain
-
-        for root in trees.levels[0]:
-            expected_value(root, 1.0, {})
-        return slopes.astype(float)
+    def __init__(self, trees: Trees, min_share: float):
+        root_cover = np.repeat(trees.cover[trees.roots], np.diff([*trees.roots, len(trees.cover)]))
+        is_minor = trees.cover < min_share * root_cover
+        self._trees, self._top_sums = trees, ShapleySums(trees.ended_at(is_minor))
+        self._steps = np.zeros((len(is_minor), trees.n_features))
+        for level in trees.levels:
+            minor = level[is_minor[level]]
+            for child in trees.children[minor].T:
+                self._steps[child] = self._steps[minor]
+                self._steps[child, trees.feature[minor]] += trees.value[child] - trees.value[minor]
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        trees = self._trees
-        total = LeafSums(trees)(x)
-        estimates = sum(weight * self._slopes(x, t) for t, weight in self._rule)
-        used = np.isin(np.arange(len(x)), trees.feature[~trees.is_leaf])
-        if used.any():
-            lacking = total - trees.value[trees.roots].sum() - estimates.sum(0)
-            sizes = np.abs(estimates) + 1e-30 * used[:, None]
-            estimates += lacking * sizes / sizes.sum(0)
-        return np.concatenate([total, estimates])
+        total, steps = np.zeros(x.shape[1]), np.zeros(x.shape[::-1])
+        for leaf in self._trees.leaves(x):
+            total += _take(self._trees.value, leaf)
+            steps += self._steps.take(leaf, axis=0, mode="wrap")
+        return np.vstack([total, self._top_sums(x)[1:] + steps.T])

@@ -59,3 +59,15 @@ class PlainForest:
             )
             for feature in row
         ]
+
+    def interaction(self, row: dict, a: str, b: str) -> float:
+        def worth(*names: str) -> float:
+            return self.probability({name: row[name] for name in names})
+
+        others = [name for name in row if name not in (a, b)]
+        return sum(
+            (worth(*rest, a, b) - worth(*rest, a) - worth(*rest, b) + worth(*rest))
+            / ((len(others) + 1) * math.comb(len(others), size))
+            for size in range(len(others) + 1)
+            for rest in combinations(others, size)
+        )

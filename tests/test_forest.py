@@ -1,6 +1,7 @@
 """Scoring and explaining with a forest, against hand-worked and brute-force values."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -92,16 +93,19 @@ def test_contributions_are_the_shapley_values(forest, rows, monkeypatch, limits)
     assert_exact(forest.explain(rows))
 
 
-def test_a_row_scores_the_same_alone_and_in_a_batch(forest, rows, setting):
+def test_a_row_scores_the_same_alone_and_in_a_batch(forest, rows, setting, monkeypatch):
     together = rows_of(forest.explain(rows.coalesce(1)))
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-    assert rows_of(forest.explain(rows)) == together
+    for rows_per_pass in (1, 4):
+        monkeypatch.setattr(forest_module, "ROWS_PER_PASS", rows_per_pass)
+        assert rows_of(forest.explain(rows.coalesce(2))) == together
     assert rows_of(forest.score(rows)) == [row[:-1] for row in together]
 
 
-def test_a_forest_too_large_to_send_at_once_gives_the_same(table, forest, rows, monkeypatch):
+@pytest.mark.parametrize("limit", [len(NODES) // 2, 3], ids=["several trees", "less than a tree"])
+def test_a_forest_too_large_to_send_at_once_gives_the_same(table, forest, rows, monkeypatch, limit):
     labelled = rows.selectExpr("*", "id % 2 AS label")
-    monkeypatch.setattr(forest_module, "MAX_SLICE_NODES", len(NODES) // 2)
+    monkeypatch.setattr(forest_module, "MAX_SLICE_NODES", limit)
     sliced = Forest(table(NODES, NODES_SCHEMA), FEATURES)
     assert (sliced.base_value, sliced.n_leaves) == (forest.base_value, forest.n_leaves)
     assert_exact(sliced.explain(rows))
@@ -118,30 +122,34 @@ def test_many_features_along_a_very_long_path(table):
         nodes += [(0, 2 * level, *split, below + 1, below), (0, 2 * level + 1, "", 0, -1, -1, 1, 1)]
     forest = Forest(table(nodes, NODES_SCHEMA), features)
     rows = table(enumerate([[999] * 40, [50] * 40]), ROWS_SCHEMA)
-    for effort in (None, 1):
-        explained = forest.explain(rows, effort).collect()
+    for min_share in (0, 0.5):
+        explained = forest.explain(rows, min_share).collect()
         assert [row.probability for row in explained] == [0, 0.5]
         assert [forest.base_value + sum(row.contributions) for row in explained] == approx([0, 0.5])
 
 
-@pytest.mark.parametrize(("effort", "tolerance"), [(1, 0.15), (2, 0.02), (3, 1e-5)])
-def test_estimates_improve_with_effort_and_always_add_up(forest, rows, effort, tolerance):
+@pytest.mark.parametrize(("min_share", "tolerance"), [(0.015, 0.15), (0.002, 0.02), (1e-6, 1e-5)])
+def test_estimates_improve_with_effort_and_always_add_up(forest, rows, min_share, tolerance):
     exact = np.array(column_of(forest.explain(rows), "contributions"))
-    estimated = np.array(column_of(forest.explain(rows, effort), "contributions"))
+    estimated = np.array(column_of(forest.explain(rows, min_share), "contributions"))
     assert np.abs(estimated - exact).sum() < tolerance * np.abs(exact).sum()
     assert estimated.sum(1) == approx(exact.sum(1), abs=1e-12)
     assert not estimated[:, -1].any()
-    assert forest.least_effort(rows, tolerance) == effort
 
 
-def test_a_forest_cut_down_keeps_the_top_of_its_first_trees(table):
-    small = Forest(table(WORKED_NODES, NODES_SCHEMA), WORKED_FEATURES).cut_down(1, 1)
-    assert sorted(rows_of(small.nodes)) == [
-        WORKED_NODES[0],
-        (0, 1, "", 0, -1, -1, 54, 6),
-        (0, 2, "", 0, -1, -1, 21, 19),
-    ]
-    assert (small.n_trees, small.n_leaves) == (1, 2)
+def test_below_the_exact_top_each_step_goes_to_its_feature(table):
+    forest = Forest(table(WORKED_NODES[:9], NODES_SCHEMA), WORKED_FEATURES)
+    estimated = forest.explain(table([(0, [35, 0, 1, 1])], ROWS_SCHEMA), min_share=2).first()
+    age, products = (0.1 - 0.25) + (0.25 - 1 / 6), 1 / 6 - 0.1
+    assert estimated.contributions == approx([age, 0, products, 0])
+
+
+def test_interactions_follow_their_definition(forest, rows):
+    plain = PlainForest(NODES)
+    for row in forest.with_interactions(rows).take(6):
+        known = dict(zip(FEATURES, row.feature_values))
+        expected = [plain.interaction(known, *pair) for pair in combinations(FEATURES, 2)]
+        assert row.interactions == approx(expected, abs=1e-14)
 
 
 def test_unusable_requests_are_refused(table, forest, rows):
