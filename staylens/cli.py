@@ -31,10 +31,12 @@ from staylens.plans import (
     training,
     upkeep,
 )
-from staylens.schema import CHURN_SPEC, LABEL, FeatureSpec, InputError, Ratio
+from staylens.schema import CHURN_SPEC, LABEL, PLACEHOLDERS, FeatureSpec, InputError, Ratio
 from staylens.session import build_session
+from staylens.sources.folders import require_apart
 from staylens.sources.tables import read_table, write_table
 from staylens.sources.text_files import read_csv
+from staylens.sources.versioned import Versions
 from staylens.streaming import monitors, retraining
 from staylens.streaming.feed import read_feed
 from staylens.streaming.scoring import start_scoring, start_scoring_as_published
@@ -83,25 +85,34 @@ def _ratio(text: str) -> Ratio:
     return Ratio(*parts.groups())
 
 
-def _feature_spec(spark: SparkSession, args: argparse.Namespace) -> FeatureSpec:
-    if args.all_inputs:
-        inputs = read_csv(spark, args.input).drop(args.key, args.label).columns
-        return FeatureSpec(tuple(inputs), ratios=tuple(args.ratios))
+def _feature_spec(args: argparse.Namespace) -> FeatureSpec:
     if args.inputs:
-        return FeatureSpec(tuple(args.inputs), ratios=tuple(args.ratios))
-    return replace(CHURN_SPEC, ratios=(*CHURN_SPEC.ratios, *args.ratios))
+        spec = FeatureSpec(tuple(args.inputs), ratios=tuple(args.ratios))
+    else:
+        spec = replace(CHURN_SPEC, ratios=(*CHURN_SPEC.ratios, *args.ratios))
+    return replace(spec, placeholders=tuple(args.missing), excluded=tuple(args.exclude))
+
+
+def _forest_settings(args: argparse.Namespace) -> ForestSettings:
+    sizes = {"n_trees": args.trees, "max_depth": args.max_depth, "max_rows": args.max_rows}
+    return ForestSettings(**sizes, balanced=args.balanced)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on a CSV file, test it on held-out rows, and save it."""
+    if args.all_inputs:
+        rows = read_csv(spark, args.input, multiline=args.multiline)
+        args.inputs = rows.drop(args.key, args.label).columns
     run = training.train_from_csv(
         spark,
         args.input,
         args.model,
+        multiline=args.multiline,
         key=args.key,
         label=args.label,
-        spec=_feature_spec(spark, args),
-        settings=ForestSettings(args.trees, args.max_depth, balanced=args.balanced),
+        spec=_feature_spec(args),
+        settings=_forest_settings(args),
+        n_reasons=args.reasons,
         unique_key=not args.keys_repeat,
     )
     run.confusion.orderBy(*run.confusion.columns).show()
@@ -117,11 +128,14 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         model_name=args.model_name,
         n_reasons=args.reasons,
         keep=args.keep,
+        multiline=args.multiline,
+        in_order=not args.any_order,
     )
 
 
 def _score_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a folder of CSV files, each by its own header and into a folder of its own."""
+    require_apart(spark, args.input, args.output)
     model = Model.load(spark, args.model, args.model_name).explaining(args.reasons)
     scoring.score_delivery(Delivery.at(spark, args.input), model, args.output, args.key)
 
@@ -134,7 +148,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a CSV file of customers again with a stand-in satisfaction score."""
     names = {"key": args.key, "products": args.products, "label": args.label}
-    satisfaction.add_satisfaction_to_csv(spark, args.input, args.output, **names)
+    satisfaction.add_satisfaction_to_csv(spark, args.input, args.output, args.multiline, **names)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +156,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     Model.load(spark, args.model, args.model_name).save(args.output)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and publish a model if the stream "labels" has stored new ones since the last."""
+    customers = read_table(spark, args.data_dir, "churn_source")
+    model = retraining.retrain(customers, args.job_dir, args.model, _forest_settings(args))
+    print(f"published {model.name}" if model else "no new labels")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the old versions of a model or table, which may be deleted once nothing reads them."""
+    for version in Versions(spark, args.location).superseded():
+        print(version)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job or report on the tables of a data folder."""
     job = table_jobs()[args.job]
@@ -149,6 +176,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise InputError(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    if args.save:
+        require_apart(spark, args.data_dir, args.save)
     result = job(spark, args.data_dir, **options)
     if args.save:
         write_table(result, args.save)
@@ -161,15 +190,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = read_feed(spark, args.landing_dir)
     if args.job == "fills":
         query = monitors.start_fill_values(feed, args.job_dir, args.every)
+    elif args.job == "labels":
+        query = retraining.start_storing_labels(feed, args.job_dir, args.every)
     elif not args.model:
         raise InputError(f"{args.job} needs --model")
     elif args.job == "published-scores":
         query = start_scoring_as_published(feed, args.model, args.job_dir, args.every)
-    elif args.job == "retrain":
-        if not args.data_dir:
-            raise InputError("retrain needs --data-dir")
-        customers = read_table(spark, args.data_dir, "churn_source")
-        query = retraining.start_retraining(feed, customers, args.model, args.job_dir, args.every)
     else:
         model = Model.load(spark, args.model, args.model_name)
         query = STREAMS_WITH_MODEL[args.job](feed, model, args.job_dir, args.every)
@@ -192,17 +218,20 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--inputs", nargs="+", help="columns to learn from, if not the churn inputs")
     train.add_argument("--all-inputs", action="store_true", help="learn from every other column")
     train.add_argument("--ratios", nargs="+", type=_ratio, default=[], metavar="NAME=A/B")
-    train.add_argument("--trees", type=int, default=ForestSettings.n_trees)
-    train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
-    train.add_argument("--balanced", action="store_true", help="weigh both classes the same")
+    train.add_argument("--exclude", nargs="+", default=[], help="columns never to learn from")
+    train.add_argument("--missing", nargs="*", default=PLACEHOLDERS, help="texts for no value")
+    retrain = command("retrain", _retrain, "data_dir", "job_dir", "model")
 
     score = command("score", _score, "input", "model", "output")
     score.add_argument("--keep", nargs="*", help="input columns to repeat (default: the ids)")
+    score.add_argument("--any-order", action="store_true", help="save the sort into input order")
     score_files = command("score-files", _score_files, "input", "model", "output")
+    score_files.add_argument("--key", help="the id column, if not the one that the model saved")
     preview = command("preview", _preview, "input", "model")
     enrich = command("enrich", _enrich, "input", "output")
     enrich.add_argument("--products", default="num_of_products")
     publish = command("publish", _publish, "model", "output")
+    command("superseded", _superseded, "location")
 
     run = command("run", _run)
     run.add_argument("job", choices=table_jobs(), metavar="JOB", help=", ".join(table_jobs()))
@@ -211,20 +240,25 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the result here as Parquet and don't print it")
 
     stream = command("stream", _stream)
-    streams = [*STREAMS_WITH_MODEL, "published-scores", "retrain", "fills"]
+    streams = [*STREAMS_WITH_MODEL, "published-scores", "labels", "fills"]
     stream.add_argument("job", choices=streams)
     stream.add_argument("landing_dir")
     stream.add_argument("job_dir")
     stream.add_argument("--model")
-    stream.add_argument("--data-dir", help="the folder with the training table")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    for has_key in (train, score_files, enrich):
-        has_key.add_argument("--key", default="customer_id")
+    for grows in (train, retrain):
+        grows.add_argument("--trees", type=int, default=ForestSettings.n_trees)
+        grows.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+        grows.add_argument("--max-rows", type=int, help="fit the trees on a sample of this size")
+        grows.add_argument("--balanced", action="store_true", help="weigh both classes the same")
+    for reads_csv in (train, score, enrich):
+        reads_csv.add_argument("--multiline", action="store_true", help="fields may span lines")
     for has_label in (train, enrich):
+        has_label.add_argument("--key", default="customer_id")
         has_label.add_argument("--label", default=LABEL)
-    for explains in (score, score_files):
-        explains.add_argument("--reasons", type=int, help="how many to give, if not five")
+    for explains in (train, score, score_files):
+        explains.add_argument("--reasons", type=int, help="how many (default: as saved, or five)")
     for loads_model in (score, score_files, preview, publish, run, stream):
         loads_model.add_argument("--model-name", help="which one, if the folder has several models")
     return parser

@@ -22,7 +22,7 @@ from staylens.schema import (
 )
 from staylens.sources.tables import read_table
 from staylens.sources.versioned import Versions
-from staylens.sources.workspace import materialize, new_folder
+from staylens.sources.workspace import materialize, output_folder
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,10 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the preparation as ``pyspark.ml`` stages, save it, and prepare the feed with the copy."""
+    output_dir = output_folder(spark, data_dir, output_dir, "stages")
     customers = read_table(spark, data_dir, "churn_source")
     fitted = Pipeline(stages=preparation_stages(CHURN_SPEC)).fit(customers)
-    with Versions(spark, output_dir or new_folder(spark, "stages")).adding() as folder:
+    with Versions(spark, output_dir).adding() as folder:
         fitted.save(folder)
     feed = read_table(spark, data_dir, "scoring_feed")
     return PipelineModel.load(folder).transform(feed).select("record_id", *FEATURES)

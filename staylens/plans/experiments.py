@@ -20,12 +20,12 @@ from staylens.operators.model import Model
 from staylens.operators.preparation import FEATURE_VALUES
 from staylens.operators.records import labelled, latest_per_customer, once_each, stack_tables
 from staylens.operators.splitting import Split, deal_folds, hold_out
-from staylens.operators.training import ForestSettings, TrainingSet, impurity_importance
+from staylens.operators.training import SHALLOW, ForestSettings, TrainingSet, impurity_importance
 from staylens.plans.training import report_confusion
 from staylens.schema import CHURN_SPEC, FEATURES, INPUTS, LABEL, SATISFACTION, FeatureSpec
 from staylens.session import side_by_side
 from staylens.sources.tables import read_table, write_table
-from staylens.sources.workspace import materialize, new_folder
+from staylens.sources.workspace import materialize, new_folder, output_folder
 
 # For each variant of the ablation, the features that it goes without.
 ABLATIONS = {
@@ -61,7 +61,7 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Grow one forest per named set of features on the same customers, and test each."""
     training = TrainingSet(split.train, "customer_id", spec=spec)
-    growing = [partial(training.grow, features=features) for features in variants.values()]
+    growing = [partial(training.grow, SHALLOW, features) for features in variants.values()]
     models = side_by_side(split.rows.sparkSession, growing)
     return _measure(
         _score_held_out(split, models),
@@ -99,17 +99,18 @@ def cross_validate_forest(
 
     Each fold's confusion matrix and accuracy are logged and stored in ``output_dir``.
     """
+    output_dir = output_folder(spark, data_dir, output_dir, "folds")
     customers = labelled(read_table(spark, data_dir, "churn_source"))
 
     def out_of_fold(split: Split) -> DataFrame:
-        return TrainingSet(split.train, "customer_id").grow().score(split.test)
+        return TrainingSet(split.train, "customer_id").grow(SHALLOW).score(split.test)
 
     folds = [partial(out_of_fold, split) for split in deal_folds(customers, "customer_id", n_folds)]
     scored = stack_tables(dict(enumerate(side_by_side(spark, folds))), "fold_no")
     columns = ["customer_id", LABEL, "fold_no", "probability", "prediction"]
     scored = materialize(scored.select(columns))
     matrices = confusion_matrix(scored, by=["fold_no"])
-    report_confusion(matrices, output_dir or new_folder(spark, "folds"))
+    report_confusion(matrices, output_dir)
     return scored
 
 
@@ -120,17 +121,13 @@ def tune_forest(
     tree_counts: Sequence[int] = (20, 100),
     depths: Sequence[int] = (4, 8, 12),
 ) -> DataFrame:
-    """Test forests of several sizes, and save the most accurate; ties go to the smaller one.
-
-    Only the largest forest is grown. Its first trees, cut at a lesser depth, are the others.
-    """
+    """Grow and test a forest of each size, and save the most accurate; ties go to the smaller."""
+    output_dir = output_folder(spark, data_dir, output_dir, "best-model")
     split = _split_customers(spark, data_dir)
-    largest = TrainingSet(split.train, "customer_id").grow(
-        ForestSettings(n_trees=max(tree_counts), max_depth=max(depths))
-    )
+    training = TrainingSet(split.train, "customer_id")
     sizes = list(product(tree_counts, depths))
-    forests = side_by_side(spark, [partial(largest.forest.cut_down, *size) for size in sizes])
-    models = {size: replace(largest, forest=forest) for size, forest in zip(sizes, forests)}
+    growing = [partial(training.grow, ForestSettings(*size)) for size in sizes]
+    models = dict(zip(sizes, side_by_side(spark, growing)))
     results = _measure(
         _score_held_out(split, list(models.values())),
         [(*size, split.n_train, split.n_test, models[size].forest.n_leaves) for size in sizes],
@@ -138,7 +135,7 @@ def tune_forest(
     )
     results = materialize(results)
     best = results.orderBy(F.desc("accuracy"), "n_trees", "max_depth").first()
-    models[best.n_trees, best.max_depth].save(output_dir or new_folder(spark, "best-model"))
+    models[best.n_trees, best.max_depth].save(output_dir)
     is_best = (F.col("n_trees") == best.n_trees) & (F.col("max_depth") == best.max_depth)
     return results.withColumn("is_best", is_best)
 
@@ -154,15 +151,16 @@ def eliminate_features(
 
     Importance is read from the trees, so the test rows have no say. The last model is saved.
     """
+    output_dir = output_folder(spark, data_dir, output_dir, "small-model")
     split = _split_customers(spark, data_dir)
     training = TrainingSet(split.train, "customer_id")
-    feature_sets, models = [list(FEATURES)], [training.grow()]
+    feature_sets, models = [list(FEATURES)], [training.grow(SHALLOW)]
     while len(feature_sets[-1]) - drop_at_once >= fewest:
         importance = impurity_importance(models[-1].forest)
         weakest = sorted(feature_sets[-1], key=importance.get)[:drop_at_once]
         feature_sets.append([name for name in feature_sets[-1] if name not in weakest])
-        models.append(training.grow(features=feature_sets[-1]))
-    models[-1].save(output_dir or new_folder(spark, "small-model"))
+        models.append(training.grow(SHALLOW, feature_sets[-1]))
+    models[-1].save(output_dir)
     return _measure(
         _score_held_out(split, models),
         [(no, len(names), names, split.n_test) for no, names in enumerate(feature_sets, 1)],
@@ -186,7 +184,7 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         return small_table(spark, [], f"{schema}, accuracy double, roc_area double")
 
     def test_month(month: date) -> DataFrame:
-        model = TrainingSet(records.where(F.col("month") < month), "record_id").grow()
+        model = TrainingSet(records.where(F.col("month") < month), "record_id").grow(SHALLOW)
         return model.score(records.where(F.col("month") == month))
 
     scored = side_by_side(spark, [partial(test_month, month) for month, *_ in facts])

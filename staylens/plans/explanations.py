@@ -7,12 +7,13 @@ its features by falling absolute contribution.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import present
-from staylens.functions.draws import random_uniform
+from staylens.functions.literals import constant
 from staylens.functions.reasons import check_reasons, feature_names, with_reason_order
 from staylens.operators.model import N_REASONS, Model
 from staylens.operators.preparation import FEATURE_VALUES
@@ -23,7 +24,6 @@ from staylens.sources.tables import read_table
 
 # Features with few enough distinct values to list the contributions of each.
 STEPPED_FEATURES = ("credit_score", "age", "tenure", "num_of_products", "is_active_member")
-TRIAL_RECORDS = 500
 
 
 def _per_feature(template: str, features: Sequence[str]) -> Column:
@@ -82,26 +82,43 @@ def shap_values(spark: SparkSession, data_dir: str, model_name: str = CANDIDATE)
 
 
 def approx_shap_values(
-    spark: SparkSession, data_dir: str, model_name: str = CANDIDATE, tolerance: float = 0.08
+    spark: SparkSession, data_dir: str, model_name: str = CANDIDATE, min_share: float = 0.01
 ) -> DataFrame:
     """Each record's exact probability, with contributions that are estimated to save on deep trees.
 
-    A few hundred records are first explained exactly, to find the least effort that keeps the
-    summed error within ``tolerance`` of the summed contributions.
+    Splits that less than ``min_share`` of the training rows reach are explained roughly. Raising it
+    saves time; by default the summed error is under a tenth of the summed contributions.
     """
     model = Model.load(spark, data_dir, model_name)
-    feed = read_table(spark, data_dir, "scoring_feed")
-
-    def prepared(rows: DataFrame) -> DataFrame:
-        return model.preparation.with_feature_values(once_each(rows, *model.inputs))
-
-    on_trial = random_uniform("record_id", "trial") * feed.count() < TRIAL_RECORDS
-    effort = model.forest.least_effort(prepared(feed.where(on_trial)), tolerance)
+    records = once_each(read_table(spark, data_dir, "scoring_feed"), *model.inputs)
+    explained = model.forest.explain(model.preparation.with_feature_values(records), min_share)
     base_value = F.lit(model.forest.base_value).alias("base_value")
-    explained = model.forest.explain(prepared(feed), effort)
     return explained.select("record_id", "probability", base_value, "contributions")
 
 
+def feature_interactions(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
+    """How much each pair of features moves the customers' scores beyond their separate effects.
+
+    A strong pair is a candidate for a derived feature. One that never shares a path gets zeros.
+    """
+    model = Model.load(spark, data_dir, model_name)
+    prepared = model.preparation.with_feature_values(read_table(spark, data_dir, "churn_source"))
+    names = constant(list(combinations(model.features, 2)), "array<array<string>>")
+    pairs = spark.range(1).select(F.posexplode(names).alias("pair_no", "names"))
+    sizes = (
+        model.forest.with_interactions(prepared)
+        .select(F.posexplode_outer("interactions").alias("pair_no", "interaction"))
+        .groupBy("pair_no")
+        .agg(
+            F.expr("avg(interaction) AS mean_interaction"),
+            F.expr("avg(abs(interaction)) AS mean_abs_interaction"),
+            F.expr("max(abs(interaction)) AS max_abs_interaction"),
+        )
+    )
+    every_pair = pairs.join(sizes, "pair_no", "left").fillna(0.0)
+    return every_pair.selectExpr("names[0] feature_a", "names[1] feature_b", *sizes.columns[1:])
+
+
 def contribution_by_value(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
     """How a feature's push towards leaving changes with its value, over all customers."""
     model = Model.load(spark, data_dir, model_name)

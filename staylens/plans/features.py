@@ -34,7 +34,7 @@ from staylens.schema import (
     FeatureSpec,
 )
 from staylens.sources.tables import read_table, write_table
-from staylens.sources.workspace import materialize, new_folder
+from staylens.sources.workspace import materialize, output_folder
 
 _KIND = "if(coalesce(is_numeric, true), 'double', 'string') AS kind"
 
@@ -105,8 +105,9 @@ def category_dictionary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn the code of every category value in the training table, and store them as a table."""
+    output_dir = output_folder(spark, data_dir, output_dir, "dictionary")
     codes = learn_dictionary(spark, data_dir).codes
-    return write_table(codes, output_dir or new_folder(spark, "dictionary"))
+    return write_table(codes, output_dir)
 
 
 def encode_categories(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
@@ -134,7 +135,7 @@ def prepare_typed_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn the preparation of the typed extract, save it, and apply the copy loaded back."""
+    output_dir = output_folder(spark, data_dir, output_dir, "typed-preparation")
     customers = read_table(spark, data_dir, "typed_customers")
-    output_dir = output_dir or new_folder(spark, "typed-preparation")
     Preparation.learn(customers, TYPED_SPEC).save(output_dir)
     return Preparation.load(spark, output_dir).transform(customers)

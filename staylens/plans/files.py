@@ -17,7 +17,7 @@ from staylens.operators.deliveries import Delivery
 from staylens.schema import CHURN_SPEC, INPUTS, LABEL, NUMERIC_INPUTS, SATISFACTION
 from staylens.sources.tables import read_table, write_table
 from staylens.sources.text_files import read_json_lines, read_typed_csv, write_csv, write_json_lines
-from staylens.sources.workspace import new_folder
+from staylens.sources.workspace import output_folder
 
 DECLARED_COLUMNS = ("customer_id", *INPUTS, LABEL)
 DELIVERED_COLUMNS = (*DECLARED_COLUMNS, SATISFACTION)
@@ -90,9 +90,10 @@ def csv_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     The tables are the subfolders ``quarantined=false`` and ``quarantined=true``. Only the second
     keeps each line's raw text, for whoever has to repair it.
     """
+    output_dir = output_folder(spark, data_dir, output_dir, "typed-lines")
     lines = type_lines(Delivery.at(spark, data_dir))
     lines = lines.withColumn("line_text", F.expr("if(quarantined, line_text, NULL)"))
-    stored = write_table(lines, output_dir or new_folder(spark, "typed-lines"), "quarantined")
+    stored = write_table(lines, output_dir, "quarantined")
     return stored.drop("line_text")
 
 
@@ -106,15 +107,15 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     That is the table itself, except that CSV cannot tell empty text from null.
     """
+    output_dir = output_folder(spark, data_dir, output_dir, "customers-csv")
     customers = read_table(spark, data_dir, "churn_source")
-    output_dir = output_dir or new_folder(spark, "customers-csv")
     write_csv(customers, output_dir)
     return read_typed_csv(spark, output_dir, customers.schema)
 
 
 def json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the typed extract as JSON lines, and return each line with the values read from it."""
+    output_dir = output_folder(spark, data_dir, output_dir, "customers-json")
     customers = typed_source(spark, data_dir)
-    output_dir = output_dir or new_folder(spark, "customers-json")
     write_json_lines(customers, output_dir)
     return read_json_lines(spark, output_dir, customers.schema)

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import is_bad_label, is_placeholder, is_unreadable, number, present
-from staylens.functions.literals import constant
+from staylens.functions.literals import small_table
 from staylens.operators.cleaning import cells
 from staylens.operators.grids import with_all_rows
+from staylens.operators.quantiles import exact_quantiles
 from staylens.operators.records import labelled, once_each, stack_tables
 from staylens.schema import CATEGORIES, INPUTS, LABEL, NUMERIC_INPUTS
 from staylens.sources.tables import read_table, write_table
-from staylens.sources.workspace import materialize, new_folder
+from staylens.sources.workspace import materialize, output_folder
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -130,10 +131,11 @@ def quarantine_bad_records(
     A record is faulty without a customer, with an unreadable number, or with a label other than 0
     or 1. The tables are the subfolders ``quarantined=false`` and ``quarantined=true``.
     """
+    output_dir = output_folder(spark, data_dir, output_dir, "checked-records")
     faulty = reduce(or_, (found for *_, found in _checks()))
     feed = read_table(spark, data_dir, "scoring_feed")
     records = feed.distinct().withColumn("quarantined", faulty)
-    stored = write_table(records, output_dir or new_folder(spark, "checked-records"), "quarantined")
+    stored = write_table(records, output_dir, "quarantined")
     return list_faults(stored.where("quarantined"))
 
 
@@ -188,21 +190,18 @@ def approx_frequent_categories(
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each numeric input in the feed, each a real value within 0.1% of its rank."""
+    """Percentiles of each numeric input in the feed, each one of the input's own values.
+
+    They are located by counts per bin, so no step merges a summary from every task.
+    """
     feed = read_table(spark, data_dir, "scoring_feed")
-    shares = [pct / 100 for pct in PERCENTILES]
-    sketched = (
-        cells(feed, NUMERIC_INPUTS)
-        .withColumn("value", number("cell"))
-        .groupBy("feature")
-        .agg(
-            F.count("value").alias("n_numbers"),
-            F.percentile_approx("value", shares, 2000).alias("values"),
-        )
-    )
-    percentiles = F.posexplode(constant(list(PERCENTILES), "array<int>")).alias("i", "pct")
-    return (
-        with_all_rows(sketched, ["n_numbers"], feature=NUMERIC_INPUTS)
-        .select("*", percentiles)
-        .selectExpr("feature", "pct", "n_numbers", "values[i] AS approx_value")
-    )
+    numbers = materialize(feed.select(*(number(name).alias(name) for name in NUMERIC_INPUTS)))
+    counts = numbers.agg(*map(F.count, NUMERIC_INPUTS)).first()
+    cuts = exact_quantiles(numbers, NUMERIC_INPUTS, 100)
+    rows = [
+        (name, pct, n_numbers, values[pct - 1] if values else None)
+        for name, n_numbers, values in zip(NUMERIC_INPUTS, counts, cuts)
+        for pct in PERCENTILES
+    ]
+    schema = "feature string, pct int, n_numbers bigint, approx_value double"
+    return small_table(spark, rows, schema)

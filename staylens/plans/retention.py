@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from staylens.functions.reasons import feature_names, with_reason_order
 from staylens.operators.cleaning import read_inputs
 from staylens.operators.forest import Forest
+from staylens.operators.lookups import look_up
 from staylens.operators.metrics import risk_step
 from staylens.operators.model import Model
 from staylens.operators.ordering import KeyRanges, with_previous
 from staylens.operators.preparation import FEATURE_VALUES
-from staylens.operators.records import latest_per_customer, once_each
-from staylens.schema import LIVE
+from staylens.operators.records import latest_per_customer, once_each, recency, utc_day
+from staylens.schema import LABEL, LIVE
 from staylens.sources.tables import read_table
 from staylens.sources.workspace import materialize
 
@@ -132,3 +133,33 @@ def what_if_activation(spark: SparkSession, data_dir: str, model_name: str = LIV
         "probability AS probability_if_active",
         "as_is.prediction = 1 AND prediction = 0 AS no_longer_flagged",
     )
+
+
+def warning_lead_time(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
+    """For each customer who left, how often the model would have warned, and how many days ahead.
+
+    ``left_at`` is the customer's first record as a leaver. Only the records before it are scored.
+    """
+    model = Model.load(spark, data_dir, model_name)
+    dated = read_table(spark, data_dir, "scoring_feed").dropna(subset=["customer_id", "as_of"])
+    leavers = dated.where(F.col(LABEL) == "1").groupBy("customer_id")
+    leavers = materialize(leavers.agg(F.min("as_of").alias("left_at")))
+    earlier = model.score(look_up(dated, leavers, ["customer_id"]).where("as_of < left_at"))
+    histories = (
+        once_each(earlier, "customer_id", "as_of", "prediction", "probability")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("n_earlier"),
+            F.sum("prediction").alias("n_warnings"),
+            F.expr("min(if(prediction = 1, as_of, NULL)) AS warned_at"),
+            F.max_by("probability", recency()).alias("last_probability"),
+        )
+    )
+    return leavers.join(histories, "customer_id", "left").select(
+        "customer_id",
+        "left_at",
+        F.zeroifnull("n_earlier").alias("n_earlier"),
+        F.zeroifnull("n_warnings").alias("n_warnings"),
+        F.date_diff(utc_day("left_at"), utc_day("warned_at")).alias("lead_days"),
+        "last_probability",
+    )

@@ -44,3 +44,12 @@ WHAT_IF_ACTIVATION = f"""{scoring(_BOTH_WAYS, "case_id")}
     SELECT customer_id, a.probability, b.probability AS probability_if_active,
            a.prediction = 1 AND b.prediction = 0 AS no_longer_flagged
     FROM scored a JOIN scored b USING (customer_id) WHERE a.active = 0 AND b.active = 1"""
+
+WARNING_LEAD_TIME = f"""{scoring(_DATED, "record_id")},
+    leavers AS (SELECT customer_id, min(as_of) AS left_at FROM scored WHERE exited = '1' GROUP BY 1)
+    SELECT l.customer_id, left_at, count(record_id) AS n_earlier,
+           count(*) FILTER (WHERE prediction = 1) AS n_warnings,
+           (left_at::DATE - min(as_of::DATE) FILTER (WHERE prediction = 1))::INTEGER AS lead_days,
+           arg_max(probability, (as_of, record_id)) AS last_probability
+    FROM leavers l LEFT JOIN scored s ON s.customer_id = l.customer_id AND as_of < left_at
+    GROUP BY l.customer_id, left_at"""

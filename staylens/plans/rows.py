@@ -10,14 +10,15 @@ from staylens.operators.records import first_records
 from staylens.operators.splitting import hold_out
 from staylens.schema import ARRIVAL_ORDER, INPUTS, LABEL, LIVE
 from staylens.sources.tables import read_table, write_table
-from staylens.sources.workspace import materialize, new_folder
+from staylens.sources.workspace import materialize, output_folder
 
 
 def row_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number all scoring rows in arrival order, copies too, and store them in that order."""
+    output_dir = output_folder(spark, data_dir, output_dir, "numbered-rows")
     feed = read_table(spark, data_dir, "scoring_feed").select(*ARRIVAL_ORDER, "customer_id")
     numbered = number_rows(feed, ARRIVAL_ORDER).rows.select("row_no", *feed.columns)
-    return write_table(numbered, output_dir or new_folder(spark, "numbered-rows"))
+    return write_table(numbered, output_dir)
 
 
 def restore_order(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
@@ -42,6 +43,7 @@ def train_test_split(
 
     The two sets are stored with all their columns, in ``held_out=false`` and ``held_out=true``.
     """
+    output_dir = output_folder(spark, data_dir, output_dir, "split")
     split = hold_out(read_table(spark, data_dir, "churn_source"), "customer_id")
-    stored = write_table(split.rows, output_dir or new_folder(spark, "split"), "held_out")
+    stored = write_table(split.rows, output_dir, "held_out")
     return stored.select("customer_id", LABEL, "held_out")

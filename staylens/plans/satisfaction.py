@@ -49,10 +49,10 @@ def with_satisfaction(
 
 
 def add_satisfaction_to_csv(
-    spark: SparkSession, input_path: str, output_dir: str, **column_names: str
+    spark: SparkSession, input_path: str, output_dir: str, multiline: bool = False, **names: str
 ) -> DataFrame:
     """Write a customer file again with the score added. Return its rows with the score's parts."""
     require_apart(spark, input_path, output_dir)
-    enriched = with_satisfaction(read_csv(spark, input_path), **column_names)
+    enriched = with_satisfaction(read_csv(spark, input_path, multiline=multiline), **names)
     write_csv(enriched.drop("base_score", "noise"), output_dir)
     return enriched

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
@@ -14,10 +15,11 @@ from staylens.operators.deliveries import Delivery, with_row_no
 from staylens.operators.model import Model, load_models, with_scores_of_each
 from staylens.operators.records import first_records
 from staylens.schema import ARRIVAL_ORDER, LIVE, require_columns
+from staylens.session import side_by_side
 from staylens.sources.folders import require_apart
 from staylens.sources.tables import has_table, read_table
-from staylens.sources.text_files import read_csv, read_typed_csv, write_csv
-from staylens.sources.workspace import materialize, new_folder
+from staylens.sources.text_files import place_in_files, read_csv, read_typed_csv, write_csv
+from staylens.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +27,38 @@ ID_COLUMNS = ("record_id", "customer_id")
 PREVIEW_RECORDS = 5
 
 
+def _published_name(column: str) -> str:
+    """The name under which readers of files and previews know a result: ``Top_1_Feat_SHAP``."""
+    return column.title().replace("Shap", "SHAP")
+
+
+def _id_columns(rows: DataFrame, model: Model) -> list[str]:
+    known = ID_COLUMNS if model.key in ID_COLUMNS else (model.key, *ID_COLUMNS)
+    return [name for name in known if name in rows.columns]
+
+
 def score_to_csv(
-    rows: DataFrame, model: Model, output_dir: str, keep: Sequence[str] | None = None
+    rows: DataFrame,
+    model: Model,
+    output_dir: str,
+    keep: Sequence[str] | None = None,
+    order_by: Column | None = None,
 ) -> DataFrame:
     """Write the model's result for every row as CSV, and return what was written.
 
-    The ``keep`` columns lead each line. By default they are the id columns that the rows have.
+    The ``keep`` columns lead each line. By default they are the model's key and the usual id
+    columns, as far as the rows have them. With ``order_by``, the written files follow that order
+    when they are read by name.
     """
-    keep = [name for name in ID_COLUMNS if name in rows.columns] if keep is None else keep
+    keep = _id_columns(rows, model) if keep is None else keep
     require_columns(rows, [*keep, *model.inputs])
-    results = model.transform(rows).select(*map(quoted, keep), *model.output_columns)
-    write_csv(results, output_dir)
+    columns = [*map(quoted, keep), *model.output_columns]
+    if order_by is None:
+        results = model.transform(rows).select(columns)
+    else:
+        placed = model.transform(rows.withColumn("_place", order_by)).select("_place", *columns)
+        results = materialize(placed).orderBy("_place").drop("_place")
+    write_csv(results.toDF(*keep, *map(_published_name, model.output_columns)), output_dir)
     return read_typed_csv(rows.sparkSession, output_dir, results.schema)
 
 
@@ -47,22 +70,27 @@ def score_csv(
     model_name: str | None = None,
     n_reasons: int | None = None,
     keep: Sequence[str] | None = None,
+    multiline: bool = False,
+    in_order: bool = True,
 ) -> DataFrame:
-    """Score and explain a headed CSV file or folder, in one pass and without a shuffle."""
-    require_apart(spark, input_path, output_dir)
-    model = Model.load(spark, model_location, model_name).explaining(n_reasons)
-    return score_to_csv(read_csv(spark, input_path), model, output_dir, keep)
-
+    """Score and explain a headed CSV file or folder, with the key and reasons that the model saved.
 
-def _json_member(column: str) -> str:
-    """The name under which clients of the preview know a result column: ``Top_1_Feat_SHAP``."""
-    return column.title().replace("Shap", "SHAP")
+    The results follow the input line by line, which takes a sort of the results. Without
+    ``in_order`` the job is a single pass, and results are matched to rows by their key.
+    """
+    require_apart(spark, input_path, output_dir)
+    require_apart(spark, model_location, output_dir)
+    load = partial(Model.load, spark, model_location, model_name)
+    read = partial(read_csv, spark, input_path, multiline=multiline)
+    model, rows = side_by_side(spark, [load, read])
+    order_by = place_in_files(rows) if in_order else None
+    return score_to_csv(rows, model.explaining(n_reasons), output_dir, keep, order_by)
 
 
 def _with_json(rows: DataFrame, model: Model) -> DataFrame:
     """Score and explain the rows, and add each result as a JSON object in ``json_text``."""
     model = model.explaining()
-    members = (F.col(name).alias(_json_member(name)) for name in model.output_columns)
+    members = (F.col(name).alias(_published_name(name)) for name in model.output_columns)
     return model.transform(rows).withColumn("json_text", F.to_json(F.struct(*members)))
 
 
@@ -93,7 +121,7 @@ def preview_as_json(
 
 
 def score_delivery(
-    delivery: Delivery, model: Model, output_dir: str, key: str = "customer_id"
+    delivery: Delivery, model: Model, output_dir: str, key: str | None = None
 ) -> DataFrame:
     """Score delivered files so that each file's results line up with its data lines.
 
@@ -105,6 +133,7 @@ def score_delivery(
     if n_refused := refused.count():
         log.warning("%d files lack inputs; they are listed in %s/refused", n_refused, output_dir)
 
+    key = key or model.key or "customer_id"
     fields = [key, *model.inputs]
     lines = delivery.data_lines(fields, required=model.inputs)
     numbered = with_row_no(lines.select("file_name", "line_no", *map(quoted, fields)))
@@ -118,8 +147,8 @@ def score_delivered_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = LIVE
 ) -> DataFrame:
     """Score every line of the delivered files, each with its strongest reason."""
+    output_dir = output_folder(spark, data_dir, output_dir, "delivery-scores")
     model = Model.load(spark, data_dir, model_name).explaining(1)
-    output_dir = output_dir or new_folder(spark, "delivery-scores")
     return score_delivery(Delivery.at(spark, data_dir), model, output_dir)
 
 

@@ -17,7 +17,7 @@ from staylens.schema import LIVE, InputError
 from staylens.sources.folders import Folder
 from staylens.sources.tables import read_table, write_table
 from staylens.sources.versioned import KeyedTable, Versions
-from staylens.sources.workspace import new_folder
+from staylens.sources.workspace import output_folder
 
 # Batches before this day make the first load of a table; later ones are merged into it.
 CUTOVER = date(2025, 4, 1)
@@ -41,7 +41,7 @@ class BatchScores:
         self._empty = small_table(spark, [], self.SCHEMA)
 
     def finished(self) -> list[date]:
-        return [date.fromisoformat(name) for name in self._notes.names()]
+        return [date.fromisoformat(name) for name in self._notes.matching("[0-9]*")]
 
     def pending(self, feed: DataFrame) -> list[date]:
         delivered = {row.batch_date for row in feed.select("batch_date").distinct().collect()}
@@ -79,9 +79,9 @@ def score_batches_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
     """Score the feed into a table by batch: one run up to the cutover, and one that resumes."""
+    output_dir = output_folder(spark, data_dir, output_dir, "batch-scores")
     feed = read_table(spark, data_dir, "scoring_feed")
     model = Model.load(spark, data_dir, LIVE)
-    output_dir = output_dir or new_folder(spark, "batch-scores")
     BatchScores(spark, output_dir).catch_up(feed, model, until=cutover)
     resumed = BatchScores(spark, output_dir)
     resumed.catch_up(feed, model)
@@ -99,7 +99,7 @@ def current_scores(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_scores(table: KeyedTable, delivery: DataFrame, model: Model) -> None:
     """Score and store the delivery's records that are newer than what the table has."""
-    news = newer_records(delivery, table.read(), "batch_date", *model.inputs)
+    news = newer_records(delivery, table, "batch_date", *model.inputs)
     table.upsert(model.score(news))
 
 
@@ -107,7 +107,8 @@ def upsert_latest_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
     """Each customer's current score: loaded from the early batches, then merged with the rest."""
-    table = current_scores(spark, output_dir or new_folder(spark, "current-scores"))
+    output_dir = output_folder(spark, data_dir, output_dir, "current-scores")
+    table = current_scores(spark, output_dir)
     model = Model.load(spark, data_dir, LIVE)
     for delivery in before_and_after(read_table(spark, data_dir, "scoring_feed"), cutover):
         merge_scores(table, delivery, model)
@@ -121,9 +122,10 @@ def merge_training_table(
 
     The version is committed only once it is known to have one row per customer.
     """
+    output_dir = output_folder(spark, data_dir, output_dir, "training-table")
     customers = read_table(spark, data_dir, "churn_source")
     merged = with_new_labels(customers, read_table(spark, data_dir, "scoring_feed"))
-    with Versions(spark, output_dir or new_folder(spark, "training-table")).adding() as folder:
+    with Versions(spark, output_dir).adding() as folder:
         stored = write_table(merged, folder)
         repeated = stored.groupBy("customer_id").count().where("count > 1").first()
         if repeated:
@@ -154,7 +156,8 @@ def evaluation_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
     """Every saved model's record batch by batch: stored for the early batches, then extended."""
-    table = history_table(spark, output_dir or new_folder(spark, "evaluation-history"))
+    output_dir = output_folder(spark, data_dir, output_dir, "evaluation-history")
+    table = history_table(spark, output_dir)
     models = load_models(spark, data_dir)
     for batches in before_and_after(read_table(spark, data_dir, "scoring_feed"), cutover):
         record_evaluation(table, batches, models)

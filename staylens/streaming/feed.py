@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.schema import TABLES
-from staylens.session import is_local
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -32,7 +31,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -68,10 +66,6 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Settings for a query that starts now. It copies them, so they are undone right after."""
     with _starting:
         settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-        if is_local(spark):
-            # Spark does not merge a stream's partitions, and each has a state store to commit.
-            cores = spark.sparkContext.defaultParallelism
-            settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), cores)
         before = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
             spark.conf.set(key, value)

@@ -16,7 +16,7 @@ from staylens.operators.cleaning import cells
 from staylens.operators.grids import with_all_rows
 from staylens.operators.metrics import confusion_matrix
 from staylens.operators.model import Model
-from staylens.operators.records import labelled, recency
+from staylens.operators.records import labelled, recency, utc_day
 from staylens.schema import CATEGORIES, INPUTS, LABEL
 from staylens.sources.versioned import KeyedTable
 from staylens.streaming.feed import first_sight, results_path, start_batches
@@ -38,11 +38,10 @@ def start_daily_risk(
 ) -> StreamingQuery:
     """Count scored and flagged records per geography and UTC day of ``as_of``."""
     table = daily_risk(feed.sparkSession, job_dir)
-    utc_day = F.expr("date_from_unix_date(CAST(floor(unix_seconds(as_of) / 86400) AS INT))")
     scored = model.score(feed.where("as_of IS NOT NULL"))
     days = (
         first_sight(scored, "as_of", "geography", "prediction", "probability")
-        .groupBy(utc_day.alias("as_of_day"), present("geography").alias("geography"))
+        .groupBy(utc_day("as_of").alias("as_of_day"), present("geography").alias("geography"))
         .agg(
             F.count("*").alias("n_records"),
             F.sum("prediction").alias("n_flagged"),
@@ -164,7 +163,7 @@ def start_customer_risk(
     def merge(scored: DataFrame, _: int) -> None:
         scored.persist()
         try:
-            table.upsert(_merge_risk(scored, table.read()))
+            table.upsert(_merge_risk(scored, table.rows_for(scored)))
         finally:
             scored.unpersist()
 

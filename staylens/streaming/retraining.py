@@ -1,7 +1,8 @@
 """Retraining on labels as they arrive.
 
-This is a stream of its own beside :func:`staylens.streaming.scoring.start_scoring_as_published`.
-The two share only the model's location, so scoring never waits for training.
+A stream stores the labels, and :func:`retrain` runs on a schedule of its own. Neither shares more
+than the model's location with :func:`staylens.streaming.scoring.start_scoring_as_published`, so
+scoring never waits for training.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.operators.model import Model, model_names
 from staylens.operators.records import is_labelled, labelled, newer_records, with_new_labels
 from staylens.operators.training import ForestSettings, TrainingSet
 from staylens.schema import TABLES
-from staylens.sources.versioned import KeyedTable
+from staylens.sources.versioned import KeyedTable, Versions
 from staylens.sources.workspace import materialize
 from staylens.streaming.feed import results_path, start_batches
 
@@ -24,29 +26,37 @@ def latest_labels(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, results_path(job_dir), TABLES["scoring_feed"], ["customer_id"])
 
 
-def start_retraining(
-    feed: DataFrame,
-    customers: DataFrame,
-    model_location: str,
-    job_dir: str,
-    every: str | None = None,
-    settings: ForestSettings = ForestSettings(),
-) -> StreamingQuery:
-    """Whenever labels have arrived, train a model and publish it at ``model_location``.
-
-    It learns from ``customers``, brought up to date with all labelled records seen so far, and is
-    named ``retrained-N`` after the micro-batch. ``every`` sets how often that can happen.
-    """
+def start_storing_labels(feed: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
+    """Keep :func:`latest_labels` current. A micro-batch without news leaves it untouched."""
     table = latest_labels(feed.sparkSession, job_dir)
     columns = feed.drop("customer_id", "record_id", "as_of").columns
 
-    def retrain(arrived: DataFrame, batch_no: int) -> None:
-        if arrived.isEmpty():
-            return
-        table.upsert(newer_records(arrived, table.read(), *columns))
-        rows = materialize(labelled(with_new_labels(customers, table.read())))
-        model = TrainingSet(rows, "customer_id").grow(settings)
-        replace(model, name=f"retrained-{batch_no + 1}").save(model_location)
+    def store(arrived: DataFrame, _: int) -> None:
+        news = materialize(newer_records(arrived, table, *columns))
+        if not news.isEmpty():
+            table.upsert(news)
 
     labels = feed.where(is_labelled(feed)).where("customer_id IS NOT NULL")
-    return start_batches(labels, retrain, job_dir, every)
+    return start_batches(labels, store, job_dir, every)
+
+
+def retrain(
+    customers: DataFrame,
+    job_dir: str,
+    model_location: str,
+    settings: ForestSettings = ForestSettings(),
+) -> Model | None:
+    """Train and publish a model, unless the published one has seen all labels in ``job_dir``.
+
+    It learns from ``customers``, brought up to date with those labels, and is named ``retrained-N``
+    after the version of the label table.
+    """
+    spark = customers.sparkSession
+    labels, published = latest_labels(spark, job_dir), Versions(spark, model_location).newest()
+    name = f"retrained-{labels.versions.newest_number()}"
+    if not labels.versions.newest() or published and name in model_names(spark, published):
+        return None
+    rows = labelled(with_new_labels(customers, labels.read()))
+    model = replace(TrainingSet(rows, "customer_id").grow(settings), name=name)
+    model.save(model_location)
+    return model

@@ -1,6 +1,7 @@
 """Reports that estimate stay within their stated error of the exact answer."""
 
 import math
+from itertools import combinations
 from collections import Counter
 
 import numpy as np
@@ -138,3 +139,15 @@ def test_shuffled_accuracy_is_near_its_mean_over_all_shuffles(spark, odd_dir):
 def test_shuffling_the_strongest_features_costs_most(spark, medium_dir):
     report = explanations.permutation_importance(spark, medium_dir).orderBy("shuffled_accuracy")
     assert set(column_of(report, "feature")[:3]) == {"age", "num_of_products", "is_active_member"}
+
+
+def test_the_interaction_report_sums_up_every_customer(spark, odd_dir, empty_dir):
+    model = Model.load(spark, odd_dir, "live")
+    prepared = model.preparation.with_feature_values(read_table(spark, odd_dir, "churn_source"))
+    values = np.stack(model.forest.with_interactions(prepared).toPandas().interactions)
+    report = {r[:2]: r[2:] for r in explanations.feature_interactions(spark, odd_dir).collect()}
+    assert report == {
+        pair: approx((column.mean(), np.abs(column).mean(), np.abs(column).max()))
+        for pair, column in zip(combinations(FEATURES, 2), values.T, strict=True)
+    }
+    assert explanations.feature_interactions(spark, empty_dir).count() == 78

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from io import StringIO
 from urllib.parse import unquote
 
 import numpy as np
@@ -10,13 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from staylens.operators import lookups
 from staylens.operators.model import Model
-from staylens.plans import satisfaction, scoring, terms_sql
+from staylens.plans import columns, satisfaction, scoring, terms_sql
 from staylens.schema import SATISFACTION, InputError
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import read_csv, write_csv
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_same_rows, column_of, plan_of, rows_of
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    column_of,
+    largest_task,
+    plan_of,
+    rows_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +37,10 @@ def feed_csv(spark, odd_dir, tmp_path_factory):
 
 def test_a_csv_file_is_scored_row_for_row(spark, odd_dir, feed_csv, tmp_path):
     scoring.score_csv(spark, feed_csv, odd_dir, str(tmp_path), "candidate", n_reasons=1)
-    scores = scoring.score_csv(spark, feed_csv, odd_dir, str(tmp_path), "live")
-    assert read_csv(spark, str(tmp_path)).columns == scores.columns
+    scores = scoring.score_csv(spark, feed_csv, odd_dir, str(tmp_path), "live", multiline=True)
+    header = read_csv(spark, str(tmp_path)).columns
+    assert [name.lower() for name in header] == scores.columns
+    assert header[2:6] == ["Prediction", "Probability", "Top_1_Feat", "Top_1_Feat_SHAP"]
     sql = f"""{terms_sql.explaining(terms_sql.RECORDS, "record_id")}
         SELECT record_id::VARCHAR AS record_id, customer_id::VARCHAR AS customer_id,
                prediction, probability, COLUMNS('top_.*')
@@ -66,6 +77,40 @@ def test_scoring_is_one_lazy_pass_over_the_needed_columns(spark, odd_dir):
     assert SATISFACTION not in plan and "as_of" not in plan
 
 
+def test_scoring_with_large_dictionaries_is_one_lazy_pass_too(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    model = Model.load(spark, odd_dir, "live")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    plan = plan_of(model.transform(read_table(spark, odd_dir, "scoring_feed")))
+    assert set(jobs()) <= before
+    assert plan.count("FileScan parquet [record_id") == 1
+
+
+def test_results_keep_the_input_order_through_large_lookups(
+    spark, odd_dir, tmp_path, monkeypatch, many_tasks
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    feed = read_table(spark, odd_dir, "scoring_feed")
+    write_csv(feed.repartition(5, "surname"), f"{tmp_path}/in")
+    scoring.score_csv(spark, f"{tmp_path}/in", odd_dir, f"{tmp_path}/out", "live", multiline=True)
+
+    def record_ids(folder):
+        texts = (part.read_bytes().decode() for part in sorted(tmp_path.glob(f"{folder}/part-*")))
+        return [row["record_id"] for text in texts for row in csv.DictReader(StringIO(text, ""))]
+
+    assert record_ids("out") == record_ids("in") != []
+
+
+def test_the_feature_matrix_comes_in_arrival_order(spark, odd_dir, many_tasks):
+    feed = read_table(spark, odd_dir, "scoring_feed")
+    prepared = Model.load(spark, odd_dir, "live").preparation.transform(feed)
+    in_order = sorted(prepared.collect(), key=lambda row: (row.batch_date, row.record_id))
+    matrix = columns.select_features(spark, odd_dir)
+    assert largest_task(matrix) < len(in_order) / 2
+    assert rows_of(matrix) == [tuple(row[name] for name in matrix.columns) for row in in_order]
+
+
 def test_the_preview_gives_the_first_records_as_json(spark, odd_dir):
     feed = read_table(spark, odd_dir, "scoring_feed")
     scored = Model.load(spark, odd_dir, "live").explaining().transform(feed.distinct())

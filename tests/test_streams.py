@@ -1,6 +1,7 @@
 """Streams give the batch answer, however the feed is cut and wherever they are stopped."""
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -204,21 +205,25 @@ def test_scoring_goes_on_while_a_model_is_trained(
     live.save(published)
     arrivals = deliver(parts[0])
     scorer = scoring.start_scoring_as_published(arrivals, published, job_dir, every)
-    trainer_dir = f"{job_dir}-trainer"
-    trainer = retraining.start_retraining(arrivals, customers, published, trainer_dir, every, SMALL)
+    labels_dir = f"{job_dir}-labels"
+
+    def retrain():
+        retraining.start_storing_labels(arrivals, labels_dir).awaitTermination()
+        return retraining.retrain(customers, labels_dir, published, SMALL)
+
     try:
+        first_training = ThreadPoolExecutor(1).submit(retrain)
         assert growing.wait(120)
         deliver(parts[1])
         scorer.processAllAvailable()
         may_finish.set()
-        trainer.processAllAvailable()
-        trainer.stop()
+        assert first_training.result() and retrain()
         deliver(feed)
         scorer.processAllAvailable()
+        assert retrain() is None
     finally:
         may_finish.set()
         scorer.stop()
-        trainer.stop()
     meanwhile = live.score(parts[0].union(parts[1]))
     expected = {"live": meanwhile, "retrained-2": from_all_labels.score(feed)}
     assert_scored_by(spark, job_dir, expected)

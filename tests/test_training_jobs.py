@@ -11,9 +11,10 @@ from pytest import approx
 
 from staylens.operators.model import Model
 from staylens.operators.records import labelled
-from staylens.operators.training import ForestSettings
+from staylens.operators.splitting import hold_out
+from staylens.operators.training import SHALLOW, ForestSettings, TrainingSet
 from staylens.plans import experiments, training
-from staylens.schema import FEATURES, TABLES, InputError
+from staylens.schema import FEATURES, SATISFACTION, TABLES, FeatureSpec, InputError
 from staylens.sources.tables import read_table
 from staylens.sources.versioned import Versions
 from tests.brute_force import PlainForest, roc_area
@@ -40,7 +41,7 @@ def held_out_part(rows):
 
 def test_the_model_beats_guessing_and_is_saved(spark, medium_dir, n_labelled, tmp_path):
     customers = read_table(spark, medium_dir, "churn_source")
-    run = training.train(customers, str(tmp_path))
+    run = training.train(customers, str(tmp_path), settings=SHALLOW)
     test = held_out_part(run.rows).astype({"exited": int})
     assert run.rows.count() == n_labelled
     assert run.accuracy == approx((test.prediction == test.exited).mean())
@@ -164,6 +165,10 @@ def test_tuning_saves_the_most_accurate_forest(spark, medium_dir, n_labelled, tm
     assert best.accuracy > 0.82
     saved = Model.load(spark, str(tmp_path))
     assert saved.forest.nodes.where("left_no < 0").count() == best.n_leaves
+    split = hold_out(labelled(read_table(spark, medium_dir, "churn_source")), "customer_id")
+    again = TrainingSet(split.train, "customer_id")
+    assert_same_rows(saved.forest.nodes, again.grow(ForestSettings(*best[:2])).forest.nodes)
+    assert again.grow(ForestSettings(20, 4)).forest.n_leaves == sizes[0].n_leaves
 
 
 def test_ablation_shows_that_age_matters(spark, medium_dir):
@@ -207,3 +212,41 @@ def test_elimination_keeps_the_features_that_matter(spark, medium_dir, tmp_path)
     assert min(step.roc_area for step in steps) > 0.8
     used = column_of(Model.load(spark, str(tmp_path)).forest.nodes, "feature")
     assert set(used) == {"", *steps[-1].features}
+
+
+def test_training_parses_each_cell_once(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted_cell(row_no):
+        n_read.add(1)
+        return str(row_no % 7)
+
+    rows = spark.range(500).withColumns({"x": counted_cell("id"), "left": F.col("id") % 2})
+    training.train(rows, str(tmp_path), "id", "left", FeatureSpec(("x",), ()), SMALL).rows.collect()
+    assert n_read.value == 500
+
+
+def test_fully_grown_trees_are_explained_exactly(spark, small_dir, tmp_path):
+    rows = training.explain_fully_grown_forest(spark, small_dir, str(tmp_path)).toPandas()
+    test, train = rows[rows.held_out], rows[~rows.held_out]
+    assert len(test) == math.ceil(len(rows) / 5) and train.contributions.isna().all()
+    assert (rows.n_leaves > 5 * len(rows)).all()
+    assert ((train.probability > 0.5) == train.exited).mean() > 0.98
+    explained = test.base_value + np.stack(test.contributions).sum(1)
+    assert list(explained) == approx(list(test.probability), abs=1e-12)
+
+
+def test_own_tokens_and_exclusions_hold_for_the_reloaded_model(spark, odd_dir, tmp_path):
+    rows = training.train_with_own_settings(spark, odd_dir, str(tmp_path)).toPandas()
+    assert rows.customer_id.is_unique and rows.held_out.sum() == math.ceil(len(rows) / 5)
+    assert rows[["n_filled", "probability", "prediction"]].notna().all(axis=None)
+    model = Model.load(spark, f"{tmp_path}/{training.PLAIN}")
+    assert model.features == FEATURES and SATISFACTION in model.preparation.spec.excluded
+
+    def probabilities(token):
+        changed = dict.fromkeys(["surname", "geography", SATISFACTION], F.lit(token))
+        feed = read_table(spark, odd_dir, "scoring_feed")
+        return column_of(model.score(feed.withColumns(changed)), "probability")
+
+    assert probabilities("NA") == probabilities("  ") == probabilities(None) != probabilities("3")
