@@ -65,12 +65,12 @@ class Polynomial:
 def _chunks(docs: DataFrame, size: int) -> DataFrame:
     """``(key, n_bytes, chunk_no, chunk)``. An empty text has one empty chunk."""
     texts = docs.select(document_key(), text_or_empty().cast("binary").alias("bytes"))
-    starts = f"sequence(1, greatest(length(bytes), 1), {size})"
-    return texts.selectExpr(
-        "key",
-        "length(bytes) AS n_bytes",
-        f"posexplode(transform({starts}, at -> substring(bytes, at, {size}))) AS (chunk_no, chunk)",
+    cut = f"transform(sequence(1, greatest(length(b), 1), {size}), at -> substring(b, at, {size}))"
+    # Spark copies a binary column at every use, but not a lambda's argument.
+    chunked = texts.selectExpr(
+        "key", "length(bytes) AS n_bytes", f"transform(array(bytes), b -> {cut})[0] AS chunks"
     )
+    return chunked.select("key", "n_bytes", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
 
 
 def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> DataFrame:

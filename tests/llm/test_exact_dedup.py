@@ -57,3 +57,9 @@ def test_dropping_leaves_the_kept_rows_with_their_columns(odd_docs):
 
 def test_an_empty_table_has_no_copies(no_docs):
     assert mark_copies(no_docs).count() == 0
+
+
+def test_huge_documents_that_differ_in_their_last_byte(spark):
+    text = "concat(repeat('0123456789', 2000000), if(id = 2, 'x', 'y')) AS text"
+    marks = mark_copies(spark.range(3, numPartitions=3).selectExpr("id AS doc_id", text))
+    assert sorted(rows_of(marks)) == [(0, 1, 2, False), (1, 1, 2, True), (2, 2, 1, True)]
