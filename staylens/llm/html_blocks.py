@@ -36,12 +36,12 @@ _ENDED_BY = {
 # Words by which classes, ids and roles name the parts around an article.
 _CHROME_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar social sponsor
-    sponsored subscribe""".split()
+    complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar""".split()
 )
-# A name such as "has-sidebar" describes the layout, not the element.
-_LAYOUT_WORDS = frozenset("has no with without".split())
+# A name such as "has-sidebar" or "tag-social" describes the page, not the element.
+_LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -83,7 +83,8 @@ class _Element:
 class _Page:
     """The open elements while a page is read, and the blocks and subtrees so far."""
 
-    def __init__(self):
+    def __init__(self, trusted: tuple[str, ...]):
+        self.trusted = trusted
         self.open = [_Element("")]
         self.depths_of = defaultdict(list)
         self.runs, self.link_chars = [], 0
@@ -131,7 +132,7 @@ class _Page:
         attributes = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup.lower())}
         is_main = tag == "main" or attributes.get("role") == "main"
         is_chrome = not (is_main or tag in ("html", "body")) and (
-            parent.is_chrome
+            (parent.is_chrome and tag not in self.trusted)
             or tag in _CHROME
             or (tag == "header" and parent.zone != _IN_ARTICLE)
             or _is_marked_as_chrome(attributes)
@@ -150,13 +151,9 @@ class _Page:
                 self.close_from(depths[-1])
 
 
-def read_page(markup: str) -> tuple[list[str | None], list[tuple[int, int, int]]]:
-    """The text blocks in page order, and ``(hash, first block, last block)`` of each subtree.
-
-    A subtree's hash covers its tag, its text and its children's hashes, but no attributes. If the
-    page has text in an ``article``, or else in ``main``, the blocks outside of those are ``None``.
-    """
-    page, position = _Page(), 0
+def _read(markup: str, trusted: tuple[str, ...] = ()) -> _Page:
+    """The ``trusted`` elements count even inside boilerplate."""
+    page, position = _Page(trusted), 0
     for token in _MARKUP.finditer(markup):
         page.add_text(markup[position : token.start()])
         position = token.end()
@@ -167,5 +164,18 @@ def read_page(markup: str) -> tuple[list[str | None], list[tuple[int, int, int]]
     page.add_text(markup[position:])
     page.close_from(1)
     page.end_block()
+    return page
+
+
+def read_page(markup: str) -> tuple[list[str | None], list[tuple[int, int, int]]]:
+    """The text blocks in page order, and ``(hash, first block, last block)`` of each subtree.
+
+    A subtree's hash covers its tag, its text and its children's hashes, but no attributes. If the
+    page has text in an ``article``, or else in ``main``, the blocks outside of those are ``None``.
+    An article inside boilerplate, such as an unclosed menu, counts if the page has no other text.
+    """
+    page = _read(markup)
+    if not page.blocks:
+        page = _read(markup, trusted=("article",))
     best = max((zone for zone, _ in page.blocks), default=_ELSEWHERE)
     return [text if zone == best else None for zone, text in page.blocks], page.subtrees

@@ -21,6 +21,8 @@ from tests.llm.corpus import CLASHING, PAGES, prose, with_clashing_columns
         ('<div class="top-ad">x</div><div id=comments><p>y</div><div class=shadow>a', ["a"]),
         ('<body class="sidebar"><div class="has-sidebar"><p hidden>x<p>a</div>', ["a"]),
         ("<p>x</p><article><header><h1>a</h1></header><p><b>b<br><p>c</article>y", list("abc")),
+        ('<nav>x<article class="tag-social">a<div class=ad>y</div></article>', ["a"]),
+        ("<p>a</p><div class=comments><article>x</article></div>", ["a"]),
         ("<form><p>x</p><main>a</main></form>", ["a"]),
         ('<ul><li><a href="/">Home</a><li>b <a href=/x>c</a> d</ul>', ["b c d"]),
         ('<P title="a>b">1 < 2</div></P><table><tr><td>a<td>b<tr><td>c', ["1 < 2", *"abc"]),
