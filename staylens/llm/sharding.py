@@ -1,8 +1,8 @@
 """Shards of nearly equal bytes, by histogram sort.
 
-Every round counts the exact bytes and rows below a set of probe keys. A splitter takes a probe that
+Every pass counts the exact bytes and rows below a set of probe keys. A splitter takes a probe that
 is within tolerance of its goal; otherwise the range in which the goal lies gets finer probes. The
-rounds read keys and sizes only. The documents themselves are exchanged once, at the end.
+passes read keys and sizes only. The documents themselves are exchanged once, at the end.
 
 Each shard is cut into parts in the same way, and a part is what one task sorts. The rows below each
 splitter are known from the histogram, so slots are numbered without gathering a shard anywhere.
@@ -29,7 +29,6 @@ from staylens.functions.draws import SEED
 from staylens.functions.literals import constant
 from staylens.llm.steps import document_draw, stored, text_or_empty, unpacked, whole_row
 from staylens.schema import InputError
-from staylens.sources.folders import replacing_writer
 
 # A stored document has a length field of this many bytes before its text.
 RECORD_OVERHEAD = 8
@@ -38,6 +37,7 @@ RECORD_OVERHEAD = 8
 MAX_PARTS = 100_000
 
 _SUBRANGES = 16
+_NEW_PROBES_PER_PASS = 3 * MAX_PARTS
 _LOWEST_KEY = -(2**63)
 
 
@@ -102,8 +102,9 @@ def _splitters(
             rows_below = [0, *accumulate(each.n_rows for each in bins)]
             first_keys = [bins[cut].low for cut in cuts if cut < len(bins)]
             return first_keys, [0, *(rows_below[cut] for cut in cuts)]
+        n_steps = min(_SUBRANGES, _NEW_PROBES_PER_PASS // len(too_wide))
         for low, high, *_ in too_wide:
-            probes.update(high - (high - low) * step // _SUBRANGES for step in range(_SUBRANGES))
+            probes.update(high - (high - low) * step // n_steps for step in range(n_steps))
         bins = _histogram(keys, sorted(probes))
 
 
@@ -139,5 +140,5 @@ def assign_shards(
 def write_shards(
     docs: DataFrame, path: str, layout: Layout, key: Column | None = None, seed: int = SEED
 ) -> None:
-    """Write one Parquet folder per shard, in place of earlier output."""
-    replacing_writer(assign_shards(docs, layout, key, seed), path, "shard").parquet(path)
+    """Write to a new folder, with one Parquet subfolder per shard."""
+    assign_shards(docs, layout, key, seed).write.parquet(path, partitionBy="shard")

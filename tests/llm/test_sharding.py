@@ -54,8 +54,8 @@ def test_null_extreme_and_equal_keys_keep_their_order(odd_docs):
 
 def test_written_shards_read_back(spark, table, tmp_path):
     rows = [document(i, f"text {i:03}") for i in range(300)]
-    write_shards(table(rows, DOCUMENTS), str(tmp_path), Layout(3))
-    shards = shards_of(spark.read.parquet(str(tmp_path)))
+    write_shards(table(rows, DOCUMENTS), f"{tmp_path}/shards", Layout(3))
+    shards = shards_of(spark.read.parquet(f"{tmp_path}/shards"))
     assert [len(shards[shard]) for shard in range(3)] == [100] * 3
     assert sorted(tuple(row)[:5] for held in shards.values() for row in held) == rows
 
