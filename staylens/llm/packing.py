@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylens.llm.steps import join_on, number_repeats, stored, text_or_empty
-from staylens.llm.words import word_count
+from staylens.llm.words import WORD, word_count
 from staylens.operators.ordering import with_running_totals
 from staylens.schema import InputError
 
@@ -123,3 +123,27 @@ def pack(
         "source",
         "cluster",
     )
+
+
+def sequence_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per ``bin_id``, the ``texts`` of its pieces in order, their words parted by single spaces.
+
+    ``pieces`` is what :func:`pack` gave for these documents with its default size and cluster.
+    """
+    keys = ["doc_id", "cluster"]
+    texts = docs.select("doc_id", text_or_empty().alias("text")).distinct()
+    texts = texts.withColumn("cluster", F.xxhash64("text"))
+    spans = pieces.groupBy(*keys, "source", "copy").agg(
+        F.collect_list(F.struct("bin_id", "bin_offset", "start", "size")).alias("spans")
+    )
+    cut = """transform(array(words), all -> transform(spans, span -> struct(
+        span.bin_id AS bin_id,
+        span.bin_offset AS bin_offset,
+        array_join(slice(all, int(span.start) + 1, int(span.size)), ' ') AS text)))[0]"""
+    return (
+        join_on(spans, texts, keys)
+        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+        .selectExpr(f"inline({cut})")
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list(F.struct("bin_offset", "text")))["text"].alias("texts"))
+    )

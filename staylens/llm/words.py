@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from staylens.llm.steps import text_or_empty
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 # Batch code needs some twenty bytes of memory per byte of text, so it gets this much at a time.
 _BYTES_PER_SLICE = 2 * 2**20
 
@@ -24,7 +28,27 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 def word_count(name: str = "text") -> Column:
     """The number of words; 0 for null."""
-    return F.regexp_count(text_or_empty(name), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(text_or_empty(name), F.lit(WORD)).cast("long")
+
+
+def token_count(tokenizer_file: str, name: str = "text") -> Column:
+    """The number of tokens under a JSON file of the ``tokenizers`` library; 0 for null.
+
+    The file is read here and travels with the job. Special tokens in a text are ordinary text.
+    """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+
+    @F.arrow_udf("bigint")
+    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        for texts in batches:
+            encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+            yield pa.array(list(map(len, encoded)), pa.int64())
+
+    return count_tokens(text_or_empty(name))
 
 
 def map_texts(

@@ -32,7 +32,7 @@ def edited(text, positions, tag):
 
 
 def words_of(text):
-    return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode())
 
 
 def document(doc_id, text, source="web"):

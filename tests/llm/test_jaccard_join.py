@@ -15,7 +15,7 @@ from tests.llm.corpus import DOCUMENTS, document, edited, odd_documents, prose,
 
 
 def shingles_of(text, n):
-    words = words_of(text)
+    words = [word.lower() for word in words_of(text)]
     return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words)))}
 
 

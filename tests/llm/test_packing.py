@@ -1,13 +1,16 @@
 """Best-fit packing against trying every bin."""
 
+import os
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from staylens.llm.packing import best_fit, pack
+from staylens.llm.packing import best_fit, pack, sequence_texts
+from staylens.llm.words import token_count
 from tests.compare import rows_of
 from tests.llm.corpus import odd_documents, words_of
 
@@ -67,3 +70,21 @@ def test_a_row_repeated_many_times_is_packed_each_time(spark):
 
 def test_an_empty_table_has_no_bins(no_docs):
     assert pack(no_docs, 16).count() == 0
+
+
+def test_sequences_hold_the_words_of_their_pieces(odd_docs):
+    pieces, wanted = pack(odd_docs, 128), defaultdict(list)
+    hashed = odd_docs.selectExpr("xxhash64(coalesce(text, ''))", "text").collect()
+    words = {text_hash: words_of(text) for text_hash, text in hashed}
+    for piece in pieces.orderBy("bin_offset", "size").collect():
+        own = words[piece.cluster][piece.start : piece.start + piece.size]
+        wanted[piece.bin_id].append(b" ".join(own).decode())
+    assert dict(sequence_texts(odd_docs, pieces).collect()) == wanted
+
+
+def test_sizes_may_be_tokens(odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack(odd_docs, 2048, token_count(path)).collect()
+    encoded = Tokenizer.from_file(path).encode_batch([row[1] or "" for row in odd_documents()])
+    assert_valid_bins(pieces, 2048)
+    assert sum(piece.size for piece in pieces) == sum(map(len, encoded))

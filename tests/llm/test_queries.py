@@ -9,7 +9,8 @@ import pytest
 
 from staylens.llm import queries, queries_sql
 from staylens.llm.tables import read_corpus_table
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_tables, rows_of
+from tests.test_lost_work import lose_local_state, repeated_losses
 
 STATED = {
     queries.jaccard_groups: queries_sql.JACCARD_GROUPS,
@@ -46,3 +47,17 @@ def test_shards_hold_every_document_in_equal_bytes(spark, medium_dir):
         sizes[row.shard] += row.size
     assert sorted(sizes) == list(range(24))
     assert max(abs(n - sizes.total() / 24) for n in sizes.values()) <= max(r.size for r in placed)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.jaccard_groups, queries.exact_copies, queries.archived_pages, queries.document_shards],
+    ids=lambda query: query.__name__,
+)
+def test_lost_shuffle_output_is_redone_alike(spark, small_dir, many_tasks, query):
+    with repeated_losses(spark):
+        result = query(spark, small_dir)
+        disturbed = result.toArrow()
+    lose_local_state(spark)
+    assert_same_tables(result.toArrow(), disturbed)
+    assert_same_tables(disturbed, query(spark, small_dir).toArrow())
