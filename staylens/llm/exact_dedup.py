@@ -33,9 +33,6 @@ from staylens.llm.steps import (
     unpacked,
 )
 
-# A large group of suspects is compared in lots of about this many, each with the keeper's chunks.
-_SUSPECTS_PER_LOT = 64
-
 
 @dataclass(frozen=True)
 class Polynomial:
@@ -62,15 +59,20 @@ class Polynomial:
         return np.array([pow(base, offset, prime) for base, prime in zip(self.bases, self.moduli)])
 
 
-def _chunks(docs: DataFrame, size: int) -> DataFrame:
-    """``(key, n_bytes, chunk_no, chunk)``. An empty text has one empty chunk."""
-    texts = docs.select(document_key(), text_or_empty().cast("binary").alias("bytes"))
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key(), text_or_empty().cast("binary").alias("bytes"))
+
+
+def _chunks(texts: DataFrame, size: int) -> DataFrame:
+    """Replace ``bytes`` by ``n_bytes``, ``chunk_no`` and ``chunk``. No bytes make one chunk."""
+    carried = texts.drop("bytes").columns
     cut = f"transform(sequence(1, greatest(length(b), 1), {size}), at -> substring(b, at, {size}))"
     # Spark copies a binary column at every use, but not a lambda's argument.
     chunked = texts.selectExpr(
-        "key", "length(bytes) AS n_bytes", f"transform(array(bytes), b -> {cut})[0] AS chunks"
+        *carried, "length(bytes) AS n_bytes", f"transform(array(bytes), b -> {cut})[0] AS chunks"
     )
-    return chunked.select("key", "n_bytes", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
+    each = F.posexplode_outer("chunks").alias("chunk_no", "chunk")
+    return chunked.select(*carried, "n_bytes", each)
 
 
 def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> DataFrame:
@@ -88,7 +90,7 @@ def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> Data
         for numbers, chunks in batches:
             yield pa.array(list(map(value, numbers.to_pylist(), chunks)), pa.list_(pa.int64()))
 
-    chunks = _chunks(docs, polynomial.chunk_bytes)
+    chunks = _chunks(_texts(docs), polynomial.chunk_bytes)
     is_long = F.col("n_bytes") > polynomial.chunk_bytes
     spread = chunks.where(~is_long).union(chunks.where(is_long).distinct())
     sums = (F.sum(F.col("value")[i]) % prime for i, prime in enumerate(polynomial.moduli))
@@ -102,11 +104,15 @@ def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> Data
 
 
 def _suspects(prints: DataFrame) -> DataFrame:
-    """Documents that share a fingerprint with one of a greater key, the greatest as ``keeper``."""
+    """Documents that share a fingerprint with one of a greater key, the greatest as ``keeper``.
+
+    A group of n is cut into √n lots, each of which gets the keeper's chunks. No task then handles
+    more than about √n of its texts.
+    """
     groups = prints.groupBy("fingerprint").agg(
         F.max("key").alias("keeper"), F.count("*").alias("n")
     )
-    lot = F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / _SUSPECTS_PER_LOT))
+    lot = F.pmod(F.xxhash64("key"), F.floor(F.sqrt("n")))
     return (
         join_on(prints, groups.where("n > 1"), ["fingerprint"])
         .where("key != keeper")
@@ -114,8 +120,9 @@ def _suspects(prints: DataFrame) -> DataFrame:
     )
 
 
-def _compare(chunks: DataFrame, suspects: DataFrame) -> DataFrame:
+def _compare(docs: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
     """Add ``equal``. Each chunk of the keeper leads its lot, and the suspects' chunks stream by."""
+    texts = _texts(docs).groupBy("key").agg(F.first("bytes").alias("bytes"))
     keepers = suspects.withColumn("key", F.col("keeper")).distinct()
     keeper_first = (
         Window.partitionBy("keeper", "lot", "chunk_no")
@@ -123,8 +130,7 @@ def _compare(chunks: DataFrame, suspects: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        chunks.join(suspects.union(keepers), "key")
-        .distinct()
+        _chunks(texts.join(suspects.union(keepers), "key"), chunk_bytes)
         .withColumn("same", F.col("chunk") == F.first("chunk").over(keeper_first))
         .where("key != keeper")
         .groupBy("key", "keeper", "fingerprint")
@@ -134,11 +140,10 @@ def _compare(chunks: DataFrame, suspects: DataFrame) -> DataFrame:
 
 def find_copies(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> DataFrame:
     """``(key, keeper)`` for each document whose text a document with a larger id has too."""
-    chunks = _chunks(docs, polynomial.chunk_bytes)
     unsettled, copies = stored(fingerprints(docs, polynomial), "fingerprints"), []
     while not copies or not unsettled.isEmpty():
         suspects = stored(_suspects(unsettled), "suspects")
-        compared = stored(_compare(chunks, suspects), "compared")
+        compared = stored(_compare(docs, suspects, polynomial.chunk_bytes), "compared")
         copies.append(compared.where("equal").select("key", "keeper"))
         unsettled = compared.where("NOT equal").select("key", "fingerprint")
     return reduce(DataFrame.union, copies)
