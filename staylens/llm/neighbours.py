@@ -41,9 +41,8 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _own_and_all(rows: DataFrame, part_rows: int) -> tuple[Column, Column]:
-    """For parts of about that many rows: a row's own part, and a row for each of the parts."""
-    n_parts = max(1, math.ceil(rows.count() / part_rows))
+def _own_and_all(n_parts: int) -> tuple[Column, Column]:
+    """A row's own part, and a row for each of the parts."""
     own = F.pmod(F.hash("id", "vector"), F.lit(n_parts))
     return own, F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
@@ -54,7 +53,7 @@ def nearest_neighbours(
     k: int,
     hashing: Hashing = Hashing(),
     shard_rows: int = 32_768,
-    block_queries: int = 512,
+    block_queries: int = 16_384,
 ) -> DataFrame:
     """Per query, its k nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -64,8 +63,12 @@ def nearest_neighbours(
     if min(k, shard_rows, block_queries) < 1:
         raise InputError("k, shards and blocks must be positive")
     vectors, queries = _usable(vectors), _usable(queries)
-    own_shard, all_shards = _own_and_all(vectors, shard_rows)
-    own_block, all_blocks = _own_and_all(queries, block_queries)
+    # Each block needs its own copy of every shard, so there are only enough to use all cores.
+    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(queries.count() / block_queries, cores / n_shards))
+    own_shard, all_shards = _own_and_all(n_shards)
+    own_block, all_blocks = _own_and_all(n_blocks)
     shards = vectors.withColumn("shard", own_shard).withColumn("block", all_blocks)
     blocks = queries.withColumn("shard", all_shards).withColumn("block", own_block)
 
