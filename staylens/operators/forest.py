@@ -3,8 +3,8 @@
 A value at most the threshold goes left. A null goes to the child with more training rows, and
 right if they are equal. The probability is the mean over trees of the leavers' share in the leaf.
 
-Scoring needs no shuffle: the trees travel to the rows. All that is computed is a sum over trees,
-so a forest too large to send at once is applied slice by slice. Rows pass through the trees as
+Scoring is lazy, and the trees travel to the rows. All that is computed is a sum over trees, so a
+forest too large to send at once is applied slice by slice. Rows pass through the trees as
 Arrow batches, which is twice as fast as the huge CASE expression that a forest would compile to.
 """
 
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,6 @@ from staylens.operators.tree_math import (
     Trees,
 )
 from staylens.schema import InputError
-from staylens.sources.workspace import materialize
 
 # The batch arithmetic travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tree_math)
@@ -50,13 +50,13 @@ _VISITS_SCHEMA = "tree_no int, node_no int, n0 bigint, n1 bigint"
 
 
 def _share_of_mean(
-    summer: Callable, nodes: pa.Table, features: Sequence[str], n_trees: int
+    summer: Callable, nodes: Broadcast, features: Sequence[str], n_trees: int
 ) -> Column:
     """Per row, the sums that a class of :mod:`tree_math` gives for the nodes, over ``n_trees``."""
 
     @F.arrow_udf("array<double>")
     def sum_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sums_of = summer(Trees(nodes, features))
+        sums_of = summer(Trees(nodes.value, features))
         for rows in tree_math.gathered(batches, ROWS_PER_PASS):
             yield tree_math.to_lists(sums_of(tree_math.to_matrix(rows, len(features))) / n_trees)
 
@@ -64,12 +64,12 @@ def _share_of_mean(
     return sum_over_trees.asNondeterministic()(FEATURE_VALUES)
 
 
-def _count_visits(rows: DataFrame, nodes: pa.Table, features: Sequence[str]) -> DataFrame:
+def _count_visits(rows: DataFrame, nodes: Broadcast, features: Sequence[str]) -> DataFrame:
     """Per partition of ``(features, label)`` rows and per node, the rows of each label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = Trees(nodes, features)
-        visits = np.zeros((len(nodes), 2), np.int64)
+        trees = Trees(nodes.value, features)
+        visits = np.zeros((len(nodes.value), 2), np.int64)
         for batch in batches:
             x = tree_math.to_matrix(batch.column(0), len(features))
             visits += trees.visits(x, batch.column(1).to_numpy())
@@ -90,35 +90,26 @@ class Forest:
         self.nodes = nodes
         self.features = tuple(features)
         head = nodes.limit(MAX_SLICE_NODES + 1).toArrow()
-        self._whole = head if len(head) <= MAX_SLICE_NODES else None
         if not len(head):
             raise InputError("the forest has no trees")
-
-    @cached_property
-    def _root_values(self) -> np.ndarray:
-        nodes = self.nodes.where("node_no = 0").toArrow() if self._whole is None else self._whole
-        roots = nodes.filter(nodes["node_no"].to_numpy() == 0).sort_by("tree_no")
-        return roots["n1"].to_numpy() / (roots["n0"].to_numpy() + roots["n1"].to_numpy())
+        self._slices, self._root_values, self.n_leaves = [], [], 0
+        for run in [head] if len(head) <= MAX_SLICE_NODES else self._runs_of_trees():
+            self._slices.append(nodes.sparkSession.sparkContext.broadcast(run))
+            roots = run.filter(pc.field("node_no") == 0).sort_by("tree_no").to_pylist()
+            self._root_values += [root["n1"] / (root["n0"] + root["n1"]) for root in roots]
+            self.n_leaves += (len(run) + len(roots)) // 2
 
     @property
     def n_trees(self) -> int:
         return len(self._root_values)
 
-    @property
-    def n_leaves(self) -> int:
-        n_nodes = self.nodes.count() if self._whole is None else len(self._whole)
-        return (n_nodes + self.n_trees) // 2
-
     @property
     def base_value(self) -> float:
         """The probability when no feature is known."""
-        return float(self._root_values.mean())
+        return float(np.mean(self._root_values))
 
-    def _slices(self) -> Iterator[pa.Table]:
-        """Runs of as many whole trees as fit ``MAX_SLICE_NODES``, fetched one at a time."""
-        if self._whole is not None:
-            yield self._whole
-            return
+    def _runs_of_trees(self) -> Iterator[pa.Table]:
+        """As many whole trees at a time as fit ``MAX_SLICE_NODES``, and at least one."""
         runs, room = [], 0
         for tree_no, n_nodes in sorted(self.nodes.groupBy("tree_no").count().collect()):
             if n_nodes > room:
@@ -131,10 +122,12 @@ class Forest:
 
     def _with_means(self, df: DataFrame, summer: Callable) -> DataFrame:
         """Add the array ``_means``: the mean over all trees of what ``summer`` adds up."""
-        parts = (_share_of_mean(summer, run, self.features, self.n_trees) for run in self._slices())
+        parts = (_share_of_mean(summer, run, self.features, self.n_trees) for run in self._slices)
         df = df.withColumn("_means", next(parts))
+        n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         for part in parts:
-            so_far = df if df.isStreaming else materialize(df)
+            # A stage ends after each slice, so that no task holds more than one.
+            so_far = df.repartition(n_tasks) if df.isStreaming else df.hint("rebalance")
             total = F.zip_with("_means", "_part", lambda a, b: a + b)
             df = so_far.withColumn("_part", part).withColumn("_means", total).drop("_part")
         return df
@@ -185,7 +178,7 @@ class Forest:
         """Per node, the rows with label 0 (``n0``) and label 1 (``n1``) that reach it."""
         rows = df.select(FEATURE_VALUES, label)
         unvisited = self.nodes.selectExpr("tree_no", "node_no", "0L AS n0", "0L AS n1")
-        parts = (_count_visits(rows, nodes, self.features) for nodes in self._slices())
+        parts = (_count_visits(rows, nodes, self.features) for nodes in self._slices)
         return (
             reduce(DataFrame.union, parts, unvisited)
             .groupBy("tree_no", "node_no")

@@ -108,7 +108,10 @@ def test_a_forest_too_large_to_send_at_once_gives_the_same(table, forest, rows,
     monkeypatch.setattr(forest_module, "MAX_SLICE_NODES", limit)
     sliced = Forest(table(NODES, NODES_SCHEMA), FEATURES)
     assert (sliced.base_value, sliced.n_leaves) == (forest.base_value, forest.n_leaves)
-    assert_exact(sliced.explain(rows))
+    jobs = rows.sparkSession.sparkContext.statusTracker().getJobIdsForGroup
+    before, explained = set(jobs()), sliced.explain(rows)
+    assert set(jobs()) <= before
+    assert_exact(explained)
     assert_same_rows(sliced.count_visits(labelled, "label"), forest.count_visits(labelled, "label"))
 
 
