@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components, with_component
 from staylens.llm.shingles import PARITY_WORDS, shingle_sets
-from staylens.llm.steps import document_key, join_on, one_row_per_document, stored
+from staylens.llm.steps import document_key, join_on, one_row_per_document, stored, stored_for_now
 from staylens.schema import InputError
 
 # The holders of a frequent n-gram are matched in lots of about this many.
@@ -84,16 +84,29 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     ``remaining`` counts the node's n-grams from this one to its most frequent.
     """
-    held = nodes.select("node", "n", F.explode(F.flatten("segments")).alias("shingle"))
-    shared = stored(held.groupBy("shingle").count().where("count > 1"), "shared-shingles")
+    held = nodes.select("node", F.explode(F.flatten("segments")).alias("shingle"))
     frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    return (
-        held.join(shared, "shingle")
-        .withColumn("remaining", F.row_number().over(frequent_first).cast("long"))
-        .where(similarity.is_reached(F.col("remaining"), F.col("n")))
-        .join(nodes.select("node", "parity"), "node")
-        .drop("count")
-    )
+    with stored_for_now(held.groupBy("shingle").count().where("count > 1"), "counts") as shared:
+        prefixes = (
+            held.join(shared, "shingle")
+            .withColumn("remaining", F.row_number().over(frequent_first).cast("long"))
+            .join(nodes.select("node", "n", "parity"), "node")
+            .where(similarity.is_reached(F.col("remaining"), F.col("n")))
+        )
+        return stored(prefixes.drop("count"), "prefixes")
+
+
+def _members_and_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row with its ``node``, and each distinct set once. An empty set is a node of its own."""
+    numbered = sets.withColumn("row_no", F.monotonically_increasing_id())
+    with stored_for_now(numbered, "shingle-sets") as rows:
+        firsts = rows.where("n > 0").groupBy("set_hash").agg(F.min("row_no").alias("node"))
+        members = join_on(rows, firsts, ["set_hash"], "left")
+        nodes = rows.withColumnRenamed("row_no", "node").join(firsts, "node", "left_semi")
+        return (
+            stored(members.selectExpr("key", "n", "coalesce(node, row_no) AS node"), "members"),
+            stored(nodes.select("node", "n", "segments", "parity"), "distinct-sets"),
+        )
 
 
 class JaccardJoin:
@@ -103,16 +116,11 @@ class JaccardJoin:
         self._docs, self._similarity = docs, similarity
         texts = docs.select("doc_id", "text")
         self._loners = stored(_loners(texts, similarity), "loners")
-        others = texts.join(self._loners, "doc_id", "left_anti").select(document_key(), "text")
-        sets = similarity.sets_of(others).withColumn("row_no", F.monotonically_increasing_id())
-        sets = stored(sets, "shingle-sets")
-        firsts = sets.where("n > 0").groupBy("set_hash").agg(F.min("row_no").alias("node"))
-        self._members = join_on(sets, firsts, ["set_hash"], "left").select(
-            "key", "n", F.coalesce("node", "row_no").alias("node")
-        )
-        nodes = sets.withColumnRenamed("row_no", "node").join(firsts, "node", "left_semi")
-        self._nodes = stored(nodes.select("node", "n", "segments", "parity"), "distinct-sets")
-        self._prefixes = stored(_prefixes(self._nodes, similarity), "prefixes")
+        # The loners grow with the corpus, so they are never broadcast. Hashing spares a sort.
+        others = texts.join(self._loners.hint("shuffle_hash"), "doc_id", "left_anti")
+        sets = similarity.sets_of(others.select(document_key(), "text"))
+        self._members, self._nodes = _members_and_nodes(sets)
+        self._prefixes = _prefixes(self._nodes, similarity)
 
     def _linked(self, meetings: DataFrame) -> DataFrame:
         """The links among pairs of prefix entries ``x`` and ``y`` that hold the same n-gram."""
@@ -182,7 +190,7 @@ class JaccardJoin:
         found = connected_components(self._linked(self._meet_hubs()).select("a", "b"))
         bridges = self._linked(self._meet_across(with_component(self._prefixes, found)))
         components = connected_components(found.union(bridges.select("a", "b")))
-        return stored(with_component(self._members, components), "members")
+        return stored(with_component(self._members, components), "components")
 
     def _per_document(self, members: DataFrame, group: str, name: str) -> DataFrame:
         names = members.groupBy(group).agg(F.min("key.doc_id").alias(name))

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
-from staylens.sources.workspace import new_folder
+from staylens.sources.workspace import new_folder, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_RUN = 10_000
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a result to the shared folder and continue from there.
-
-    The table outlives any executor, and Spark knows its size, so it is broadcast only if it is
-    small. The shuffle files that made it are released at once, and not when the session ends.
-    """
+def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = new_folder(spark, purpose)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -31,6 +26,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to the shared folder and continue from there.
+
+    The table outlives any executor, and Spark knows its size, so it is broadcast only if it is
+    small. The shuffle files that made it are released at once, and not when the session ends.
+    """
+    return _written(df, new_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a large table that nothing reads once the block has ended."""
+    with scratch_folder(df.sparkSession, purpose) as path:
+        yield _written(df, path)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
