@@ -44,7 +44,7 @@ cloudpickle.register_pickle_by_value(tree_math)
 # About 30 MB of nodes. A tree that is larger still is a slice by itself.
 MAX_SLICE_NODES = 500_000
 # Batches are gathered to this many rows, which then share the fixed cost of visiting each node.
-ROWS_PER_PASS = 40_000
+ROWS_PER_PASS = 100_000
 
 _VISITS_SCHEMA = "tree_no int, node_no int, n0 bigint, n1 bigint"
 

@@ -222,14 +222,16 @@ class ShapleySums:
 
     def _lookup(self, top: _Visit, bit_of: dict, patterns: np.ndarray) -> tuple[dict, np.ndarray]:
         """The subtree's table, and each row's entry in it."""
-        if top.node not in self._tables:
-            n_patterns = 2 ** (len(top.shares) + len(bit_of))
-            if n_patterns > max(2**TABLE_BITS, len(patterns)) or self._table_bytes > TABLE_BYTES:
-                occurring, entries = np.unique(patterns, return_inverse=True)
-                return self._tabulate(top, bit_of, occurring), entries
-            self._tables[top.node] = self._tabulate(top, bit_of, np.arange(n_patterns))
-            self._table_bytes += sum(line.nbytes for line in self._tables[top.node].values())
-        return self._tables[top.node], patterns
+        if top.node in self._tables:
+            return self._tables[top.node], patterns
+        n_patterns = 2 ** (len(top.shares) + len(bit_of))
+        if n_patterns > max(2**TABLE_BITS, len(patterns)):
+            return self._tabulate(top, bit_of, patterns), np.arange(len(patterns))
+        table = self._tabulate(top, bit_of, np.arange(n_patterns))
+        if self._table_bytes < TABLE_BYTES:
+            self._tables[top.node] = table
+            self._table_bytes += sum(line.nbytes for line in table.values())
+        return table, patterns
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         both, line_of = self._trees.comparable(x)

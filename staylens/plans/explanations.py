@@ -87,7 +87,7 @@ def approx_shap_values(
     """Each record's exact probability, with contributions that are estimated to save on deep trees.
 
     Splits that less than ``min_share`` of the training rows reach are explained roughly. Raising it
-    saves time; by default the summed error is under a tenth of the summed contributions.
+    saves time. Trees with hundreds of leaves need a lower one to stay within a tenth of the truth.
     """
     model = Model.load(spark, data_dir, model_name)
     records = once_each(read_table(spark, data_dir, "scoring_feed"), *model.inputs)
