@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from staylens.functions.cells import quoted
 from staylens.llm.steps import (
     document_key,
+    documents_except,
     join_on,
-    one_row_per_document,
     stored,
     text_or_empty,
     unpacked,
@@ -172,5 +172,4 @@ def mark_copies(
 
 def drop_copies(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> DataFrame:
     """The rows that :func:`mark_copies` keeps, with all their columns."""
-    copies = find_copies(docs, polynomial)
-    return one_row_per_document(docs).join(copies, "key", "left_anti").select("row.*")
+    return documents_except(docs, find_copies(docs, polynomial))

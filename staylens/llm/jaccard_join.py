@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components, with_component
 from staylens.llm.shingles import PARITY_WORDS, shingle_sets
-from staylens.llm.steps import document_key, join_on, one_row_per_document, stored, stored_for_now
+from staylens.llm.steps import document_key, documents_except, join_on, stored, stored_for_now
 from staylens.schema import InputError
 
 # The holders of a frequent n-gram are matched in lots of about this many.
@@ -224,5 +224,5 @@ class JaccardJoin:
         members = self._grouped_members()
         first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first")
         firsts = members.groupBy("component").agg(first)
-        surplus = join_on(members, firsts, ["component"]).where("key != first").select("key")
-        return one_row_per_document(self._docs).join(surplus, "key", "left_anti").select("row.*")
+        surplus = join_on(members, firsts, ["component"]).where("key != first")
+        return documents_except(self._docs, surplus)

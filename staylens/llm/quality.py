@@ -178,5 +178,7 @@ class QualityClassifier:
     def accepted(self, threshold: float = 0.5) -> DataFrame:
         """The rows that :meth:`scores` keeps, with all their columns."""
         rejected = self._scored().where(F.col("score") < threshold).select("key").distinct()
+        rejected = stored(rejected, "rejected")
         rows = self._docs.select(document_key(), whole_row())
-        return rows.join(stored(rejected, "rejected"), "key", "left_anti").select("row.*")
+        # The rejected grow with the corpus, so they are never broadcast. Hashing spares a sort.
+        return rows.join(rejected.hint("shuffle_hash"), "key", "left_anti").select("row.*")

@@ -70,11 +70,21 @@ def unpacked(df: DataFrame, added: Sequence[str]) -> DataFrame:
     return df.select(*(df["row"][name].alias(name) for name in carried), *added)
 
 
-def one_row_per_document(docs: DataFrame) -> DataFrame:
-    """``(key, row)`` without repeats. If those differ elsewhere, the same one always stays."""
+def documents_except(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """One row of each document whose ``key`` is not in ``unwanted``, with all its columns.
+
+    Of repeats that differ in other columns, the same one always stays.
+    """
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text")).cast("string")
     rows = docs.select(document_key(), whole_row(), others.alias("others"))
-    return rows.groupBy("key").agg(F.min_by("row", "others").alias("row"))
+    # Spark would move an anti join below the aggregate, and then shuffle the texts twice.
+    return (
+        rows.groupBy("key")
+        .agg(F.min_by("row", "others").alias("row"))
+        .join(unwanted.selectExpr("key", "true AS unwanted"), "key", "left")
+        .where("unwanted IS NULL")
+        .select("row.*")
+    )
 
 
 def join_on(
