@@ -51,7 +51,10 @@ def document_key() -> Column:
 
     Rows with the same id and text are repeats of one document. Keys sort by id, null first.
     """
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
+    parts = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(text_or_empty())}
+    # The fields are nullable, like those of a stored key. A cast between the two costs a shuffle.
+    fields = (F.nullif(part, F.lit(None)).alias(name) for name, part in parts.items())
+    return F.struct(*fields).alias("key")
 
 
 def document_draw(purpose: str, seed: int) -> Column:

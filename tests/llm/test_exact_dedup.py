@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from staylens.llm.exact_dedup import Polynomial, drop_copies, fingerprints, mark_copies
-from tests.compare import column_of, rows_of
+from tests.compare import column_of, plan_of, rows_of
 from tests.llm.corpus import DOCUMENTS, document, odd_documents, prose
 
 
@@ -48,8 +48,10 @@ def test_a_group_of_many_lots_is_whole(table, many_tasks):
     assert Counter(rows_of(mark_copies(table(rows, DOCUMENTS)))) == expected_marks(rows)
 
 
-def test_dropping_leaves_the_kept_rows_with_their_columns(odd_docs):
+def test_dropping_leaves_the_kept_rows_with_their_columns(odd_docs, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     kept = drop_copies(odd_docs)
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
     wanted = [mark[0] for mark in expected_marks(odd_documents()).elements() if mark[-1]]
     assert kept.columns == odd_docs.columns
     assert Counter(column_of(kept, "doc_id")) == Counter(wanted)
