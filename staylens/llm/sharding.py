@@ -7,10 +7,12 @@ passes read keys and sizes only. The documents themselves are exchanged once, at
 Each shard is cut into parts in the same way, and a part is what one task sorts. The rows below each
 splitter are known from the histogram, so slots are numbered without gathering a shard anywhere.
 
-Odd input: a null text has no bytes, and a null sort key is the smallest. Rows with equal keys, such
-as repeated rows, stay together and take consecutive slots; shards are as equal as that and the
-largest document allow. Columns with the names of the added ones are replaced, and an empty table
-gives an empty result.
+A key is extended by a hash of its document, so a splitter can fall between rows with equal keys. A
+key that holds a third of the corpus is then cut like any other range.
+
+Odd input: a null text has no bytes, and a null sort key is the smallest. Repeats of one row stay
+together and take consecutive slots; shards are as equal as that and the largest document allow.
+Columns with the names of the added ones are replaced, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -40,6 +42,10 @@ _SUBRANGES = 16
 _NEW_PROBES_PER_PASS = 3 * MAX_PARTS
 _LOWEST_KEY = -(2**63)
 
+# An extended key has the 64 bits of the sort key and these below them, which fits 38 digits.
+_TIE_BITS = 60
+_EXTENDED_KEY = "decimal(38, 0)"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -67,9 +73,15 @@ class _Bin(NamedTuple):
     n_rows: int
 
 
+def _extended(key: Column, draw: Column) -> Column:
+    """One number that sorts by ``key`` and then by ``draw``."""
+    leading = F.coalesce(key.cast("long"), F.lit(_LOWEST_KEY)).cast(_EXTENDED_KEY)
+    return leading * 2**_TIE_BITS + F.shiftrightunsigned(draw, 64 - _TIE_BITS)
+
+
 def _bounds_reached(bounds: Sequence[int]) -> Column:
     """How many of the ascending bounds are at most ``key``, by binary search."""
-    table = constant(list(bounds), "array<bigint>")
+    table = constant(list(bounds), f"array<{_EXTENDED_KEY}>")
     steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
@@ -81,7 +93,7 @@ def _bounds_reached(bounds: Sequence[int]) -> Column:
 def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Bin]:
     bins = keys.groupBy(_bounds_reached(probes).alias("bin"))
     counted = bins.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).drop("bin")
-    return sorted(_Bin(*row) for row in counted.collect())
+    return sorted(_Bin(*map(int, row)) for row in counted.collect())
 
 
 def _splitters(
@@ -113,11 +125,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
 
-    Shards and slots follow the whole-number ``key``. By default that is a seeded hash of id and
-    text, which shuffles the corpus in the same way in every run.
+    Shards and slots follow the whole-number ``key``, and then a seeded hash of id and text. Without
+    a key that hash alone decides, which shuffles the corpus in the same way in every run.
     """
     draw = document_draw("shard", seed)
-    key = draw if key is None else F.coalesce(key.cast("long"), F.lit(_LOWEST_KEY))
+    key = _extended(F.lit(0) if key is None else key, draw)
     size = F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD
     rows = docs.select(key.alias("key"), draw.alias("draw"), size.alias("size"), whole_row())
 

@@ -34,6 +34,18 @@ def test_splitters_meet_the_tolerance_on_very_uneven_keys(spark, many_tasks):
     assert max(abs(size - sum(sizes) / 5) for size in sizes) <= 2 * 0.01 * 50_000
 
 
+def test_a_key_with_half_of_the_rows_is_cut_between_shards_and_tasks(spark, many_tasks):
+    docs = spark.range(12_000).selectExpr(
+        "id AS doc_id", "'the same' AS text", "if(id % 2 = 0, 5001, id) AS day"
+    )
+    placed = assign_shards(docs, Layout(12, tolerance=0.01), F.col("day"))
+    shards = shards_of(placed)
+    days = [row.day for shard in range(12) for row in shards[shard]]
+    assert len(days) == 12_000 and days == sorted(days)
+    assert all(980 <= len(shards[shard]) <= 1020 for shard in range(12))
+    assert largest_task(placed) < 6000
+
+
 def test_odd_rows_are_all_placed_and_alike_under_any_partitioning(odd_docs):
     placed = assign_shards(odd_docs, Layout(24))
     shards = shards_of(placed)
