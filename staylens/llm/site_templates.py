@@ -33,6 +33,9 @@ _DELETED_BLOCKS = """flatten(transform(
 _KEPT_BLOCKS = f"""transform(
     array_except(transform(blocks, (block, i) -> i), {_DELETED_BLOCKS}), i -> blocks[i])"""
 
+# How many standard deviations a subtree's count must lie above what ``min_share`` would give.
+_EVIDENCE = 2
+
 
 def _parse(pages: pa.Array) -> list[pa.Array]:
     blocks, subtrees = zip(*map(read_page, pages.to_pylist()))
@@ -45,9 +48,10 @@ def _templates(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame
     pages = parsed.where("host != ''").select("host", hashes).distinct()
     hosts = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
     counts = pages.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
+    expected = min_share * F.col("n_pages")
     return (
         join_on(counts.where(F.col("count") >= min_pages), hosts, ["host"])
-        .where(F.col("count") >= min_share * F.col("n_pages"))
+        .where(F.col("count") >= expected + _EVIDENCE * F.sqrt(expected * (1 - min_share)))
         .groupBy("host")
         .agg(F.collect_list("hash").alias("template"))
     )
@@ -56,7 +60,10 @@ def _templates(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.5) -> DataFrame:
     """Replace ``html`` by its main ``text`` and that text's ``n_chars``. ``url`` gives the host.
 
-    A subtree is template if at least ``min_pages`` and ``min_share`` of its host's pages have it.
+    A subtree is template if at least ``min_pages`` of its host's pages have it, and clearly more
+    than ``min_share`` of them. A crawl is a sample of a site, in which a few articles may share a
+    line by chance: by default it takes 4 of 4 pages, 7 of 8, 60 of 100 or 532 of 1,000.
+
     References are decoded, white space in a block is one space, and an empty line parts blocks.
     """
     if min_pages < 2 or not 0 < min_share <= 1:

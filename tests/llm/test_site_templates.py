@@ -55,6 +55,19 @@ def test_unmarked_parts_go_only_where_they_recur_on_their_host(table, many_tasks
     assert texts[40] == "Welcome\n\nSince 1999\n\nStory 41 is new\n\nTell a friend."
 
 
+def test_a_small_host_needs_stronger_evidence_of_a_template(table):
+    hosts = {(4, 4): 0, (4, 6): 4, (6, 8): 6, (7, 8): 0, (59, 100): 59, (60, 100): 0}
+    rows = [
+        (i, f"http://{n_with}-of-{n}.test/", f"<p>Story {i}</p>" + "<p>Shared</p>" * (i < n_with))
+        for n_with, n in hosts
+        for i in range(n)
+    ]
+    kept = extract_main_text(table(rows, PAGES)).where("text LIKE '%Shared'")
+    assert Counter(column_of(kept, "url")) == Counter(
+        {f"http://{n_with}-of-{n}.test/": n_kept for (n_with, n), n_kept in hosts.items()}
+    )
+
+
 def test_odd_pages(table):
     long_text = " ".join(prose(0, 400_000).split())
     rows = [(None, None, None), (1, "http://a.test/", ""), (2, "http://a.test/", long_text)]
