@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staylens.llm.steps import stored, text_or_empty
+from staylens.llm.steps import join_on, stored, text_or_empty
 from staylens.llm.warc_format import (
     DamagedArchive,
     check_digest,
@@ -33,6 +34,7 @@ from staylens.llm.warc_format import (
     read_frames,
     skippable_header,
 )
+from staylens.session import side_by_side
 from staylens.sources.folders import Folder
 
 SUFFIX = ".warc.zst"
@@ -50,6 +52,7 @@ _HTTP_HEAD = (
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})\b", re.IGNORECASE)
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 8 * 2**20
+_RENAMES_AT_ONCE = 16
 
 
 def _in_lots(items: Iterable, size_of, lot_bytes: int) -> Iterator[list]:
@@ -118,6 +121,19 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the text writer's files their suffix. A rename mostly waits, so several run at once."""
+    folder = Folder(spark, path)
+    names = [name for name in folder.names() if name.endswith(".txt")]
+
+    def rename_from(first: int) -> None:
+        for name in names[first::_RENAMES_AT_ONCE]:
+            folder.rename(name, name.removesuffix(".txt") + SUFFIX)
+
+    shares = (partial(rename_from, first) for first in range(min(len(names), _RENAMES_AT_ONCE)))
+    side_by_side(spark, shares, _RENAMES_AT_ONCE)
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -143,10 +159,7 @@ def write_archives(
     lines = _with_originals(pages, min_revisit_bytes).mapInArrow(archives, "archive binary")
     writer = lines.selectExpr("CAST(archive AS STRING)").write.option("maxRecordsPerFile", 1)
     writer.text(path, compression="none", lineSep="\n")
-    folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            folder.rename(name, name.removesuffix(".txt") + SUFFIX)
+    _name_archives(pages.sparkSession, path)
 
 
 def _page_id(text: str | None) -> int | None:
@@ -227,3 +240,24 @@ def read_archives(
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
     return files.select("path", "content").mapInArrow(decode, RECORDS)
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``(page_id, url, html)`` of each response and revisit in the archives at the path.
+
+    A revisit gets the payload of the record that it refers to, or null if that is not among these
+    archives. Payloads are read as UTF-8, with U+FFFD for bytes that are not.
+    """
+    records = read_archives(spark, path).selectExpr(
+        "page_id",
+        "url",
+        "make_valid_utf8(CAST(payload AS STRING)) AS html",
+        "record_type",
+        "if(record_type = 'revisit', fields['warc-refers-to'], record_id) AS origin",
+    )
+    records = stored(records, "records")
+    responses = records.where("record_type = 'response'")
+    originals = responses.groupBy("origin").agg(F.min("html").alias("html"))
+    revisits = records.where("record_type = 'revisit'").drop("html")
+    pages = responses.unionByName(join_on(revisits, originals, ["origin"], "left"))
+    return pages.select("page_id", "url", "html")
