@@ -123,9 +123,7 @@ class QualityClassifier:
     ):
         self._docs, self._settings = docs, settings
         draw = F.xxhash64(F.lit(f"quality:{settings.seed}"), "key")
-        added = {"draw": draw, "has_words": F.size("text_tokens") > 0}
-        views = describe_documents(docs, settings.metadata)
-        self._views = stored(views.withColumns(added), "views")
+        self._views = stored(self._views_of(docs).withColumn("draw", draw), "views")
         self._models, self._prior, self.exchanged = [], 0.0, []
 
         worded = self._views.where("has_words")
@@ -133,6 +131,10 @@ class QualityClassifier:
         if 2 <= sample["label"].to_numpy().sum() <= len(sample) - 2:
             self._train(worded, *_split(sample))
 
+    def _views_of(self, docs: DataFrame) -> DataFrame:
+        views = describe_documents(docs, self._settings.metadata)
+        return views.withColumn("has_words", F.size("text_tokens") > 0)
+
     def _train(self, views: DataFrame, labelled: pa.Table, calibration: pa.Table) -> None:
         good_share = smoothed_labels(calibration).mean()
         self._prior = log_odds(good_share)
@@ -156,11 +158,11 @@ class QualityClassifier:
                 ViewModel.fit(view, pa.concat_tables(lessons[view]), calibration) for view in VIEWS
             ]
 
-    def _scored(self) -> DataFrame:
+    def _scored(self, views: DataFrame) -> DataFrame:
         if self._models:
-            rows = _with_margins(self._views, self._models, ["key", "has_words"])
+            rows = _with_margins(views, self._models, ["key", "has_words"])
         else:
-            rows = self._views.withColumns(dict.fromkeys(_MARGINS, F.lit(0.0)))
+            rows = views.withColumns(dict.fromkeys(_MARGINS, F.lit(0.0)))
         # Each calibrated view includes the prior odds, which must count only once.
         combined = sum(map(F.col, _MARGINS)) - self._prior
         odds = {"score": combined, **{f"{view}_score": F.col(f"{view}_margin") for view in VIEWS}}
@@ -170,15 +172,20 @@ class QualityClassifier:
         )
         return rows.select("key", *scores)
 
-    def scores(self, threshold: float = 0.5) -> DataFrame:
-        """Per row: ``doc_id``, the probability ``score``, each view's own, and ``keep``."""
+    def scores(self, threshold: float = 0.5, docs: DataFrame | None = None) -> DataFrame:
+        """Per row: ``doc_id``, the probability ``score``, each view's own, and ``keep``.
+
+        By default the rows are those it was trained on. Other ``docs`` with the same metadata, such
+        as a later crawl, are scored in one pass without a shuffle.
+        """
+        views = self._views if docs is None else self._views_of(docs)
         keep = (F.col("score") >= threshold).alias("keep")
-        return self._scored().select("key.doc_id", "*", keep).drop("key")
+        return self._scored(views).select("key.doc_id", "*", keep).drop("key")
 
     def accepted(self, threshold: float = 0.5) -> DataFrame:
         """The rows that :meth:`scores` keeps, with all their columns."""
-        rejected = self._scored().where(F.col("score") < threshold).select("key").distinct()
-        rejected = stored(rejected, "rejected")
+        rejected = self._scored(self._views).where(F.col("score") < threshold)
+        rejected = stored(rejected.select("key").distinct(), "rejected")
         rows = self._docs.select(document_key(), whole_row())
         # The rejected grow with the corpus, so they are never broadcast. Hashing spares a sort.
         return rows.join(rejected.hint("shuffle_hash"), "key", "left_anti").select("row.*")

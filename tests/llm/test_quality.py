@@ -8,8 +8,8 @@ import pytest
 from staylens.llm.logistic import Design, fit_logistic, sigmoid
 from staylens.llm.quality import CoTraining, QualityClassifier
 from staylens.llm.tables import read_corpus_table
-from tests.compare import column_of, rows_of
-from tests.llm.corpus import DOCUMENTS, LABELS, document, odd_documents, prose, words_of
+from tests.compare import column_of, plan_of, rows_of
+from tests.llm.corpus import DOCUMENTS, LABELS, document, junk, odd_documents, prose, words_of
 
 
 def test_held_out_accuracy_and_calibration(spark, medium_dir):
@@ -61,6 +61,15 @@ def test_odd_rows_and_labels_score_alike_under_any_partitioning(odd_docs, table)
     assert sorted(column_of(again, "score")) == pytest.approx(sorted(row.score for row in scores))
 
 
+def test_later_documents_are_scored_without_a_shuffle(table):
+    rows = [document(i, (prose if i % 2 else junk)(i, 80)) for i in range(160)]
+    labels = table([(i, i % 2) for i in range(100)], LABELS)
+    classifier = QualityClassifier(table(rows[:100], DOCUMENTS), labels)
+    scores = classifier.scores(docs=table(rows[100:], DOCUMENTS))
+    assert "Exchange" not in plan_of(scores)
+    assert sorted(column_of(scores.where("keep"), "doc_id")) == list(range(101, 160, 2))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_both_kinds_of_label_every_text_is_kept(table, labels):
     docs = table([document(1, "a b"), document(2, "c"), document(3, None)], DOCUMENTS)
