@@ -86,7 +86,7 @@ class Mix:
     ``weights`` has a ``source`` and its ``weight`` per row. Each of ``budgets`` is the size of one
     mix, as a share of the corpus. No document is taken more than ``max_repeats`` times. ``size``
     measures a document, by default in words. What a mix takes of a source is within half a
-    document of the source's target.
+    document of the source's target, where the repeats of a row together are one document.
     """
 
     def __init__(
