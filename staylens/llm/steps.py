@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
-from staylens.sources.workspace import new_folder, scratch_folder
+from staylens.sources.workspace import scratch_folder, shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_RUN = 10_000
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
-def _written(df: DataFrame, path: str) -> DataFrame:
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it. The shuffle files that made it are released at once."""
     spark = df.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
@@ -29,17 +34,28 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result to the shared folder and continue from there.
 
-    The table outlives any executor, and Spark knows its size, so it is broadcast only if it is
-    small. The shuffle files that made it are released at once, and not when the session ends.
+    The table outlives any executor. Spark knows its size, so it is broadcast only if it is small.
     """
-    return _written(df, new_folder(df.sparkSession, purpose))
+    folder = _working_folder.get() or shared_folder(df.sparkSession)
+    return written(df, f"{folder}/{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def stored_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`stored`, for a large table that nothing reads once the block has ended."""
     with scratch_folder(df.sparkSession, purpose) as path:
-        yield _written(df, path)
+        yield written(df, path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Whatever the block has :func:`stored` is removed when it ends."""
+    with scratch_folder(spark, "working-tables") as folder:
+        outer = _working_folder.set(folder)
+        try:
+            yield
+        finally:
+            _working_folder.reset(outer)
 
 
 def text_or_empty(name: str = "text") -> Column:
