@@ -14,9 +14,8 @@ from staylens.llm.mixing import Mix
 from staylens.llm.packing import pack
 from staylens.llm.quality import QualityClassifier
 from staylens.llm.queries import SEQUENCE_WORDS, cycling_weights
-from staylens.llm.steps import temporary_tables, written
+from staylens.llm.stages import run_stages
 from staylens.llm.tables import read_corpus_table
-from staylens.sources.workspace import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +52,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder; return one row per packed piece."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with temporary_tables(spark):
-            docs = written(stage(spark, docs, sf_dir), new_folder(spark, name))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder; return one row per packed piece.
+
+    Given the same ``work_dir`` again, a run that was stopped continues after its last whole stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
