@@ -9,7 +9,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from staylens.llm import queries, queries_sql
-from staylens.llm.warc import read_archives, write_archives
+from staylens.llm.warc import read_archives, read_pages, write_archives
 from staylens.llm.warc_format import DamagedArchive, parse_record, read_frames
 from tests.compare import assert_matches_sql, column_of, rows_of
 from tests.llm.corpus import PAGES, prose, with_clashing_columns
@@ -56,6 +56,9 @@ def test_odd_pages_and_revisits(spark, table, tmp_path):
     assert (records[1].url, records[1].payload) == ("a%20b%0D%0Ac", None)
     assert records[1].fields["warc-refers-to"] == records[9].record_id
 
+    pages = read_pages(spark, f"{tmp_path}/archives").select("page_id", "html")
+    assert Counter(rows_of(pages)) == Counter((i, html or "") for i, _, html in rows)
+
 
 def test_an_empty_table_has_no_records(spark, table, tmp_path):
     write_archives(table([], PAGES), f"{tmp_path}/archives")
