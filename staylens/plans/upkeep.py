@@ -37,6 +37,7 @@ class BatchScores:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
+        self._folder = Folder(spark, path)
         self._notes = Folder(spark, f"{path}/_finished")
         self._empty = small_table(spark, [], self.SCHEMA)
 
@@ -59,9 +60,11 @@ class BatchScores:
         for start in range(0, len(todo), batches_at_once):
             batches = todo[start : start + batches_at_once]
             scored = model.score(feed.where(F.col("batch_date").isin(batches)))
-            writer = once_each(scored, *self._empty.columns[1:]).write.mode("overwrite")
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
-            writer.parquet(self._path)
+            # Spark would commit what a stopped job left in _temporary along with the new files.
+            leftovers = {"_temporary", *(f"batch_date={batch}" for batch in batches)}
+            self._folder.set_aside([name for name in self._folder.names() if name in leftovers])
+            writer = once_each(scored, *self._empty.columns[1:]).write.partitionBy("batch_date")
+            writer.parquet(self._path, mode="append")
             for batch in batches:
                 self._notes.write_note(batch.isoformat())
         return todo

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from staylens.schema import InputError
 
+# Holds a folder's earlier outputs until their owner expires them. Readers skip names like this.
+REPLACED = "_replaced"
+
 # What Spark leaves in an output folder: part files, markers, checksums and partition folders.
 _OUTPUT_ENTRY = re.compile(r"part-|_SUCCESS$|_temporary$|\..*\.crc$|\.spark-staging|\w+=")
 # The subfolders of an input that are read with it: a data folder's tables, and partitions.
@@ -70,6 +74,14 @@ class Folder:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"{name} in {self.path} could not be renamed")
 
+    def set_aside(self, names: Sequence[str]) -> None:
+        """Hide entries from readers, and keep them in a new subfolder of ``REPLACED``."""
+        if names:
+            shelter = f"{REPLACED}/{uuid.uuid4().hex}"
+            self._files.mkdirs(self._at(shelter))
+            for name in names:
+                self.rename(name, f"{shelter}/{name}")
+
     def remove(self) -> None:
         """Only for a folder that this run has made for itself."""
         self._files.delete(self._at(""), True)
@@ -95,20 +107,21 @@ class Folder:
 
 
 def replacing_writer(df: DataFrame, path: str, folder_per: str | None = None) -> DataFrameWriter:
-    """A writer that replaces a job's earlier output.
+    """A writer that replaces a job's earlier output, which is set aside and not deleted.
 
     A folder that holds anything else is refused, and so is one that ``df`` reads from. With
     ``folder_per``, each value of that column gets a subfolder of its own.
     """
     folder = Folder(df.sparkSession, path)
-    if names := folder.names():
+    if names := [name for name in folder.names() if name != REPLACED]:
         for name in names:
             if not _OUTPUT_ENTRY.match(name):
                 raise InputError(f"{path} is not replaced, because {name} in it is no job's output")
         inputs, address = _texts_of(df.sparkSession, df._jdf.inputFiles()), folder.address()
         if any(unquote(file).replace(":///", ":/", 1).startswith(address) for file in inputs):
             raise InputError(f"the output cannot replace the input {path}")
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    folder.set_aside(names)
+    writer = df.write.mode("append")
     return writer.partitionBy(folder_per) if folder_per else writer
 
 

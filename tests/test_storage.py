@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staylens.schema import InputError
 from staylens.sources import versioned
-from staylens.sources.folders import Folder
+from staylens.sources.folders import REPLACED, Folder
 from staylens.sources.tables import write_table
 from staylens.sources.text_files import write_csv
 from staylens.sources.versioned import AppendedTable, KeyedTable, Versions
@@ -50,6 +50,14 @@ def test_only_earlier_output_is_ever_replaced(table, tmp_path):
     assert rows_of(stored) == [("a", 1)]
 
 
+def test_replaced_output_is_hidden_from_readers_but_not_lost(spark, table, tmp_path):
+    for value in range(3):
+        stored = write_table(table([("a", value)], SCHEMA), str(tmp_path))
+    assert rows_of(stored) == [("a", 2)]
+    earlier = [rows_of(spark.read.parquet(str(path))) for path in (tmp_path / REPLACED).iterdir()]
+    assert sorted(earlier) == [[("a", 0)], [("a", 1)]]
+
+
 def test_upserts_add_up_and_are_compacted(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_changes=3)
     assert stored.read().isEmpty()
