@@ -1,7 +1,8 @@
 """Growing a random forest as a table of nodes.
 
-MLlib builds a forest in one process's memory, so it grows only the small ones. The others are grown
-by :mod:`staylens.operators.growing`, under the same rules but with random draws of its own.
+MLlib builds a forest in one process's memory and caches a few numbers per row and tree, so it grows
+only small forests on small tables. The others are grown by :mod:`staylens.operators.growing`, under
+the same rules but with random draws of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from staylens.schema import CHURN_SPEC, LABEL, FeatureSpec, InputError
 from staylens.sources.tables import write_table
 from staylens.sources.workspace import materialize, new_folder
 
+MAX_MLLIB_ROWS = 100_000
+
 # Rows per task, and up to how many tasks that holds. Small tables should still use several cores,
 # while on huge ones every further task means another set of histograms to shuffle.
 _TASK_SIZES = ((2_000, 8), (250_000, 10_000), (2_000_000, math.inf))
@@ -133,7 +136,7 @@ class TrainingSet:
         weights = self._class_weights() if settings.balanced else (1, 1)
         n_rows = min(settings.max_rows or self.n_rows, self.n_rows)
         most_leaves = settings.n_trees * min(2**settings.max_depth, n_rows)
-        is_small = most_leaves <= MAX_HELD_LEAVES
+        is_small = n_rows <= MAX_MLLIB_ROWS and most_leaves <= MAX_HELD_LEAVES
         grow_nodes = self._grow_with_mllib if is_small else self._grow_from_bins
         nodes = grow_nodes(settings, features, weights, n_rows)
         return Model(self.preparation, Forest(nodes, all_features), key=self._key)

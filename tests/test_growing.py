@@ -129,3 +129,18 @@ def test_a_large_forest_explains_without_being_broadcast(table, setting, monkeyp
         known = dict(zip(SPEC.inputs, dict(given)[row.name]))
         assert row.probability == approx(plain.probability(known), abs=1e-14)
         assert row.contributions == approx(plain.shapley_values(known), abs=1e-14)
+
+
+def test_many_rows_are_binned_once_for_all_forests(spark, without_mllib, monkeypatch):
+    n_rows = 120_000
+    cells = ["id % 101 AS x", "id % 97 AS y", "id % 3 AS step", "id % 89 AS noise"]
+    rows = spark.range(n_rows).selectExpr("id", *cells, "int(id % 101 > 70) AS label")
+    examples = TrainingSet(rows, "id", "label", SPEC)
+    model = examples.grow(ForestSettings(10, 3))
+    assert model.score(rows).where("prediction != label").count() < 0.03 * n_rows
+    for root in model.forest.nodes.where("node_no = 0").collect():
+        assert abs(root.n0 + root.n1 - n_rows) < 5 * math.sqrt(n_rows)
+
+    monkeypatch.setattr(training, "BinnedRows", refuse)
+    nodes = examples.grow(ForestSettings(10, 2), ["y", "noise"]).forest.nodes
+    assert set(column_of(nodes, "feature")) == {"", "y", "noise"}
