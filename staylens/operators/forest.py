@@ -56,11 +56,13 @@ def _share_of_mean(
     summer: Callable, nodes: Broadcast, features: Sequence[str], n_trees: int
 ) -> Column:
     """Per row, the sums that a class of :mod:`tree_math` gives for the nodes, over ``n_trees``."""
+    # Walking to the leaves has no cost per node, so gathering rows would only take memory.
+    n_rows = 1 if summer is LeafSums else ROWS_PER_PASS
 
     @F.arrow_udf("array<double>")
     def sum_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sums_of = summer(Trees(nodes.value, features))
-        for rows in tree_math.gathered(batches, ROWS_PER_PASS):
+        for rows in tree_math.gathered(batches, n_rows):
             yield tree_math.to_lists(sums_of(tree_math.to_matrix(rows, len(features))) / n_trees)
 
     # The result is repeatable. The mark keeps Spark from copying the call into later filters.

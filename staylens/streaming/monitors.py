@@ -36,11 +36,14 @@ def daily_risk(spark: SparkSession, job_dir: str) -> KeyedTable:
 def start_daily_risk(
     feed: DataFrame, model: Model, job_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Count scored and flagged records per geography and UTC day of ``as_of``."""
+    """Count scored and flagged records per geography and UTC day of ``as_of``.
+
+    Records are scored after the shuffle that drops copies, so no task needs two Python workers.
+    """
     table = daily_risk(feed.sparkSession, job_dir)
-    scored = model.score(feed.where("as_of IS NOT NULL"))
+    columns = dict.fromkeys(["as_of", "geography", *model.inputs])
     days = (
-        first_sight(scored, "as_of", "geography", "prediction", "probability")
+        model.score(first_sight(feed.where("as_of IS NOT NULL"), *columns))
         .groupBy(utc_day("as_of").alias("as_of_day"), present("geography").alias("geography"))
         .agg(
             F.count("*").alias("n_records"),

@@ -160,3 +160,26 @@ def test_unusable_requests_are_refused(table, forest, rows):
         forest.score(rows, 8)
     with pytest.raises(InputError, match="no trees"):
         Forest(table([], NODES_SCHEMA), FEATURES)
+
+
+@pytest.fixture
+def passes_of_at_most(setting, monkeypatch):
+    """Makes a task fail if it works on more rows at once."""
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    to_matrix = tree_math.to_matrix
+
+    def limit(n_rows):
+        def checked(lists, width):
+            if len(lists) > n_rows:
+                raise MemoryError(f"{len(lists)} rows in one pass")
+            return to_matrix(lists, width)
+
+        monkeypatch.setattr(tree_math, "to_matrix", checked)
+
+    return limit
+
+
+def test_plain_scoring_holds_one_batch_at_a_time(forest, rows, passes_of_at_most):
+    expected = rows_of(forest.score(rows))
+    passes_of_at_most(2)
+    assert rows_of(forest.score(rows.coalesce(1))) == expected
