@@ -48,16 +48,18 @@ MAX_SLICE_NODES = 500_000
 MIN_SLICES = 32
 # Batches are gathered to this many rows, which then share the fixed cost of visiting each node.
 ROWS_PER_PASS = 100_000
+# Fewer are gathered where their results would come to more numbers than this.
+RESULTS_PER_PASS = 1_500_000
 
 _VISITS_SCHEMA = "tree_no int, node_no int, n0 bigint, n1 bigint"
 
 
 def _share_of_mean(
-    summer: Callable, nodes: Broadcast, features: Sequence[str], n_trees: int
+    summer: Callable, nodes: Broadcast, features: Sequence[str], n_trees: int, pass_rows: int
 ) -> Column:
     """Per row, the sums that a class of :mod:`tree_math` gives for the nodes, over ``n_trees``."""
     # Walking to the leaves has no cost per node, so gathering rows would only take memory.
-    n_rows = 1 if summer is LeafSums else ROWS_PER_PASS
+    n_rows = 1 if summer is LeafSums else pass_rows
 
     @F.arrow_udf("array<double>")
     def sum_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -147,19 +149,19 @@ class Forest:
         tables = (self.nodes.where(F.col("tree_no").between(run[0], run[-1])) for run in runs)
         return [self.nodes.sparkSession.sparkContext.broadcast(each.toArrow()) for each in tables]
 
-    def _with_means(self, df: DataFrame, summer: Callable) -> DataFrame:
-        """Add the array ``_means``: the mean over all trees of what ``summer`` adds up."""
+    def _with_means(self, df: DataFrame, summer: Callable, n_results: int = 1) -> DataFrame:
+        """Add ``_means``: the mean over all trees of the ``n_results`` that ``summer`` adds up."""
+        pass_rows = min(ROWS_PER_PASS, RESULTS_PER_PASS // n_results)
+        sizes = self.features, self.n_trees, pass_rows
         if not self._whole and not df.isStreaming:
             table = slice_table(self.nodes, self._first_trees())
-            return with_means_of_slices(
-                df, table, summer, self.features, self.n_trees, ROWS_PER_PASS
-            )
-        parts = (_share_of_mean(summer, run, self.features, self.n_trees) for run in self._slices)
+            return with_means_of_slices(df, table, summer, *sizes)
+        parts = (_share_of_mean(summer, run, *sizes) for run in self._slices)
         df = df.withColumn("_means", next(parts))
         n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         for part in parts:
             # A stage ends after each slice, so that no task holds more than one.
-            so_far = df.repartition(n_tasks) if df.isStreaming else df.hint("rebalance")
+            so_far = df.repartition(n_tasks)
             total = F.zip_with("_means", "_part", lambda a, b: a + b)
             df = so_far.withColumn("_part", part).withColumn("_means", total).drop("_part")
         return df
@@ -198,13 +200,14 @@ class Forest:
         """
         summer = partial(EstimatedSums, min_share=min_share) if min_share else ShapleySums
         results = {**self._verdict(), "contributions": F.slice("_means", 2, len(self.features))}
-        return self._with_means(df, summer).withColumns(results).drop("_means")
+        summed = self._with_means(df, summer, 1 + len(self.features))
+        return summed.withColumns(results).drop("_means")
 
     def with_interactions(self, df: DataFrame) -> DataFrame:
         """Add ``interactions``: the Shapley interaction of each pair of features, not halved."""
-        pairs = F.slice("_means", 2, math.comb(len(self.features), 2))
-        summed = self._with_means(df, InteractionSums)
-        return summed.withColumn("interactions", pairs).drop("_means")
+        n_pairs = math.comb(len(self.features), 2)
+        summed = self._with_means(df, InteractionSums, 1 + n_pairs)
+        return summed.withColumn("interactions", F.slice("_means", 2, n_pairs)).drop("_means")
 
     def count_visits(self, df: DataFrame, label: str) -> DataFrame:
         """Per node, the rows with label 0 (``n0``) and label 1 (``n1``) that reach it."""

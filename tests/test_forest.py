@@ -183,3 +183,11 @@ def test_plain_scoring_holds_one_batch_at_a_time(forest, rows, passes_of_at_most
     expected = rows_of(forest.score(rows))
     passes_of_at_most(2)
     assert rows_of(forest.score(rows.coalesce(1))) == expected
+
+
+def test_rows_with_many_interactions_are_gathered_in_fewer(spark, table, passes_of_at_most):
+    forest = Forest(table(WORKED_NODES, NODES_SCHEMA), [*WORKED_FEATURES, *map(str, range(196))])
+    rows = spark.range(0, 200, 1, 1).selectExpr("array_repeat(41D, 200) AS feature_values")
+    passes_of_at_most(80)
+    sizes = forest.with_interactions(rows).selectExpr("size(interactions)")
+    assert rows_of(sizes) == [(19_900,)] * 200
