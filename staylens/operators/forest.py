@@ -34,6 +34,7 @@ from staylens.operators.tree_math import (
     EstimatedSums,
     InteractionSums,
     LeafSums,
+    PairedSums,
     ShapleySums,
     Trees,
 )
@@ -65,7 +66,7 @@ def _share_of_mean(
     def sum_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sums_of = summer(Trees(nodes.value, features))
         for rows in tree_math.gathered(batches, n_rows):
-            yield tree_math.to_lists(sums_of(tree_math.to_matrix(rows, len(features))) / n_trees)
+            yield tree_math.to_lists(sums_of(tree_math.to_matrix(rows, len(rows[0]))) / n_trees)
 
     # The result is repeatable. The mark keeps Spark from copying the call into later filters.
     return sum_over_trees.asNondeterministic()(FEATURE_VALUES)
@@ -203,6 +204,22 @@ class Forest:
         summed = self._with_means(df, summer, 1 + len(self.features))
         return summed.withColumns(results).drop("_means")
 
+    def explain_changes(self, df: DataFrame, earlier: Column) -> DataFrame:
+        """Score, and add ``changes``: each contribution less that for the ``earlier`` values.
+
+        One pass explains both, so a task needs one Python worker and one set of tables.
+        """
+        width = len(self.features)
+        paired = df.withColumn(FEATURE_VALUES, F.concat(FEATURE_VALUES, earlier))
+        changes = ", ".join(f"_means[{i}] - _means[{1 + width + i}]" for i in range(1, 1 + width))
+        results = {
+            **self._verdict(),
+            FEATURE_VALUES: F.slice(FEATURE_VALUES, 1, width),
+            "changes": F.expr(f"array({changes})"),
+        }
+        summed = self._with_means(paired, PairedSums, 2 * (1 + width))
+        return summed.withColumns(results).drop("_means")
+
     def with_interactions(self, df: DataFrame) -> DataFrame:
         """Add ``interactions``: the Shapley interaction of each pair of features, not halved."""
         n_pairs = math.comb(len(self.features), 2)

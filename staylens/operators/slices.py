@@ -73,7 +73,7 @@ def with_means_of_slices(
         for block, rows, slice_no, pieces in records(batches):
             trees = tree_math.Trees(pa.Table.from_batches(map(unpack, pieces)), features)
             values = pa.concat_arrays([batch[FEATURE_VALUES] for batch in unpack(rows)])
-            sums = pack(summer(trees)(tree_math.to_matrix(values, len(features))))
+            sums = pack(summer(trees)(tree_math.to_matrix(values, len(values[0]))))
             yield record(block=block, slice_no=slice_no, rows=b"" if slice_no else rows, sums=sums)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -277,6 +277,13 @@ class InteractionSums(ShapleySums):
         return [self._line_of[frozenset(pair)] for pair in combinations(shares, 2)], parts
 
 
+class PairedSums(ShapleySums):
+    """For rows that hold two sets of feature values end to end, the lines of both."""
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        return np.vstack([*map(super().__call__, np.split(x, 2))])
+
+
 class EstimatedSums:
     """Like :class:`ShapleySums`, exact only at nodes that ``min_share`` of the training rows reach.
 

@@ -71,17 +71,10 @@ def segment_risk_summary(spark: SparkSession, data_dir: str, model_name: str = L
 def _with_largest_change(pairs: DataFrame, forest: Forest) -> DataFrame:
     """Explain each row and its ``previous`` one, and find the contribution that changed most.
 
-    The row's own score moves to ``own``. The change and its feature's name are in ``largest``.
+    The change and its feature's name are in ``largest``.
     """
-    swapped = {
-        "own": F.struct("prediction", "probability"),
-        "own_parts": F.col("contributions"),
-        FEATURE_VALUES: F.col(f"previous.{FEATURE_VALUES}"),
-    }
-    both = forest.explain(forest.explain(pairs).withColumns(swapped))
+    both = forest.explain_changes(pairs, F.col(f"previous.{FEATURE_VALUES}"))
     width = len(forest.features)
-    changes = ", ".join(f"get(own_parts, {i}) - get(contributions, {i})" for i in range(width))
-    both = both.withColumn("changes", F.expr(f"array({changes})"))
     position = F.col("by_size")[0]
     largest = F.struct(
         F.get(feature_names(forest.features), position).alias("feature"),
@@ -113,8 +106,8 @@ def prediction_flips(spark: SparkSession, data_dir: str, model_name: str = LIVE)
         "record_id",
         "customer_id",
         "previous.record_id AS previous_record_id",
-        "own.prediction",
-        "own.probability",
+        "prediction",
+        "probability",
         "previous.probability AS previous_probability",
         "largest.feature AS driver_feature",
         "largest.change AS driver_change",

@@ -45,3 +45,8 @@ def test_no_shuffle_gathers_one_customers_whole_history(spark, odd_dir):
     keys = shuffle_keys(plan_of(retention.prediction_flips(spark, odd_dir)))
     assert len(keys) == 2
     assert {"customer_id"} not in keys
+
+
+def test_one_worker_explains_both_records_of_a_flip(spark, odd_dir):
+    last_stage = plan_of(retention.prediction_flips(spark, odd_dir)).split("Exchange")[0]
+    assert last_stage.count("ArrowEvalPython") == 1
