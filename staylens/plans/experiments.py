@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.literals import small_table
+from staylens.operators.cleaning import read_inputs
 from staylens.operators.metrics import confusion_matrix, ranking_quality
 from staylens.operators.model import Model
 from staylens.operators.preparation import FEATURE_VALUES
@@ -100,7 +101,8 @@ def cross_validate_forest(
     Each fold's confusion matrix and accuracy are logged and stored in ``output_dir``.
     """
     output_dir = output_folder(spark, data_dir, output_dir, "folds")
-    customers = labelled(read_table(spark, data_dir, "churn_source"))
+    parsed = read_inputs(labelled(read_table(spark, data_dir, "churn_source")), CHURN_SPEC)
+    customers = write_table(parsed, new_folder(spark, "parsed-customers"))
 
     def out_of_fold(split: Split) -> DataFrame:
         return TrainingSet(split.train, "customer_id").grow(SHALLOW).score(split.test)

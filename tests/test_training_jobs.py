@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from staylens.functions import cells
 from staylens.operators.model import Model
 from staylens.operators.records import labelled
 from staylens.operators.splitting import hold_out
@@ -250,3 +251,16 @@ def test_own_tokens_and_exclusions_hold_for_the_reloaded_model(spark, odd_dir, t
         return column_of(model.score(feed.withColumns(changed)), "probability")
 
     assert probabilities("NA") == probabilities("  ") == probabilities(None) != probabilities("3")
+
+
+@pytest.fixture
+def parsed_columns(monkeypatch):
+    """Lists a column's name each time that its text is read as numbers."""
+    names, number = [], cells.number
+    monkeypatch.setattr(cells, "number", lambda name: names.append(name) or number(name))
+    return names
+
+
+def test_all_folds_share_one_parsing(spark, odd_dir, parsed_columns):
+    experiments.cross_validate_forest(spark, odd_dir, n_folds=2)
+    assert parsed_columns.count("age") == 1
