@@ -174,7 +174,8 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How monthly retraining would have done: each month tests a model of the months before."""
     feed = labelled(read_table(spark, data_dir, "scoring_feed"))
     records = once_each(feed, *INPUTS, LABEL, F.trunc("batch_date", "month").alias("month"))
-    records = write_table(records, new_folder(spark, "labelled-records"), "month")
+    parsed = read_inputs(records, CHURN_SPEC)
+    records = write_table(parsed, new_folder(spark, "labelled-records"), "month")
     months = sorted(records.groupBy("month").agg(F.count("*"), F.sum(LABEL)).collect())
     earlier = accumulate(n_records for _, n_records, _ in months)
     facts = [

@@ -264,3 +264,8 @@ def parsed_columns(monkeypatch):
 def test_all_folds_share_one_parsing(spark, odd_dir, parsed_columns):
     experiments.cross_validate_forest(spark, odd_dir, n_folds=2)
     assert parsed_columns.count("age") == 1
+
+
+def test_all_months_share_one_parsing(spark, odd_dir, parsed_columns):
+    experiments.monthly_retrain_backtest(spark, odd_dir)
+    assert parsed_columns.count("age") == 1
