@@ -4,8 +4,10 @@ import os
 from functools import partial
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from staylens.functions.literals import small_table
+from staylens.operators import training
 from staylens.session import build_session
 from tests.samples import odd_tables, write_tables
 
@@ -77,3 +79,10 @@ def setting(spark):
 def many_tasks(setting):
     """Keeps Spark from merging small partitions, so that small tables are handled as large ones."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def binned_training(monkeypatch):
+    """Has forests on small tables grown as they are on large ones."""
+    monkeypatch.setattr(training, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
