@@ -11,3 +11,9 @@ def test_deeper_forests_have_more_leaves_and_rank_well(spark, medium_dir):
     sizes = sorted(experiments.tune_forest(spark, medium_dir, None, [20], [4, 12]).collect())
     assert 20 * 4 < sizes[0].n_leaves <= 20 * 2**4 < sizes[1].n_leaves <= 20 * 2**12
     assert all(0.8 < row.roc_area < 0.92 for row in sizes)
+
+
+def test_elimination_reads_importance_from_the_binned_trees(spark, medium_dir):
+    steps = sorted(experiments.eliminate_features(spark, medium_dir, drop_at_once=8).collect())
+    assert [step.n_features for step in steps] == [13, 5] and "age" in steps[1].features
+    assert steps[0].roc_area > 0.8 and steps[1].roc_area > 0.75
