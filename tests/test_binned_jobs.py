@@ -17,3 +17,9 @@ def test_elimination_reads_importance_from_the_binned_trees(spark, medium_dir):
     steps = sorted(experiments.eliminate_features(spark, medium_dir, drop_at_once=8).collect())
     assert [step.n_features for step in steps] == [13, 5] and "age" in steps[1].features
     assert steps[0].roc_area > 0.8 and steps[1].roc_area > 0.75
+
+
+def test_a_further_input_is_binned_like_the_others(spark, medium_dir):
+    rows = experiments.satisfaction_leak_check(spark, medium_dir)
+    areas = dict(rows.select("variant", "roc_area").collect())
+    assert areas["with_score"] > areas["without_score"] > 0.78
