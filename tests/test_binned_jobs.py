@@ -2,7 +2,8 @@
 
 import pytest
 
-from staylens.plans import experiments
+from staylens.plans import experiments, training
+from tests.brute_force import roc_area
 
 pytestmark = pytest.mark.usefixtures("binned_training")
 
@@ -23,3 +24,8 @@ def test_a_further_input_is_binned_like_the_others(spark, medium_dir):
     rows = experiments.satisfaction_leak_check(spark, medium_dir)
     areas = dict(rows.select("variant", "roc_area").collect())
     assert areas["with_score"] > areas["without_score"] > 0.78
+
+
+def test_a_model_with_own_tokens_ranks_unseen_customers(spark, medium_dir):
+    test = training.train_with_own_settings(spark, medium_dir).where("held_out").toPandas()
+    assert roc_area(test.exited, test.probability) > 0.78
