@@ -29,3 +29,8 @@ def test_a_further_input_is_binned_like_the_others(spark, medium_dir):
 def test_a_model_with_own_tokens_ranks_unseen_customers(spark, medium_dir):
     test = training.train_with_own_settings(spark, medium_dir).where("held_out").toPandas()
     assert roc_area(test.exited, test.probability) > 0.78
+
+
+def test_a_model_of_the_typed_extract_ranks_unseen_customers(spark, medium_dir):
+    test = training.train_other_schema(spark, medium_dir).where("held_out").toPandas()
+    assert roc_area(test.churn, test.probability) > 0.6
