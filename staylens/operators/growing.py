@@ -48,6 +48,12 @@ _HUGE = 1e300
 _NODES_SCHEMA = "tree_no int, node_no int, position int, cut int, n0 bigint, n1 bigint"
 
 
+def _pruned(nodes: DataFrame, n_trees: int, depth: int) -> DataFrame:
+    """The first trees, with their nodes at that depth as leaves."""
+    kept = nodes.where(f"tree_no < {n_trees} AND node_no < {2 ** (depth + 1) - 1}")
+    return kept.withColumn("position", F.expr(f"if(node_no < {2**depth - 1}, position, -1)"))
+
+
 class BinnedRows:
     """Rows of ``place``, ``label`` and ``feature_values``, stored as numbered blocks of bins.
 
@@ -78,6 +84,7 @@ class BinnedRows:
         blocks = laid_out.mapInArrow(to_block, "block_no bigint, cells binary")
         n_tasks = min(n_blocks, n_cores * math.ceil(n_rows / TASK_ROWS / n_cores))
         self._blocks = materialize(blocks.repartitionById(n_tasks, F.col("block_no").cast("int")))
+        self._grown: list[tuple[int, Rules, DataFrame]] = []
 
     def _next_level(self, trees: Broadcast, rules: Rules) -> Iterator[tuple]:
         """One pass. Per tree, its number and what ``rules.split`` makes of its marked leaves."""
@@ -139,9 +146,22 @@ class BinnedRows:
         return gathered.mapInArrow(finish, _NODES_SCHEMA)
 
     def grow(self, n_trees: int, rules: Rules) -> DataFrame:
-        """Grow a forest and return its stored node table. A tree that drew no row is left out."""
+        """Grow a forest and return its stored node table. A tree that drew no row is left out.
+
+        No draw depends on a forest's size. A smaller forest under the same rules is therefore the
+        top of a larger one's first trees, and if those are grown already it takes no further pass.
+        """
         if not 0 <= rules.max_depth <= MAX_DEPTH or rules.n_bins < 2 or rules.min_leaf_rows < 1:
             raise ValueError(f"trees need 0 to {MAX_DEPTH} levels, two bins and a row per leaf")
+        for n_grown, grown_by, nodes in self._grown:
+            is_larger = n_grown >= n_trees and grown_by.max_depth >= rules.max_depth
+            if is_larger and grown_by._replace(max_depth=rules.max_depth) == rules:
+                return self._as_node_table(_pruned(nodes, n_trees, rules.max_depth), rules)
+        nodes = self._stored_nodes(n_trees, rules)
+        self._grown.append((n_trees, rules, nodes))
+        return self._as_node_table(nodes, rules)
+
+    def _stored_nodes(self, n_trees: int, rules: Rules) -> DataFrame:
         few_rows = SUBTREE_ROWS if n_trees * 2**rules.max_depth > MAX_HELD_LEAVES else 0
 
         def unfinished(tree: np.ndarray) -> np.ndarray:
@@ -161,7 +181,7 @@ class BinnedRows:
             nodes = nodes.union(self._subtrees(tops, rules))
         stored = write_table(nodes.where("n0 + n1 > 0"), new_folder(self._spark, "grown-forest"))
         tops.destroy()
-        return self._as_node_table(stored, rules)
+        return stored
 
     def _as_node_table(self, nodes: DataFrame, rules: Rules) -> DataFrame:
         edges = constant([line.tolist() for line in self._edges], "array<array<double>>")

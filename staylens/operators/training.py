@@ -12,6 +12,7 @@ import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -28,6 +29,7 @@ from staylens.operators.growth_math import Rules
 from staylens.operators.model import Model
 from staylens.operators.preparation import FEATURE_VALUES, Preparation
 from staylens.schema import CHURN_SPEC, LABEL, FeatureSpec, InputError
+from staylens.session import side_by_side
 from staylens.sources.tables import write_table
 from staylens.sources.workspace import materialize, new_folder
 
@@ -127,6 +129,14 @@ class TrainingSet:
         heavy, light = odds.as_integer_ratio()
         return (light, heavy) if stayers > leavers else (heavy, light)
 
+    def _n_fitted(self, settings: ForestSettings) -> int:
+        return min(settings.max_rows or self.n_rows, self.n_rows)
+
+    def _is_small(self, settings: ForestSettings) -> bool:
+        n_rows = self._n_fitted(settings)
+        most_leaves = settings.n_trees * min(2**settings.max_depth, n_rows)
+        return n_rows <= MAX_MLLIB_ROWS and most_leaves <= MAX_HELD_LEAVES
+
     def grow(
         self, settings: ForestSettings = ForestSettings(), features: Sequence[str] | None = None
     ) -> Model:
@@ -134,13 +144,23 @@ class TrainingSet:
         all_features = self.preparation.spec.features
         features = all_features if features is None else tuple(features)
         weights = self._class_weights() if settings.balanced else (1, 1)
-        n_rows = min(settings.max_rows or self.n_rows, self.n_rows)
-        most_leaves = settings.n_trees * min(2**settings.max_depth, n_rows)
-        is_small = n_rows <= MAX_MLLIB_ROWS and most_leaves <= MAX_HELD_LEAVES
-        grow_nodes = self._grow_with_mllib if is_small else self._grow_from_bins
-        nodes = grow_nodes(settings, features, weights, n_rows)
+        grow_nodes = self._grow_with_mllib if self._is_small(settings) else self._grow_from_bins
+        nodes = grow_nodes(settings, features, weights, self._n_fitted(settings))
         return Model(self.preparation, Forest(nodes, all_features), key=self._key)
 
+    def grow_each(self, choices: Sequence[ForestSettings]) -> list[Model]:
+        """What :meth:`grow` gives for each of the settings.
+
+        Forests on binned rows come largest first, so that nodes which they share are grown once.
+        """
+        small = [settings for settings in choices if self._is_small(settings)]
+        growing = [partial(self.grow, settings) for settings in small]
+        models = dict(zip(small, side_by_side(self._rows.sparkSession, growing)))
+        for settings in sorted(choices, key=lambda each: (-each.max_depth, -each.n_trees)):
+            if settings not in models:
+                models[settings] = self.grow(settings)
+        return [models[settings] for settings in choices]
+
     def _grow_from_bins(
         self, settings: ForestSettings, features: Sequence[str], weights: tuple, n_rows: int
     ) -> DataFrame:

@@ -128,8 +128,7 @@ def tune_forest(
     split = _split_customers(spark, data_dir)
     training = TrainingSet(split.train, "customer_id")
     sizes = list(product(tree_counts, depths))
-    growing = [partial(training.grow, ForestSettings(*size)) for size in sizes]
-    models = dict(zip(sizes, side_by_side(spark, growing)))
+    models = dict(zip(sizes, training.grow_each([ForestSettings(*size) for size in sizes])))
     results = _measure(
         _score_held_out(split, list(models.values())),
         [(*size, split.n_train, split.n_test, models[size].forest.n_leaves) for size in sizes],

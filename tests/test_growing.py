@@ -144,3 +144,18 @@ def test_many_rows_are_binned_once_for_all_forests(spark, without_mllib, monkeyp
     monkeypatch.setattr(training, "BinnedRows", refuse)
     nodes = examples.grow(ForestSettings(10, 2), ["y", "noise"]).forest.nodes
     assert set(column_of(nodes, "feature")) == {"", "y", "noise"}
+
+
+def test_forests_of_several_sizes_share_their_passes(table, binned_training, monkeypatch):
+    rows = table(ROWS, SCHEMA)
+    choices = [ForestSettings(2, 1), ForestSettings(4, 3), ForestSettings(2, 1, seed=7)]
+    one_by_one = list(map(TrainingSet(rows, "id", "label", SPEC).grow, choices))
+
+    passes, next_level = [], growing.BinnedRows._next_level
+    monkeypatch.setattr(
+        growing.BinnedRows, "_next_level", lambda *given: passes.append(1) or next_level(*given)
+    )
+    together = TrainingSet(rows, "id", "label", SPEC).grow_each(choices)
+    assert len(passes) == 3 + 1
+    for model, expected in zip(together, one_by_one, strict=True):
+        assert sorted(rows_of(model.forest.nodes)) == sorted(rows_of(expected.forest.nodes))
