@@ -71,13 +71,16 @@ def newer_records(feed: DataFrame, stored: KeyedTable, *columns: str) -> DataFra
     return latest.join(known, "customer_id", "left").where(is_news).drop("_known")
 
 
-def with_new_labels(customers: DataFrame, feed: DataFrame) -> DataFrame:
+def with_new_labels(customers: DataFrame, feed: DataFrame | KeyedTable) -> DataFrame:
     """The training table with each customer's latest labelled record in place of the old row.
 
-    ``origin`` tells whether a row was ``kept``, ``updated`` or ``inserted``.
+    ``origin`` tells whether a row was ``kept``, ``updated`` or ``inserted``. In a table keyed by
+    ``customer_id`` each record is the latest already, so it is not sorted to find that out again.
     """
     cells = [*INPUTS, LABEL]
-    latest = latest_per_customer(feed.where(is_labelled(feed)), *cells)
+    records, key = (feed.read(), feed.key) if isinstance(feed, KeyedTable) else (feed, ())
+    records = records.where(is_labelled(records)).where("customer_id IS NOT NULL")
+    latest = records if key == ("customer_id",) else latest_per_customer(records, *cells)
     old = customers.select("customer_id", F.struct(*cells).alias("old"))
     new = latest.select("customer_id", F.struct(*cells).alias("new"))
     origin = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")

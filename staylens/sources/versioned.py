@@ -109,6 +109,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 8
     ):
         self.versions = Versions(spark, path)
+        self.key = tuple(key)
         self._spark = spark
         self._empty = small_table(spark, [], schema)
         # As a struct, a key that holds null equals itself.

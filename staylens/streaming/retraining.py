@@ -56,7 +56,7 @@ def retrain(
     name = f"retrained-{labels.versions.newest_number()}"
     if not labels.versions.newest() or published and name in model_names(spark, published):
         return None
-    rows = labelled(with_new_labels(customers, labels.read()))
+    rows = labelled(with_new_labels(customers, labels))
     model = replace(TrainingSet(rows, "customer_id").grow(settings), name=name)
     model.save(model_location)
     return model
