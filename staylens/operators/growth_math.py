@@ -22,6 +22,10 @@ NODE = np.dtype(
     + [("n0", "i8"), ("n1", "i8")]
 )
 
+# This many levels of a tree have so few splits that trying each on all rows beats looking up each
+# row's own. Their nodes must be few enough to be numbered in a byte.
+SWEPT_LEVELS = 4
+
 # How often a bootstrap draws a row, for each value of 16 random bits: Poisson with mean 1.
 _TIMES_DRAWN = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]), (np.arange(2**16) + 0.5) / 2**16
@@ -120,17 +124,38 @@ class Sample(NamedTuple):
         return self.cells_of(nodes["position"] + is_leaf) > limits.take(self.at, mode="wrap")
 
 
+def _sweep(cells: np.ndarray, splits: list[tuple], n_levels: int, node: int = 0) -> np.ndarray:
+    """Where each row is that many levels below a node. ``splits`` has position, cut, left child."""
+    position, cut, left = splits[node]
+    if position < 0:
+        return np.full(cells.shape[1], node, np.uint8)
+    goes_right = (cells[position] > 2 * cut + 1).view(np.uint8)
+    if n_levels == 1:
+        return goes_right + left
+    if_left, at = (_sweep(cells, splits, n_levels - 1, child) for child in (left, left + 1))
+    # This picks as np.where would, but without a branch per row.
+    at -= if_left
+    at *= goes_right
+    at += if_left
+    return at
+
+
 def samples(tree: np.ndarray, blocks: dict[int, np.ndarray], seed: int) -> Iterator[Sample]:
     """For each block, the tree's bootstrap sample at its leaves. Nodes come in order of number."""
     numbers, tree_no = tree["node_no"].astype(np.int64), int(tree["tree_no"][0])
     left = np.searchsorted(numbers, np.where(tree["position"] < 0, numbers, 2 * numbers + 1))
+    depth, top = int(numbers[-1] + 1).bit_length() - 1, tree[: 2**SWEPT_LEVELS]
+    splits = list(zip(top["position"].tolist(), top["cut"].tolist(), left.tolist()))
     for block_no, cells in blocks.items():
         n_rows = cells.shape[1]
         bits = np.random.PCG64([tree_no, block_no, seed]).random_raw(n_rows // 4 + 1)
         times = _TIMES_DRAWN.take(bits.view(np.uint16)[:n_rows], mode="wrap")
         rows = np.flatnonzero(times > 0)
         sample = Sample(cells, rows, times.take(rows, mode="wrap"))
-        for _ in range(int(numbers[-1] + 1).bit_length() - 1):
+        if depth:
+            at = _sweep(cells, splits, min(depth, SWEPT_LEVELS)).take(rows, mode="wrap")
+            sample = sample._replace(at=at.astype(np.intp))
+        for _ in range(depth - SWEPT_LEVELS):
             sample = sample._replace(at=left.take(sample.at, mode="wrap") + sample.goes_right(tree))
         yield sample
 
@@ -140,9 +165,16 @@ def count_labels(nodes: np.ndarray, drawn: Iterable[Sample], rules: Rules) -> np
     tried = rules.tried(nodes).T
     counts = np.zeros((len(tried), len(nodes) * rules.n_bins * 2), np.int32)
     for sample in drawn:
-        starts, times = np.intp(2 * rules.n_bins) * sample.at, sample.times.astype(np.int32)
+        # A new line of counts is faster per row, but not worth making if it would stay thin.
+        is_dense = len(sample.rows) > counts.size
+        starts = np.intp(2 * rules.n_bins) * sample.at
+        times = sample.times.astype(float if is_dense else np.int32)
         for line, positions in zip(counts, tried):
-            np.add.at(line, starts + sample.cells_of(positions), times)
+            places = starts + sample.cells_of(positions)
+            if is_dense:
+                line += np.bincount(places, times, len(line)).astype(np.int32)
+            else:
+                np.add.at(line, places, times)
     return counts.reshape(len(tried), len(nodes), rules.n_bins, 2).swapaxes(0, 1)
 
 
