@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
-from itertools import combinations
+from itertools import batched, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,9 @@ import pyarrow as pa
 TABLE_BITS = 10
 # Tables beyond this size in a task are not kept; they are built again for each pass of rows.
 TABLE_BYTES = 128 * 2**20
+# So many tables are read for so many rows at a time, which keeps their sums in a core's cache.
+TABLES_AT_ONCE = 8
+ROWS_AT_ONCE = 8192
 
 
 def gathered(batches: Iterator[pa.Array], n_rows: int) -> Iterator[pa.Array]:
@@ -110,6 +113,25 @@ class Trees:
         both = np.concatenate([x, np.where(np.isnan(x), np.inf, x)])
         return np.ascontiguousarray(both), self.feature + len(x) * self.null_goes_right
 
+    def ranked(self, x: np.ndarray) -> Callable[[int], np.ndarray]:
+        """A function that tells which rows go right at a node.
+
+        Each value is ranked once among its feature's thresholds, so a split compares a byte or two.
+        """
+        lines, limits = [], np.zeros(len(self.feature), int)
+        for feature, values in enumerate(x):
+            asking = np.flatnonzero((self.feature == feature) & ~self.is_leaf)
+            edges, limits[asking] = np.unique(self.threshold[asking], return_inverse=True)
+            kind = np.min_scalar_type(len(edges))
+            ranks, is_null = edges.searchsorted(values).astype(kind), np.isnan(values)
+            ends = edges.searchsorted([-np.inf, np.inf]).astype(kind)
+            lines.append([np.where(is_null, end, ranks) for end in ends])
+
+        def goes_right(node: int) -> np.ndarray:
+            return lines[self.feature[node]][int(self.null_goes_right[node])] > int(limits[node])
+
+        return goes_right
+
     def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, the leaf that each row reaches."""
         both, line = self.comparable(x)
@@ -226,30 +248,35 @@ class ShapleySums:
             return self._tables[top.node], patterns
         n_patterns = 2 ** (len(top.shares) + len(bit_of))
         if n_patterns > max(2**TABLE_BITS, len(patterns)):
-            return self._tabulate(top, bit_of, patterns), np.arange(len(patterns))
+            return self._tabulate(top, bit_of, patterns.astype(np.intp)), np.arange(len(patterns))
         table = self._tabulate(top, bit_of, np.arange(n_patterns))
         if self._table_bytes < TABLE_BYTES:
             self._tables[top.node] = table
             self._table_bytes += sum(line.nbytes for line in table.values())
         return table, patterns
 
-    def __call__(self, x: np.ndarray) -> np.ndarray:
-        both, line_of = self._trees.comparable(x)
-
-        def goes_right(node: int) -> np.ndarray:
-            return both[line_of[node]] > self._trees.threshold[node]
-
+    def _lookups(self, x: np.ndarray) -> Iterator[tuple[dict, np.ndarray]]:
+        """The :meth:`_lookup` of every subtree."""
+        goes_right = self._trees.ranked(x)
         bits = np.int16 if len(x) < 16 else np.int64
-        sums = np.zeros((self._n_lines(), x.shape[1]))
         for root in self._trees.roots:
             start = _Visit(root, {}, np.zeros(x.shape[1], bits))
             for top in self._descend(start, goes_right, TABLE_BITS):
                 splits = self._splits_under(top.node)
                 bit_of = {node: bit for bit, node in enumerate(splits, len(top.shares))}
                 patterns = sum((goes_right(n) * bits(1 << bit_of[n]) for n in splits), top.strayed)
-                table, entries = self._lookup(top, bit_of, patterns.astype(np.intp))
-                for line, values in table.items():
-                    sums[line] += _take(values, entries)
+                yield self._lookup(top, bit_of, patterns)
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        sums = np.zeros((self._n_lines(), x.shape[1]))
+        runs = [slice(start, start + ROWS_AT_ONCE) for start in range(0, x.shape[1], ROWS_AT_ONCE)]
+        blocks = [(rows, list(sums[:, rows])) for rows in runs]
+        for lookups in batched(self._lookups(x), TABLES_AT_ONCE):
+            for rows, lines in blocks:
+                for table, entries in lookups:
+                    at = entries[rows].astype(np.intp)
+                    for line, values in table.items():
+                        lines[line] += _take(values, at)
         return sums
 
 

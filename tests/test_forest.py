@@ -191,3 +191,26 @@ def test_rows_with_many_interactions_are_gathered_in_fewer(spark, table, passes_
     passes_of_at_most(80)
     sizes = forest.with_interactions(rows).selectExpr("size(interactions)")
     assert rows_of(sizes) == [(19_900,)] * 200
+
+
+def test_explaining_reads_its_tables_for_a_few_rows_at_a_time(table, monkeypatch):
+    explain = tree_math.ShapleySums(tree_math.Trees(table(NODES, NODES_SCHEMA).toArrow(), FEATURES))
+    x = np.array(ROWS, float).T
+    expected = np.tile(explain(x), 1000)
+    sizes, take = [], tree_math._take
+    monkeypatch.setattr(tree_math, "_take", lambda v, at: sizes.append(len(at)) or take(v, at))
+    assert np.array_equal(explain(np.tile(x, 1000)), expected)
+    assert max(sizes) < 10_000
+
+
+def test_ranks_go_the_same_way_as_values(table):
+    cuts = [-np.inf, *map(float, range(300)), np.inf]
+    nodes = []
+    for no, cut in enumerate(cuts):
+        nodes += [(no, 0, "a", cut, 1, 2, 3, 2), (no, 1 + no % 2, "", 0, -1, -1, 2, 1)]
+        nodes.append((no, 2 - no % 2, "", 0, -1, -1, 1, 1))
+    trees = tree_math.Trees(table(nodes, NODES_SCHEMA).toArrow(), ["unused", "a"])
+    x = np.tile([np.nan, -np.inf, -0.0, 0.5, 255, 256, 299, 1e300, np.inf], (2, 1))
+    (both, line), goes_right = trees.comparable(x), trees.ranked(x)
+    for root in trees.roots:
+        assert np.array_equal(goes_right(root), both[line[root]] > trees.threshold[root])
