@@ -6,6 +6,7 @@ order into ranges, work inside each range, and pass only a summary from one rang
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.literals import constant
+from staylens.functions.literals import constant, small_table
 from staylens.sources.workspace import materialize
 
 ROWS_PER_RANGE = 2_000_000
@@ -52,6 +53,35 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "ro
     return Numbered(ordered.withColumn(name, position).drop("_id"), starts[-1])
 
 
+def in_file_order(stored: DataFrame, place: str, max_rows: int) -> DataFrame:
+    """Put stored rows back in the order of their files, with at most ``max_rows`` in a partition.
+
+    ``place`` holds each row's ``place_in_files``, and is dropped. The lengths of the files' blocks
+    turn it into a row number, so no file name is shuffled or compared.
+    """
+    placed = stored.withColumns(
+        {f"_{part}": F.col(place)[part] for part in ("file_path", "file_block_start", "id")}
+    )
+    block = ["_file_path", "_file_block_start"]
+    spans = placed.groupBy(block).agg(F.min("_id"), F.max("_id")).collect()
+    shifts, n_rows = [], 0
+    for *key, first, last in sorted(spans):
+        shifts.append((*key, n_rows - first))
+        n_rows += last - first + 1
+    spark, n_rows = stored.sparkSession, max(n_rows, 1)
+    table = small_table(spark, shifts, "_file_path string, _file_block_start bigint, _shift bigint")
+    n_cores = spark.sparkContext.defaultParallelism
+    n_parts = n_cores * math.ceil(n_rows / max_rows / n_cores)
+    return (
+        placed.join(F.broadcast(table), block)
+        .withColumn(place, F.expr("_id + _shift"))
+        .drop(*block, "_id", "_shift")
+        .repartitionById(n_parts, (F.col(place) / math.ceil(n_rows / n_parts)).cast("int"))
+        .sortWithinPartitions(place)
+        .drop(place)
+    )
+
+
 class KeyRanges:
     """Consecutive ranges of a sort key that hold about equally many rows.
 

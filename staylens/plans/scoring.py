@@ -13,13 +13,20 @@ from staylens.functions.cells import quoted
 from staylens.functions.literals import small_table
 from staylens.operators.deliveries import Delivery, with_row_no
 from staylens.operators.model import Model, load_models, with_scores_of_each
+from staylens.operators.ordering import in_file_order
 from staylens.operators.records import first_records
 from staylens.schema import ARRIVAL_ORDER, LIVE, require_columns
 from staylens.session import side_by_side
 from staylens.sources.folders import require_apart
-from staylens.sources.tables import has_table, read_table
-from staylens.sources.text_files import place_in_files, read_csv, read_typed_csv, write_csv
-from staylens.sources.workspace import materialize, output_folder
+from staylens.sources.tables import has_table, read_table, write_table
+from staylens.sources.text_files import (
+    ROWS_PER_CSV_FILE,
+    place_in_files,
+    read_csv,
+    read_typed_csv,
+    write_csv,
+)
+from staylens.sources.workspace import materialize, new_folder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,22 +49,26 @@ def score_to_csv(
     model: Model,
     output_dir: str,
     keep: Sequence[str] | None = None,
-    order_by: Column | None = None,
+    place: Column | None = None,
 ) -> DataFrame:
     """Write the model's result for every row as CSV, and return what was written.
 
     The ``keep`` columns lead each line. By default they are the model's key and the usual id
-    columns, as far as the rows have them. With ``order_by``, the written files follow that order
-    when they are read by name.
+    columns, as far as the rows have them. With ``place``, the rows' ``place_in_files``, the written
+    files follow that order when they are read by name. No task sorts more rows than fill one file.
     """
     keep = _id_columns(rows, model) if keep is None else keep
     require_columns(rows, [*keep, *model.inputs])
     columns = [*map(quoted, keep), *model.output_columns]
-    if order_by is None:
+    if place is None:
         results = model.transform(rows).select(columns)
     else:
-        placed = model.transform(rows.withColumn("_place", order_by)).select("_place", *columns)
-        results = materialize(placed).orderBy("_place").drop("_place")
+        placed = model.transform(rows.withColumn("_place", place)).select("_place", *columns)
+        # Kept columns may have any name, so they are stored by position.
+        placed = placed.toDF("_place", *(f"_{i}" for i in range(len(columns))))
+        stored = write_table(placed, new_folder(rows.sparkSession, "unordered-scores"))
+        ordered = in_file_order(stored, "_place", ROWS_PER_CSV_FILE)
+        results = ordered.toDF(*keep, *model.output_columns)
     write_csv(results.toDF(*keep, *map(_published_name, model.output_columns)), output_dir)
     return read_typed_csv(rows.sparkSession, output_dir, results.schema)
 
@@ -83,8 +94,8 @@ def score_csv(
     load = partial(Model.load, spark, model_location, model_name)
     read = partial(read_csv, spark, input_path, multiline=multiline)
     model, rows = side_by_side(spark, [load, read])
-    order_by = place_in_files(rows) if in_order else None
-    return score_to_csv(rows, model.explaining(n_reasons), output_dir, keep, order_by)
+    place = place_in_files(rows) if in_order else None
+    return score_to_csv(rows, model.explaining(n_reasons), output_dir, keep, place)
 
 
 def _with_json(rows: DataFrame, model: Model) -> DataFrame:

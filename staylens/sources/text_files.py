@@ -47,7 +47,8 @@ def read_csv(
 def place_in_files(rows: DataFrame) -> Column:
     """For rows straight from files, a key that sorts them by file name and then as they stand."""
     source = rows.metadataColumn("_metadata")
-    return F.struct(source.file_path, source.file_block_start, F.monotonically_increasing_id())
+    block = (source[name].alias(name) for name in ("file_path", "file_block_start"))
+    return F.struct(*block, F.monotonically_increasing_id().alias("id"))
 
 
 def write_csv(df: DataFrame, path: str, folder_per: str | None = None) -> None:

@@ -102,6 +102,24 @@ def test_results_keep_the_input_order_through_large_lookups(
     assert record_ids("out") == record_ids("in") != []
 
 
+def test_no_task_sorts_more_results_than_fill_a_file(
+    spark, odd_dir, tmp_path, monkeypatch, setting
+):
+    monkeypatch.setattr(scoring, "ROWS_PER_CSV_FILE", 10, raising=False)
+    setting("spark.sql.shuffle.partitions", "1")
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    inputs, ids = Model.load(spark, odd_dir, "live").inputs, [str(-i % 70) for i in range(200)]
+    lines = [",".join(["customer_id", *inputs]), *(i + "," * len(inputs) for i in ids)]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    scoring.score_csv(spark, f"{tmp_path}/in.csv", odd_dir, f"{tmp_path}/out", "live", 0)
+    by_task = {}
+    for part in sorted(tmp_path.glob("out/part-*")):
+        written = [row["customer_id"] for row in csv.DictReader(part.read_text().splitlines())]
+        by_task.setdefault(part.name.split("-")[1], []).extend(written)
+    assert sum(by_task.values(), []) == ids
+    assert max(map(len, by_task.values())) <= 10
+
+
 def test_the_feature_matrix_comes_in_arrival_order(spark, odd_dir, many_tasks):
     feed = read_table(spark, odd_dir, "scoring_feed")
     prepared = Model.load(spark, odd_dir, "live").preparation.transform(feed)
