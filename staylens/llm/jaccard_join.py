@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components, with_component
 from staylens.llm.shingles import PARITY_WORDS, shingle_sets
-from staylens.llm.steps import document_key, documents_except, join_on, stored, stored_for_now
+from staylens.llm.steps import (
+    document_key,
+    documents_except,
+    join_on,
+    stored,
+    stored_by,
+    stored_for_now,
+)
 from staylens.schema import InputError
 
 # The holders of a frequent n-gram are matched in lots of about this many.
@@ -79,6 +86,11 @@ def _loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _among(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` nodes. Their list grows with the corpus, so it is never broadcast."""
+    return nodes.join(wanted.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
+
+
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's rarest shared n-grams: any link's rarest common n-gram is among them.
 
@@ -102,10 +114,10 @@ def _members_and_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     with stored_for_now(numbered, "shingle-sets") as rows:
         firsts = rows.where("n > 0").groupBy("set_hash").agg(F.min("row_no").alias("node"))
         members = join_on(rows, firsts, ["set_hash"], "left")
-        nodes = rows.withColumnRenamed("row_no", "node").join(firsts, "node", "left_semi")
+        nodes = _among(rows.withColumnRenamed("row_no", "node"), firsts)
         return (
             stored(members.selectExpr("key", "n", "coalesce(node, row_no) AS node"), "members"),
-            stored(nodes.select("node", "n", "segments", "parity"), "distinct-sets"),
+            stored_by(nodes.select("node", "n", "segments", "parity"), "node", "distinct-sets"),
         )
 
 
@@ -122,6 +134,12 @@ class JaccardJoin:
         self._members, self._nodes = _members_and_nodes(sets)
         self._prefixes = _prefixes(self._nodes, similarity)
 
+    def _segments_at(self, pairs: DataFrame, end: str) -> DataFrame:
+        """The segments of the nodes at one end of the pairs. No other set leaves its bucket."""
+        nodes = _among(self._nodes, pairs.select(F.col(end).alias("node")))
+        segments = nodes.select("node", F.posexplode("segments"))
+        return segments.toDF(end, "fragment", f"segment_{end}")
+
     def _linked(self, meetings: DataFrame) -> DataFrame:
         """The links among pairs of prefix entries ``x`` and ``y`` that hold the same n-gram."""
         reached, total = self._similarity.is_reached, F.col("x.n") + F.col("y.n")
@@ -134,11 +152,10 @@ class JaccardJoin:
             F.least("x.node", "y.node").alias("b"),
             total.alias("total"),
         )
-        segments = self._nodes.select("node", F.posexplode("segments"))
+        pairs = stored(pairs.distinct(), "pairs")
         partial_overlaps = (
-            pairs.distinct()
-            .join(segments.toDF("a", "fragment", "segment_a"), "a")
-            .join(segments.toDF("b", "fragment", "segment_b"), ["b", "fragment"])
+            join_on(pairs, self._segments_at(pairs, "a"), ["a"])
+            .join(self._segments_at(pairs, "b"), ["b", "fragment"])
             .withColumn("partial", F.size(F.array_intersect("segment_a", "segment_b")))
         )
         return (

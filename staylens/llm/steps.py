@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.cells import quoted
+from staylens.sources.folders import Folder
 from staylens.sources.workspace import scratch_folder, shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,15 +20,25 @@ _COPIES_PER_RUN = 10_000
 _working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
-    """Write a new table and return it. The shuffle files that made it are released at once."""
-    spark = df.sparkSession
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(path, compression="zstd")
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def _new_path(spark: SparkSession, purpose: str) -> str:
+    return f"{_working_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it. The shuffle files that made it are released at once."""
+    spark = df.sparkSession
+    with _releasing_shuffles(spark):
+        df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -36,8 +47,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     The table outlives any executor. Spark knows its size, so it is broadcast only if it is small.
     """
-    folder = _working_folder.get() or shared_folder(df.sparkSession)
-    return written(df, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+    return written(df, _new_path(df.sparkSession, purpose))
+
+
+def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like :func:`stored`, in buckets of a unique ``key``. Joins on it leave the rows in place."""
+    spark, name = df.sparkSession, f"staylens_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    n_buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    writer = df.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    location = Folder(spark, _new_path(spark, purpose)).address()
+    # Spark knows buckets only of catalog tables. The name is given back; the files stay.
+    try:
+        with _releasing_shuffles(spark):
+            writer.saveAsTable(name, "parquet", path=location, compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @contextmanager

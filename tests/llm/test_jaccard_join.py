@@ -1,6 +1,7 @@
 """The Jaccard join and connected components against comparing all pairs."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -10,7 +11,7 @@ import pytest
 from staylens.llm import jaccard_join
 from staylens.llm.components import connected_components
 from staylens.llm.jaccard_join import JaccardJoin, Similarity
-from tests.compare import column_of, rows_of
+from tests.compare import column_of, plan_of, rows_of
 from tests.llm.corpus import DOCUMENTS, document, edited, odd_documents, prose, words_of
 
 
@@ -105,6 +106,27 @@ def test_a_large_family_is_not_expanded_into_its_pairs(table, monkeypatch):
     assert n_links == [599, 0]
 
 
+def test_only_the_sets_of_candidate_pairs_leave_their_buckets(spark, table, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [f"{prose(i // 2, 80)} tail{i}" for i in range(6)]
+    links = JaccardJoin(table(list(map(document, range(6), texts)), DOCUMENTS)).links()
+    plan, scan = plan_of(links), r".*FileScan.*segments#"
+    picked_in_place = re.findall(rf"LeftSemi.*\n(?:(?!.*Exchange).*\n)*?{scan}", plan)
+    assert len(picked_in_place) == len(re.findall(scan, plan)) == 2
+    assert sorted(rows_of(links.drop("jaccard"))) == [(0, 1), (2, 3), (4, 5)]
+    assert not [each for each in spark.catalog.listTables() if each.name.startswith("staylens_")]
+
+
+def test_odd_rows_link_whatever_the_number_of_buckets(table, setting):
+    base = prose("odd", 80)
+    rows = [document(doc_id, f"{base} tail{i}") for i, doc_id in enumerate([None, None, 7, 7, 9])]
+    rows += [rows[2], document(7, prose("other", 80)), document(3, None), document(None, "")]
+    setting("spark.sql.shuffle.partitions", "3")
+    join = JaccardJoin(table(rows, DOCUMENTS))
+    setting("spark.sql.shuffle.partitions", "5")
+    assert_grouped(join, rows, Similarity())
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert JaccardJoin(no_docs).groups().count() == 0
 
