Compute exact cosines only for contenders in nearest_vectors

Symptom: nearest_vectors spent over three quarters of its CPU in the Python search.
Evidence: In a profile, copying, multiplying and sorting some 13,000 double-precision candidates per query and shard took about 40% of the search, to keep five.
Fix: Screen each wave's candidates on single-precision unit vectors, with a slack above the rounding error, and rank only the rest exactly. Probes, stopping rule and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 254 -> 164 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 69 -> 102 MB; at 6 GB of input CPU 4651 -> 2173 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 406 -> 180 s, peak JVM execution memory of a task 108 -> 108 MB; with hot keys, at 0.6 GB of input CPU 228 -> 214 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -74,13 +74,17 @@ class ShardIndex:
         self.table_codes = random.integers(0, 2**48, hashing.n_tables).astype(float)
         self.crossed = perturbation_sets(hashing.n_hashes, hashing.max_probes)
 
-        units = vectors / self.lengths[:, None]
+        self.codes, self.starts, self.members = self._buckets(vectors / self.lengths[:, None])
+        self.units = np.divide(vectors, self.lengths[:, None], out=np.empty(vectors.shape, "f4"))
+        self.most_per_id = int(np.unique_counts(ids).counts.max(initial=1))
+
+    def _buckets(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted codes of all buckets, where each one's rows start, and those rows."""
         tables = zip(self.directions, self.shifts, self.factors, self.table_codes)
         codes = np.concatenate([np.floor(units @ a.T + b) @ f + code for a, b, f, code in tables])
         order = codes.argsort()
-        self.members = order % len(ids)
-        self.starts = np.flatnonzero(np.diff(codes[order], prepend=np.nan, append=np.nan))
-        self.codes = codes[order[self.starts[:-1]]]
+        starts = np.flatnonzero(np.diff(codes[order], prepend=np.nan, append=np.nan))
+        return codes[order[starts[:-1]]], starts, order % len(units)
 
     def _rows_in(self, codes: np.ndarray) -> np.ndarray:
         codes = np.sort(codes)
@@ -90,6 +94,19 @@ class ShardIndex:
         jumps = np.repeat(self.starts[at + 1] - sizes.cumsum(), sizes)
         return self.members[jumps + np.arange(len(jumps))]
 
+    def _contenders(self, rows: np.ndarray, unit: np.ndarray, k: int, to_beat: float) -> np.ndarray:
+        """The rows that may be among their own k best ids and reach the cosine ``to_beat``.
+
+        Single precision rules the others out. The slack is over twice its largest rounding error.
+        """
+        rough = self.units.take(rows, axis=0) @ unit.astype(np.float32)
+        slack = (len(unit) + 8) * np.finfo(np.float32).eps
+        is_near = rough >= to_beat - slack
+        rows, rough = rows[is_near], rough[is_near]
+        if len(rows) > (n_best := k * self.most_per_id):
+            rows = rows[rough >= np.partition(rough, -n_best)[-n_best] - slack]
+        return rows
+
     def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best of the scored rows, ties to the smaller id. An id counts once."""
         order = np.lexsort((self.ids[rows], -scores))
@@ -106,7 +123,8 @@ class ShardIndex:
         together find fewer than k rows, the remaining rows are compared too.
         """
         length = _lengths(query)
-        probes = _Probes(self, query / length)
+        unit = query / length
+        probes = _Probes(self, unit)
         unseen = self.ids != query_id
         rows, scores, n_compared = np.empty(0, int), np.empty(0), 0
         n_done, n_all = 0, len(probes.codes)
@@ -121,11 +139,11 @@ class ShardIndex:
             fresh = np.flatnonzero(is_hit & unseen)
             unseen[fresh] = False
             n_compared += len(fresh)
-            products = np.einsum("ij,j->i", self.vectors[fresh], query)
-            cosines = products / (self.lengths[fresh] * length)
-            is_near = cosines >= (scores[-1] if len(rows) == k else -np.inf)
-            rows, scores = np.append(rows, fresh[is_near]), np.append(scores, cosines[is_near])
-            rows, scores = self._best(rows, scores, k)
+            near = self._contenders(fresh, unit, k, scores[-1] if len(rows) == k else -np.inf)
+            if len(near):
+                products = np.einsum("ij,j->i", self.vectors[near], query)
+                cosines = products / (self.lengths[near] * length)
+                rows, scores = self._best(np.append(rows, near), np.append(scores, cosines), k)
         return self.ids[rows], scores, n_compared
 
 

@@ -68,6 +68,37 @@ def test_perturbed_buckets_add_recall_while_most_rows_stay_unread():
     assert recall_and_share_read(1)[0] < recall - 0.1
 
 
+def test_few_candidates_need_an_exact_cosine(monkeypatch):
+    vectors, n_ranked = np.random.default_rng(2).standard_normal((4000, 32)), []
+    best = ShardIndex._best
+
+    def counting(index, rows, scores, k):
+        n_ranked.append(len(rows))
+        return best(index, rows, scores, k)
+
+    monkeypatch.setattr(ShardIndex, "_best", counting)
+    _, _, n_compared = ShardIndex(np.arange(4000), vectors, Hashing()).search(0, vectors[0], 5)
+    assert sum(n_ranked) < 50 and n_compared > 500
+
+
+@pytest.mark.parametrize("dims", [2, 64, 1500])
+@pytest.mark.parametrize("spread", [0, 1e-7, 1e-4, 1])
+@pytest.mark.parametrize("per_id", [1, 7])
+def test_single_precision_rules_out_no_neighbour(monkeypatch, dims, spread, per_id):
+    random, ids = np.random.default_rng(3), np.arange(420) // per_id
+    offsets = random.standard_normal((420, dims))[ids] + 0.01 * random.standard_normal((420, dims))
+    vectors = random.standard_normal(dims) + spread * offsets
+    index = ShardIndex(ids, vectors, Hashing())
+
+    def found():
+        results = (index.search(ids[row], vectors[row], 5) for row in range(0, 420, 60))
+        return [(list(nearest), list(scores), n) for nearest, scores, n in results]
+
+    screened = found()
+    monkeypatch.setattr(index, "_contenders", lambda rows, *_: rows)
+    assert screened == found()
+
+
 def test_perturbations_start_at_the_nearest_border_and_never_cross_both_of_a_slot():
     sets = [tuple(np.flatnonzero(column)) for column in perturbation_sets(3, 100).T]
     assert sets[:3] == [(), (0,), (1,)]
