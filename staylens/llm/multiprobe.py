Reuse bucket chances between probe waves in nearest_vectors

Symptom: nearest_vectors spent a third of its search deciding whether to probe further.
Evidence: The chances of all 16,384 buckets were worked out 2,038 times for 300 queries, though the cosine they depend on was new only 1,004 times.
Fix: Keep a query's bucket chances until its k-th best cosine changes, and look borders up by positions that are worked out once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 254 -> 164 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 69 -> 102 MB; at 6 GB of input CPU 4651 -> 2173 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 406 -> 180 s, peak JVM execution memory of a task 108 -> 108 MB; with hot keys, at 0.6 GB of input CPU 228 -> 214 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -155,23 +155,31 @@ class _Probes:
         self.projected = index.directions @ unit
         slots, self.inside = np.divmod(self.projected + index.shifts, 1)
         distances = np.hstack([self.inside, 1 - self.inside])
-        self.near_first = distances.argsort(axis=1)
+        table_starts = np.arange(0, distances.size, distances.shape[1])
+        self.near_first = table_starts[:, None] + distances.argsort(axis=1)
         self.order = self._per_set(distances**2).argsort(axis=None)
         own = (slots * index.factors).sum(axis=1) + index.table_codes
         codes = own[:, None] + self._per_set(np.hstack([-index.factors, index.factors]))
         self.codes = codes.ravel()[self.order]
+        self._cosine = self._log_chances = None
 
     def _per_set(self, per_border: np.ndarray) -> np.ndarray:
-        return np.take_along_axis(per_border, self.near_first, axis=1) @ self.crossed
+        return per_border.take(self.near_first) @ self.crossed
 
-    def success(self, n_visited: int, cosine: float) -> float:
-        """The chance that a vector at this cosine lies in one of the first buckets."""
+    def _log_chances_at(self, cosine: float) -> np.ndarray:
+        """Per table and bucket, the log of the chance that a vector at this cosine lies in it."""
         spread = np.sqrt(max(1 - cosine**2, 1e-9)) / self.width
         centre = self.inside - (1 - cosine) * self.projected
         borders = (np.arange(-1, 3)[:, None, None] - centre) / spread
         reached = 0.5 + 0.5 * np.tanh(_NORMAL_SLOPE * borders / 2)
         below, same, above = np.log(np.diff(reached, axis=0) + 1e-12)
-        chances = same.sum(axis=1)[:, None] + self._per_set(np.hstack([below - same, above - same]))
+        return same.sum(axis=1)[:, None] + self._per_set(np.hstack([below - same, above - same]))
+
+    def success(self, n_visited: int, cosine: float) -> float:
+        """The chance that a vector at this cosine lies in one of the first buckets."""
+        if cosine != self._cosine:
+            self._cosine, self._log_chances = cosine, self._log_chances_at(cosine)
         visited = self.order[:n_visited]
-        per_table = np.bincount(visited // chances.shape[1], np.exp(chances.ravel()[visited]))
-        return 1 - np.prod(1 - per_table.clip(max=1))
+        chances = np.exp(self._log_chances.take(visited))
+        per_table = np.bincount(visited // self.crossed.shape[1], chances)
+        return 1 - (1 - np.minimum(per_table, 1)).prod()

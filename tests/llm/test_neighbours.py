@@ -2,11 +2,12 @@
 
 import math
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from staylens.llm.multiprobe import Hashing, ShardIndex, perturbation_sets
+from staylens.llm.multiprobe import Hashing, ShardIndex, _Probes, perturbation_sets
 from staylens.llm.neighbours import nearest_neighbours
 from staylens.llm.queries import nearest_vectors
 from staylens.llm.tables import read_corpus_table
@@ -99,6 +100,18 @@ def test_single_precision_rules_out_no_neighbour(monkeypatch, dims, spread, per_
     assert screened == found()
 
 
+def test_bucket_chances_are_worked_out_again_only_for_a_new_cosine(monkeypatch):
+    vectors = np.random.default_rng(4).standard_normal((50, 16))
+    index = ShardIndex(np.arange(50), vectors, Hashing())
+    unit = vectors[0] / np.linalg.norm(vectors[0])
+    waves = [(64, 0.3), (128, 0.3), (192, 0.4), (288, 0.4), (432, 0.4)]
+    afresh = [_Probes(index, unit).success(*wave) for wave in waves]
+    probes = _Probes(index, unit)
+    monkeypatch.setattr(probes, "_per_set", Mock(wraps=probes._per_set))
+    assert [probes.success(*wave) for wave in waves] == afresh == sorted(set(afresh))
+    assert probes._per_set.call_count == 2
+
+
 def test_perturbations_start_at_the_nearest_border_and_never_cross_both_of_a_slot():
     sets = [tuple(np.flatnonzero(column)) for column in perturbation_sets(3, 100).T]
     assert sets[:3] == [(), (0,), (1,)]
