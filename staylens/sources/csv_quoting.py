@@ -42,14 +42,18 @@ def _summaries(lines: DataFrame) -> DataFrame:
                     found.append((*place, run.id.min(), inside, *counts, lf.iloc[-1]))
             yield pd.DataFrame(found)
 
+    # A line without quotes is unsound only outside a field, and only with a CR before its end.
+    line = F.col("value")
+    unquoted = ~line.contains('"')
+    early_cr = line.contains("\r") & line.rlike(r"\r(?!\z)")
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"),
         F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS flips"""),
-        F.col("value").endswith("\r").alias("crlf"),
-        F.col("value").rlike(_SOUND_LINE).alias("if_outside"),
-        F.concat(F.lit('"'), "value").rlike(_SOUND_LINE).alias("if_inside"),
+        line.endswith("\r").alias("crlf"),
+        F.when(unquoted, ~early_cr).otherwise(line.rlike(_SOUND_LINE)).alias("if_outside"),
+        (unquoted | F.concat(F.lit('"'), line).rlike(_SOUND_LINE)).alias("if_inside"),
     ).mapInPandas(summarize, _SUMMARY)
 
 

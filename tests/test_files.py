@@ -15,6 +15,7 @@ from staylens.operators.cleaning import null_nans
 from staylens.operators.deliveries import read_lines
 from staylens.plans import files
 from staylens.schema import InputError
+from staylens.sources import csv_quoting
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import (
     read_csv,
@@ -76,6 +77,8 @@ def test_fields_may_span_lines_and_blocks_on_request(spark, tmp_path, setting):
         ('a,b\n1,"Bud\n2,y\n', "unclosed quote"),
         ('a,b\n1,"Bud\n2,y\n3,"Al\n', "unclosed quote"),
         ("a,b\r\n1,x\r\n2,y\n3,z\n4,w\n", "mixed line ends"),
+        ("a,b\n1,x\r2,y\n", "stray"),
+        ("a,b\r\n1,x\r\r\n", "stray"),
     ],
 )
 def test_records_that_would_run_together_are_refused(spark, tmp_path, text, complaint):
@@ -84,6 +87,19 @@ def test_records_that_would_run_together_are_refused(spark, tmp_path, text, comp
         read_csv(spark, str(tmp_path), multiline=True)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_lines_without_quotes_are_split_into_fields_only_once(spark, tmp_path, monkeypatch, end):
+    monkeypatch.setattr(csv_quoting, "_SOUND_LINE", "matches no line")
+    (tmp_path / "a.csv").write_bytes(end.join(["a,b", "1,x", "", "1,x", ",", "2"]).encode())
+    df = read_csv(spark, str(tmp_path), multiline=True)
+    assert rows_of(df) == [("1", "x"), ("1", "x"), (None, None), ("2", None)]
+
+
+def test_a_line_inside_a_field_may_hold_a_carriage_return(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'a,b\n1,"x\ny\rz\n"\n')
+    assert rows_of(read_csv(spark, str(tmp_path), multiline=True)) == [("1", "x\ny\rz\n")]
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,t\n1,0.5,a\n,2,3\n")
     df = read_csv(spark, str(tmp_path), infer_types=True)
